@@ -1,0 +1,63 @@
+"""Intermediate data on the cluster's shared storage, where it survives the loss of executors."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+
+from weighbridge.functions.names import quoted
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="weighbridge-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job keeps ``name``: under ``output_dir``, or else in a new shared folder."""
+    root = str(output_dir).rstrip("/") if output_dir else f"{shared_folder(spark)}/weighbridge-{uuid.uuid4().hex}"
+    return f"{root}/{name}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+class Measured(NamedTuple):
+    df: DataFrame
+    n_rows: int
+    n_bytes: int
+
+
+def measure(df: DataFrame) -> Measured:
+    """Checkpoint ``df`` and learn its uncompressed size in the same pass."""
+    size = Observation()
+    row_bytes = " + ".join(["8L", *map(_field_bytes, df.schema)])
+    saved = checkpoint(df.observe(size, F.expr("count(1) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")))
+    found = size.get
+    return Measured(saved, found["n_rows"], found["n_bytes"] or 0)
+
+
+def _field_bytes(field: StructField) -> str:
+    name = quoted(field.name)
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({name}), 0)"
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        # An 8-byte element takes at least two characters of JSON.
+        return f"32L + 4L * coalesce(octet_length(to_json({name})), 0)"
+    return "8L"

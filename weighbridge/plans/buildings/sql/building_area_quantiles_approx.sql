@@ -1,0 +1,14 @@
+-- Weighted percentiles of floor area per activity.
+WITH kept AS (
+    SELECT * REPLACE (TRY_CAST(trim(pba) AS INTEGER) AS pba)
+    FROM buildings
+    WHERE zsqft = 0 AND sqft IS NOT NULL AND finalwt > 0
+),
+cumulative AS (
+    SELECT pba, sqft,
+        sum(finalwt) OVER (PARTITION BY pba ORDER BY sqft) / sum(finalwt) OVER (PARTITION BY pba) AS share
+    FROM kept
+)
+SELECT pba, pct, count(*) AS n, min(sqft) FILTER (share >= pct / 100 - 1e-9) AS sqft_at
+FROM (SELECT *, unnest([10, 25, 50, 75, 90]) AS pct FROM cumulative)
+GROUP BY pba, pct

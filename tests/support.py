@@ -2,12 +2,16 @@
 
 import csv
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from weighbridge.sources.files import Folder
 from weighbridge.sources.outputs import Output
 from weighbridge.sql_text import sql_of
 
@@ -69,6 +73,29 @@ def latest(spark, output_dir, name) -> Path:
     return Path(Output(spark, output_dir, name).latest())
 
 
+@contextmanager
+def _stopping(marks_finished: bool):
+    touch = Folder.touch
+
+    def stop(folder, name):
+        if marks_finished:
+            touch(folder, name)
+        raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(Folder, "touch", stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def stop_before_finishing():
+    """Expect a job to be stopped when it has written its next output but not yet marked it finished."""
+    return _stopping(marks_finished=False)
+
+
+def stop_after_finishing():
+    """Expect a job to be stopped just after finishing its next output, before a stream notes its progress."""
+    return _stopping(marks_finished=True)
+
+
 def csv_rows(folder) -> list[list[str]]:
     """The header and the rows of a folder of comma-separated files, in the order of the files."""
     parts = [list(csv.reader(path.read_text("utf-8").splitlines())) for path in sorted(Path(folder).glob("*.csv"))]

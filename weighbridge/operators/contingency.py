@@ -121,11 +121,9 @@ def balance_table(
     Outcomes listed there get their column even if nobody has them.
     """
     level_order = level_order or {}
-    counts = cross_counts(df, variables, outcome).withColumn(outcome, F.col(outcome).cast("string"))
-    outcomes = level_order.get(outcome)
-    if outcomes is None:
-        counts = checkpoint(counts)
-        outcomes = sorted(_column_totals(counts, outcome), key=lambda level: (level is None, level))
+    counts = checkpoint(cross_counts(df, variables, outcome).withColumn(outcome, F.col(outcome).cast("string")))
+    found = sorted(_column_totals(counts, outcome), key=lambda level: (level is None, level))
+    outcomes = list(dict.fromkeys([*level_order.get(outcome, ()), *found]))
     headings = [level or "NA" for level in outcomes]
     require_unreserved(headings, ["var", "level", "pval"])
 

@@ -57,7 +57,11 @@ def fit_logistic(df: DataFrame, outcome: str, terms: Sequence[str]) -> LogisticF
     )
     combination, trials, successes = np.array(sorted(found), dtype=np.int64).reshape(-1, 3).T
     x = np.column_stack([np.ones_like(combination), *((combination >> bit) & 1 for bit in range(len(terms)))])
+    return fit_counts(terms, x, trials, successes)
 
+
+def fit_counts(terms: Sequence[str], x: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> LogisticFit:
+    """The fit to counts per combination, by Newton's method."""
     fitted, coef, se = successes / trials, None, None
     inner = _unseparated(x, trials, successes)
     if inner.any():
@@ -84,6 +88,8 @@ def _unseparated(x: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np
     """
     inner = np.ones(len(x), dtype=bool)
     outward = (successes == trials).astype(int) - (successes == 0)
+    # Only which outcomes occur matters, and one record of each keeps the equations well conditioned.
+    trials, successes = 2 - np.abs(outward), (outward >= 0).astype(int)
     while inner.any():
         _, step, _ = _newton(x[inner], trials[inner], successes[inner], tolerance=1e-7)
         separated = inner & (outward * (x @ step) > 0.25)

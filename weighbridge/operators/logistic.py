@@ -65,10 +65,10 @@ def fit_counts(terms: Sequence[str], x: np.ndarray, trials: np.ndarray, successe
     fitted, coef, se = successes / trials, None, None
     inner = _unseparated(x, trials, successes)
     if inner.any():
-        beta, _, information = _newton(x[inner], trials[inner], successes[inner], tolerance=1e-18)
+        beta, _, errors = _newton(x[inner], trials[inner], successes[inner], tolerance=1e-18)
         fitted[inner] = _expit(x[inner] @ beta)
         if inner.all() and np.linalg.matrix_rank(x) == x.shape[1]:
-            coef, se = beta, np.sqrt(np.diag(np.linalg.inv(information)))
+            coef, se = beta, errors
     return LogisticFit(tuple(terms), x, trials, successes, fitted, coef, se)
 
 
@@ -102,22 +102,24 @@ def _unseparated(x: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np
 def _newton(
     x: np.ndarray, trials: np.ndarray, successes: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Coefficients, last step and information matrix, once a step promises less than ``tolerance``."""
+    """Coefficients, last step and standard errors, once a step promises less than ``tolerance``."""
     failures = trials - successes
 
     def log_likelihood(beta: np.ndarray) -> float:
         return -(successes @ np.logaddexp(0, -x @ beta) + failures @ np.logaddexp(0, x @ beta))
 
-    beta = np.zeros(x.shape[1])
+    beta, rank = np.zeros(x.shape[1]), np.linalg.matrix_rank(x)
     for _ in range(200):
         p, q = _expit(x @ beta), _expit(-x @ beta)
-        root, surplus = np.sqrt(np.maximum(trials * p * q, 1e-300)), successes * q - failures * p
-        scaled = x * root[:, None]
-        step = np.linalg.lstsq(scaled, surplus / root, rcond=1e-13)[0]
-        if surplus @ x @ step < tolerance:
+        gradient, root = (successes * q - failures * p) @ x, x * np.sqrt(trials * p * q)[:, None]
+        _, sizes, directions = np.linalg.svd(root, full_matrices=False)
+        inverse_root = directions[:rank] / sizes[:rank, None]
+        step = inverse_root @ gradient @ inverse_root
+        if gradient @ step < tolerance:
             break
-        floor, length = log_likelihood(beta) * (1 + 1e-12), 1.0
+        # A small combination beside huge ones could be thrown far off without the likelihood noticing.
+        floor, length = log_likelihood(beta) * (1 + 1e-12), min(1.0, 4 / np.abs(x @ step).max())
         while log_likelihood(beta + length * step) < floor:
             length /= 2
         beta = beta + length * step
-    return beta, step, scaled.T @ scaled
+    return beta, step, np.linalg.norm(inverse_root, axis=0)

@@ -27,4 +27,4 @@ def test_raking_matches_plain_loops(spark, either_scale):
 
     targets = {name: spark.createDataFrame(list(margin.items()), [name, "target"]) for name, margin in goals.items()}
     raked = rake(spark.createDataFrame(rows, "g int, r string, c string, w double"), "w", targets, sweeps=2, by=["g"])
-    assert_rows(raked, [(*row, factor) for row, factor in factors.items()])
+    assert_rows(raked.drop("r_target", "c_target"), [(*row, factor) for row, factor in factors.items()])

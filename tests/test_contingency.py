@@ -3,7 +3,8 @@ import math
 import pytest
 
 from tests.support import assert_rows
-from weighbridge.operators.contingency import association_table, balance_table, chi_squared_tests, two_by_two_tests
+from weighbridge.operators.balance import balance_table
+from weighbridge.operators.contingency import association_table, chi_squared_tests, two_by_two_tests
 
 TABLES = {
     "textbook": [[30, 10], [20, 25]],

@@ -55,7 +55,9 @@ def test_chi_squared_tail_matches_closed_forms(spark, dof, closed_form):
 
 def test_display_text(spark):
     figures = spark.createDataFrame([(0.4, -0.001, None)], "est double, lwr double, upr double")
-    assert figures.select(text.interval_text("%.2f")).first()[0] == "0.40 (-0.00, NA)"
+    assert figures.select(text.interval_text(2)).first()[0] == "0.40 (-0.00, NA)"
+    near_ties = [0.05, 0.15, 0.25, 0.35, 81.25, 18.75, -2.25, 12345.65]
+    assert evaluate(spark, "double", near_ties, text.number_text("x", 1)) == [f"{x:4.1f}" for x in near_ties]
     p_values = evaluate(spark, "double", [0.0009, 0.001, 0.0424, None], text.p_value_text("x"))
     assert p_values == ["p < 0.001", "p = 0.001", "p = 0.042", None]
     counts = evaluate(spark, "bigint", [0, 50, 1950], text.percent_count_text(F.col("x"), F.lit(2000), F.lit(1950)))

@@ -4,8 +4,9 @@ The operators most often needed are offered here. ``weighbridge.plans`` and
 ``weighbridge.streaming`` hold the finished jobs that are built from them.
 """
 
+from weighbridge.operators.balance import balance_table
 from weighbridge.operators.calibration import rake, trim_weights
-from weighbridge.operators.contingency import balance_table, chi_squared_tests
+from weighbridge.operators.contingency import chi_squared_tests
 from weighbridge.operators.design import LongReplicates, WideReplicates
 from weighbridge.operators.estimation import period_change, replicate_errors, survey_estimate, with_interval
 from weighbridge.operators.weighted import weighted_means

@@ -26,6 +26,11 @@ def quoted_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def sql_columns(expressions: Mapping[str, str]) -> list[Column]:
+    """The SQL expressions of a mapping, each under its key."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
 def sql_double(value: float) -> str:
     """A double literal that keeps every digit. Plain SQL numerals would be read as decimals."""
     return f"({float(value)!r}D)"

@@ -20,20 +20,24 @@ def label(code: Column | str, labels: Mapping[object, str]) -> Column:
     return F.try_element_at(lookup, as_column(code))
 
 
-def number_text(value: Column | str, pattern: str) -> Column:
-    """A number in a printf pattern; ``NA`` if it is null."""
-    return F.when(F.isnotnull(value), F.format_string(pattern, value)).otherwise(MISSING_TEXT)
+def number_text(value: Column | str, decimals: int) -> Column:
+    """A number with so many decimals, at least four characters wide; ``NA`` if it is null.
 
+    Ties go to the even digit, as in C's ``printf``; ``format_string`` would send them up.
+    """
+    digits = F.call_function("format_number", as_column(value), F.lit(f"{0:.{decimals}f}"))
+    return F.when(digits.isNotNull(), F.format_string("%4s", digits)).otherwise(MISSING_TEXT)
 
-def interval_text(pattern: str, est: str = "est", lwr: str = "lwr", upr: str = "upr") -> Column:
+
+def interval_text(decimals: int, est: str = "est", lwr: str = "lwr", upr: str = "upr") -> Column:
     """An estimate with its bounds, like ``0.40 (0.07, 0.73)``."""
-    return F.format_string("%s (%s, %s)", *(number_text(name, pattern) for name in (est, lwr, upr)))
+    return F.format_string("%s (%s, %s)", *(number_text(name, decimals) for name in (est, lwr, upr)))
 
 
 def percent_count_text(count: Column, total: Column, widest: Column) -> Column:
     """Like ``87.5 (1,400)``, the count padded to the width of ``widest``; null for a count of 0."""
     padded = F.lpad(F.format_number(count, 0), F.length(F.format_number(widest, 0)), " ")
-    return F.when(count > 0, F.format_string("%4.1f (%s)", 100.0 * count / total, padded))
+    return F.when(count > 0, F.format_string("%s (%s)", number_text(100.0 * count / total, 1), padded))
 
 
 def p_value_text(p: Column | str, smallest: float = 0.001) -> Column:

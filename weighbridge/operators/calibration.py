@@ -51,11 +51,12 @@ def rake(
     Units alike in all margins share a factor, so raking runs on their ``cells``, never on the
     records. ``targets`` maps each margin column to a table of that column and its ``target``.
     A sweep scales the margins in the order given; a level without a target or without weight
-    stays as it is. Each ``by`` group, such as a replicate, is raked on its own.
+    stays as it is. Each ``by`` group, such as a replicate, is raked on its own. The cell's targets
+    come back as ``<margin>_target``, for judging how close the raking came.
     """
-    kept, margins = cells.columns, list(targets)
+    kept, margins = [*cells.columns, *(f"{margin}_target" for margin in targets)], list(targets)
     for margin, table in targets.items():
-        cells = cells.join(table.select(margin, F.col("target").alias(f"_target_{margin}")), margin, "left")
+        cells = cells.join(table.select(margin, F.col("target").alias(f"{margin}_target")), margin, "left")
     cells, n_cells, _ = measure(cells)
     fit = _rake_in_tasks if n_cells <= task_rows(cells.sparkSession) else _rake_by_shuffles
     return fit(cells, weight, margins, sweeps, by).select(*kept, "factor")
@@ -67,7 +68,7 @@ def _rake_in_tasks(cells: DataFrame, weight: str, margins: Sequence[str], sweeps
     def rake_group(group: pa.Table) -> pa.Table:
         weights, factor = group[weight].to_numpy(), np.ones(group.num_rows)
         levels = [group[m].combine_chunks().dictionary_encode("encode").indices.to_numpy() for m in margins]
-        goals = [group[f"_target_{m}"].to_numpy() for m in margins]
+        goals = [group[f"{m}_target"].to_numpy() for m in margins]
         for _ in range(sweeps):
             for level, goal in zip(levels, goals):
                 total = np.bincount(level, weights * factor)[level]
@@ -84,7 +85,7 @@ def _rake_by_shuffles(
     cells = cells.withColumn("factor", F.lit(1.0))
     for _ in range(sweeps):
         for margin in margins:
-            scale = F.try_divide(F.max(f"_target_{margin}"), F.sum(F.col(weight) * F.col("factor")))
+            scale = F.try_divide(F.max(f"{margin}_target"), F.sum(F.col(weight) * F.col("factor")))
             scales = cells.groupBy(*by, margin).agg(scale.alias("_scale"))
             scaled = lookup_join(cells, scales, [*by, margin], spread_by=margins)
             cells = checkpoint(scaled.withColumn("factor", F.expr("factor * coalesce(_scale, 1D)")).drop("_scale"))

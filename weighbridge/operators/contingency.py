@@ -1,12 +1,13 @@
-"""Contingency tables, chi-squared tests and balance tables.
+"""Contingency tables and chi-squared tests.
 
 Records are counted in one aggregation. Everything after it runs on the cells, and any number
-of tables are tested side by side.
+of tables are tested side by side. The continuity correction (Yates, 1934) applies to 2x2
+tables only, and never past zero.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,35 +15,26 @@ from pyspark.sql import functions as F
 from weighbridge.functions.names import quoted
 from weighbridge.functions.numeric import snap
 from weighbridge.functions.stats import chi_squared_tail
-from weighbridge.functions.text import p_value_text, percent_count_text
-from weighbridge.operators.joins import null_safe_join
-from weighbridge.sources.workspace import checkpoint
-from weighbridge.validation import require_columns, require_unreserved
+from weighbridge.sources.workspace import settle
+from weighbridge.validation import require_columns
 
-# A variable with more levels than this is no column variable of a table.
+# A variable with more levels than this cannot head the columns of a table.
 MAX_COLUMN_LEVELS = 10_000
 
 
-def cross_counts(df: DataFrame, variables: Sequence[str], outcome: str, by: Sequence[str] = ()) -> DataFrame:
-    """Counts ``n`` by ``var``, ``level`` (as text) and outcome, for all variables in one scan."""
-    require_columns(df, [*variables, outcome, *by])
-    require_unreserved([outcome, *by], ["var", "level", "n"])
-    return (
-        df.selectExpr(*map(quoted, [*by, outcome]), *(f"string({quoted(v)}) AS {quoted(v)}" for v in variables))
-        .unpivot([*by, outcome], None, "var", "level")
-        .groupBy(*by, "var", "level", outcome)
-        .agg(F.count("*").alias("n"))
-    )
-
-
 def chi_squared_tests(counts: DataFrame, row: str, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Pearson's test per ``by`` group of a table given as one count ``n`` per cell.
 
-    Gives ``n``, ``dof``, ``chi2``, ``chi2_yates`` and the latter's ``p_value``. The continuity
-    correction (Yates, 1934) applies to 2x2 tables only, and never past zero. Null is a level;
+    Gives ``n``, ``dof``, ``chi2``, ``chi2_yates`` and the latter's ``p_value``. Null is a level;
     cells may be absent or 0. With a single row or column the figures are null.
     """
-    return _with_p_value(_with_margins(counts, row, column, by).groupBy(*by).agg(*_test_figures()))
+    require_columns(counts, [row, column, *by, "n"])
+
+    def total(*keys: str) -> Column:
+        return F.sum("n").over(Window.partitionBy(*keys)) if keys else counts.agg(F.sum("n")).scalar()
+
+    margins = counts.withColumns({"_all": total(*by), "_row": total(*by, row), "_column": total(*by, column)})
+    return _tests(margins.withColumn("_expected", F.expr("try_divide(double(_row) * _column, _all)")), by)
 
 
 def two_by_two_tests(df: DataFrame, flags: Sequence[str], outcome: str, by: Sequence[str] = ()) -> DataFrame:
@@ -83,99 +75,61 @@ def two_by_two_tests(df: DataFrame, flags: Sequence[str], outcome: str, by: Sequ
 def association_table(df: DataFrame, row: str, column: str) -> DataFrame:
     """Every cell of a two-way table, empty ones too, with ``observed``, ``expected`` and the table's test."""
     require_columns(df, [row, column])
-    counts = checkpoint(df.groupBy(row, column).agg(F.count("*").alias("n")))
-    columns = _column_totals(counts, column)
-    n = sum(columns.values())
-    levels = F.lit(list(columns)).cast(f"array<{counts.schema[column].dataType.simpleString()}>")
-    totals = F.lit(list(columns.values())).cast("array<double>")
-    test = chi_squared_tests(counts, row, column).selectExpr("struct(dof, chi2_yates AS chi2, p_value)")
-    grid = (
-        counts.groupBy(row)
-        .agg(F.sum("n").alias("_row_total"))
-        .select("*", F.inline(F.arrays_zip(levels, totals)).alias(column, "_column_total"))
+    counts = settle(df.groupBy(row, column).agg(F.count("*").alias("n")))
+    totals = column_totals(counts, column)
+    columns = F.arrays_zip(
+        F.lit(list(totals)).cast(f"array<{counts.schema[column].dataType.simpleString()}>"),
+        F.lit(list(totals.values())).cast("array<double>"),
     )
-    return (
-        null_safe_join(grid, counts, [row, column])
-        .withColumn("_test", test.scalar())
+    cells = (
+        counts.groupBy(row)
+        .agg(F.expr("sum(n) AS _row"), F.expr(f"collect_list(struct({quoted(column)} AS level, n)) AS _found"))
+        .select("*", F.inline(columns).alias("_level", "_column"))
         .selectExpr(
-            quoted(row),
-            quoted(column),
-            "coalesce(n, 0) AS observed",
-            f"try_divide(_row_total * _column_total, {n}) AS expected",
-            "_test.*",
+            "*",
+            "coalesce(get(filter(_found, cell -> cell.level <=> _level), 0).n, 0) AS n",
+            f"_row * _column / {sum(totals.values()) or 1} AS _expected",
         )
     )
-
-
-def balance_table(
-    df: DataFrame,
-    variables: Sequence[str],
-    outcome: str,
-    level_order: Mapping[str, Sequence[str]] | None = None,
-) -> DataFrame:
-    """Stacked display table of each variable against the outcome, in display order.
-
-    One row per ``var`` and ``level`` found; one column per outcome with ``percent (count)``
-    within the level; and ``pval``, the variable's test, on its first row. ``level_order`` lists
-    a variable's levels as they should appear: the others follow alphabetically, null last.
-    Outcomes listed there get their column even if nobody has them.
-    """
-    level_order = level_order or {}
-    counts = checkpoint(cross_counts(df, variables, outcome).withColumn(outcome, F.col(outcome).cast("string")))
-    found = sorted(_column_totals(counts, outcome), key=lambda level: (level is None, level))
-    outcomes = list(dict.fromkeys([*level_order.get(outcome, ()), *found]))
-    headings = [level or "NA" for level in outcomes]
-    require_unreserved(headings, ["var", "level", "pval"])
-
-    cells = [
-        percent_count_text(F.sum(F.when(F.col(outcome).eqNullSafe(level), F.col("n"))), F.sum("n"), F.max("n"))
-        for level in outcomes
-    ]
-    rows = counts.groupBy("var", "level").agg(F.count("*"), *(cell.alias(h) for cell, h in zip(cells, headings)))
-    tests = chi_squared_tests(counts, "level", outcome, ["var"]).select("var", "p_value")
-    order = [_listed_place(level_order).asc_nulls_last(), F.asc_nulls_last("level")]
-    is_first = F.row_number().over(Window.partitionBy("var").orderBy(*order)) == 1
-    return (
-        rows.join(tests, "var")
-        .select("var", "level", *map(quoted, headings), F.when(is_first, p_value_text("p_value")).otherwise("").alias("pval"))
-        .orderBy(F.array_position(F.lit(list(variables)), F.col("var")), *order)
+    test = _tests(cells, ()).selectExpr("struct(dof, chi2_yates AS chi2, p_value)")
+    return cells.withColumn("_test", test.scalar()).selectExpr(
+        quoted(row), f"_level AS {quoted(column)}", "n AS observed", "_expected AS expected", "_test.*"
     )
 
 
-def _listed_place(level_order: Mapping[str, Sequence[str]]) -> Column:
-    places = [
-        F.when(F.col("var") == name, F.nullif(F.array_position(F.lit(list(levels)), F.col("level")), F.lit(0)))
-        for name, levels in level_order.items()
-    ]
-    return F.coalesce(*places, F.lit(None).cast("long"))
-
-
-def _column_totals(counts: DataFrame, column: str) -> dict:
+def column_totals(counts: DataFrame, column: str) -> dict:
+    """The levels that head a table's columns, each with its total of ``n``."""
     totals = counts.groupBy(column).sum("n").take(MAX_COLUMN_LEVELS + 1)
     if len(totals) > MAX_COLUMN_LEVELS:
         raise ValueError(f"{column} has over {MAX_COLUMN_LEVELS} levels; chi_squared_tests takes tables of any size")
     return dict(totals)
 
 
-def _with_margins(counts: DataFrame, row: str, column: str, by: Sequence[str]) -> DataFrame:
-    def total(*keys: str) -> Column:
-        return F.sum("n").over(Window.partitionBy(*keys)) if keys else counts.agg(F.sum("n")).scalar()
-
-    margins = counts.withColumns({"_all": total(*by), "_row": total(*by, row), "_column": total(*by, column)})
-    return margins.where("n > 0").withColumn("_expected", F.expr("double(_row) * _column / _all"))
-
-
-def _test_figures() -> list[Column]:
-    # The shares within a row add to 1, so adding them over all cells counts the rows.
-    rows, columns = (f"bigint(round(sum(n / {margin})))" for margin in ("_row", "_column"))
-    dof = f"({rows} - 1) * ({columns} - 1)"
-    # An empty cell adds its expected count, so empty cells are accounted for without being listed.
-    of_empty = f"if(count(1) < {rows} * {columns}, sum(n) - sum(_expected), 0D)"
-    chi2 = f"if({dof} > 0, sum(pow(n - _expected, 2) / _expected) + {of_empty}, NULL)"
-    gap = "max(abs(n - _expected))"
-    shrink = f"CASE WHEN {dof} <> 1 THEN 1D WHEN {gap} > 0.5D THEN pow(1 - 0.5D / {gap}, 2) ELSE 0D END"
-    figures = {"n": "coalesce(sum(n), 0)", "dof": f"int({dof})", "chi2": chi2, "chi2_yates": f"{chi2} * {shrink}"}
-    return [F.expr(f"{sql} AS {name}") for name, sql in figures.items()]
+def _tests(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The tests, from cells that carry their row total, column total and expected count."""
+    sums = (
+        cells.where("n > 0")
+        .groupBy(*by)
+        .agg(
+            F.expr("coalesce(sum(n), 0) AS n"),
+            # The shares within a row add to 1, so adding them over all cells counts the rows.
+            F.expr("bigint(rint(sum(n / _row))) AS _rows"),
+            F.expr("bigint(rint(sum(n / _column))) AS _columns"),
+            F.expr("count(1) AS _filled"),
+            F.expr("sum(_expected) AS _expected"),
+            F.expr("sum(pow(n - _expected, 2) / _expected) AS _of_filled"),
+            F.expr("max(abs(n - _expected)) AS _gap"),
+        )
+    )
+    tests = sums.selectExpr(
+        *map(quoted, by),
+        "n",
+        "int((_rows - 1) * (_columns - 1)) AS dof",
+        # An empty cell adds its expected count, so empty cells are accounted for without being listed.
+        "if(dof > 0, _of_filled + if(_filled < _rows * _columns, n - _expected, 0D), NULL) AS chi2",
+        "chi2 * if(dof = 1, pow(1 - 0.5D / greatest(_gap, 0.5D), 2), 1D) AS chi2_yates",
+    )
+    return _with_p_value(tests)
 
 
 def _with_p_value(tests: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from weighbridge.validation import require_choice, require_columns, require_nume
 
 MISSING_RULES = ("propagate", "skip")
 
+# What a row of replicate totals carries beside its group and its totals.
+REPLICATE_COLUMNS = ("replicate", "n", "n_unmatched")
+
 # While summing, NaN stands for "missing": unlike null it spreads, at no extra cost per row.
 _UNKNOWN = "double('NaN')"
 
@@ -65,7 +68,7 @@ class Design(ABC):
         """
         extremes = extremes or {}
         require_columns(units, by)
-        require_unreserved(by, ["replicate", "n", "n_unmatched", *values])
+        require_unreserved(by, [*REPLICATE_COLUMNS, *values])
         self.check(units)
         inputs = {f"_{name}": F.coalesce(value, F.expr(_UNKNOWN)) for name, value in values.items()}
         inputs |= {f"_{name}": value for name, value in extremes.items()}

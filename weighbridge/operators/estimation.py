@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from weighbridge.functions.names import as_column, quoted, sql_double
+from weighbridge.functions.names import as_column, quoted, sql_columns, sql_double
 from weighbridge.functions.numeric import NOISE, at_least, at_most, snap, strict_sum
 from weighbridge.functions.stats import critical_value
 from weighbridge.operators.design import Design
@@ -95,6 +95,12 @@ def replicate_means(
     return totals.withColumn("estimate", F.try_divide("_amount", "_weight"))
 
 
+def roll_up(totals: DataFrame, by: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
+    """Bring replicate totals to coarser groups, with ``figures`` (name to SQL aggregate) computed per replicate."""
+    aggregates = {"n": "sum(n)", "n_unmatched": "sum(n_unmatched)", **figures}
+    return totals.groupBy(*by, "replicate").agg(*sql_columns(aggregates))
+
+
 def share_within(total: str, by: Sequence[str]) -> Column:
     """On replicate totals: a row's share of its group, within the same replicate."""
     return F.try_divide(total, strict_sum(total, Window.partitionBy(*by, "replicate")))
@@ -130,8 +136,7 @@ def replicate_errors(
         "est": est,
         "se": se,
     }
-    errors = estimates.groupBy(*by).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in figures.items()))
-    return errors.withColumn("se", snap("se", noise))
+    return estimates.groupBy(*by).agg(*sql_columns(figures)).withColumn("se", snap("se", noise))
 
 
 def _of_full_sample(name: str) -> str:
@@ -184,7 +189,7 @@ def period_change(
     """``diff``, the later ``est`` less the earlier, for groups found in both of two independent samples."""
     if earlier == later:
         raise ValueError("the two periods must differ")
-    sides: Mapping[str, Column] = {"a": F.col(period) == earlier, "b": F.col(period) == later}
+    sides = {"a": F.col(period) == earlier, "b": F.col(period) == later}
     figures = [
         F.max(F.when(is_side, F.col(name))).alias(f"_{name}_{side}")
         for side, is_side in sides.items()

@@ -30,26 +30,32 @@ CrossProducts = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class GrowthCurve:
-    top: float
-    midpoint: float
-    spread: float
-    rmse: float
+    """A fitted curve. Under three distinct ages there is none, and only ``n_readings`` is set."""
 
+    n_readings: int
+    top: float | None = None
+    midpoint: float | None = None
+    spread: float | None = None
+    rmse: float | None = None
 
-def fit_growth_curve(readings: DataFrame, age: str, size: str, weight: str) -> GrowthCurve | None:
-    """The curve with the least weighted squared error; None under three distinct ages. No input may be null."""
+
+def fit_growth_curve(readings: DataFrame, age: str, size: str, weight: str) -> GrowthCurve:
+    """The curve with the least weighted squared error. No input may be null."""
     w, y = quoted(weight), quoted(size)
+    squares = f"sum({w} * {y} * {y}) - pow(sum({w} * {y}), 2) / sum({w})"
     ages = checkpoint(
         readings.groupBy(F.col(age).alias("age")).agg(
+            F.expr("count(1) AS n"),
             F.expr(f"sum({w}) AS weight"),
             F.expr(f"sum({w} * {y}) / sum({w}) AS mean"),
-            F.expr(f"if(min({y}) < max({y}), sum({w} * {y} * {y}) - pow(sum({w} * {y}), 2) / sum({w}), 0D) AS scatter"),
+            F.expr(f"if(min({y}) < max({y}), {squares}, 0D) AS scatter"),
         )
     )
-    whole = ages.selectExpr("count(1)", "min(age)", "max(age)", "sum(weight)", "greatest(sum(scatter), 0D)").first()
-    n_ages, youngest, oldest, total_weight, scatter = whole
+    n_readings, n_ages, youngest, oldest, total_weight, scatter = ages.selectExpr(
+        "coalesce(sum(n), 0)", "count(1)", "min(age)", "max(age)", "sum(weight)", "greatest(sum(scatter), 0D)"
+    ).first()
     if n_ages < 3:
-        return None
+        return GrowthCurve(n_readings)
 
     even = f"floor({_EVEN_BANDS} * ((age - {sql_double(youngest)}) / {sql_double(oldest - youngest)}))"
     bands = ages.groupBy(F.expr(even), F.expr(f"floor({_BANDS_PER_E_FOLD} * asinh(age))")).agg(
@@ -58,7 +64,7 @@ def fit_growth_curve(readings: DataFrame, age: str, size: str, weight: str) -> G
     start = fit_points(*np.array(sorted(row.point for row in bands.select("point").collect())).T)
     (log_top, midpoint, log_spread), error = _descend(lambda p: _cross_products_of(ages, p), start, scatter, 1e-6)
     rmse = np.sqrt((error + scatter) / total_weight)
-    return GrowthCurve(*map(float, (np.exp(log_top), midpoint, np.exp(log_spread), rmse)))
+    return GrowthCurve(n_readings, *map(float, (np.exp(log_top), midpoint, np.exp(log_spread), rmse)))
 
 
 def fit_points(age: np.ndarray, size: np.ndarray, weight: np.ndarray) -> np.ndarray:

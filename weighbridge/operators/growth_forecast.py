@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions.names import quoted, sql_double
 from weighbridge.functions.stats import critical_value
 from weighbridge.operators.growth_curve import fit_points
+from weighbridge.session import shuffle_partitions
 
 # Readings of an entity within about 2% in age become one point. That bounds its list of points,
 # however densely it is measured: under 500 for ages up to 10,000, under 70,000 for any doubles.
@@ -46,6 +47,8 @@ def forecast_final_sizes(
     series = (
         usable.groupBy(entity, "_band")
         .agg(*map(F.expr, ["count(1) AS n", "max(_age) AS last", "avg(_age) AS age", "avg(_log_size) AS log_size"]))
+        # Gathering lists before the shuffle would save no bytes and cost a second sort.
+        .repartition(shuffle_partitions(readings.sparkSession), entity)
         .groupBy(entity)
         .agg(
             F.expr("sum(n) AS n_readings"),
@@ -54,8 +57,8 @@ def forecast_final_sizes(
         )
     )
     unfilled = dict.fromkeys(["final_size", "midpoint", "spread", "log_se"], F.expr("double(NULL)"))
-    fitted = series.mapInArrow(_batch_fitter(_population_curve(usable)), series.drop("points").withColumns(unfilled).schema)
-    return fitted.selectExpr(
+    schema = series.drop("points").withColumns(unfilled).schema
+    return series.mapInArrow(_batch_fitter(_population_curve(usable)), schema).selectExpr(
         quoted(entity),
         "n_readings",
         "last_age",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.functions.names import quoted, quoted_list
-from weighbridge.session import broadcast_bytes, task_rows
+from weighbridge.session import broadcast_bytes, shuffle_partitions, task_rows
 from weighbridge.sources.workspace import Measured, measure
 from weighbridge.validation import require_choice
 
@@ -36,8 +36,9 @@ def lookup_join(
     all do); hashing them instead of drawing random salt keeps a retried task's output the same.
     """
     require_choice("how", how, ("left", "inner"))
+    spark = rows.sparkSession
     lookup, _, n_bytes = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if n_bytes <= broadcast_bytes(rows.sparkSession):
+    if n_bytes <= broadcast_bytes(spark):
         return null_safe_join(rows, F.broadcast(lookup), on, how)
 
     spread_by = spread_by or rows.columns
@@ -48,12 +49,15 @@ def lookup_join(
         null_safe_join(side, frequent, on).withColumn("_salt", F.expr(expression)).drop("_salts")
         for side, expression in ((rows, salt), (lookup, every_salt))
     )
+    if n_bytes <= broadcast_bytes(spark) * shuffle_partitions(spark):
+        # Each task's part of the lookup fits in memory, which spares sorting the rows.
+        lookup = lookup.hint("shuffle_hash")
     return null_safe_join(rows, lookup, [*on, "_salt"], how).drop("_salt")
 
 
 def probe_size(spark: SparkSession) -> int:
     """Most rows in a probe: enough to cut the table into several pieces per shuffle partition."""
-    return min(max(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), 255), 65535)
+    return min(max(8 * shuffle_partitions(spark), 255), 65535)
 
 
 def probe_rows(df: DataFrame, columns: Sequence[str], identity: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions.names import named
 from weighbridge.functions.parsing import field_value, plain_number, raw_fields, unquote
 from weighbridge.operators.joins import lookup_join
-from weighbridge.session import task_rows
+from weighbridge.session import shuffle_partitions, task_rows
 
 _FORM_PROBLEM = """
     CASE WHEN n_columns IS NULL THEN 'no_header'
@@ -54,7 +54,7 @@ def split_lines(lines: DataFrame, headers: DataFrame, layout: Mapping[str, Colum
     )
 
 
-def named_values(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def named_values(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
     """The lines after the headers, with ``reason`` and a text column for each of the header ``names``.
 
     Names are matched exactly, and the first of equal ones counts. A value is null if it is
@@ -62,7 +62,7 @@ def named_values(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     layout = {f"_place_{i}": F.array_position("names", name).cast("int") - 1 for i, name in enumerate(names)}
     values = {name: field_value(F.expr(f"get(fields, {place})")) for name, place in zip(names, layout)}
-    split = split_lines(lines.where("line_no > 1"), file_headers(lines), layout)
+    split = split_lines(lines.where("line_no > 1"), headers, layout)
     return split.select(*lines.columns, "reason", *named(values))
 
 
@@ -71,14 +71,16 @@ def typed_records(lines: DataFrame, columns: Mapping[str, str], key: str) -> Dat
 
     A line also gets a ``reason`` if it lacks its ``key`` or if a value is no plain number of its type.
     """
-    numbers = {name: plain_number(F.col(name), data_type) for name, data_type in columns.items()}
+    numbers = {f"_number_{name}": plain_number(F.col(name), data_type) for name, data_type in columns.items()}
     reason = F.coalesce(
         F.col("reason"),
         F.when(F.isnull(key), f"missing_{key}"),
-        *(F.when(F.isnotnull(name) & number.isNull(), f"unreadable_{name}") for name, number in numbers.items()),
+        *(F.when(F.isnotnull(name) & F.isnull(number), f"unreadable_{name}") for name, number in zip(columns, numbers)),
     )
-    return named_values(lines, list(columns)).select(
-        *lines.columns, reason.alias("reason"), *(number.alias(name.lower()) for name, number in numbers.items())
+    return (
+        named_values(lines, file_headers(lines), list(columns))
+        .withColumns(numbers)
+        .select(*lines.columns, reason.alias("reason"), *named(dict(zip(map(str.lower, columns), numbers))))
     )
 
 
@@ -105,7 +107,7 @@ def write_per_file(texts: DataFrame, path: str, headings: DataFrame | None = Non
     folder = "concat(right(regexp_replace(file_name, '[^A-Za-z0-9._-]', '_'), 120), '-', left(md5(file_name), 12))"
     (
         parts.withColumn("file", F.expr(folder))
-        .repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file", "part")
+        .repartition(shuffle_partitions(texts.sparkSession), "file", "part")
         .sortWithinPartitions("file", "part", "line_no")
         .select("file", "part", "text")
         .write.partitionBy("file", "part")
@@ -115,4 +117,5 @@ def write_per_file(texts: DataFrame, path: str, headings: DataFrame | None = Non
 
 def part_number(lines: DataFrame) -> Column:
     """``part``: the piece of its file, from 0, in which :func:`write_per_file` puts a line."""
-    return F.expr(f"line_no DIV {max(task_rows(lines.sparkSession), 2)} AS part")
+    # A line of text is some ten times the size of an ordinary row.
+    return F.expr(f"line_no DIV {max(task_rows(lines.sparkSession) // 10, 3)} AS part")

@@ -19,15 +19,23 @@ from weighbridge.sources.workspace import measure
 
 
 def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add the struct ``previous``: ``columns`` of the group's preceding row, null for its first.
+    """Add ``<column>_before`` for each numeric column: its value in the group's preceding row, else 0.
 
     ``order`` must identify a row within its group. A slice ends with its fence, so the row
     before a slice's first is that earlier fence itself, and one shuffle is all it takes.
     """
-    in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
-    fence = ", ".join(f"_fence.{quoted(name)} AS {quoted(name)}" for name in columns)
-    previous = F.coalesce(F.lag(F.struct(*columns)).over(in_slice), F.expr(f"if(_slice > 0, struct({fence}), NULL)"))
-    return _with_slices(df, by, order, columns).select(*df.columns, previous.alias("previous"))
+    # Rows are sorted by the first key's leading bytes; a hash tells groups apart where similar names would not.
+    window = f"PARTITION BY _slice_hash, {quoted_list(by)}, _slice ORDER BY {quoted_list(order)}"
+    at_fence = [f"if(_slice > 0, _fence.{quoted(name)}, 0) AS _at_fence_{i}" for i, name in enumerate(columns)]
+    previous = [
+        f"lag({quoted(name)}, 1, _at_fence_{i}) OVER ({window}) AS {quoted(name + '_before')}"
+        for i, name in enumerate(columns)
+    ]
+    return (
+        _with_slices(df, by, order, columns)
+        .selectExpr("*", f"xxhash64({quoted_list(by)}, _slice) AS _slice_hash", *at_fence)
+        .selectExpr(*map(quoted, df.columns), *previous)
+    )
 
 
 def with_running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:

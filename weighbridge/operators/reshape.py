@@ -34,10 +34,11 @@ def to_long(
     columns = columns_after(df, prefix)
     if not columns:
         raise ValueError(f"no column starts with {prefix!r}")
-    # One array and one generator compile to a tight loop; unpivot would plan a projection per column.
+    # An array and a generator compile to a tight loop; unpivot would plan a projection per column.
     names = F.split(F.lit("\0".join(columns)), "\0").cast(f"array<{name_type}>")
     return (
-        df.selectExpr(*map(quoted, ids), f"posexplode(array({quoted_list(columns.values())})) AS (_place, _value)")
+        df.selectExpr(*map(quoted, ids), f"array({quoted_list(columns.values())}) AS _values")
+        .selectExpr(*map(quoted, ids), "posexplode_outer(_values) AS (_place, _value)")
         .select(*ids, F.get(names, "_place").alias(name), F.col("_value").alias(value))
     )
 

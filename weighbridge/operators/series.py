@@ -54,5 +54,5 @@ def with_steps(df: DataFrame, by: Sequence[str], order: Sequence[str], steps: Ma
     require_numeric(df, list(steps.values()))
     return with_previous(df, by, order, list(steps.values())).selectExpr(
         *map(quoted, df.columns),
-        *(f"{quoted(x)} - if(previous IS NULL, 0, previous.{quoted(x)}) AS {quoted(new)}" for new, x in steps.items()),
+        *(f"{quoted(x)} - {quoted(x + '_before')} AS {quoted(new)}" for new, x in steps.items()),
     )

@@ -19,6 +19,7 @@ from weighbridge.plans.buildings.studies import (
     building_activity_contrasts,
     building_activity_ranking,
     building_area_quantiles_approx,
+    building_basis_gap,
     building_hours_effects,
     building_hours_imputation,
     building_hours_median,
@@ -26,6 +27,7 @@ from weighbridge.plans.buildings.studies import (
     building_imputation_effect,
     building_stock_totals,
     building_use_margins,
+    building_use_reliability,
     building_weight_trimming,
 )
 
@@ -33,6 +35,7 @@ __all__ = [
     "building_activity_contrasts",
     "building_activity_ranking",
     "building_area_quantiles_approx",
+    "building_basis_gap",
     "building_clean_cache",
     "building_code_audit",
     "building_division_shares",
@@ -47,6 +50,7 @@ __all__ = [
     "building_replicates_long",
     "building_stock_totals",
     "building_use_margins",
+    "building_use_reliability",
     "building_use_report",
     "building_use_table",
     "building_weight_trimming",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions.parsing import integer_code
 from weighbridge.operators.cleaning import FLAG_PREFIX, drop_imputed
 from weighbridge.operators.codebook import Labels, parse_levels, unknown_codes
-from weighbridge.operators.design import WideReplicates
+from weighbridge.operators.design import Design, WideReplicates
 from weighbridge.operators.reshape import to_long
 from weighbridge.sources.delimited import CSV_OPTIONS, write_delimited
 from weighbridge.sources.outputs import Output
@@ -21,6 +21,7 @@ from weighbridge.sources.tables import read_table
 ACTIVITIES = (2, 4, 6, 8, 18, 23, 24, 25, 26)
 
 WEEK_SHARE = "wkhrs / 168"
+BASES = ("building", "area")
 CELL = ("cendiv", "pba")
 WEIGHTS = ("finalwt", *BUILDING_REPLICATES)
 LABEL_COLUMNS = {"cendiv": "division", "pba": "activity", "wkhrsc": "hours_class"}
@@ -49,6 +50,13 @@ def of_chosen_activities(buildings: DataFrame) -> DataFrame:
     return buildings.where(f"pba IN {ACTIVITIES}")
 
 
+def totals_on_both_bases(buildings: DataFrame, design: Design, by: Sequence[str], value: str) -> DataFrame:
+    """Replicate totals ``<basis>_weight`` and ``<basis>_amount`` of a SQL expression, per building and per area."""
+    one, sqft, amount = F.lit(1.0), F.col("sqft"), F.expr(value)
+    values = {"building_weight": one, "building_amount": amount, "area_weight": sqft, "area_amount": sqft * amount}
+    return design.totals(buildings, by, values)
+
+
 def read_labels(spark: SparkSession, data_dir: str) -> Labels:
     return Labels(read_table(spark, data_dir, CODEBOOK), list(LABEL_COLUMNS))
 

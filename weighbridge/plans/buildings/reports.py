@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from weighbridge.functions.numeric import strict_sum
 from weighbridge.functions.text import interval_text, long_date_text
 from weighbridge.operators.codebook import Labels
+from weighbridge.operators.design import REPLICATE_COLUMNS
 from weighbridge.operators.estimation import FIGURES, estimate_shares, replicate_errors, with_interval
 from weighbridge.operators.reshape import fan_out, to_wide
 from weighbridge.plans.buildings.records import (
+    BASES,
     CELL,
     LABEL_COLUMNS,
     REPORT_DESIGN,
@@ -27,11 +29,12 @@ from weighbridge.plans.buildings.records import (
     of_chosen_activities,
     read_labels,
     read_reported,
+    totals_on_both_bases,
 )
 from weighbridge.sources.delimited import write_delimited
 from weighbridge.sources.outputs import Output, save
 from weighbridge.sources.schemas import BUILDINGS
-from weighbridge.sources.workspace import checkpoint
+from weighbridge.sources.workspace import settle
 
 
 @dataclass(frozen=True)
@@ -47,8 +50,8 @@ class Display:
     def cells(self) -> dict[int, str]:
         return {code: f"{self.prefix}_{code}" for code in self.codes}
 
-    def table(self, estimates: DataFrame, pattern: str, split_by: Sequence[str] = ()) -> DataFrame:
-        texts = estimates.withColumn("text", interval_text(pattern))
+    def table(self, estimates: DataFrame, decimals: int, split_by: Sequence[str] = ()) -> DataFrame:
+        texts = estimates.withColumn("text", interval_text(decimals))
         return to_wide(texts, self.across, "text", self.cells, [*split_by, *self.down])
 
     def write(self, table: DataFrame, labels: Labels, path: str, split_by: Sequence[str] = ()) -> None:
@@ -74,7 +77,7 @@ def building_use_report(spark: SparkSession, data_dir: str, output_dir: str | No
     labelled = labels.apply(estimates, {code: LABEL_COLUMNS[code] for code in CELL})
     with Output(spark, output_dir, "building_use_report").new_version() as path:
         report = save(labelled.select("basis", *CELL, "division", "activity", "n", *FIGURES), f"{path}/estimates")
-        tables = ACTIVITY_BY_DIVISION.table(report, "%.2f", ["basis"])
+        tables = ACTIVITY_BY_DIVISION.table(report, 2, ["basis"])
         ACTIVITY_BY_DIVISION.write(tables, labels, f"{path}/tables", ["basis"])
         spark.range(1, numPartitions=1).select(long_date_text(F.current_date())).write.text(f"{path}/run_date")
     return report
@@ -82,7 +85,7 @@ def building_use_report(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def building_use_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main report as text, activities down and divisions across. Writes one table per basis."""
-    tables = checkpoint(ACTIVITY_BY_DIVISION.table(_use_estimates(spark, data_dir), "%.2f", ["basis"]))
+    tables = settle(ACTIVITY_BY_DIVISION.table(_use_estimates(spark, data_dir), 2, ["basis"]))
     labels = read_labels(spark, data_dir)
     with Output(spark, output_dir, "building_use_table").new_version() as path:
         ACTIVITY_BY_DIVISION.write(tables, labels, path, ["basis"])
@@ -101,8 +104,8 @@ def building_hours_report(spark: SparkSession, data_dir: str, output_dir: str |
     estimates = labels.apply(_hours_estimates(_saved_subset(spark, data_dir, output_dir)), LABEL_COLUMNS)
     with Output(spark, output_dir, "building_hours_report").new_version() as path:
         report = save(estimates, f"{path}/estimates", split_by=["basis", "measure"])
-        for measure, display, pattern in (("mean", ACTIVITY_BY_DIVISION, "%4.1f"), ("share", CELL_BY_CLASS, "%4.2f")):
-            tables = display.table(report.where(F.col("measure") == measure), pattern, ["basis"])
+        for measure, display, decimals in (("mean", ACTIVITY_BY_DIVISION, 1), ("share", CELL_BY_CLASS, 2)):
+            tables = display.table(report.where(F.col("measure") == measure), decimals, ["basis"])
             display.write(tables, labels, f"{path}/{measure}_tables", ["basis"])
     return report.select("basis", "measure", *CELL, "wkhrsc", *FIGURES)
 
@@ -110,7 +113,7 @@ def building_hours_report(spark: SparkSession, data_dir: str, output_dir: str |
 def building_hours_class_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shares of the hours classes as text, division and activity down. Writes it with labels."""
     buildings = _with_reported_hours(spark, data_dir, "wkhrsc")
-    table = checkpoint(CELL_BY_CLASS.table(estimate_shares(buildings, REPORT_DESIGN, ["wkhrsc"], CELL), "%.2f"))
+    table = settle(CELL_BY_CLASS.table(estimate_shares(buildings, REPORT_DESIGN, ["wkhrsc"], CELL), 2))
     with Output(spark, output_dir, "building_hours_class_table").new_version() as path:
         CELL_BY_CLASS.write(table, read_labels(spark, data_dir), path)
     return table
@@ -127,7 +130,7 @@ def building_replicate_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean weekly hours under each replicate weight: the figures behind the standard errors."""
     buildings = _with_reported_hours(spark, data_dir, "wkhrs", "sqft")
     return (
-        _totals_on_both_bases(buildings, CELL, "wkhrs")
+        totals_on_both_bases(buildings, REPORT_DESIGN, CELL, "wkhrs")
         .where("replicate IS NOT NULL")
         .selectExpr(
             *CELL,
@@ -149,25 +152,18 @@ def _saved_subset(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     subset = BUILDINGS.only("pubid", *CELL, "sqft", "wkhrs", "wkhrsc", *WEIGHTS).retyped(pba="int")
 
     def write(path: str) -> None:
-        of_chosen_activities(read_reported(spark, data_dir, ["wkhrs", "wkhrsc"], *subset.columns)).write.parquet(path)
+        buildings = of_chosen_activities(read_reported(spark, data_dir, ["wkhrs", "wkhrsc"], *subset.columns))
+        # Weights rarely repeat, so dictionaries for 198 columns would be built only to be given up.
+        buildings.write.option("parquet.enable.dictionary", False).parquet(path)
 
     return spark.read.schema(subset.ddl).parquet(Output(spark, output_dir, "buildings_clean").build_once(write))
 
 
-def _totals_on_both_bases(buildings: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    values = {"building_weight": "1D", "building_amount": value, "area_weight": "sqft", "area_amount": f"sqft * {value}"}
-    return REPORT_DESIGN.totals(buildings, by, {name: F.expr(sql) for name, sql in values.items()})
-
-
-def _per_basis(totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    bases = {basis: {"weight": f"{basis}_weight", "amount": f"{basis}_amount"} for basis in ("building", "area")}
-    return fan_out(totals, [*by, "replicate", "n", "n_unmatched"], "basis", bases)
-
-
 def _use_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     buildings = read_reported(spark, data_dir, ["wkhrs", "sqft"], *CELL, "wkhrs", "sqft", *WEIGHTS)
-    totals = _per_basis(_totals_on_both_bases(of_chosen_activities(buildings), CELL, f"({WEEK_SHARE})"), CELL)
-    means = totals.withColumn("estimate", F.try_divide("amount", "weight"))
+    totals = totals_on_both_bases(of_chosen_activities(buildings), REPORT_DESIGN, CELL, WEEK_SHARE)
+    bases = {basis: {"estimate": F.try_divide(f"{basis}_amount", f"{basis}_weight")} for basis in BASES}
+    means = fan_out(totals, [*CELL, *REPLICATE_COLUMNS], "basis", bases)
     return with_interval(replicate_errors(means, REPORT_DESIGN, ["basis", *CELL]))
 
 
@@ -183,20 +179,20 @@ def _hours_estimates(buildings: DataFrame) -> DataFrame:
         }
     )
     classes = [*CELL, "wkhrsc"]
-    cell = Window.partitionBy("basis", *CELL, "replicate").orderBy("wkhrsc")
+    cell = Window.partitionBy(*CELL, "replicate").orderBy("wkhrsc")
     whole_cell = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = _per_basis(_totals_on_both_bases(buildings, classes, "wkhrs"), classes).withColumns(
-        {
-            "cell_weight": strict_sum("weight", whole_cell),
-            "cell_amount": strict_sum("amount", whole_cell),
-            "class_no": F.row_number().over(cell),
-        }
+    figures = {}
+    for basis in BASES:
+        weight, amount = (strict_sum(f"{basis}_{total}", whole_cell) for total in ("weight", "amount"))
+        figures[f"{basis}_share"] = F.try_divide(f"{basis}_weight", weight)
+        figures[f"{basis}_mean"] = F.try_divide(amount, weight)
+    wide = totals_on_both_bases(buildings, REPORT_DESIGN, classes, "wkhrs").withColumns(
+        {**figures, "class_no": F.row_number().over(cell)}
     )
-    measures = {
-        "share": {"wkhrsc": "wkhrsc", "estimate": F.try_divide("weight", "cell_weight")},
-        "mean": {"wkhrsc": F.lit(None), "estimate": F.try_divide("cell_amount", "cell_weight")},
-    }
-    estimates = fan_out(totals, ["basis", *CELL, "replicate", "n", "n_unmatched", "class_no"], "measure", measures)
+    by_basis = fan_out(wide, ["*"], "basis", {b: {"share": f"{b}_share", "mean": f"{b}_mean"} for b in BASES})
+    measures = {"share": {"wkhrsc": "wkhrsc", "estimate": "share"}, "mean": {"wkhrsc": F.lit(None), "estimate": "mean"}}
+    estimates = fan_out(by_basis, ["basis", *CELL, *REPLICATE_COLUMNS, "class_no"], "measure", measures)
+    # Every class of a cell carries the cell's mean; it is taken from the first.
     errors = replicate_errors(
         estimates.where("measure = 'share' OR class_no = 1"), REPORT_DESIGN, ["basis", "measure", *classes]
     )

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from weighbridge.functions.numeric import NOISE
 from weighbridge.operators.calibration import trim_weights
 from weighbridge.operators.cleaning import is_reported
-from weighbridge.operators.design import WideReplicates
+from weighbridge.operators.design import REPLICATE_COLUMNS, WideReplicates
 from weighbridge.operators.estimation import (
     FIGURES,
     level_contrasts,
     replicate_errors,
     replicate_means,
+    roll_up,
     with_interval,
     without_noise,
 )
@@ -29,12 +30,14 @@ from weighbridge.operators.reshape import fan_out
 from weighbridge.operators.weighted import weighted_mean, weighted_quantiles
 from weighbridge.plans.buildings.records import (
     ACTIVITIES,
+    BASES,
     CELL,
     WEEK_SHARE,
     WEIGHTS,
     of_chosen_activities,
     read_buildings,
     read_reported,
+    totals_on_both_bases,
 )
 from weighbridge.sources.outputs import write_summary
 from weighbridge.sources.schemas import BUILDING_REPLICATES
@@ -47,25 +50,14 @@ def _usable(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return of_chosen_activities(buildings).where("finalwt > 0 AND cendiv IS NOT NULL AND wkhrs IS NOT NULL")
 
 
-def _week_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replicate_means(_usable(spark, data_dir, *WEIGHTS), STUDY_DESIGN, F.expr(WEEK_SHARE), CELL)
-
-
 def building_use_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the week in use per cell, division and activity, and overall. Margins add up cell totals."""
     values = {"weight": F.lit(1.0), "amount": F.expr(WEEK_SHARE)}
     cells = STUDY_DESIGN.totals(_usable(spark, data_dir, *WEIGHTS), CELL, values)
     levels = {"cell": CELL, "division": ["cendiv"], "activity": ["pba"], "all": []}
     keys = {level: {key: key if key in kept else F.lit(None) for key in CELL} for level, kept in levels.items()}
-    means = (
-        fan_out(cells, ["replicate", "n", "n_unmatched", *values], "level", keys)
-        .groupBy("level", *CELL, "replicate")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(n_unmatched) AS n_unmatched"),
-            F.expr("try_divide(sum(amount), sum(weight)) AS estimate"),
-        )
-    )
+    at_each_level = fan_out(cells, [*REPLICATE_COLUMNS, *values], "level", keys)
+    means = roll_up(at_each_level, ["level", *CELL], {"estimate": "try_divide(sum(amount), sum(weight))"})
     return with_interval(replicate_errors(means, STUDY_DESIGN, ["level", *CELL])).select("level", *CELL, "n", *FIGURES)
 
 
@@ -74,7 +66,7 @@ def building_stock_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     buildings = read_buildings(spark, data_dir, "cendiv", "sqft", *WEIGHTS).where("finalwt > 0")
     measures = {"buildings": F.lit(1.0), "floor_area": F.expr("coalesce(sqft, 0D)")}
     totals = STUDY_DESIGN.totals(buildings, ["cendiv"], measures).unpivot(
-        ["cendiv", "replicate", "n", "n_unmatched"], list(measures), "measure", "estimate"
+        ["cendiv", *REPLICATE_COLUMNS], list(measures), "measure", "estimate"
     )
     errors = replicate_errors(totals, STUDY_DESIGN, ["cendiv", "measure"], noise=NOISE * F.col("est"))
     return with_interval(errors, low=0.0).select("cendiv", "measure", "n", *FIGURES)
@@ -82,7 +74,8 @@ def building_stock_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def building_activity_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences in time in use between the activities of a division: 36 pairs at most, uncorrected."""
-    differences = level_contrasts(_week_shares(spark, data_dir), ["cendiv"], "pba", list(combinations(ACTIVITIES, 2)))
+    shares = replicate_means(_usable(spark, data_dir, *WEIGHTS), STUDY_DESIGN, F.expr(WEEK_SHARE), CELL)
+    differences = level_contrasts(shares, ["cendiv"], "pba", list(combinations(ACTIVITIES, 2)))
     pair = ["cendiv", "pba_a", "pba_b"]
     contrasts = without_noise(with_interval(replicate_errors(differences, STUDY_DESIGN, pair)))
     return contrasts.select(*pair, *FIGURES).withColumnRenamed("est", "diff")
@@ -105,17 +98,50 @@ def building_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     rivals = shares.selectExpr("*", "collect_list((building_share, area_share)) OVER (PARTITION BY cendiv) AS rivals")
     places = [
         f"1 + size(filter(rivals, rival -> rival.{basis}_share - {basis}_share > {NOISE})) AS {basis}_place"
-        for basis in ("building", "area")
+        for basis in BASES
     ]
     return rivals.selectExpr(*shares.columns, *places)
 
 
+def building_basis_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per activity, how much the share of the week in use changes when buildings count by floor area.
+
+    Both shares come from the same buildings, so their difference is taken within each replicate.
+    """
+    buildings = _usable(spark, data_dir, "sqft", *WEIGHTS).where("sqft > 0")
+    shares = totals_on_both_bases(buildings, STUDY_DESIGN, ["pba"], WEEK_SHARE).selectExpr(
+        "*",
+        "try_divide(building_amount, building_weight) AS building_share",
+        "try_divide(area_amount, area_weight) AS area_share",
+        "area_share - building_share AS estimate",
+    )
+    errors = replicate_errors(shares, STUDY_DESIGN, ["pba"], carry=["building_share", "area_share"])
+    return without_noise(with_interval(errors)).drop("n_unmatched", "n_repl").withColumnRenamed("est", "diff")
+
+
+def building_use_reliability(spark: SparkSession, data_dir: str, min_n: int = 20, max_rse: float = 0.5) -> DataFrame:
+    """Which cells' shares of the week in use rest on enough evidence to be published.
+
+    ``rse`` is the standard error relative to the estimate. ``effective_n`` is the number of
+    equally weighted buildings that would be as informative (Kish, Survey Sampling, 1965).
+    """
+    values = {"weight": F.lit(1.0), "amount": F.expr(WEEK_SHARE), "squared_weight": "finalwt"}
+    means = STUDY_DESIGN.totals(_usable(spark, data_dir, *WEIGHTS), CELL, values).selectExpr(
+        "*", "try_divide(amount, weight) AS estimate", "try_divide(weight * weight, squared_weight) AS effective_n"
+    )
+    return (
+        replicate_errors(means, STUDY_DESIGN, CELL, carry=["effective_n"])
+        .selectExpr(*CELL, "n", "effective_n", "est", "se", "try_divide(se, abs(est)) AS rse")
+        .withColumn("publishable", ((F.col("n") >= min_n) & (F.col("rse") <= max_rse)).eqNullSafe(True))
+    )
+
+
 def building_hours_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact weighted median of weekly hours per activity, recomputed in every replicate for its error."""
     histogram = STUDY_DESIGN.totals(_usable(spark, data_dir, *WEIGHTS), ["pba", "wkhrs"], {"weight": F.lit(1.0)})
     medians = weighted_quantiles(histogram, ["pba", "replicate"], "wkhrs", [0.5])
-    errors = replicate_errors(medians.selectExpr("*", "quantiles[0] AS estimate", "0L AS n_unmatched"), STUDY_DESIGN, ["pba"])
-    return errors.selectExpr("pba", "n", "est AS median_hours", "se")
+    estimates = medians.selectExpr("*", "quantiles[0] AS estimate", "0L AS n_unmatched")
+    return replicate_errors(estimates, STUDY_DESIGN, ["pba"]).selectExpr("pba", "n", "est AS median_hours", "se")
 
 
 def building_area_quantiles_approx(
@@ -150,16 +176,8 @@ def building_imputation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_all": "try_divide(sum(hours), sum(weight))",
         "mean_reported": "try_divide(sum(if(reported, hours, 0)), sum(if(reported, weight, 0)))",
     }
-    shifts = (
-        STUDY_DESIGN.totals(buildings, ["pba", "reported"], {"weight": F.lit(1.0), "hours": "wkhrs"})
-        .groupBy("pba", "replicate")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(n_unmatched) AS n_unmatched"),
-            *(F.expr(f"{sql} AS {name}") for name, sql in figures.items()),
-        )
-        .withColumn("estimate", F.expr("mean_reported - mean_all"))
-    )
+    totals = STUDY_DESIGN.totals(buildings, ["pba", "reported"], {"weight": F.lit(1.0), "hours": "wkhrs"})
+    shifts = roll_up(totals, ["pba"], figures).withColumn("estimate", F.expr("mean_reported - mean_all"))
     errors = replicate_errors(shifts, STUDY_DESIGN, ["pba"], carry=list(figures))
     return without_noise(errors, ["dropped_share", "mean_all", "mean_reported", "est"]).selectExpr(
         "pba", "n", *figures, "est AS diff", "se"

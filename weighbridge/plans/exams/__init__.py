@@ -7,6 +7,7 @@ from weighbridge.plans.exams.balance import (
     exam_completion_model,
     exam_education_association,
     exam_nonresponse_weights,
+    exam_standardized_differences,
 )
 from weighbridge.plans.exams.persons import exam_cohort_recode, exam_flags_recode, exam_status_crosstab
 
@@ -19,5 +20,6 @@ __all__ = [
     "exam_education_association",
     "exam_flags_recode",
     "exam_nonresponse_weights",
+    "exam_standardized_differences",
     "exam_status_crosstab",
 ]

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weighbridge.operators.contingency import association_table, balance_table, two_by_two_tests
+from weighbridge.operators.balance import balance_table, standardized_differences
+from weighbridge.operators.contingency import association_table, two_by_two_tests
 from weighbridge.operators.logistic import LogisticFit, fit_logistic
 from weighbridge.plans.exams.persons import (
     AGE_GROUPS,
@@ -48,7 +49,7 @@ def exam_balance_table(
 
 
 def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_examined(spark, data_dir).select(cohort(), *MODEL_TERMS, "complete").withColumnRenamed("female", "gender")
+    return read_examined(spark, data_dir).select("*", cohort()).withColumnRenamed("female", "gender")
 
 
 def exam_balance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,16 @@ def exam_balance_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return tests.selectExpr("cohort", "var", "n", "n_true AS n_complete", "chi2_yates AS chi2", "p_value")
 
 
+def exam_standardized_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far persons with and without a complete exam differ, in standard deviations.
+
+    On large data every test is significant; a distance above about 0.1 is what calls for weighting.
+    """
+    persons = read_examined(spark, data_dir).withColumnRenamed("ridageyr", "age")
+    differences = standardized_differences(persons, ["age", *MODEL_TERMS], "complete")
+    return differences.toDF("var", "n_complete", "n_missing", "mean_complete", "mean_missing", "std_diff")
+
+
 def exam_education_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Education level against exam status: observed and expected counts, and the table's test."""
     persons = read_examined(spark, data_dir).where("dmdeduc2 IS NOT NULL")

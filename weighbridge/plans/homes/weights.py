@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.operators.calibration import rake
-from weighbridge.operators.estimation import replicate_errors
+from weighbridge.operators.estimation import replicate_errors, roll_up
 from weighbridge.operators.joins import lookup_join
 from weighbridge.operators.replicates import audit_replicates, widen_replicates
 from weighbridge.plans.homes.estimates import AREA, read_waves
 from weighbridge.sources.outputs import write_summary
 from weighbridge.sources.schemas import HOME_WAVES
 from weighbridge.sources.tables import read_table
-from weighbridge.sources.workspace import checkpoint
+from weighbridge.sources.workspace import measure
 
 SWEEPS = 25
 _CAN_BE_RAKED = "w > 0 AND division IS NOT NULL AND rurality IS NOT NULL"
@@ -30,8 +30,12 @@ def home_replicates_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return widen_replicates(homes.select("id", "survey_year", "w"), design, "survey_year")
 
 
+def _rakeable_homes(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    return read_table(spark, data_dir, HOME_WAVES).where(F.col("survey_year") == year).where(_CAN_BE_RAKED)
+
+
 def _targets(spark: SparkSession, data_dir: str, year: int) -> dict[str, DataFrame]:
-    homes = read_table(spark, data_dir, HOME_WAVES).where(F.col("survey_year") == year).where(_CAN_BE_RAKED)
+    homes = _rakeable_homes(spark, data_dir, year)
     return {margin: homes.groupBy(margin).agg(F.sum("w").alias("target")) for margin in AREA}
 
 
@@ -48,17 +52,17 @@ def home_weight_raking(
     Rurality is scaled last and so meets its targets. Writes ``raking_gap``: the division that
     stays furthest from its own.
     """
-    homes = read_table(spark, data_dir, HOME_WAVES).where(F.col("survey_year") == year).where(_CAN_BE_RAKED)
-    targets = _targets(spark, data_dir, like_year)
-    cells = checkpoint(rake(homes.groupBy(*AREA).agg(F.sum("w").alias("weight")), "weight", targets, sweeps))
+    homes = _rakeable_homes(spark, data_dir, year)
+    cells = homes.groupBy(*AREA).agg(F.sum("w").alias("weight"))
+    factors = measure(rake(cells, "weight", _targets(spark, data_dir, like_year), sweeps))
     gaps = (
-        cells.groupBy("division")
-        .agg(F.expr("sum(weight * factor) AS raked"))
-        .join(targets["division"], "division")
+        factors.df.where("division_target IS NOT NULL")
+        .groupBy("division")
+        .agg(F.expr("sum(weight * factor) AS raked"), F.expr("max(division_target) AS target"))
         .selectExpr("max(struct(abs(raked - target) AS largest_gap, division, raked, target)) AS worst")
     )
     write_summary(gaps.select("worst.*"), output_dir, "raking_gap")
-    raked = lookup_join(homes, cells.select(*AREA, "factor"), AREA, spread_by=["id"])
+    raked = lookup_join(homes, factors, AREA, spread_by=["id"])
     return raked.selectExpr("id", *AREA, "w", "w * factor AS raked_w")
 
 
@@ -72,14 +76,6 @@ def raked_tv_count(
     homes, design = read_waves(spark, data_dir, [year], missing="skip", negative_as_zero=True)
     homes = homes.where(_CAN_BE_RAKED).withColumn("answered", F.isnotnull("tv_n"))
     cells = design.totals(homes, [*AREA, "answered"], {"weight": F.lit(1.0), "sets": "tv_n"})
-    means = (
-        rake(cells, "weight", _targets(spark, data_dir, like_year), sweeps, by=["replicate"])
-        .where("answered")
-        .groupBy("rurality", "replicate")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(n_unmatched) AS n_unmatched"),
-            F.expr("try_divide(sum(factor * sets), sum(factor * weight)) AS estimate"),
-        )
-    )
+    raked = rake(cells, "weight", _targets(spark, data_dir, like_year), sweeps, by=["replicate"]).where("answered")
+    means = roll_up(raked, ["rurality"], {"estimate": "try_divide(sum(factor * sets), sum(factor * weight))"})
     return replicate_errors(means, design, ["rurality"]).select("rurality", "n", "est", "se")

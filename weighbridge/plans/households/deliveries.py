@@ -91,10 +91,13 @@ def household_file_load(spark: SparkSession, data_dir: str, output_dir: str | No
 
     def load(path: str) -> None:
         columns = {name.upper(): data_type for name, data_type in LOADED.columns.items()}
-        records = typed_records(read_deliveries(spark, data_dir), columns, key="DOEID").withColumns(
-            {"status": F.expr("nvl2(reason, 'rejected', 'accepted')"), "line_text": F.expr("nvl2(reason, line_text, NULL)")}
+        (
+            typed_records(read_deliveries(spark, data_dir), columns, key="DOEID")
+            .withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))
+            .withColumn("status", F.expr("nvl2(reason, 'rejected', 'accepted')"))
+            .write.partitionBy("status")
+            .parquet(path)
         )
-        records.write.partitionBy("status").parquet(path)
 
     copy = Output(spark, output_dir, "household_load").build_once(load)
     stored = spark.read.schema(f"file_name string, line_no bigint, {LOADED.ddl}, status string").parquet(copy)
@@ -109,20 +112,25 @@ def household_release_upsert(spark: SparkSession, data_dir: str, output_dir: str
     """
     table = KeyedTable(spark, output_dir, "current_households", ["doeid"], _CURRENT_HOMES)
     lines = read_deliveries(spark, data_dir)
-    deliveries, anything_new = lines.select("file_name", "received_at").distinct(), True
+    headers, deliveries = file_headers(lines), lines.select("file_name", "received_at").distinct()
+
+    def merge(new_lines: DataFrame, all_deliveries: DataFrame) -> None:
+        homes = _latest_per_home(_records(new_lines, headers))
+        table.upsert(homes, table.next_batch(), combine=_latest_per_home, beside={"deliveries": all_deliveries})
+
     merged = table.read_beside("deliveries", "file_name string, received_at timestamp_ntz")
-    if merged is not None:
-        new, n_new, _ = measure(deliveries.join(merged, deliveries.columns, "left_anti"))
-        lines = lookup_join(lines, new, new.columns, "inner", spread_by=["line_no"])
-        deliveries, anything_new = merged.unionByName(new), n_new > 0
-    if anything_new:
-        table.upsert(_latest_per_home(_records(lines)), table.next_batch(), _latest_per_home, {"deliveries": deliveries})
+    if merged is None:
+        merge(lines, deliveries)
+    else:
+        new = measure(deliveries.join(merged, merged.columns, "left_anti"))
+        if new.n_rows:
+            merge(lookup_join(lines, new, merged.columns, "inner", spread_by=["line_no"]), merged.unionByName(new.df))
     return table.read().select("doeid", "file_name", "line_no", "n_versions", "temphome", "nweight")
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return (
-        named_values(lines, ["DOEID", "TEMPHOME", "NWEIGHT"])
+        named_values(lines, headers, ["DOEID", "TEMPHOME", "NWEIGHT"])
         .where("reason IS NULL")
         .select(
             identifier(F.col("DOEID")).alias("doeid"),

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.functions.names import sql_double
-from weighbridge.operators.estimation import FIGURES, replicate_errors, replicate_means, with_interval, without_noise
+from weighbridge.operators.estimation import (
+    FIGURES,
+    replicate_errors,
+    replicate_means,
+    roll_up,
+    with_interval,
+    without_noise,
+)
 from weighbridge.operators.reshape import decode_names, fan_out
 from weighbridge.plans.households.temperatures import HOUSEHOLD_DESIGN
 from weighbridge.sources.outputs import Output, save
@@ -49,21 +56,18 @@ def internet_gap_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
     households = read_table(spark, data_dir, table).where(
         "division IS NOT NULL AND nweight > 0 AND internet IN (0, 1) AND uatyp IN ('U', 'R')"
     )
-    sides = (
-        replicate_means(households, HOUSEHOLD_DESIGN, "internet", ["division", "uatyp"])
-        .groupBy("division", "replicate")
-        .agg(
-            F.expr("sum(n_unmatched) AS n_unmatched"),
-            F.expr("sum(if(uatyp = 'U', n, 0)) AS n_urban"),
-            F.expr("sum(if(uatyp = 'R', n, 0)) AS n_rural"),
-            F.expr("max(estimate) FILTER (WHERE uatyp = 'U') AS urban"),
-            F.expr("max(estimate) FILTER (WHERE uatyp = 'R') AS rural"),
-        )
-    )
+    figures = {
+        "n_urban": "sum(if(uatyp = 'U', n, 0))",
+        "n_rural": "sum(if(uatyp = 'R', n, 0))",
+        "urban": "max(estimate) FILTER (WHERE uatyp = 'U')",
+        "rural": "max(estimate) FILTER (WHERE uatyp = 'R')",
+    }
+    means = replicate_means(households, HOUSEHOLD_DESIGN, "internet", ["division", "uatyp"])
+    sides = roll_up(means, ["division"], figures)
     rows = {
         "urban": {"n": "n_urban", "estimate": "urban"},
         "rural": {"n": "n_rural", "estimate": "rural"},
-        "diff": {"n": F.expr("n_urban + n_rural"), "estimate": F.expr("urban - rural")},
+        "diff": {"n": "n", "estimate": F.expr("urban - rural")},
     }
     estimates = fan_out(sides, ["division", "replicate", "n_unmatched"], "rurality", rows)
     errors = replicate_errors(estimates, HOUSEHOLD_DESIGN, ["division", "rurality"])

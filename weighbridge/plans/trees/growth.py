@@ -72,12 +72,8 @@ def tree_growth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = measure(readings.groupBy("tree").agg(F.count("*").alias("n")))
     weighted = lookup_join(readings, trees, ["tree"], spread_by=["reading_id"]).withColumn("weight", F.expr("1 / n"))
     curve = fit_growth_curve(weighted, "age", "circumference", "weight")
-    n_readings = trees.df.agg(F.sum("n")).first()[0] or 0
-    return small_table(
-        spark,
-        [(trees.n_rows, n_readings, *(astuple(curve) if curve else [None] * 4))],
-        "n_trees bigint, n_readings bigint, top double, midpoint double, spread double, rmse double",
-    )
+    schema = "n_trees bigint, n_readings bigint, top double, midpoint double, spread double, rmse double"
+    return small_table(spark, [(trees.n_rows, *astuple(curve))], schema)
 
 
 def tree_final_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

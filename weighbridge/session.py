@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A batch of a 200-column weight file should fit the processor's cache.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # One report compiles about 70 classes; the default of 100 would drop them before the next job.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs milliseconds per column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,9 +28,13 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """Largest measured size of a lookup table that is broadcast instead of shuffled."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
 def task_rows(spark: SparkSession) -> int:

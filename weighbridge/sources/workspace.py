@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from weighbridge.functions.names import quoted
+from weighbridge.session import broadcast_bytes
+
+_TINY_BYTES = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +56,16 @@ def measure(df: DataFrame) -> Measured:
     return Measured(saved, found["n_rows"], found["n_bytes"] or 0)
 
 
+def settle(summary: DataFrame) -> DataFrame:
+    """Checkpoint an aggregate for further steps.
+
+    If it proves to be tiny it comes back as one partition, so those steps plan no shuffles at
+    all. A larger one stays distributed.
+    """
+    summary, _, n_bytes = measure(summary)
+    return summary.coalesce(1) if n_bytes <= min(_TINY_BYTES, broadcast_bytes(summary.sparkSession)) else summary
+
+
 def _field_bytes(field: StructField) -> str:
     name = quoted(field.name)
     if isinstance(field.dataType, (StringType, BinaryType)):

@@ -36,5 +36,5 @@ def stream_twenty_twenty(
         .where("before_corrections >= 20")
         .drop("before_corrections")
     )
-    run(seasons, "update", table.upsert, table.output, pace)
+    run(seasons, "update", table.upsert, table.output, pace, growing_state=True)
     return table.read().where(IS_TWENTY_TWENTY)

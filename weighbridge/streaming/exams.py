@@ -52,7 +52,11 @@ def stream_exam_completion(
             "bigint(new_person) - n_complete AS n_missing",
         )
     )
-    run(changes, "update", lambda rows, batch: table.upsert(_added(rows), batch, _added), table.output, pace)
+
+    def store(rows: DataFrame, batch: int) -> None:
+        table.upsert(_added(rows), batch, combine=_added)
+
+    run(changes, "update", store, table.output, pace, growing_state=True)
     return table.read().selectExpr("*", "100D * n_complete / (n_complete + n_missing) AS pct_complete")
 
 

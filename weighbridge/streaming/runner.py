@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.sources.outputs import Output
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,26 +35,44 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run(stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None], output: Output, pace: Pace) -> None:
+def run(
+    stream: DataFrame,
+    mode: str,
+    store: Callable[[DataFrame, int], None],
+    output: Output,
+    pace: Pace,
+    *,
+    growing_state: bool = False,
+) -> None:
     """Hand every batch to ``store``, keeping offsets and state beside the output they belong to.
 
     After a stop Spark offers the last batch again under the same number, and ``store`` must
-    then change nothing. Together that takes every row in exactly once.
+    then change nothing. Together that takes every row in exactly once. State that grows with
+    the data is kept on disk, unless the session has made its own choice.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", output.folder.child("checkpoint"))
-        .trigger(**trigger)
-        .foreachBatch(store)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store)
+    with _defaulting(stream.sparkSession, _STATE_ON_DISK if growing_state else {}):
+        query = writer.start(checkpointLocation=output.folder.child("checkpoint"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply settings that the session lacks for just long enough: a query copies them as it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """In update mode: each distinct row once, in the batch that first brings it, however late.
 

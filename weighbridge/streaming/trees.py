@@ -81,7 +81,7 @@ def stream_tree_monthly(
         )
         table.upsert(_with_error(months), batch, _pooled)
 
-    run(readings, "update", store, table.output, pace)
+    run(readings, "update", store, table.output, pace, growing_state=True)
     return table.read().drop("squares")
 
 

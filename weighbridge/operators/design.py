@@ -158,7 +158,8 @@ class LongReplicates(Design):
         # full-sample row, where it weighs nothing and is counted as unmatched.
         replicated = (
             units.drop("_w")
-            .hint("shuffle_hash")
+            # Judging by its compressed size, Spark would broadcast a weight table of millions of rows.
+            .hint("merge")
             .join(weights, list(ids), "left")
             .selectExpr(*keys, *inputs, "replicate", "coalesce(_w, 0D) AS _w", "replicate IS NULL AS _unmatched")
         )

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import add_file, duck
+from weighbridge.operators.growth_curve import fit_points
 from weighbridge.operators.growth_forecast import forecast_final_sizes
 from weighbridge.plans import trees
 from weighbridge.plans.trees.readings import read_series
@@ -73,6 +74,20 @@ def test_the_common_curve_copes_with_data_that_are_not_s_shaped(spark, tmp_path,
     assert_curve_is_best(spark, write_readings(tmp_path, readings))
 
 
+def test_no_curve_on_a_dense_grid_beats_the_fit_to_a_few_noisy_points():
+    rng = np.random.default_rng(0)
+    for _ in range(40):
+        n = rng.choice([3, 4, 6, 12])
+        age, weight = np.sort(rng.lognormal(5, 2, n)), rng.lognormal(0, 2, n)
+        size = 100.0 * (age > rng.choice(age)) + rng.normal(0, rng.choice([5, 50]), n)
+        log_top, midpoint, log_spread = fit_points(age, size, weight)
+        error = weight @ (size - logistic(age, math.exp(log_top), midpoint, math.exp(log_spread))) ** 2
+        for spread in np.geomspace(1e-3, 1e7, 100):
+            shapes = logistic(age, 1, np.add.outer(age, spread * np.linspace(-10, 10, 41)).reshape(-1, 1), spread)
+            tops = np.maximum(shapes @ (weight * size) / (shapes**2 @ weight), 0)
+            assert error <= 1.001 * ((size - tops[:, None] * shapes) ** 2 @ weight).min()
+
+
 def test_two_ages_are_too_few_for_a_curve(spark, tmp_path):
     data_dir = write_readings(tmp_path, [("a", 1.0, 5.0), ("a", 2.0, 6.0), ("b", 2.0, 7.0), ("b", 3.0, None)])
     assert tuple(trees.tree_growth_curve(spark, data_dir).first()) == (2, 3, None, None, None, None)

@@ -7,7 +7,7 @@ then settle the parameters and give their exact error.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.names import quoted, sql_double
-from weighbridge.sources.workspace import checkpoint
+from weighbridge.sources.workspace import settle
 
 # The summary cuts ages on an even scale, which suits most data, and on a logarithmic one, which
 # keeps its detail beside wild ages. Both cover all doubles in under 100,000 bands.
 _EVEN_BANDS = 512
 _BANDS_PER_E_FOLD = 48
 
+_LEAST_TOP = 1e-100
+
 # Maps (log top, midpoint, log spread) to the weighted cross products of the curve's three
 # derivatives and its residual. The last element is the squared error.
 CrossProducts = Callable[[np.ndarray], np.ndarray]
@@ -43,7 +45,7 @@ def fit_growth_curve(readings: DataFrame, age: str, size: str, weight: str) -> G
     """The curve with the least weighted squared error. No input may be null."""
     w, y = quoted(weight), quoted(size)
     squares = f"sum({w} * {y} * {y}) - pow(sum({w} * {y}), 2) / sum({w})"
-    ages = checkpoint(
+    ages = settle(
         readings.groupBy(F.col(age).alias("age")).agg(
             F.expr("count(1) AS n"),
             F.expr(f"sum({w}) AS weight"),
@@ -58,17 +60,18 @@ def fit_growth_curve(readings: DataFrame, age: str, size: str, weight: str) -> G
         return GrowthCurve(n_readings)
 
     even = f"floor({_EVEN_BANDS} * ((age - {sql_double(youngest)}) / {sql_double(oldest - youngest)}))"
-    bands = ages.groupBy(F.expr(even), F.expr(f"floor({_BANDS_PER_E_FOLD} * asinh(age))")).agg(
+    band = ["age"] if n_ages <= _EVEN_BANDS else [even, f"floor({_BANDS_PER_E_FOLD} * asinh(age))"]
+    bands = ages.groupBy(*map(F.expr, band)).agg(
         F.expr("array(sum(weight * age) / sum(weight), sum(weight * mean) / sum(weight), sum(weight)) AS point")
     )
-    start = fit_points(*np.array(sorted(row.point for row in bands.select("point").collect())).T)
+    start = fit_points(*np.array(sorted(row.point for row in bands.collect())).T)
     (log_top, midpoint, log_spread), error = _descend(lambda p: _cross_products_of(ages, p), start, scatter, 1e-6)
     rmse = np.sqrt((error + scatter) / total_weight)
     return GrowthCurve(n_readings, *map(float, (np.exp(log_top), midpoint, np.exp(log_spread), rmse)))
 
 
 def fit_points(age: np.ndarray, size: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """(log top, midpoint, log spread) of the best curve through weighted points, ascending in age."""
+    """(log top, midpoint, log spread) of the best curve through three or more weighted points, ascending in age."""
 
     def cross_products(parameters: np.ndarray) -> np.ndarray:
         log_top, midpoint, log_spread = parameters
@@ -78,26 +81,35 @@ def fit_points(age: np.ndarray, size: np.ndarray, weight: np.ndarray) -> np.ndar
         columns = np.array([curve, -rise / np.exp(log_spread), -rise * z, size - curve])
         return (columns * weight) @ columns.T
 
-    fits = [_descend(cross_products, start, 0.0, 1e-10) for start in _starts(age, size, weight)]
+    starts = [*_smooth_starts(age, size, weight), *_step_starts(age, size, weight)]
+    fits = [_descend(cross_products, start, 0.0, 1e-9) for start in starts]
     return min(fits, key=lambda fit: fit[1])[0]
 
 
-def _starts(age: np.ndarray, size: np.ndarray, weight: np.ndarray, keep: int = 4) -> list[np.ndarray]:
-    """The best of a grid of shapes that runs from a step over an exponential to a flat line."""
-    between = np.union1d(age, (age[1:] + age[:-1]) / 2)
-    inside = between[np.unique(np.linspace(0, len(between) - 1, 48).astype(int))]
+def _smooth_starts(age: np.ndarray, size: np.ndarray, weight: np.ndarray) -> Iterator[np.ndarray]:
+    """For spreads from steep to nearly flat, the best of many midpoints within and far beyond the ages."""
+    ranks = np.linspace(0, 1, 24)
+    inside = np.union1d(np.quantile(age, ranks), age[0] + ranks * (age[-1] - age[0]))
     span = (age[-1] - age[0]) or 1.0
-    closest = np.diff(between).min(initial=span)
     beyond = np.array([1.0, 3.0, 8.0, 25.0])
-    candidates = []
-    for spread in np.geomspace(max(closest / 25, span * 1e-15), span * 1e3, 40):
+    for spread in np.geomspace(max(np.diff(age).min() / 4, span * 1e-15), span * 1e3, 24):
         midpoints = np.concatenate([inside, age[0] - beyond * spread, age[-1] + beyond * spread])
         shapes = 1 / (1 + np.exp(np.clip((midpoints[:, None] - age) / spread, -60, 60)))
-        tops = np.maximum(shapes @ (weight * size) / (shapes**2 @ weight), 1e-100)
-        errors = (size - tops[:, None] * shapes) ** 2 @ weight
-        best = errors.argmin()
-        candidates.append((errors[best], np.log(tops[best]), midpoints[best], np.log(spread)))
-    return [np.array(candidate[1:]) for candidate in sorted(candidates)[:keep]]
+        tops = np.maximum(shapes @ (weight * size) / (shapes**2 @ weight), _LEAST_TOP)
+        best = ((size - tops[:, None] * shapes) ** 2 @ weight).argmin()
+        yield np.array([np.log(tops[best]), midpoints[best], np.log(spread)])
+
+
+def _step_starts(age: np.ndarray, size: np.ndarray, weight: np.ndarray) -> Iterator[np.ndarray]:
+    """The best sudden rises, which are too narrow for a grid: 0 before some point and level after it."""
+    weight_after, total_after = (np.append(np.cumsum(x[:0:-1])[::-1], 0) for x in (weight, weight * size))
+    tops = np.maximum(np.divide(total_after, weight_after, out=2 * size, where=weight_after > 0), _LEAST_TOP)
+    risen = np.clip(size / tops, 0.01, 0.99)
+    explained = tops * (2 * total_after - tops * weight_after) + weight * risen * tops * (2 * size - risen * tops)
+    gaps = np.maximum(np.diff(age), 1e-100)
+    for i in np.argsort(-explained)[:3]:
+        for spread in gaps[max(i - 1, 0) : i + 1].min() / np.array([1.0, 12.0]):
+            yield np.array([np.log(tops[i]), age[i] + spread * np.log(1 / risen[i] - 1), np.log(spread)])
 
 
 def _descend(
@@ -126,9 +138,8 @@ def _cross_products_of(ages: DataFrame, parameters: np.ndarray) -> np.ndarray:
     top, midpoint, spread = map(sql_double, (np.exp(parameters[0]), parameters[1], np.exp(parameters[2])))
     columns = ["curve", f"(-rise / {spread})", "(-rise * z)", "(mean - curve)"]
     sums = (
-        ages.selectExpr(
-            "*", f"(age - {midpoint}) / {spread} AS z", f"{top} / (1 + exp(-z)) AS curve", "curve / (1 + exp(z)) AS rise"
-        )
+        ages.withColumn("z", F.expr(f"(age - {midpoint}) / {spread}"))
+        .selectExpr("*", f"{top} / (1 + exp(-z)) AS curve", "curve / (1 + exp(z)) AS rise")
         .selectExpr(*(f"sum(weight * {a} * {b})" for a, b in combinations_with_replacement(columns, 2)))
         .first()
     )

@@ -27,12 +27,14 @@ def _buildings(rng):
             **{name: weight * rng.choice([0.0, 0.5, 1.5]) for name in schemas.BUILDING_REPLICATES},
         }
         if cendiv != 1 and rng.random() < 0.35:
-            row[rng.choice(["sqft", "wkhrs", "finalwt", "finalwt1", "finalwt197"])] = rng.choice([None, None, 0.0, -0.3])
+            fault = rng.choice([None, None, 0.0, -0.3])
+            row[rng.choice(["sqft", "wkhrs", "finalwt", "finalwt1", "finalwt197"])] = fault
         yield row
 
 
 def _codebook(rng):
-    yield {"var_name": "CENDIV", "format_codes": "'1' = 'North'\r\n\r\n2 = A = B, é \r\n'01' = Again\r\nx = None\r\n9=No"}
+    divisions = ["'1' = 'North'", "", "2 = A = B, é ", "'01' = Again", "x = None", "9=No"]
+    yield {"var_name": "CENDIV", "format_codes": "\r\n".join(divisions)}
     yield {"var_name": "PBA", "format_codes": "'02' = Baker's\r\n '4.0'  = \r\n1e1 = Ten\r\n26 = One\nline\r\n"}
     yield {"var_name": "WKHRSC", "format_codes": None}
     yield {"var_name": "ZSQFT", "format_codes": "0 = Reported"}

@@ -1,5 +1,3 @@
-import pytest
-
 from tests.support import assert_rows
 from weighbridge import rake, trim_weights
 

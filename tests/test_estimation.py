@@ -87,9 +87,8 @@ def test_a_unit_without_replicates_is_counted_and_voids_a_strict_error(units):
 
 
 def test_integer_columns_and_names_with_spaces_are_accepted(spark):
-    units = spark.createDataFrame(
-        [("a", 2_000_000_000, 2_000_000_000, 3, 1)] * 2, "`the group` string, `the x` int, size int, `w 0` int, `w 1` int"
-    )
+    schema = "`the group` string, `the x` int, size int, `w 0` int, `w 1` int"
+    units = spark.createDataFrame([("a", 2_000_000_000, 2_000_000_000, 3, 1)] * 2, schema)
     design = WideReplicates(weight="w 0", columns=["w 1"])
     assert survey_estimate(units, design, "the x", "the group", size="size").first().est == 2e9
 

@@ -66,7 +66,8 @@ def test_display_text(spark):
 
 
 def test_unlisted_codes_get_no_label(spark):
-    assert evaluate(spark, "int", [0, 1, 3, None], text.label("x", {1: "Male", 2: "Female"})) == [None, "Male", None, None]
+    gender = text.label("x", {1: "Male", 2: "Female"})
+    assert evaluate(spark, "int", [0, 1, 3, None], gender) == [None, "Male", None, None]
     assert evaluate(spark, "int", [1], text.label("x", {})) == [None]
 
 

@@ -102,7 +102,8 @@ def test_forecasts_recover_known_curves_despite_slipped_decimal_points(spark, tm
         slip = rng.randrange(24)
         for visit, age in enumerate(ages):
             readings.append((tree, age, logistic(age, *curve) * rng.gauss(1, 0.02) * (10 if visit == slip else 1)))
-    found = {row.tree: row for row in trees.tree_final_size_forecast(spark, write_readings(tmp_path, readings)).collect()}
+    forecasts = trees.tree_final_size_forecast(spark, write_readings(tmp_path, readings))
+    found = {row.tree: row for row in forecasts.collect()}
 
     assert set(found) == {*curves, "once"}
     assert found["t0"].n_readings == 5000

@@ -32,7 +32,8 @@ def test_the_model_beats_activity_means_on_held_out_buildings(spark, data, tmp_p
 
 
 def test_every_building_is_predicted_but_never_from_its_own_hours(spark, either_scale, tmp_path):
-    rows = [*awkward_rows(BUILDINGS), {"pubid": -1}, {"pubid": -2, "pba": "55", "sqft": 1e300, "zwkhrs": 0, "wkhrs": 169}]
+    outlandish = {"pubid": -2, "pba": "55", "sqft": 1e300, "zwkhrs": 0, "wkhrs": 169}
+    rows = [*awkward_rows(BUILDINGS), {"pubid": -1}, outlandish]
     own = next(row for row in rows if row["zwkhrs"] == 0 and row["wkhrs"] == 0)
     before = impute(spark, tmp_path / "before", rows)
     assert len(before) == len(rows)
@@ -47,5 +48,5 @@ def test_every_building_is_predicted_but_never_from_its_own_hours(spark, either_
 
 
 def test_hours_that_the_activity_decides_are_predicted_exactly(spark, tmp_path):
-    rows = [{"pubid": i, "pba": str(i % 4), "sqft": 900.0 + i, "zwkhrs": 0, "wkhrs": 50.0 * (i % 4)} for i in range(200)]
+    rows = [{"pubid": i, "pba": str(i % 4), "sqft": 900 + i, "zwkhrs": 0, "wkhrs": 50 * (i % 4)} for i in range(200)]
     assert all(row.predicted == row.filled_hours for row in impute(spark, tmp_path, rows).values())

@@ -103,8 +103,8 @@ def test_every_delivered_line_is_accepted_or_rejected_with_a_reason(spark, awkwa
 
 
 def test_deliveries_may_be_raw_files(spark, small_data, tmp_path):
-    files = duck(small_data).execute("SELECT file_name, list(line_text ORDER BY line_no) FROM household_lines GROUP BY 1")
-    for name, lines in files.fetchall():
+    files = "SELECT file_name, list(line_text ORDER BY line_no) FROM household_lines GROUP BY 1"
+    for name, lines in duck(small_data).execute(files).fetchall():
         path = tmp_path / "household_lines" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("\n".join(lines) + "\n", encoding="utf-8")

@@ -20,7 +20,8 @@ def test_two_rows_for_one_cell_fail_the_job(spark):
 
 
 def test_compound_names_are_decoded_and_absent_ones_are_null(spark):
-    decoded = reshape.decode_names(spark.createDataFrame([(1, 2, 3, 4)], ["id", "pa", "pa_lwr", "pb"]), ["id"], "p", "g")
+    wide = spark.createDataFrame([(1, 2, 3, 4)], ["id", "pa", "pa_lwr", "pb"])
+    decoded = reshape.decode_names(wide, ["id"], "p", "g")
     assert decoded.columns == ["id", "g", "est", "lwr"]
     assert_rows(decoded, [(1, "a", 2, 3), (1, "b", 4, None)])
 
@@ -33,7 +34,8 @@ def test_columns_by_pattern_and_stacking_by_name(spark):
 
 
 def test_cleaning(spark):
-    rows = spark.createDataFrame([(-1, -2, "-2", 0), (2, 0, None, 0), (3, 5, "a", None)], "id int, x int, s string, zx int")
+    schema = "id int, x int, s string, zx int"
+    rows = spark.createDataFrame([(-1, -2, "-2", 0), (2, 0, None, 0), (3, 5, "a", None)], schema)
     cleaned = cleaning.negatives_to_null(cleaning.drop_imputed(rows, ["x"]), exclude=["id"])
     assert_rows(cleaned, [(-1, None, "-2"), (2, 0, None)])
     assert_rows(cleaning.missing_counts(cleaned), [("id", 2, 0), ("x", 2, 1), ("s", 2, 1)])

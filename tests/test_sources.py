@@ -12,7 +12,7 @@ from weighbridge.sources.outputs import Output
 from weighbridge.sources.schemas import BATTING
 from weighbridge.sources.tables import read_table
 from weighbridge.sources.text_lines import read_lines
-from weighbridge.sources.workspace import measure, shared_folder
+from weighbridge.workspace import measure, shared_folder
 
 
 def test_delimited_columns_are_found_by_name(spark, tmp_path):

@@ -11,8 +11,8 @@ from weighbridge.functions.names import quoted
 from weighbridge.functions.numeric import snap
 from weighbridge.functions.text import MISSING_TEXT, p_value_text, percent_count_text
 from weighbridge.operators.contingency import chi_squared_tests, column_totals
-from weighbridge.sources.workspace import settle
 from weighbridge.validation import require_columns, require_unreserved
+from weighbridge.workspace import settle
 
 
 def balance_table(
@@ -76,8 +76,9 @@ def standardized_differences(df: DataFrame, variables: Sequence[str], outcome: s
 
 def _cross_counts(df: DataFrame, variables: Sequence[str], outcome: str) -> DataFrame:
     require_columns(df, [*variables, outcome])
+    levels = [f"string({name}) AS {name}" for name in map(quoted, variables)]
     return (
-        df.selectExpr(f"string({quoted(outcome)}) AS _outcome", *(f"string({v}) AS {v}" for v in map(quoted, variables)))
+        df.selectExpr(f"string({quoted(outcome)}) AS _outcome", *levels)
         .unpivot("_outcome", None, "var", "level")
         .groupBy("var", "level", F.col("_outcome").alias("outcome"))
         .agg(F.count("*").alias("n"))

@@ -13,7 +13,7 @@ from weighbridge.functions.names import quoted, sql_double
 from weighbridge.operators.joins import lookup_join
 from weighbridge.operators.ordered import with_running_totals
 from weighbridge.session import task_rows
-from weighbridge.sources.workspace import checkpoint, measure
+from weighbridge.workspace import checkpoint, measure
 
 
 def trim_weights(units: DataFrame, weight: str, by: Sequence[str], cap_ratio: float) -> DataFrame:

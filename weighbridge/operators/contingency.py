@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from weighbridge.functions.names import quoted
 from weighbridge.functions.numeric import snap
 from weighbridge.functions.stats import chi_squared_tail
-from weighbridge.sources.workspace import settle
 from weighbridge.validation import require_columns
+from weighbridge.workspace import settle
 
 # A variable with more levels than this cannot head the columns of a table.
 MAX_COLUMN_LEVELS = 10_000

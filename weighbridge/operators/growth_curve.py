@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.names import quoted, sql_double
-from weighbridge.sources.workspace import settle
+from weighbridge.workspace import settle
 
 # The summary cuts ages on an even scale, which suits most data, and on a logarithmic one, which
 # keeps its detail beside wild ages. Both cover all doubles in under 100,000 bands.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.names import quoted, sql_array, sql_double
 from weighbridge.operators.joins import lookup_join
-from weighbridge.sources.workspace import checkpoint
+from weighbridge.workspace import checkpoint
 
 FOLDS = 10
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.names import quoted, quoted_list
 from weighbridge.session import broadcast_bytes, shuffle_partitions, task_rows
-from weighbridge.sources.workspace import Measured, measure
 from weighbridge.validation import require_choice
+from weighbridge.workspace import Measured, measure
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.names import quoted, quoted_list
 from weighbridge.operators.joins import null_safe_join, probe_rows, probe_size
 from weighbridge.session import task_rows
-from weighbridge.sources.workspace import measure
+from weighbridge.workspace import measure
 
 
 def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:

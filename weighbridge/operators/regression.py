@@ -15,8 +15,8 @@ from weighbridge.operators.design import Design
 from weighbridge.operators.estimation import replicate_errors, with_interval, without_noise
 from weighbridge.operators.joins import lookup_join
 from weighbridge.operators.weighted import weighted_mean
-from weighbridge.sources.workspace import checkpoint
 from weighbridge.validation import require_columns, require_numeric
+from weighbridge.workspace import checkpoint
 
 
 def survey_line(

@@ -43,7 +43,9 @@ def to_long(
     )
 
 
-def fan_out(df: DataFrame, keep: Sequence[str], name: str, rows: Mapping[object, Mapping[str, Column | str]]) -> DataFrame:
+def fan_out(
+    df: DataFrame, keep: Sequence[str], name: str, rows: Mapping[object, Mapping[str, Column | str]]
+) -> DataFrame:
     """Turn each row into one row per entry of ``rows``, tagged in ``name`` and with that entry's columns."""
     structs = [F.struct(F.lit(tag).alias(name), *named(columns)) for tag, columns in rows.items()]
     return df.select(*keep, F.inline(F.array(*structs)))

@@ -93,7 +93,8 @@ def batting_distinct_players_approx(spark: SparkSession, data_dir: str) -> DataF
         .groupBy("yearid")
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64("playerid"), 14).alias("sketch"))
     )
-    spans = {"season": {"first_year": "yearid"}, "decade": {"first_year": (floor_div("yearid", 10) * 10).try_cast("int")}}
+    decade = (floor_div("yearid", 10) * 10).try_cast("int")
+    spans = {"season": {"first_year": "yearid"}, "decade": {"first_year": decade}}
     return (
         fan_out(seasons, ["n_rows", "sketch"], "span", spans)
         .groupBy("span", "first_year")

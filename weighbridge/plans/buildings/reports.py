@@ -34,7 +34,7 @@ from weighbridge.plans.buildings.records import (
 from weighbridge.sources.delimited import write_delimited
 from weighbridge.sources.outputs import Output, save
 from weighbridge.sources.schemas import BUILDINGS
-from weighbridge.sources.workspace import settle
+from weighbridge.workspace import settle
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,6 @@
 -- Differences in time in use between the activities of a division.
-WITH kept AS (
-    SELECT * REPLACE (TRY_CAST(trim(pba) AS INTEGER) AS pba)
-    FROM buildings
-    WHERE zwkhrs = 0 AND zsqft = 0 AND finalwt > 0 AND cendiv IS NOT NULL AND wkhrs IS NOT NULL
-        AND TRY_CAST(trim(pba) AS INTEGER) IN (2, 4, 6, 8, 18, 23, 24, 25, 26)
-),
-weighted AS (
-    SELECT *, repl = 'finalwt' AS is_base, coalesce(stored, 0) AS w
-    FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^finalwt')))
-),
+WITH kept AS ({{buildings/usable_buildings}}),
+weighted AS ({{buildings/study_weights}}),
 means AS (
     SELECT cendiv, pba, repl, is_base, sum(w * wkhrs / 168) / nullif(sum(w), 0) AS mean
     FROM weighted

@@ -1,10 +1,5 @@
 -- The activities of each division in order of time in use.
-WITH kept AS (
-    SELECT * REPLACE (TRY_CAST(trim(pba) AS INTEGER) AS pba)
-    FROM buildings
-    WHERE zwkhrs = 0 AND zsqft = 0 AND finalwt > 0 AND cendiv IS NOT NULL AND wkhrs IS NOT NULL AND sqft > 0
-        AND TRY_CAST(trim(pba) AS INTEGER) IN (2, 4, 6, 8, 18, 23, 24, 25, 26)
-),
+WITH kept AS (FROM ({{buildings/usable_buildings}}) WHERE sqft > 0),
 shares AS (
     SELECT cendiv, pba, count(*) AS n,
         sum(finalwt * wkhrs / 168) / sum(finalwt) AS building_share,
@@ -13,8 +8,8 @@ shares AS (
     GROUP BY ALL
 )
 SELECT *,
-    (SELECT 1 + count(*) FROM shares o WHERE o.cendiv = s.cendiv AND o.building_share - s.building_share > 1e-9)::INTEGER
-        AS building_place,
-    (SELECT 1 + count(*) FROM shares o WHERE o.cendiv = s.cendiv AND o.area_share - s.area_share > 1e-9)::INTEGER
-        AS area_place
+    (SELECT 1 + count(*) FROM shares o
+        WHERE o.cendiv = s.cendiv AND o.building_share - s.building_share > 1e-9)::INTEGER AS building_place,
+    (SELECT 1 + count(*) FROM shares o
+        WHERE o.cendiv = s.cendiv AND o.area_share - s.area_share > 1e-9)::INTEGER AS area_place
 FROM shares s

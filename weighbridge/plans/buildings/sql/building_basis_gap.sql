@@ -1,14 +1,6 @@
 -- Share of the week in use per floor area less that per building.
-WITH kept AS (
-    SELECT * REPLACE (TRY_CAST(trim(pba) AS INTEGER) AS pba)
-    FROM buildings
-    WHERE zwkhrs = 0 AND zsqft = 0 AND finalwt > 0 AND cendiv IS NOT NULL AND wkhrs IS NOT NULL AND sqft > 0
-        AND TRY_CAST(trim(pba) AS INTEGER) IN (2, 4, 6, 8, 18, 23, 24, 25, 26)
-),
-weighted AS (
-    SELECT *, repl = 'finalwt' AS is_base, coalesce(stored, 0) AS w
-    FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^finalwt')))
-),
+WITH kept AS (FROM ({{buildings/usable_buildings}}) WHERE sqft > 0),
+weighted AS ({{buildings/study_weights}}),
 figures AS (
     SELECT pba, repl, is_base, count(*) AS n,
         sum(w * wkhrs / 168) / nullif(sum(w), 0) AS building_share,

@@ -1,12 +1,5 @@
 -- Stored codes that the codebook does not list.
-WITH levels AS (
-    SELECT var_name, line_no,
-        TRY_CAST(regexp_extract(trim(replace(split_part(line, ' = ', 1), '''', '')), '^-?[0-9]+([.][0-9]+)?$') AS DOUBLE)
-            AS code,
-        replace(substr(line, strpos(line, ' = ') + 3), '''', '') AS label
-    FROM codebook, unnest(string_split(format_codes, chr(13) || chr(10))) WITH ORDINALITY AS cell(line, line_no)
-    WHERE contains(line, ' = ')
-),
+WITH levels AS ({{buildings/codebook_levels}}),
 stored AS (
     SELECT 'CENDIV' AS var_name, cendiv::VARCHAR AS raw_value FROM buildings
     UNION ALL SELECT 'PBA', pba::VARCHAR FROM buildings

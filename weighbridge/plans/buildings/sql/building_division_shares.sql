@@ -1,20 +1,7 @@
 -- Share of each division's buildings by activity and hours class.
-WITH kept AS (
-    SELECT * REPLACE (TRY_CAST(trim(pba) AS INTEGER) AS pba)
-    FROM buildings
-    WHERE zwkhrs = 0 AND zwkhrsc = 0
-        AND TRY_CAST(trim(pba) AS INTEGER) IN (2, 4, 6, 8, 18, 23, 24, 25, 26)
-),
-weighted AS (
-    SELECT *, repl = 'finalwt' AS is_base, stored + if(repl = 'finalwt', 0, 0.1) AS w
-    FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^finalwt')))
-),
-totals AS (
-    SELECT cendiv, pba, wkhrsc, repl, is_base, count(*) AS n,
-        if(is_base, coalesce(sum(w), 0), if(count(w) = count(*), sum(w), NULL)) AS total
-    FROM weighted
-    GROUP BY cendiv, pba, wkhrsc, repl, is_base
-),
+WITH kept AS ({{buildings/reported_hours_and_class}}),
+weighted AS ({{buildings/report_weights}}),
+totals AS ({{buildings/class_totals}}),
 figures AS (
     SELECT *, if(count(total) OVER parent = count(*) OVER parent, total / nullif(sum(total) OVER parent, 0), NULL)
         AS figure

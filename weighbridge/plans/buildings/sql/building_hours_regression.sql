@@ -1,10 +1,5 @@
 -- Weighted line of weekly hours on log floor area per activity.
-WITH kept AS (
-    SELECT * REPLACE (TRY_CAST(trim(pba) AS INTEGER) AS pba)
-    FROM buildings
-    WHERE zwkhrs = 0 AND zsqft = 0 AND finalwt > 0 AND cendiv IS NOT NULL AND wkhrs IS NOT NULL AND sqft > 0
-        AND TRY_CAST(trim(pba) AS INTEGER) IN (2, 4, 6, 8, 18, 23, 24, 25, 26)
-),
+WITH kept AS (FROM ({{buildings/usable_buildings}}) WHERE sqft > 0),
 weighted AS (
     SELECT *, repl = 'finalwt' AS is_base, greatest(stored, 0) AS w
     FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^finalwt')))

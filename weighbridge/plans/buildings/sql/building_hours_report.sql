@@ -1,19 +1,7 @@
 -- Mean weekly hours and hours-class shares, per building and per floor area.
-WITH kept AS (
-    SELECT * REPLACE (TRY_CAST(trim(pba) AS INTEGER) AS pba)
-    FROM buildings
-    WHERE zwkhrs = 0 AND zwkhrsc = 0
-        AND TRY_CAST(trim(pba) AS INTEGER) IN (2, 4, 6, 8, 18, 23, 24, 25, 26)
-),
-weighted AS (
-    SELECT *, repl = 'finalwt' AS is_base, stored + if(repl = 'finalwt', 0, 0.1) AS w
-    FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^finalwt')))
-),
-based AS (
-    SELECT 'building' AS basis, * FROM weighted
-    UNION ALL
-    SELECT 'area', * REPLACE (w * sqft AS w) FROM weighted
-),
+WITH kept AS ({{buildings/reported_hours_and_class}}),
+weighted AS ({{buildings/report_weights}}),
+based AS ({{buildings/both_bases}}),
 totals AS (
     SELECT basis, cendiv, pba, wkhrsc, repl, is_base,
         if(is_base AND basis = 'building', coalesce(sum(w), 0), if(count(w) = count(*), sum(w), NULL)) AS total

@@ -4,10 +4,7 @@ WITH kept AS (
     FROM buildings
     WHERE finalwt > 0 AND wkhrs IS NOT NULL
 ),
-weighted AS (
-    SELECT *, repl = 'finalwt' AS is_base, coalesce(stored, 0) AS w
-    FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^finalwt')))
-),
+weighted AS ({{buildings/study_weights}}),
 figures AS (
     SELECT pba, repl, is_base, count(*) AS n, count(*) FILTER (reported) AS n_reported,
         coalesce(sum(w) FILTER (NOT reported), 0) / nullif(sum(w), 0) AS dropped_share,

@@ -1,14 +1,6 @@
 -- Total weight and mean weekly hours of each cell under each replicate.
-WITH kept AS (
-    SELECT * REPLACE (TRY_CAST(trim(pba) AS INTEGER) AS pba)
-    FROM buildings
-    WHERE zwkhrs = 0 AND zwkhrsc = 0
-        AND TRY_CAST(trim(pba) AS INTEGER) IN (2, 4, 6, 8, 18, 23, 24, 25, 26)
-),
-weighted AS (
-    SELECT *, repl = 'finalwt' AS is_base, stored + if(repl = 'finalwt', 0, 0.1) AS w
-    FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^finalwt')))
-)
+WITH kept AS ({{buildings/reported_hours_and_class}}),
+weighted AS ({{buildings/report_weights}})
 SELECT cendiv, pba, substr(repl, 8)::INTEGER AS repl_id,
     if(count(w) = count(*), sum(w), NULL) AS total_weight,
     if(count(w * wkhrs) = count(*), sum(w * wkhrs) / nullif(sum(w), 0), NULL) AS mean_hours,

@@ -4,10 +4,7 @@ WITH kept AS (
     FROM buildings
     WHERE finalwt > 0
 ),
-weighted AS (
-    SELECT *, repl = 'finalwt' AS is_base, coalesce(stored, 0) AS w
-    FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^finalwt')))
-),
+weighted AS ({{buildings/study_weights}}),
 figures AS (
     SELECT cendiv, 'buildings' AS measure, repl, is_base, count(*) AS n, sum(w) AS figure FROM weighted GROUP BY ALL
     UNION ALL

@@ -1,19 +1,7 @@
 -- Share of the week in use, per building and per floor area, with replicate intervals.
-WITH kept AS (
-    SELECT * REPLACE (TRY_CAST(trim(pba) AS INTEGER) AS pba)
-    FROM buildings
-    WHERE zwkhrs = 0 AND zsqft = 0
-        AND TRY_CAST(trim(pba) AS INTEGER) IN (2, 4, 6, 8, 18, 23, 24, 25, 26)
-),
-weighted AS (
-    SELECT *, repl = 'finalwt' AS is_base, stored + if(repl = 'finalwt', 0, 0.1) AS w
-    FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^finalwt')))
-),
-based AS (
-    SELECT 'building' AS basis, * FROM weighted
-    UNION ALL
-    SELECT 'area', * REPLACE (w * sqft AS w) FROM weighted
-),
+WITH kept AS ({{buildings/reported_hours_and_area}}),
+weighted AS ({{buildings/report_weights}}),
+based AS ({{buildings/both_bases}}),
 figures AS (
     SELECT basis, cendiv, pba, repl, is_base, count(*) AS n,
         if(count(w * wkhrs) = count(*), sum(w * wkhrs / 168) / nullif(sum(w), 0), NULL) AS figure
@@ -30,14 +18,7 @@ errors AS (
     WHERE b.is_base AND NOT r.is_base
     GROUP BY b.basis, b.cendiv, b.pba, b.n, b.figure
 ),
-levels AS (
-    SELECT var_name, line_no,
-        TRY_CAST(regexp_extract(trim(replace(split_part(line, ' = ', 1), '''', '')), '^-?[0-9]+([.][0-9]+)?$') AS DOUBLE)
-            AS code,
-        replace(substr(line, strpos(line, ' = ') + 3), '''', '') AS label
-    FROM codebook, unnest(string_split(format_codes, chr(13) || chr(10))) WITH ORDINALITY AS cell(line, line_no)
-    WHERE contains(line, ' = ')
-)
+levels AS ({{buildings/codebook_levels}})
 SELECT basis, cendiv, pba,
     (SELECT arg_min(label, line_no) FROM levels WHERE var_name = 'CENDIV' AND code = cendiv) AS division,
     (SELECT arg_min(label, line_no) FROM levels WHERE var_name = 'PBA' AND code = pba) AS activity,

@@ -1,49 +1,7 @@
 -- Share of the week in use as text, activities down and divisions across.
-WITH kept AS (
-    SELECT * REPLACE (TRY_CAST(trim(pba) AS INTEGER) AS pba)
-    FROM buildings
-    WHERE zwkhrs = 0 AND zsqft = 0
-        AND TRY_CAST(trim(pba) AS INTEGER) IN (2, 4, 6, 8, 18, 23, 24, 25, 26)
-),
-weighted AS (
-    SELECT *, repl = 'finalwt' AS is_base, stored + if(repl = 'finalwt', 0, 0.1) AS w
-    FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^finalwt')))
-),
-based AS (
-    SELECT 'building' AS basis, * FROM weighted
-    UNION ALL
-    SELECT 'area', * REPLACE (w * sqft AS w) FROM weighted
-),
-figures AS (
-    SELECT basis, cendiv, pba, repl, is_base, count(*) AS n,
-        if(count(w * wkhrs) = count(*), sum(w * wkhrs / 168) / nullif(sum(w), 0), NULL) AS figure
-    FROM based
-    GROUP BY ALL
-),
-errors AS (
-    SELECT b.basis, b.cendiv, b.pba, b.n, b.figure AS est,
-        if(count(r.figure) = count(*), 2 * sqrt(avg(pow(r.figure - b.figure, 2))), NULL) AS raw_se,
-        if(raw_se < 1e-9, 0, raw_se) AS se
-    FROM figures b JOIN figures r ON b.basis IS NOT DISTINCT FROM r.basis
-        AND b.cendiv IS NOT DISTINCT FROM r.cendiv
-        AND b.pba IS NOT DISTINCT FROM r.pba
-    WHERE b.is_base AND NOT r.is_base
-    GROUP BY b.basis, b.cendiv, b.pba, b.n, b.figure
-),
-texts AS (
-    SELECT *, coalesce(printf('%.2f', est), 'NA')
-        || ' (' || coalesce(printf('%.2f', lwr), 'NA') || ', ' || coalesce(printf('%.2f', upr), 'NA') || ')' AS text
-    FROM (SELECT *, est - 1.959963984540054 * se AS lwr, est + 1.959963984540054 * se AS upr FROM errors)
-),
-levels AS (
-    SELECT var_name, line_no,
-        TRY_CAST(regexp_extract(trim(replace(split_part(line, ' = ', 1), '''', '')), '^-?[0-9]+([.][0-9]+)?$') AS DOUBLE)
-            AS code,
-        replace(substr(line, strpos(line, ' = ') + 3), '''', '') AS label
-    FROM codebook, unnest(string_split(format_codes, chr(13) || chr(10))) WITH ORDINALITY AS cell(line, line_no)
-    WHERE contains(line, ' = ')
-)
-SELECT basis, pba, (SELECT arg_min(label, line_no) FROM levels WHERE var_name = 'PBA' AND code = pba) AS activity,
+WITH bounded AS ({{buildings/building_use_report}}),
+texts AS ({{buildings/interval_texts}})
+SELECT basis, pba, activity,
     max(text) FILTER (cendiv = 1) AS div_1,
     max(text) FILTER (cendiv = 2) AS div_2,
     max(text) FILTER (cendiv = 3) AS div_3,
@@ -54,4 +12,4 @@ SELECT basis, pba, (SELECT arg_min(label, line_no) FROM levels WHERE var_name =
     max(text) FILTER (cendiv = 8) AS div_8,
     max(text) FILTER (cendiv = 9) AS div_9
 FROM texts
-GROUP BY basis, pba
+GROUP BY ALL

@@ -1,18 +1,6 @@
 -- Reported buildings of the chosen activities, with labels for their codes.
-WITH kept AS (
-    SELECT * REPLACE (TRY_CAST(trim(pba) AS INTEGER) AS pba)
-    FROM buildings
-    WHERE zwkhrs = 0 AND zsqft = 0
-        AND TRY_CAST(trim(pba) AS INTEGER) IN (2, 4, 6, 8, 18, 23, 24, 25, 26)
-),
-levels AS (
-    SELECT var_name, line_no,
-        TRY_CAST(regexp_extract(trim(replace(split_part(line, ' = ', 1), '''', '')), '^-?[0-9]+([.][0-9]+)?$') AS DOUBLE)
-            AS code,
-        replace(substr(line, strpos(line, ' = ') + 3), '''', '') AS label
-    FROM codebook, unnest(string_split(format_codes, chr(13) || chr(10))) WITH ORDINALITY AS cell(line, line_no)
-    WHERE contains(line, ' = ')
-)
+WITH kept AS ({{buildings/reported_hours_and_area}}),
+levels AS ({{buildings/codebook_levels}})
 SELECT pubid,
     cendiv, (SELECT arg_min(label, line_no) FROM levels WHERE var_name = 'CENDIV' AND code = cendiv) AS division,
     pba, (SELECT arg_min(label, line_no) FROM levels WHERE var_name = 'PBA' AND code = pba) AS activity,

@@ -20,7 +20,7 @@ from weighbridge.plans.exams.persons import (
     read_examined,
 )
 from weighbridge.sources.outputs import small_table, write_summary
-from weighbridge.sources.workspace import checkpoint
+from weighbridge.workspace import checkpoint
 
 BALANCE_VARIABLES = ("under_20", "gender", "college")
 MODEL_TERMS = ("under_20", "female", "college")
@@ -106,8 +106,9 @@ def exam_nonresponse_weights(spark: SparkSession, data_dir: str, output_dir: str
 
 def _term_shares(spark: SparkSession, fit: LogisticFit) -> DataFrame:
     weighted = fit.successes / (fit.fitted + (fit.successes == 0))
+    populations = (fit.trials, fit.successes, weighted)
     rows = [
-        (term, *(mass @ has_term / mass.sum() if mass.any() else None for mass in (fit.trials, fit.successes, weighted)))
+        (term, *(mass @ has_term / mass.sum() if mass.any() else None for mass in populations))
         for term, has_term in zip(fit.terms, fit.x.T[1:])
     ]
     return small_table(spark, rows, "term string, share_all double, share_complete double, share_weighted double")

@@ -1,9 +1,5 @@
 -- The corrected balance tests within every cohort.
-WITH persons AS (
-    SELECT *, coalesce(ohddests = 1, false) AS is_complete, coalesce(dmdeduc2 IN (4, 5), false) AS has_college
-    FROM respondents LEFT JOIN (SELECT DISTINCT seqn, ohddests FROM dental_exams) USING (seqn)
-    WHERE ridstatr = 2
-),
+WITH persons AS ({{exams/examined_persons}}),
 flags AS (
     SELECT floor(seqn / 10000)::BIGINT AS cohort, is_complete, unnest(['under_20', 'gender', 'college']) AS var,
         unnest([ridageyr < 20, CASE riagendr WHEN 1 THEN true WHEN 2 THEN false END, has_college]) AS flag
@@ -17,21 +13,13 @@ cells AS (
     GROUP BY cohort, var, cell
 ),
 tests AS (
-    SELECT cohort, var, n, n_complete,
+    SELECT cohort, var, n, n_complete, 1 AS dof,
         if(min(expected) > 0, sum(pow(observed - expected, 2) / expected), NULL) AS plain,
-        if(min(expected) > 0, sum(pow(greatest(abs(observed - expected) - 0.5, 0), 2) / expected), NULL) AS yates
+        if(min(expected) > 0, sum(pow(greatest(abs(observed - expected) - 0.5, 0), 2) / expected), NULL) AS chi2
     FROM cells
     GROUP BY ALL
 ),
-tails AS (
-    -- One less the power series of the lower incomplete gamma function.
-    SELECT *,
-        CASE WHEN yates < 1e-9 THEN 1
-             WHEN yates > 100 + 3 * 1 THEN 0
-             ELSE 1 - list_sum([
-                 exp((1 / 2 + k) * ln(yates / 2) - yates / 2 - lgamma(1 / 2 + k + 1)) FOR k IN range(1000)
-             ])
-        END AS tail
-    FROM tests
-)
-SELECT cohort, var, n, n_complete, if(yates < 1e-9, 0, yates) AS chi2, if(tail < 1e-9, 0, tail) AS p_value FROM tails
+tails AS ({{exams/chi_squared_tail}})
+SELECT cohort, var, n, n_complete, if(tails.chi2 < 1e-9, 0, tails.chi2) AS chi2,
+    if(tail < 1e-9, 0, tail) AS p_value
+FROM tails

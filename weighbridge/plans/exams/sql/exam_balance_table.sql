@@ -1,9 +1,5 @@
 -- Exam completion by age group, gender and education as text, with p-values.
-WITH persons AS (
-    SELECT *, coalesce(ohddests = 1, false) AS is_complete, coalesce(dmdeduc2 IN (4, 5), false) AS has_college
-    FROM respondents LEFT JOIN (SELECT DISTINCT seqn, ohddests FROM dental_exams) USING (seqn)
-    WHERE ridstatr = 2
-),
+WITH persons AS ({{exams/examined_persons}}),
 stacked AS (
     SELECT is_complete, unnest(['under_20', 'gender', 'college']) AS var,
         unnest([
@@ -29,17 +25,7 @@ tests AS (
             FILTER (dof > 0 AND expected > 0 AND expected < n) OVER (PARTITION BY var) AS chi2
     FROM cells
 ),
-tails AS (
-    -- One less the power series of the lower incomplete gamma function.
-    SELECT *,
-        CASE WHEN chi2 < 1e-9 THEN 1
-             WHEN chi2 > 100 + 3 * dof THEN 0
-             ELSE 1 - list_sum([
-                 exp((dof / 2 + k) * ln(chi2 / 2) - chi2 / 2 - lgamma(dof / 2 + k + 1)) FOR k IN range(1000)
-             ])
-        END AS tail
-    FROM tests
-)
+tails AS ({{exams/chi_squared_tail}})
 SELECT var, level,
     if(yes > 0, printf('%4.1f (%s)', 100 * yes / n, lpad(format('{:,}', yes), width, ' ')), NULL) AS complete,
     if(no > 0, printf('%4.1f (%s)', 100 * no / n, lpad(format('{:,}', no), width, ' ')), NULL) AS missing,

@@ -1,9 +1,5 @@
 -- The labelled analysis file of examined persons.
-WITH persons AS (
-    SELECT *, coalesce(ohddests = 1, false) AS is_complete, coalesce(dmdeduc2 IN (4, 5), false) AS has_college
-    FROM respondents LEFT JOIN (SELECT DISTINCT seqn, ohddests FROM dental_exams) USING (seqn)
-    WHERE ridstatr = 2
-)
+WITH persons AS ({{exams/examined_persons}})
 SELECT seqn AS id, floor(seqn / 10000)::BIGINT AS cohort,
     CASE riagendr WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' END AS gender,
     ridageyr AS age,

@@ -1,9 +1,5 @@
 -- Education against exam status: every cell, and the test of the table.
-WITH persons AS (
-    SELECT *, coalesce(ohddests = 1, false) AS is_complete, coalesce(dmdeduc2 IN (4, 5), false) AS has_college
-    FROM respondents LEFT JOIN (SELECT DISTINCT seqn, ohddests FROM dental_exams) USING (seqn)
-    WHERE ridstatr = 2
-),
+WITH persons AS ({{exams/examined_persons}}),
 coded AS (
     SELECT dmdeduc2 AS education, coalesce(ohddests, 0) AS status FROM persons WHERE dmdeduc2 IS NOT NULL
 ),
@@ -25,17 +21,7 @@ tests AS (
             AS chi2
     FROM cells
 ),
-tails AS (
-    -- One less the power series of the lower incomplete gamma function.
-    SELECT *,
-        CASE WHEN chi2 < 1e-9 THEN 1
-             WHEN chi2 > 100 + 3 * dof THEN 0
-             ELSE 1 - list_sum([
-                 exp((dof / 2 + k) * ln(chi2 / 2) - chi2 / 2 - lgamma(dof / 2 + k + 1)) FOR k IN range(1000)
-             ])
-        END AS tail
-    FROM tests
-)
+tails AS ({{exams/chi_squared_tail}})
 SELECT education, ohx_status, observed, expected, dof, if(chi2 < 1e-9, 0, chi2) AS chi2,
     if(tail < 1e-9, 0, tail) AS p_value
 FROM tails

@@ -1,9 +1,5 @@
 -- Numeric analysis flags of examined persons.
-WITH persons AS (
-    SELECT *, coalesce(ohddests = 1, false) AS is_complete, coalesce(dmdeduc2 IN (4, 5), false) AS has_college
-    FROM respondents LEFT JOIN (SELECT DISTINCT seqn, ohddests FROM dental_exams) USING (seqn)
-    WHERE ridstatr = 2
-)
+WITH persons AS ({{exams/examined_persons}})
 SELECT seqn AS id, riagendr AS gender, ridageyr AS age, (ridageyr < 20)::INTEGER AS under_20,
     has_college::INTEGER AS college, coalesce(ohddests, 0) AS ohx_status,
     if(is_complete, 'complete', 'incomplete') AS ohx

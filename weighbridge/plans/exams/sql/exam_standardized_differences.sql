@@ -1,13 +1,10 @@
 -- Standardised differences between persons with and without a complete exam.
-WITH persons AS (
-    SELECT *, coalesce(ohddests = 1, false) AS is_complete, coalesce(dmdeduc2 IN (4, 5), false) AS has_college
-    FROM respondents LEFT JOIN (SELECT DISTINCT seqn, ohddests FROM dental_exams) USING (seqn)
-    WHERE ridstatr = 2
-),
+WITH persons AS ({{exams/examined_persons}}),
 stacked AS (
     SELECT is_complete, unnest(['age', 'under_20', 'female', 'college']) AS var,
-        unnest([ridageyr, (ridageyr < 20)::INTEGER, CASE riagendr WHEN 1 THEN 0 WHEN 2 THEN 1 END, has_college::INTEGER])
-            AS x
+        unnest([
+            ridageyr, (ridageyr < 20)::INTEGER, CASE riagendr WHEN 1 THEN 0 WHEN 2 THEN 1 END, has_college::INTEGER
+        ]) AS x
     FROM persons
     UNION ALL
     SELECT NULL, unnest(['age', 'under_20', 'female', 'college']), NULL

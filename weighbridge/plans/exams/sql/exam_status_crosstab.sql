@@ -1,9 +1,5 @@
 -- Examined persons by age group, gender, education and exam status.
-WITH persons AS (
-    SELECT *, coalesce(ohddests = 1, false) AS is_complete, coalesce(dmdeduc2 IN (4, 5), false) AS has_college
-    FROM respondents LEFT JOIN (SELECT DISTINCT seqn, ohddests FROM dental_exams) USING (seqn)
-    WHERE ridstatr = 2
-)
+WITH persons AS ({{exams/examined_persons}})
 SELECT (ridageyr < 20)::INTEGER AS under_20, riagendr AS gender, has_college::INTEGER AS college,
     count(*) FILTER (coalesce(ohddests, 0) = 0) AS status_0,
     count(*) FILTER (ohddests = 1) AS status_1,

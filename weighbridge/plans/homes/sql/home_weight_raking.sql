@@ -5,21 +5,7 @@ WITH RECURSIVE homes AS (
 start AS (
     SELECT NULL::INTEGER AS repl, id, division, rurality, w FROM homes WHERE survey_year = 2009
 ),
-raked AS (
-    SELECT 0 AS step, repl, id, division, rurality, w,
-        (SELECT sum(t.w) FROM homes t WHERE t.survey_year = 2015 AND t.division = s.division) AS division_target,
-        (SELECT sum(t.w) FROM homes t WHERE t.survey_year = 2015 AND t.rurality = s.rurality) AS rurality_target
-    FROM start s
-    UNION ALL
-    SELECT step + 1, repl, id, division, rurality,
-        w * coalesce(
-            if(step % 2 = 0, division_target, rurality_target)
-                / nullif(sum(w) OVER (PARTITION BY repl, if(step % 2 = 0, division, rurality)), 0),
-            1),
-        division_target, rurality_target
-    FROM raked
-    WHERE step < 50
-)
+raked AS ({{homes/raking_steps}})
 SELECT id, start.division, start.rurality, start.w, raked.w AS raked_w
 FROM start JOIN raked USING (id)
 WHERE step = 50

@@ -1,9 +1,5 @@
 -- Share of 2015 homes with several televisions, with a 90% interval.
-WITH homes AS (
-    SELECT *, NOT EXISTS (FROM home_replicates r WHERE r.id = h.id AND r.survey_year = h.survey_year) AS unmatched
-    FROM home_waves h
-    WHERE survey_year = 2015 AND tv_n IS NOT NULL AND w IS NOT NULL
-),
+WITH homes AS (FROM ({{homes/matched_homes}}) WHERE survey_year = 2015 AND tv_n IS NOT NULL AND w IS NOT NULL),
 base AS (
     SELECT count(*) AS n, count(*) FILTER (unmatched) AS n_unmatched,
         sum(if(tv_n >= 2, w, 0)) / nullif(sum(w), 0) AS est

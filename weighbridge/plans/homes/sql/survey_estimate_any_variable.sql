@@ -1,9 +1,5 @@
 -- The default request: kinds of main television by year and rurality, skipping what is missing.
-WITH homes AS (
-    SELECT *, NOT EXISTS (FROM home_replicates r WHERE r.id = h.id AND r.survey_year = h.survey_year) AS unmatched
-    FROM home_waves h
-    WHERE tv_type IS NOT NULL AND w IS NOT NULL
-),
+WITH homes AS (FROM ({{homes/matched_homes}}) WHERE tv_type IS NOT NULL AND w IS NOT NULL),
 totals AS (
     SELECT survey_year, rurality, tv_type, NULL AS repl, count(*) AS n, count(*) FILTER (unmatched) AS n_unmatched,
         sum(w) AS total

@@ -1,8 +1,5 @@
 -- Mean number of televisions by year, division and rurality.
-WITH homes AS (
-    SELECT *, NOT EXISTS (FROM home_replicates r WHERE r.id = h.id AND r.survey_year = h.survey_year) AS unmatched
-    FROM home_waves h
-),
+WITH homes AS ({{homes/matched_homes}}),
 base AS (
     SELECT survey_year, division, rurality, count(*) AS n, count(*) FILTER (unmatched) AS n_unmatched,
         if(count(w * tv_n) = count(*), sum(w * tv_n) / nullif(sum(w), 0), NULL) AS est

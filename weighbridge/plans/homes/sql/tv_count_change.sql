@@ -1,29 +1,5 @@
 -- Change from 2009 to 2015 in the mean number of televisions.
-WITH homes AS (
-    SELECT *, NOT EXISTS (FROM home_replicates r WHERE r.id = h.id AND r.survey_year = h.survey_year) AS unmatched
-    FROM home_waves h
-),
-base AS (
-    SELECT survey_year, division, rurality, count(*) AS n, count(*) FILTER (unmatched) AS n_unmatched,
-        if(count(w * tv_n) = count(*), sum(w * tv_n) / nullif(sum(w), 0), NULL) AS est
-    FROM homes
-    GROUP BY ALL
-),
-replicates AS (
-    SELECT survey_year, division, rurality, repl,
-        if(count(r.w * tv_n) = count(*), sum(r.w * tv_n) / nullif(sum(r.w), 0), NULL) AS est
-    FROM homes JOIN home_replicates r USING (id, survey_year)
-    GROUP BY ALL
-),
-errors AS (
-    SELECT b.*, count(repl) AS n_repl,
-        if(n_unmatched = 0 AND count(r.est) = count(*), 2 * sqrt(avg(pow(r.est - b.est, 2))), NULL) AS raw_se,
-        if(raw_se < 1e-9, 0, raw_se) AS se
-    FROM base b LEFT JOIN replicates r ON b.survey_year IS NOT DISTINCT FROM r.survey_year
-        AND b.division IS NOT DISTINCT FROM r.division
-        AND b.rurality IS NOT DISTINCT FROM r.rurality
-    GROUP BY b.survey_year, b.division, b.rurality, n, n_unmatched, b.est
-),
+WITH errors AS ({{homes/tv_count_by_wave}}),
 changes AS (
     SELECT a.division, a.rurality, (b.est - a.est) AS gap, sqrt(a.se * a.se + b.se * b.se) AS se
     FROM errors a JOIN errors b ON a.division IS NOT DISTINCT FROM b.division

@@ -1,8 +1,5 @@
 -- Percent of homes with each kind of main television.
-WITH homes AS (
-    SELECT *, NOT EXISTS (FROM home_replicates r WHERE r.id = h.id AND r.survey_year = h.survey_year) AS unmatched
-    FROM home_waves h
-),
+WITH homes AS ({{homes/matched_homes}}),
 totals AS (
     SELECT survey_year, division, rurality, tv_type, NULL AS repl, count(*) FILTER (unmatched) AS unmatched,
         if(count(w) = count(*), sum(w), NULL) AS total

@@ -13,7 +13,7 @@ from weighbridge.plans.homes.estimates import AREA, read_waves
 from weighbridge.sources.outputs import write_summary
 from weighbridge.sources.schemas import HOME_WAVES
 from weighbridge.sources.tables import read_table
-from weighbridge.sources.workspace import measure
+from weighbridge.workspace import measure
 
 SWEEPS = 25
 _CAN_BE_RAKED = "w > 0 AND division IS NOT NULL AND rurality IS NOT NULL"

@@ -23,7 +23,7 @@ from weighbridge.sources.outputs import Output
 from weighbridge.sources.schemas import HOUSEHOLD_LINES, HOUSEHOLDS
 from weighbridge.sources.tables import read_table
 from weighbridge.sources.text_lines import read_lines
-from weighbridge.sources.workspace import measure
+from weighbridge.workspace import measure
 
 # Header names of the home's id and of its replicate weights.
 WEIGHT_COLUMNS = "DOEID|BRR"

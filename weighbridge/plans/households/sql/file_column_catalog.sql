@@ -1,12 +1,5 @@
 -- Every file's column names with their positions.
-WITH split AS (
-    SELECT *,
-        if(line_text <> '' AND regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+'),
-            [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
-                FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)],
-            NULL) AS fields
-    FROM household_lines
-)
+WITH split AS ({{households/split_lines}})
 SELECT file_name, col_no::INTEGER AS col_no, col_name, regexp_matches(col_name, 'DOEID|BRR') AS selected
 FROM split, unnest(fields) WITH ORDINALITY AS header(col_name, col_no)
 WHERE line_no = 1

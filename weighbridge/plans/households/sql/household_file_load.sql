@@ -1,17 +1,5 @@
 -- The typed core variables of every accepted line.
-WITH split AS (
-    SELECT *,
-        if(line_text <> '' AND regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+'),
-            [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
-                FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)],
-            NULL) AS fields
-    FROM household_lines
-),
-sound AS (
-    SELECT line.*, header.fields AS names
-    FROM split line JOIN split header ON line.file_name = header.file_name AND header.line_no = 1
-    WHERE len(line.fields) = len(header.fields)
-),
+WITH sound AS ({{households/sound_lines}}),
 texts AS (
     SELECT file_name, line_no,
         nullif(nullif(fields[list_position(names, 'DOEID')], ''), 'NA') AS doeid,
@@ -34,9 +22,12 @@ SELECT file_name, line_no,
     TRY_CAST(nweight AS DOUBLE) AS nweight
 FROM texts t
 WHERE t.doeid IS NOT NULL
-    AND (t.doeid IS NULL OR regexp_full_match(t.doeid, '-?[0-9]+') AND TRY_CAST(t.doeid AS BIGINT) IS NOT NULL)
-    AND (t.regionc IS NULL OR regexp_full_match(t.regionc, '-?[0-9]+') AND TRY_CAST(t.regionc AS INTEGER) IS NOT NULL)
-    AND (t.heathome IS NULL OR regexp_full_match(t.heathome, '-?[0-9]+') AND TRY_CAST(t.heathome AS INTEGER) IS NOT NULL)
+    AND (t.doeid IS NULL
+        OR regexp_full_match(t.doeid, '-?[0-9]+') AND TRY_CAST(t.doeid AS BIGINT) IS NOT NULL)
+    AND (t.regionc IS NULL
+        OR regexp_full_match(t.regionc, '-?[0-9]+') AND TRY_CAST(t.regionc AS INTEGER) IS NOT NULL)
+    AND (t.heathome IS NULL
+        OR regexp_full_match(t.heathome, '-?[0-9]+') AND TRY_CAST(t.heathome AS INTEGER) IS NOT NULL)
     AND (t.temphome IS NULL
         OR regexp_full_match(t.temphome, '-?[0-9]+([.][0-9]+)?') AND isfinite(TRY_CAST(t.temphome AS DOUBLE)))
     AND (t.tempgone IS NULL

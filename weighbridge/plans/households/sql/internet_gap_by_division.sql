@@ -2,10 +2,7 @@
 WITH kept AS (
     SELECT * FROM households WHERE division IS NOT NULL AND nweight > 0 AND internet IN (0, 1) AND uatyp IN ('U', 'R')
 ),
-weighted AS (
-    SELECT *, repl = 'nweight' AS is_base, coalesce(stored, 0) AS w
-    FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^(nweight|brrwt)')))
-),
+weighted AS ({{households/household_weights}}),
 sides AS (
     SELECT division, repl, is_base,
         count(*) FILTER (uatyp = 'U') AS n_urban, count(*) FILTER (uatyp = 'R') AS n_rural,

@@ -1,17 +1,5 @@
 -- The id and replicate weight fields of every sound line.
-WITH split AS (
-    SELECT *,
-        if(line_text <> '' AND regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+'),
-            [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
-                FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)],
-            NULL) AS fields
-    FROM household_lines
-),
-sound AS (
-    SELECT line.*, header.fields AS names
-    FROM split line JOIN split header ON line.file_name = header.file_name AND header.line_no = 1
-    WHERE len(line.fields) = len(header.fields)
-)
+WITH sound AS ({{households/sound_lines}})
 SELECT file_name, line_no, list_where(fields, [regexp_matches(name, 'DOEID|BRR') FOR name IN names]) AS kept_fields
 FROM sound
 WHERE len(kept_fields) > 0

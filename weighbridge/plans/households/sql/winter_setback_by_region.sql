@@ -7,10 +7,7 @@ kept AS (
     UNION ALL
     SELECT *, 'night', temphome - tempnite FROM heated WHERE tempnite >= 0
 ),
-weighted AS (
-    SELECT *, repl = 'nweight' AS is_base, coalesce(stored, 0) AS w
-    FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^(nweight|brrwt)')))
-),
+weighted AS ({{households/household_weights}}),
 figures AS (
     SELECT regionc, setback, repl, is_base, count(*) AS n, sum(w * degrees) / nullif(sum(w), 0) AS figure
     FROM weighted

@@ -1,14 +1,5 @@
 -- Weighted mean temperature by setting and region, under both rules for gaps.
-WITH core AS (
-    SELECT doeid AS id, if(nweight >= 0, nweight, NULL) AS weight,
-        CASE regionc WHEN 1 THEN 'Northeast' WHEN 2 THEN 'Midwest' WHEN 3 THEN 'South' WHEN 4 THEN 'West' END AS region,
-        'Yes' AS heat_home,
-        if(temphome >= 0, temphome, NULL) AS temp_home,
-        if(tempgone >= 0, tempgone, NULL) AS temp_gone,
-        if(tempnite >= 0, tempnite, NULL) AS temp_night
-    FROM households
-    WHERE heathome = 1
-),
+WITH core AS ({{households/household_core_clean}}),
 means AS (
     SELECT temp_type, region, count(*) AS n, count(degrees * weight) AS n_known,
         sum(degrees * weight) / nullif(sum(weight) FILTER (degrees IS NOT NULL), 0) AS temp_known

@@ -15,7 +15,7 @@ from weighbridge.operators.growth_forecast import forecast_final_sizes
 from weighbridge.operators.joins import lookup_join
 from weighbridge.plans.trees.readings import DAYS_PER_YEAR, IS_WHOLE, MM_PER_CM, read_series, tree_growth_steps
 from weighbridge.sources.outputs import small_table
-from weighbridge.sources.workspace import checkpoint, measure
+from weighbridge.workspace import checkpoint, measure
 
 
 def _lifetime_rates(readings: DataFrame) -> DataFrame:

@@ -1,14 +1,6 @@
 -- Mean growth rate since the previous reading at each age.
-WITH whole AS (
-    SELECT * FROM tree_readings WHERE tree IS NOT NULL AND age IS NOT NULL AND circumference IS NOT NULL
-),
-steps AS (
-    SELECT *,
-        circumference - lag(circumference, 1, 0) OVER series AS new_growth,
-        age - lag(age, 1, 0) OVER series AS elapsed
-    FROM whole
-    WINDOW series AS (PARTITION BY tree ORDER BY age, reading_id)
-),
+WITH whole AS ({{trees/whole_readings}}),
+steps AS ({{trees/reading_steps}}),
 rates AS (
     SELECT age, count(*) AS n, avg(new_growth / elapsed) AS mean, stddev_samp(new_growth / elapsed) / sqrt(n) AS se
     FROM steps

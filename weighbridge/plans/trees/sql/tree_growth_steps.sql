@@ -1,12 +1,4 @@
 -- Growth and elapsed time between consecutive readings.
-WITH whole AS (
-    SELECT * FROM tree_readings WHERE tree IS NOT NULL AND age IS NOT NULL AND circumference IS NOT NULL
-),
-steps AS (
-    SELECT *,
-        circumference - lag(circumference, 1, 0) OVER series AS new_growth,
-        age - lag(age, 1, 0) OVER series AS elapsed
-    FROM whole
-    WINDOW series AS (PARTITION BY tree ORDER BY age, reading_id)
-)
+WITH whole AS ({{trees/whole_readings}}),
+steps AS ({{trees/reading_steps}})
 SELECT reading_id, tree, age, new_growth, elapsed, new_growth / nullif(elapsed, 0) AS rate FROM steps

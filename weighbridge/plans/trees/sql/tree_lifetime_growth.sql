@@ -1,7 +1,5 @@
 -- Average growth from planting to the final reading, per tree and over all trees.
-WITH whole AS (
-    SELECT * FROM tree_readings WHERE tree IS NOT NULL AND age IS NOT NULL AND circumference IS NOT NULL
-),
+WITH whole AS ({{trees/whole_readings}}),
 rates AS (
     SELECT tree, age AS final_age, avg(circumference / nullif(age, 0)) AS mm_per_day, 36.5 * mm_per_day AS cm_per_year
     FROM (FROM whole QUALIFY age = max(age) OVER (PARTITION BY tree))

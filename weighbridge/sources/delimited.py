@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from weighbridge.functions.names import quoted
 from weighbridge.functions.text import MISSING_TEXT
@@ -38,5 +39,9 @@ def read_delimited(
 
 
 def write_delimited(df: DataFrame, path: str, *, sep: str = ",", split_by: Sequence[str] = ()) -> None:
-    """Write a new folder of text files with headers, one subfolder per value of ``split_by``."""
-    df.write.options(**CSV_OPTIONS, sep=sep).partitionBy(*split_by).csv(path)
+    """Write a new folder of text files with headers, one subfolder per value of ``split_by``.
+
+    Nulls are written as ``NA`` and lists as JSON.
+    """
+    lists = {field.name: F.to_json(quoted(field.name)) for field in df.schema if isinstance(field.dataType, ArrayType)}
+    df.withColumns(lists).write.options(**CSV_OPTIONS, sep=sep).partitionBy(*split_by).csv(path)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from weighbridge.sources.delimited import write_delimited
 from weighbridge.sources.files import Folder
-from weighbridge.sources.workspace import job_folder
+from weighbridge.workspace import job_folder
 
 FINISHED = "_FINISHED"
 _VERSION = "v" + "[0-9]" * 9 + "-*"
@@ -35,6 +35,11 @@ class Output:
         """Paths of the finished versions, oldest first."""
         return [self.folder.child(marker.split("/")[0]) for marker in self.folder.glob(f"{_VERSION}/{FINISHED}")]
 
+    def finished_parts(self, name: str) -> list[str]:
+        """Paths of the subfolder ``name`` in those finished versions that have one."""
+        present = {self.folder.child(part) for part in self.folder.glob(f"{_VERSION}/{name}")}
+        return [f"{version}/{name}" for version in self.finished() if f"{version}/{name}" in present]
+
     def latest(self) -> str | None:
         versions = self.finished()
         return versions[-1] if versions else None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.operators.joins import lookup_join
 from weighbridge.sources.files import Folder
-from weighbridge.sources.workspace import checkpoint
+from weighbridge.workspace import checkpoint
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,11 @@
-"""The SQL files that lie beside the jobs."""
+"""The SQL files that lie beside the jobs.
+
+In them, ``{{buildings/name}}`` stands for the statement in ``plans/buildings/sql/name.sql``.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
@@ -11,13 +15,22 @@ def sql_of(job: Callable) -> str:
 
     The batting statements run in Spark and DuckDB alike; the others are written for DuckDB.
     """
-    return _sql_file(job).read_text(encoding="utf-8")
+    return _statement(_package_of(job), job.__name__)
 
 
 def has_sql(job: Callable) -> bool:
     """Whether SQL can state the job's result; it cannot for model fits and sketches."""
-    return _sql_file(job).is_file()
+    return _sql_file(_package_of(job), job.__name__).is_file()
+
+
+def _package_of(job: Callable) -> str:
+    return job.__module__.rpartition(".")[0]
+
+
+def _sql_file(package: str, name: str):
+    return files(package) / "sql" / f"{name}.sql"
 
 
-def _sql_file(job: Callable):
-    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+def _statement(package: str, name: str) -> str:
+    text = _sql_file(package, name).read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)/(\w+)\}\}", lambda part: "\n" + _statement(f"weighbridge.plans.{part[1]}", part[2]), text)

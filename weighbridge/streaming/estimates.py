@@ -21,6 +21,7 @@ from weighbridge.sources.keyed import KeyedTable
 from weighbridge.sources.schemas import BUILDINGS, HOME_REPLICATES, HOME_WAVES
 from weighbridge.sources.tables import read_table, stream_table
 from weighbridge.streaming.runner import CATCH_UP, Pace, run
+from weighbridge.workspace import checkpoint
 
 _BUILDING_USE = "cendiv int, pba int, n bigint, est double, se double, lwr double, upr double"
 _TV_ERRORS = "survey_year int, division string, rurality string, n_repl bigint, est double, se double"
@@ -58,8 +59,10 @@ def stream_tv_count_errors(
         figures = ["count(1) AS n", "0L AS n_unmatched", "try_divide(sum(w * tv_n), sum(w)) AS estimate"]
         return rows.groupBy(*groups, F.expr(f"{replicate} AS replicate")).agg(*map(F.expr, figures))
 
+    full_sample = checkpoint(means(homes, "int(NULL)"))
+
     def store(replicates: DataFrame, batch: int) -> None:
-        errors = replicate_errors(replicates.unionByName(means(homes, "int(NULL)")), design, groups)
+        errors = replicate_errors(replicates.unionByName(full_sample), design, groups)
         table.replace(errors.where("n_repl > 0").select(*groups, "n_repl", "est", "se"), batch)
 
     run(means(weights.join(homes.drop("w"), list(design.on)), "repl"), "complete", store, table.output, pace)

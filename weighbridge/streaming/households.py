@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions.parsing import field_value, identifier
 from weighbridge.operators.joins import lookup_join
 from weighbridge.operators.lines import header_names, split_lines
+from weighbridge.operators.reshape import stack
 from weighbridge.sources.keyed import already_applied
 from weighbridge.sources.outputs import Output
 from weighbridge.sources.schemas import HOUSEHOLD_LINES
@@ -15,7 +16,7 @@ from weighbridge.sources.tables import stream_table
 from weighbridge.streaming.runner import CATCH_UP, Pace, run
 
 _LINE = ("file_name", "line_no", "line_text")
-_LOGGED = "file_name string, line_no bigint, line_text string, reason string, record map<string, string>, status string"
+_LOGGED = "file_name string, line_no bigint, line_text string, reason string, record map<string, string>"
 
 
 def stream_household_ingest(
@@ -36,7 +37,7 @@ class IngestLog:
     """Everything taken in so far, appended batch by batch to ``household_ingest``.
 
     A batch is a single write with the parts ``header``, ``accepted``, ``rejected`` and
-    ``waiting``; the last holds lines that came before their header. They are judged in the batch
+    ``waiting``; the last holds lines that came before their header. They are checked in the batch
     that brings it.
     """
 
@@ -46,48 +47,44 @@ class IngestLog:
 
     def accepted(self) -> DataFrame:
         """Each sound line once, with its ``record``: the values by column name, null where missing."""
-        return self._logged().where("status = 'accepted'").select("file_name", "line_no", "record")
+        return self._logged("accepted").select("file_name", "line_no", "record")
 
     def rejected(self) -> DataFrame:
         """Every other line with its ``reason``, which is ``no_header`` while the header is outstanding."""
-        logged = self._logged()
-        headed = logged.where("status = 'header'").selectExpr("file_name", "true AS headed")
-        waiting = lookup_join(logged.where("status = 'waiting'"), headed, ["file_name"], spread_by=["line_no"])
+        headed = self._logged("header").selectExpr("file_name", "true AS headed")
+        waiting = lookup_join(self._logged("waiting"), headed, ["file_name"], spread_by=["line_no"])
         outstanding = waiting.where("headed IS NULL").drop("headed")
-        return logged.where("status = 'rejected'").unionByName(outstanding).select(*_LINE, "reason")
+        return self._logged("rejected").unionByName(outstanding).select(*_LINE, "reason")
 
     def counts(self) -> DataFrame:
         """Lines, accepted lines and rejected lines per file."""
         rejected = "if(bool_or(status = 'header'), count_if(status = 'rejected'), count_if(status = 'waiting'))"
         return (
-            self._logged()
+            stack({status: self._logged(status) for status in ("header", "accepted", "rejected", "waiting")}, "status")
             .groupBy("file_name")
             .agg(F.expr("count_if(status = 'accepted') AS n_accepted"), F.expr(f"{rejected} AS n_rejected"))
             .selectExpr("file_name", "n_accepted + n_rejected AS n_lines", "n_accepted", "n_rejected")
         )
 
     def take_in(self, lines: DataFrame, batch: int) -> None:
+        """Check and store a batch, along with the waiting lines whose header it brings."""
         versions = self.output.finished()
         if already_applied(versions, batch):
             return
         headers = lines.where("line_no = 1")
         if versions:
-            logged = self._logged()
-            waiting = logged.where("status = 'waiting'").select(*_LINE)
+            waiting, earlier = (self._logged(status).select(*_LINE) for status in ("waiting", "header"))
             released = lookup_join(waiting, headers.select("file_name"), ["file_name"], "inner", spread_by=["line_no"])
-            earlier = logged.where("status = 'header'").select(*_LINE)
             headers = headers.unionByName(earlier.join(lines.select("file_name").distinct(), "file_name"))
             lines = lines.unionByName(released)
         with self.output.new_version(f"batch-{batch}") as path:
-            # Each status gets files of its own, which readers of another status skip by their footers.
-            _judged(lines, headers).withColumn("part", F.col("status")).write.partitionBy("part").parquet(path)
+            _checked(lines, headers).write.partitionBy("status").parquet(path)
 
-    def _logged(self) -> DataFrame:
-        reader = self.spark.read.schema(_LOGGED).option("recursiveFileLookup", True)
-        return reader.parquet(*self.output.finished())
+    def _logged(self, status: str) -> DataFrame:
+        return self.spark.read.schema(_LOGGED).parquet(*self.output.finished_parts(f"status={status}"))
 
 
-def _judged(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _checked(lines: DataFrame, headers: DataFrame) -> DataFrame:
     layout = {
         "headed": F.lit(True),
         "id_place": F.expr("int(array_position(names, 'DOEID')) - 1"),

@@ -1,14 +1,6 @@
 -- Share of the week in use once all buildings have arrived.
-WITH kept AS (
-    SELECT * REPLACE (TRY_CAST(trim(pba) AS INTEGER) AS pba)
-    FROM buildings
-    WHERE zwkhrs = 0 AND zsqft = 0
-        AND TRY_CAST(trim(pba) AS INTEGER) IN (2, 4, 6, 8, 18, 23, 24, 25, 26)
-),
-weighted AS (
-    SELECT *, repl = 'finalwt' AS is_base, stored + if(repl = 'finalwt', 0, 0.1) AS w
-    FROM kept UNPIVOT INCLUDE NULLS (stored FOR repl IN (COLUMNS('^finalwt')))
-),
+WITH kept AS ({{buildings/reported_hours_and_area}}),
+weighted AS ({{buildings/report_weights}}),
 figures AS (
     SELECT cendiv, pba, repl, is_base, count(*) AS n,
         if(count(w * wkhrs) = count(*), sum(w * wkhrs / 168) / nullif(sum(w), 0), NULL) AS figure

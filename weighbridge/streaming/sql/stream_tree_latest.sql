@@ -1,14 +1,6 @@
 -- Each tree's last reading and growth step once all readings have arrived.
-WITH whole AS (
-    SELECT * FROM tree_readings WHERE tree IS NOT NULL AND age IS NOT NULL AND circumference IS NOT NULL
-),
-steps AS (
-    SELECT *,
-        circumference - lag(circumference, 1, 0) OVER series AS new_growth,
-        age - lag(age, 1, 0) OVER series AS elapsed
-    FROM whole
-    WINDOW series AS (PARTITION BY tree ORDER BY age, reading_id)
-)
+WITH whole AS ({{trees/whole_readings}}),
+steps AS ({{trees/reading_steps}})
 SELECT tree, count(*) OVER (PARTITION BY tree) AS n, reading_id, age, circumference, new_growth, elapsed
 FROM steps
 QUALIFY row_number() OVER (PARTITION BY tree ORDER BY age DESC, reading_id DESC) = 1

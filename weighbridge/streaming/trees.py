@@ -47,9 +47,10 @@ def _summarised(readings: DataFrame) -> DataFrame:
 
 
 def _merged(summaries: DataFrame) -> DataFrame:
+    last_two = F.slice(F.sort_array(F.flatten(F.collect_list("last_two")), asc=False), 1, 2)
     return (
         summaries.groupBy("tree")
-        .agg(F.expr("sum(n) AS n"), F.expr("slice(sort_array(flatten(collect_list(last_two)), false), 1, 2) AS last_two"))
+        .agg(F.sum("n").alias("n"), last_two.alias("last_two"))
         .selectExpr(
             "tree",
             "n",

@@ -66,7 +66,10 @@ def add_file(data_dir, table, rows) -> None:
         rows = pa.Table.from_pylist(rows, schema)
     folder = Path(data_dir) / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(rows, folder / "_incoming")
+    (folder / "_incoming").rename(path)
 
 
 def latest(spark, output_dir, name) -> Path:

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what its SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -32,11 +34,23 @@ def name_of(job):
     return job.__name__
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request, data, awkward_data, empty_data):
+    """The outcomes of all selected comparisons. They run side by side, since one small job leaves most cores idle."""
+    folders = {"data": data, "awkward_data": awkward_data, "empty_data": empty_data}
+
+    def compare(job, tables):
+        assert_matches_sql(job(spark, folders[tables]), job, folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {(case["job"], case["tables"]): pool.submit(compare, **case) for case in selected}
+
+
 @pytest.mark.parametrize("tables", ["data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("job", STATED, ids=name_of)
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT, ids=name_of)

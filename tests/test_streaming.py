@@ -1,5 +1,8 @@
 """Streams end at the same result whatever the batches, the order, and the moments at which they were stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward import DELIVERED_FILES, awkward_rows
@@ -49,6 +52,26 @@ def test_a_correction_takes_a_season_off_the_list(spark, tmp_path):
         assert_rows(streaming.stream_twenty_twenty(spark, str(tmp_path), tmp_path / "out"), expected)
 
 
+def test_a_stream_can_start_before_its_table_and_follow_it_until_stopped(spark, tmp_path):
+    settings = spark.conf.getAll
+    with ThreadPoolExecutor() as background:
+        pace = streaming.Pace(every="200 milliseconds")
+        result = background.submit(streaming.stream_twenty_twenty, spark, str(tmp_path), tmp_path / "out", pace)
+        while not spark.streams.active and not result.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for _ in range(2):
+                add_file(tmp_path, schemas.BATTING, [{"playerid": "a", "yearid": 2001, "stint": 1, "hr": 15, "sb": 15}])
+                # A look that began before the file came may end the first wait.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(result.result(), [("a", 2001, 30, 30)])
+    assert spark.conf.getAll == settings
+
+
 def test_lines_wait_for_their_header_and_are_stored_by_name(spark, tmp_path):
     lines, log = awkward_rows(schemas.HOUSEHOLD_LINES), streaming.IngestLog(spark, tmp_path / "out")
     later = [(name, i) for name, texts in DELIVERED_FILES.items() for i in range(2, len(texts) + 1)]

@@ -9,7 +9,7 @@ from weighbridge.plans.batting.questions import IS_MODERN, IS_TWENTY_TWENTY
 from weighbridge.sources.keyed import KeyedTable
 from weighbridge.sources.schemas import BATTING
 from weighbridge.sources.tables import stream_table
-from weighbridge.streaming.runner import CATCH_UP, Pace, run
+from weighbridge.streaming.runner import CATCH_UP, Pace, large_state, run
 
 _SEASON = ("playerid", "yearid")
 
@@ -36,5 +36,5 @@ def stream_twenty_twenty(
         .where("before_corrections >= 20")
         .drop("before_corrections")
     )
-    run(seasons, "update", table.upsert, table.output, pace, growing_state=True)
+    run(seasons, "update", table.upsert, table.output, pace, large_state(spark))
     return table.read().where(IS_TWENTY_TWENTY)

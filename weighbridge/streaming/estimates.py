@@ -20,7 +20,7 @@ from weighbridge.plans.homes.estimates import AREA
 from weighbridge.sources.keyed import KeyedTable
 from weighbridge.sources.schemas import BUILDINGS, HOME_REPLICATES, HOME_WAVES
 from weighbridge.sources.tables import read_table, stream_table
-from weighbridge.streaming.runner import CATCH_UP, Pace, run
+from weighbridge.streaming.runner import CATCH_UP, Pace, run, small_state
 from weighbridge.workspace import checkpoint
 
 _BUILDING_USE = "cendiv int, pba int, n bigint, est double, se double, lwr double, upr double"
@@ -41,7 +41,8 @@ def stream_building_use(
         estimates = with_interval(replicate_errors(means, REPORT_DESIGN, CELL))
         table.upsert(estimates.select(*CELL, "n", *FIGURES), batch)
 
-    run(replicate_means(buildings, REPORT_DESIGN, F.expr(WEEK_SHARE), CELL), "update", store, table.output, pace)
+    running_means = replicate_means(buildings, REPORT_DESIGN, F.expr(WEEK_SHARE), CELL)
+    run(running_means, "update", store, table.output, pace, small_state(spark))
     return table.read()
 
 

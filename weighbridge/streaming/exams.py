@@ -9,7 +9,7 @@ from weighbridge.plans.exams.persons import HAS_COLLEGE, IS_COMPLETE, IS_EXAMINE
 from weighbridge.sources.keyed import KeyedTable
 from weighbridge.sources.schemas import DENTAL_EXAMS, RESPONDENTS
 from weighbridge.sources.tables import stream_table
-from weighbridge.streaming.runner import CATCH_UP, Pace, run
+from weighbridge.streaming.runner import CATCH_UP, Pace, large_state, run
 
 _GROUPS = ("under_20", "college")
 _COUNTS = "under_20 boolean, college boolean, n_complete bigint, n_missing bigint"
@@ -56,7 +56,7 @@ def stream_exam_completion(
     def store(rows: DataFrame, batch: int) -> None:
         table.upsert(_added(rows), batch, combine=_added)
 
-    run(changes, "update", store, table.output, pace, growing_state=True)
+    run(changes, "update", store, table.output, pace, large_state(spark))
     return table.read().selectExpr("*", "100D * n_complete / (n_complete + n_missing) AS pct_complete")
 
 

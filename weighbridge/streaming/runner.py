@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weighbridge.session import shuffle_partitions
 from weighbridge.sources.outputs import Output
 
 _STATE_ON_DISK = {
@@ -19,6 +21,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams start one at a time, or one could restore another's settings as the session's own.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,18 +46,17 @@ def run(
     store: Callable[[DataFrame, int], None],
     output: Output,
     pace: Pace,
-    *,
-    growing_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand every batch to ``store``, keeping offsets and state beside the output they belong to.
 
     After a stop Spark offers the last batch again under the same number, and ``store`` must
-    then change nothing. Together that takes every row in exactly once. State that grows with
-    the data is kept on disk, unless the session has made its own choice.
+    then change nothing. Together that takes every row in exactly once. ``settings`` apply to
+    this stream alone.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store)
-    with _defaulting(stream.sparkSession, _STATE_ON_DISK if growing_state else {}):
+    with _STARTING, _overriding(stream.sparkSession, settings or {}):
         query = writer.start(checkpointLocation=output.folder.child("checkpoint"))
     try:
         query.awaitTermination()
@@ -60,17 +64,30 @@ def run(
         query.stop()
 
 
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the records: on disk, unless the session has made its own choice."""
+    return {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
+
+
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream that shuffles only group totals. Every partition writes state files in every batch."""
+    return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), 8))}
+
+
 @contextmanager
-def _defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply settings that the session lacks for just long enough: a query copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for just long enough: a query copies them as it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

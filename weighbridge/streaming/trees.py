@@ -10,7 +10,7 @@ from weighbridge.plans.trees.readings import IS_WHOLE, SERIES
 from weighbridge.sources.keyed import KeyedTable
 from weighbridge.sources.schemas import TREE_READINGS
 from weighbridge.sources.tables import stream_table
-from weighbridge.streaming.runner import CATCH_UP, Pace, first_sightings, run
+from weighbridge.streaming.runner import CATCH_UP, Pace, first_sightings, large_state, run
 
 _LATEST = (
     "tree string, n bigint, reading_id bigint, age double, circumference double, new_growth double, elapsed double,"
@@ -82,7 +82,7 @@ def stream_tree_monthly(
         )
         table.upsert(_with_error(months), batch, _pooled)
 
-    run(readings, "update", store, table.output, pace, growing_state=True)
+    run(readings, "update", store, table.output, pace, large_state(spark))
     return table.read().drop("squares")
 
 

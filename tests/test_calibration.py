@@ -1,3 +1,5 @@
+import pytest
+
 from tests.support import assert_rows
 from weighbridge import rake, trim_weights
 
@@ -9,6 +11,14 @@ def test_trimming_caps_weights_that_only_the_spread_excess_pushes_over(spark, ei
     assert trimmed.where("g IS NULL AND trimmed_wt = w").count() == 3
 
 
+def test_a_constant_group_trims_the_whole_table(spark, either_scale):
+    units = spark.range(1, 101).selectExpr("pow(id, 3) AS w", "0 AS everyone")
+    with pytest.raises(ValueError, match="constant"):
+        trim_weights(units, "w", [], cap_ratio=2.0)
+    trimmed = trim_weights(units, "w", ["everyone"], cap_ratio=2.0)
+    assert_rows(trimmed.selectExpr("sum(trimmed_wt)", "max(trimmed_wt)"), [(5050.0**2, 2 * 5050.0**2 / 100)])
+
+
 def test_raking_matches_plain_loops(spark, either_scale):
     cells = [("r1", "c1", 4.0), ("r1", "c2", 1.0), ("r2", "c1", 2.0), ("free", "c2", 3.0), ("empty", "c1", 0.0)]
     cells.append((None, "c2", 5.0))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from weighbridge import LongReplicates, WideReplicates, period_change, survey_estimate, weighted_means
+from weighbridge import LongReplicates, WideReplicates, period_change, replicate_errors, survey_estimate, weighted_means
 from weighbridge.operators.reshape import stack, to_long
 
 Z = 1.959963984540054
@@ -55,6 +55,13 @@ def test_both_layouts_match_a_direct_computation(spark, n_replicates):
         assert_rows(survey_estimate(units, design, "x", "g", size="size").select("g", "n_repl", "est", "se"), expected)
 
 
+def test_any_statistic_of_totals_gets_an_error(units):
+    for design in (WIDE, long_design(units)):
+        totals = design.totals(units, ["g"], {"w": F.lit(1), "all of x": "x"})
+        errors = replicate_errors(totals.withColumn("estimate", F.col("all of x") - F.col("w")), design, ["g"])
+        assert_rows(errors.select("est", "se"), [(28.0, 10.0)])
+
+
 def test_replicates_in_proportion_to_the_weight_give_no_error(units):
     alike = units.withColumns({"r1": F.col("w") * 0.1, "r2": F.col("w") * 7.3, "x": F.col("x") / 3})
     assert survey_estimate(alike, WIDE, "x").first().se == 0.0

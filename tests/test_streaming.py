@@ -47,6 +47,8 @@ def test_shuffled_batches_and_stops_lose_and_double_nothing(spark, tmp_path, job
 
 
 def test_a_correction_takes_a_season_off_the_list(spark, tmp_path):
+    (tmp_path / "batting.parquet").mkdir()
+    assert_rows(streaming.stream_twenty_twenty(spark, str(tmp_path), tmp_path / "out"), [])
     for hr, expected in ((25, [("a", 2001, 25, 20)]), (-10, []), (5, [("a", 2001, 20, 60)])):
         add_file(tmp_path, schemas.BATTING, [{"playerid": "a", "yearid": 2001, "stint": 1, "hr": hr, "sb": 20}])
         assert_rows(streaming.stream_twenty_twenty(spark, str(tmp_path), tmp_path / "out"), expected)

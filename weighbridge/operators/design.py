@@ -25,7 +25,7 @@ REPLICATE_COLUMNS = ("replicate", "n", "n_unmatched")
 # While summing, NaN stands for "missing": unlike null it spreads, at no extra cost per row.
 _UNKNOWN = "double('NaN')"
 
-# Weights totalled per hash-table lookup. More would outgrow what the JVM compiles to native code.
+# Weights totalled per hash-table lookup. Larger blocks only lengthen the generated code.
 _BLOCK = 6
 
 
@@ -70,10 +70,14 @@ class Design(ABC):
         require_columns(units, by)
         require_unreserved(by, [*REPLICATE_COLUMNS, *values])
         self.check(units)
-        inputs = {f"_{name}": F.coalesce(value, F.expr(_UNKNOWN)) for name, value in values.items()}
-        inputs |= {f"_{name}": value for name, value in extremes.items()}
-        aggregates = {name: f"nanvl(sum(_{name} * {{w}}), NULL)" for name in values}
-        aggregates |= {f"{name}_{f}": f"{f}(if({{w}} > 0, _{name}, NULL))" for name in extremes for f in ("min", "max")}
+        inputs, aggregates = {}, {}
+        for i, (name, value) in enumerate(values.items()):
+            inputs[f"_value{i}"] = F.coalesce(value, F.expr(_UNKNOWN))
+            aggregates[quoted(name)] = f"nanvl(sum(_value{i} * {{w}}), NULL)"
+        for i, (name, value) in enumerate(extremes.items()):
+            inputs[f"_extreme{i}"] = value
+            for end in ("min", "max"):
+                aggregates[quoted(f"{name}_{end}")] = f"{end}(if({{w}} > 0, _extreme{i}, NULL))"
         return self._aggregate(units, list(by), inputs, aggregates)
 
     @abstractmethod
@@ -112,7 +116,7 @@ class WideReplicates(Design):
         weights = F.expr(f"CAST(array({quoted_list([self.weight, *self.columns])}) AS array<double>) AS _weights")
         slots = [self._usable(f"get(_weights, _first + {i})", "true" if i else "_first > 0") for i in range(_BLOCK)]
         one_slot = "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in aggregates.items()) + ")"
-        block = sql_array(one_slot.format(w=f"_w{i}") for i in range(_BLOCK))
+        block = sql_array(one_slot.replace("{w}", f"_w{i}") for i in range(_BLOCK))
         return (
             units.select(*keys, *named(inputs), weights)
             .selectExpr("*", f"explode(sequence(0, {last}, {_BLOCK})) AS _first")
@@ -170,6 +174,6 @@ class LongReplicates(Design):
             .agg(
                 F.expr("count_if(NOT _unmatched) AS n"),
                 F.expr("count_if(_unmatched) AS n_unmatched"),
-                *(F.expr(f"{sql.format(w='_w')} AS {name}") for name, sql in aggregates.items()),
+                *(F.expr(sql.replace("{w}", "_w") + f" AS {name}") for name, sql in aggregates.items()),
             )
         )

@@ -102,7 +102,10 @@ def roll_up(totals: DataFrame, by: Sequence[str], figures: Mapping[str, str]) ->
 
 
 def share_within(total: str, by: Sequence[str]) -> Column:
-    """On replicate totals: a row's share of its group, within the same replicate."""
+    """On replicate totals: a row's share of its group, within the same replicate.
+
+    The window holds one row per level, however many records the group has.
+    """
     return F.try_divide(total, strict_sum(total, Window.partitionBy(*by, "replicate")))
 
 

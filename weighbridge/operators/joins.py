@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.names import quoted, quoted_list
 from weighbridge.session import broadcast_bytes, shuffle_partitions, task_rows
-from weighbridge.validation import require_choice
+from weighbridge.validation import require_choice, require_groups
 from weighbridge.workspace import Measured, measure
 
 
@@ -35,6 +35,7 @@ def lookup_join(
     proportion to its rows. ``spread_by`` names columns that tell a key's rows apart (by default
     all do); hashing them instead of drawing random salt keeps a retried task's output the same.
     """
+    require_groups(rows, on)
     require_choice("how", how, ("left", "inner"))
     spark = rows.sparkSession
     lookup, _, n_bytes = lookup if isinstance(lookup, Measured) else measure(lookup)

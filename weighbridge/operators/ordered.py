@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions.names import quoted, quoted_list
 from weighbridge.operators.joins import null_safe_join, probe_rows, probe_size
 from weighbridge.session import task_rows
+from weighbridge.validation import require_groups
 from weighbridge.workspace import measure
 
 
@@ -24,6 +25,7 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str], column
     ``order`` must identify a row within its group. A slice ends with its fence, so the row
     before a slice's first is that earlier fence itself, and one shuffle is all it takes.
     """
+    require_groups(df, by)
     # Rows are sorted by the first key's leading bytes; a hash tells groups apart where similar names would not.
     window = f"PARTITION BY _slice_hash, {quoted_list(by)}, _slice ORDER BY {quoted_list(order)}"
     at_fence = [f"if(_slice > 0, _fence.{quoted(name)}, 0) AS _at_fence_{i}" for i, name in enumerate(columns)]
@@ -44,6 +46,7 @@ def with_running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str],
     ``order`` must identify a row within its group, and the columns must not be null. Meant for
     aggregated input: it is checkpointed, and sliced only if it proves too large for one task.
     """
+    require_groups(df, by)
     df, n_rows, _ = measure(df)
     if n_rows <= task_rows(df.sparkSession):
         return df.selectExpr("*", *_running_sums(by, order, columns))
@@ -84,8 +87,6 @@ def _with_slices(df: DataFrame, by: Sequence[str], order: Sequence[str], carried
     Both are null in a group without fences. The fences are rows of the probe, so their number
     is bounded and they can be broadcast.
     """
-    if not by:
-        raise ValueError("give at least one group column")
     fence = f"struct(struct({quoted_list(order)}) AS _place{''.join(', ' + quoted(name) for name in carried)})"
     fences = (
         probe_rows(df, list(dict.fromkeys([*by, *order, *carried])), ())

@@ -35,7 +35,7 @@ def to_long(
     if not columns:
         raise ValueError(f"no column starts with {prefix!r}")
     # An array and a generator compile to a tight loop; unpivot would plan a projection per column.
-    names = F.split(F.lit("\0".join(columns)), "\0").cast(f"array<{name_type}>")
+    names = F.lit(list(columns)).cast(f"array<{name_type}>")
     return (
         df.selectExpr(*map(quoted, ids), f"array({quoted_list(columns.values())}) AS _values")
         .selectExpr(*map(quoted, ids), "posexplode_outer(_values) AS (_place, _value)")

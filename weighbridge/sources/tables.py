@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from weighbridge.sources.delimited import read_delimited
@@ -32,8 +33,13 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_bat
     """Read the Parquet files of a table as they arrive, with the declared schema."""
     folder = Folder(spark, data_dir)
     parquet = f"{table.name}.parquet"
-    if folder.has(parquet):
-        _require_stored_columns(spark, folder, parquet, table)
+    try:
+        if folder.has(parquet):
+            _require_stored_columns(spark, folder, parquet, table)
+    except AnalysisException as error:
+        # A folder to which no file has come yet cannot be checked.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

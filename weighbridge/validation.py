@@ -29,6 +29,12 @@ def require_numeric(df: DataFrame, wanted: Sequence[str], where: str = "the tabl
         raise ValueError(f"column(s) {', '.join(others)} of {where} must be numeric")
 
 
+def require_groups(df: DataFrame, by: Sequence[str]) -> None:
+    if not by:
+        raise ValueError("give at least one group column; a constant one stands for the whole table")
+    require_columns(df, by)
+
+
 def require_unreserved(names: Iterable[str], reserved: Iterable[str]) -> None:
     """Refuse input names that an operator needs for its own output."""
     clashes = sorted({name.lower() for name in names} & set(reserved))

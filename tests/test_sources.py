@@ -1,4 +1,5 @@
 import gzip
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -55,6 +56,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_gets_a_folder_only_if_none_is_named(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    for conf in ({"spark.checkpoint.dir": "hdfs:///shared"}, {}):
+        assert shared_folder(SimpleNamespace(conf=conf, sparkContext=context)) == chosen[-1]
+    assert chosen[0] == "hdfs:///shared" and Path(chosen[1]).parent == tmp_path
+
+
 def test_measuring_sees_through_compression(spark):
     measured = measure(spark.range(10).selectExpr("repeat('x', 1000) AS text", "array_repeat(0L, 100) AS list"))
     assert measured.n_rows == 10 and measured.n_bytes >= 10 * 1800

@@ -58,6 +58,13 @@ def test_records_are_not_shuffled_while_their_lookups_are_small(plan_of, job):
     assert steps(plan_of(job), "Exchange") == 0
 
 
+@pytest.mark.parametrize(
+    "job", [exams.exam_cohort_recode, homes.home_replicates_wide, homes.tv_count_by_wave], ids=lambda job: job.__name__
+)
+def test_tables_that_grow_together_are_never_broadcast(plan_of, job):
+    assert steps(plan_of(job), "SortMergeJoin") == 1
+
+
 def test_the_whole_table_score_needs_neither_window_nor_join(plan_of):
     assert not re.search("Window|Join|Cartesian", plan_of(trees.tree_age_zscores))
 

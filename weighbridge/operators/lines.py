@@ -48,22 +48,29 @@ def split_lines(lines: DataFrame, headers: DataFrame, layout: Mapping[str, Colum
     layouts = headers.select("file_name", F.array_size("names").alias("n_columns"), *named(layout))
     return (
         lookup_join(lines, layouts, ["file_name"], spread_by=["line_no"])
-        # Behind a generator a line is split once; a projection would be copied into every later filter.
-        .withColumn("fields", F.explode(F.array(raw_fields("line_text"))))
+        .withColumn("fields", _once(raw_fields("line_text")))
         .withColumn("reason", F.expr(_FORM_PROBLEM))
     )
 
 
+def values_at(places: str) -> Column:
+    """On split lines: the values at a list of positions, counted from 0; null where missing."""
+    # One expression for all positions: a copy for each makes the stage's method too long for the JVM to compile.
+    return F.transform(places, lambda place: field_value(F.get("fields", place)))
+
+
 def named_values(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
     """The lines after the headers, with ``reason`` and a text column for each of the header ``names``.
 
     Names are matched exactly, and the first of equal ones counts. A value is null if it is
     empty or ``NA``, or if the file has no such column.
     """
-    layout = {f"_place_{i}": F.array_position("names", name).cast("int") - 1 for i, name in enumerate(names)}
-    values = {name: field_value(F.expr(f"get(fields, {place})")) for name, place in zip(names, layout)}
-    split = split_lines(lines.where("line_no > 1"), headers, layout)
-    return split.select(*lines.columns, "reason", *named(values))
+    places = F.transform(F.lit(list(names)), lambda name: F.array_position("names", name).cast("int") - 1)
+    return (
+        split_lines(lines.where("line_no > 1"), headers, {"places": places})
+        .withColumn("values", _once(values_at("places")))
+        .select(*lines.columns, "reason", *(F.get("values", i).alias(name) for i, name in enumerate(names)))
+    )
 
 
 def typed_records(lines: DataFrame, columns: Mapping[str, str], key: str) -> DataFrame:
@@ -119,3 +126,8 @@ def part_number(lines: DataFrame) -> Column:
     """``part``: the piece of its file, from 0, in which :func:`write_per_file` puts a line."""
     # A line of text is some ten times the size of an ordinary row.
     return F.expr(f"line_no DIV {max(task_rows(lines.sparkSession) // 10, 3)} AS part")
+
+
+def _once(costly: Column) -> Column:
+    """The same value, behind a generator. A plain projection would be copied into every later filter."""
+    return F.explode(F.array(costly))

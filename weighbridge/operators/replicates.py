@@ -65,5 +65,7 @@ def widen_replicates(units: DataFrame, design: LongReplicates, period: str) -> D
              ELSE transform(_places, r -> get(_held, int(array_position(_held.replicate, r)) - 1).weight)
         END
     """
-    joined = lookup_join(units.join(held, list(design.on), "left"), places, [period], spread_by=design.on)
+    # The lists are already partitioned by unit, and far larger than Spark guesses from their files.
+    matched = units.join(held.hint("merge"), list(design.on), "left")
+    joined = lookup_join(matched, places, [period], spread_by=design.on)
     return joined.select(*units.columns, F.expr(weights).alias("weights"))

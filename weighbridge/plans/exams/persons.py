@@ -31,12 +31,13 @@ def read_examined(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``under_20`` and ``female`` are null if unknown; ``college`` and ``complete`` never are.
     Copies of an exam row are merged before the join, so they neither add persons nor skew it.
+    Exams are as many as persons, so they are never broadcast; the join reuses their partitioning.
     """
     exams = read_table(spark, data_dir, DENTAL_EXAMS).groupBy("seqn").agg(F.max("ohddests").alias("ohddests"))
     return (
         read_table(spark, data_dir, RESPONDENTS)
         .where(IS_EXAMINED)
-        .join(exams, "seqn", "left")
+        .join(exams.hint("merge"), "seqn", "left")
         .selectExpr(
             "*",
             f"{IS_UNDER_20} AS under_20",

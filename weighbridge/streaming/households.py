@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.parsing import field_value, identifier
 from weighbridge.operators.joins import lookup_join
-from weighbridge.operators.lines import header_names, split_lines
+from weighbridge.operators.lines import header_names, split_lines, values_at
 from weighbridge.operators.reshape import stack
 from weighbridge.sources.keyed import already_applied
 from weighbridge.sources.outputs import Output
@@ -100,7 +100,7 @@ def _checked(lines: DataFrame, headers: DataFrame) -> DataFrame:
              ELSE 'rejected'
         END
     """
-    record = F.map_from_arrays("keys", F.transform(F.expr("transform(places, place -> fields[place])"), field_value))
+    record = F.map_from_arrays("keys", values_at("places"))
     is_accepted = F.col("status") == "accepted"
     return (
         split_lines(lines, headers.select("file_name", header_names()), layout)

@@ -31,9 +31,7 @@ def lookup_join(
     """Give each row the columns of its key's row in ``lookup``; null is a key like any other.
 
     The lookup is computed and measured first. A small one is broadcast, and ``rows`` are not
-    shuffled at all. A large one is joined by shuffle, with each frequent key salted in
-    proportion to its rows. ``spread_by`` names columns that tell a key's rows apart (by default
-    all do); hashing them instead of drawing random salt keeps a retried task's output the same.
+    shuffled at all. A large one goes through :func:`salted_join`.
     """
     require_groups(rows, on)
     require_choice("how", how, ("left", "inner"))
@@ -41,7 +39,25 @@ def lookup_join(
     lookup, _, n_bytes = lookup if isinstance(lookup, Measured) else measure(lookup)
     if n_bytes <= broadcast_bytes(spark):
         return null_safe_join(rows, F.broadcast(lookup), on, how)
+    # Where each task's part of the lookup fits in memory, the rows need no sorting.
+    hashed = n_bytes <= broadcast_bytes(spark) * shuffle_partitions(spark)
+    return salted_join(rows, lookup, on, how, spread_by=spread_by, hashed=hashed)
 
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[str] = (),
+    hashed: bool = False,
+) -> DataFrame:
+    """A shuffle join in which each frequent key of ``rows`` is salted in proportion to its rows.
+
+    ``spread_by`` names columns that tell a key's rows apart (by default all do); hashing them
+    instead of drawing random salt keeps a retried task's output the same. ``rows`` are read twice.
+    """
     spread_by = spread_by or rows.columns
     frequent = F.broadcast(probe_rows(rows, on, spread_by).groupBy(*on).agg(F.expr("count(1) AS _salts")))
     salt = f"pmod(xxhash64('salt', {quoted_list(spread_by)}), coalesce(_salts, 1))"
@@ -50,10 +66,7 @@ def lookup_join(
         null_safe_join(side, frequent, on).withColumn("_salt", F.expr(expression)).drop("_salts")
         for side, expression in ((rows, salt), (lookup, every_salt))
     )
-    if n_bytes <= broadcast_bytes(spark) * shuffle_partitions(spark):
-        # Each task's part of the lookup fits in memory, which spares sorting the rows.
-        lookup = lookup.hint("shuffle_hash")
-    return null_safe_join(rows, lookup, [*on, "_salt"], how).drop("_salt")
+    return null_safe_join(rows, lookup.hint("shuffle_hash") if hashed else lookup, [*on, "_salt"], how).drop("_salt")
 
 
 def probe_size(spark: SparkSession) -> int:

@@ -33,6 +33,10 @@ class Folder:
     def modified_at(self, name: str) -> int:
         return self._fs.getFileStatus(self._hadoop_path(self.child(name))).getModificationTime()
 
+    def size_of(self, name: str) -> int:
+        """Bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """Matching entries, sorted, as names relative to this folder."""
         found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
@@ -44,3 +48,6 @@ class Folder:
 
     def remove(self, name: str) -> None:
         self._fs.delete(self._hadoop_path(self.child(name)), True)
+
+    def remove_at_exit(self, name: str) -> None:
+        self._fs.deleteOnExit(self._hadoop_path(self.child(name)))

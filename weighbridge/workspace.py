@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from weighbridge.functions.names import quoted
 from weighbridge.session import broadcast_bytes
+from weighbridge.sources.files import Folder
 
 _TINY_BYTES = 1 << 20
 
@@ -41,6 +42,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new Parquet folder, which lasts as long as the application, and read it back.
+
+    Unlike a checkpoint, the result is compressed, can be read column by column, and has its true
+    size. A checkpoint inherits Spark's estimate, which every join in a loop multiplies.
+    """
+    spark = df.sparkSession
+    folder, name = Folder(spark, shared_folder(spark)), f"weighbridge-{uuid.uuid4().hex}"
+    df.write.parquet(folder.child(name))
+    folder.remove_at_exit(name)
+    return spark.read.schema(df.schema).parquet(folder.child(name))
+
+
 class Measured(NamedTuple):
     df: DataFrame
     n_rows: int

@@ -22,8 +22,8 @@ _SCAN_BYTES = 1 << 19
 _WORDS_AT_ONCE = 1 << 12
 
 # Bytes that begin a character which is certainly not white space. In UTF-8, white space beyond
-# ASCII begins with C2, E1, E2 or E3.
-_BEGINS_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+# ASCII begins with C2, E1, E2 or E3. Left out is "<": white space before a special token stays whole.
+_BEGINS_VISIBLE = np.array([byte > 0x20 and byte not in b"<\xc2\xe1\xe2\xe3" for byte in range(256)])
 
 
 def token_ids(text: Column | str, tokenizer_path: str, end_id: int) -> Column:
@@ -52,7 +52,7 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     config = json.loads(tokenizer.to_str())
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     crossing = (
-        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"^[^<]|[\s.,]", token["content"])
         for token in config["added_tokens"]
     )
     return not config["normalizer"] and plain.items() <= (config["pre_tokenizer"] or {}).items() and not any(crossing)

@@ -21,6 +21,8 @@ from weighbridge.operators.joins import lookup_join
 from weighbridge.validation import require_columns
 from weighbridge.workspace import checkpoint, store
 
+# Arguments of fullest_combination, in the order in which they are tried.
+_PREFERENCES = ((True, 0), (False, 0), (True, 2), (True, 8), (True, 32))
 _PLACES = pa.schema(
     (name, pa.int64()) for name in ("length", "first_rank", "n_pieces", "first_sequence", "per_sequence", "first_offset")
 )
@@ -91,43 +93,58 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
     """Combinations of lengths, each with the number of sequences that take it, which use up ``counts``.
 
     Each sequence starts with the longest piece left and is filled as fully as the others allow.
     That combination stays the best until one of its lengths runs short, so all its repeats are
     removed at once.
+
+    Perfect fills can spend the short pieces too early. So if the plan misses the lower bound, it
+    is made again under other preferences, also among combinations a few tokens short of the
+    fullest (Fleszar and Hindi 2002), and the first plan with the fewest sequences is taken.
     """
-    left = [counts.get(length, 0) for length in range(capacity + 1)]
-    for longest in range(capacity, 0, -1):
-        while left[longest]:
-            left[longest] -= 1
-            combination = fullest_combination(left, capacity - longest) + Counter([longest])
-            left[longest] += 1
-            repeats = min(left[length] // n for length, n in combination.items())
-            for length, n in combination.items():
-                left[length] -= n * repeats
-            yield combination, repeats
-
-
-def fullest_combination(available: list[int], room: int) -> Counter:
+
+    def plan(longest_first: bool, tolerance: int) -> Iterator[tuple[Counter, int]]:
+        left = [counts.get(length, 0) for length in range(capacity + 1)]
+        for longest in range(capacity, 0, -1):
+            while left[longest]:
+                left[longest] -= 1
+                combination = fullest_combination(left, capacity - longest, longest_first, tolerance)
+                left[longest] += 1
+                combination[longest] += 1
+                repeats = min(left[length] // n for length, n in combination.items())
+                for length, n in combination.items():
+                    left[length] -= n * repeats
+                yield combination, repeats
+
+    lower_bound, plans = -(-sum(length * n for length, n in counts.items()) // capacity), {}
+    for preference in _PREFERENCES:
+        steps = list(plan(*preference))
+        plans.setdefault(sum(repeats for _, repeats in steps), steps)
+        if lower_bound in plans:
+            break
+    return plans[min(plans)]
+
+
+def fullest_combination(available: list[int], room: int, longest_first: bool = True, tolerance: int = 0) -> Counter:
     """Lengths with the largest sum within ``room``, taking each at most ``available[length]`` times.
 
-    Bit ``s`` of an integer says whether the sum ``s`` can be reached. Long pieces are tried first
-    and the search ends at an exact fit, which saves the short ones for later gaps.
+    Bit ``s`` of an integer says whether the sum ``s`` can be reached. Of the combinations within
+    ``tolerance`` of the fullest, this gives the one with the longest pieces, or else the one whose
+    shortest piece is longest.
     """
     reachable, within_room, steps = 1, (2 << room) - 1, []
-    for length in range(room, 0, -1):
+    for length in sorted(filter(available.__getitem__, range(1, room + 1)), reverse=not longest_first):
         for _ in range(min(available[length], room // length)):
             steps.append((length, reachable))
             reachable |= (reachable << length) & within_room
-        if reachable >> room:
-            break
-    total, chosen = reachable.bit_length() - 1, Counter()
-    for length, reachable_without in reversed(steps):
-        if not reachable_without >> total & 1:
+    least = max(reachable.bit_length() - 1 - tolerance, 0)
+    wanted, chosen = reachable >> least << least, Counter()
+    for length, without in reversed(steps):
+        if (wanted >> length) & without and (longest_first or not wanted & without):
             chosen[length] += 1
-            total -= length
+            wanted >>= length
     return chosen
 
 

@@ -2,7 +2,8 @@
 
 The estimate is the mean and covariance of the share of points whose covariance has the smallest
 determinant. It is approached by concentration steps (Rousseeuw and Van Driessen 1999), starting
-from the medians: take the points nearest under the current estimate, and estimate again.
+from the medians: take the points nearest under the current estimate, and estimate again. A last,
+reweighting step takes all points that the result does not mark as unusual.
 
 Every step covers all points without sorting or gathering a stratum. Spark sums their moments in
 thin shells of distance, and a stratum's new estimate comes from its few hundred shells.
@@ -25,6 +26,7 @@ from weighbridge.workspace import Measured, measure
 _ESTIMATE = "stratum string, center array<double>, whitening array<double>, log_det double, change double"
 _SHELLS_PER_DOUBLING = 32
 _MEDIAN_BINS_PER_UNIT = 8
+_USUAL_SHARE = 0.975
 
 
 def chi_squared_quantile(probability: float, dof: int) -> float:
@@ -57,34 +59,31 @@ def fit_mcd(
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
-    # The nearest points of a normal sample spread less than the whole of it, by this factor.
-    edge = chi_squared_quantile(support, n_features) / (n_features + 2)
-    consistency = support / _cube_root_law(n_features + 2).cdf(edge ** (1 / 3))
-
-    def concentrate(shells: pa.Table) -> pa.Table:
-        return _estimate_from_shells(shells, n_features, support, consistency)
-
     pairs = combinations_with_replacement(range(n_features), 2)
     sums = [f"sum(x[{i}])" for i in range(n_features)] + [f"sum(x[{i}] * x[{j}])" for i, j in pairs]
     shell = F.floor(_SHELLS_PER_DOUBLING * F.log2(1 + squared_distance(n_features)))
+
+    def step(estimates: Measured, share: float, by_rank: bool) -> Measured:
+        return measure(
+            lookup_join(points, estimates, ["stratum"], "inner", spread_by=["x"])
+            .groupBy("stratum", "log_det", shell.alias("shell"))
+            .agg(F.expr("count(1) AS n"), F.expr(f"array({', '.join(sums)}) AS sums"))
+            .groupBy("stratum")
+            .applyInArrow(lambda shells: _estimate_from_shells(shells, n_features, share, by_rank), _ESTIMATE)
+        )
+
     estimates = measure(
         points.select("stratum", F.posexplode("x").alias("feature", "value"))
-        .groupBy("stratum", "feature", (F.rint(F.col("value") * _MEDIAN_BINS_PER_UNIT)).alias("bin"))
+        .groupBy("stratum", "feature", F.rint(F.col("value") * _MEDIAN_BINS_PER_UNIT).alias("bin"))
         .count()
         .groupBy("stratum")
         .applyInArrow(_estimate_from_medians, _ESTIMATE)
     )
     for _ in range(max_steps):
-        estimates = measure(
-            lookup_join(points, estimates, ["stratum"], "inner", spread_by=["x"])
-            .groupBy("stratum", "log_det", shell.alias("shell"))
-            .agg(F.expr("count(1) AS n"), F.expr(f"array({', '.join(sums)}) AS sums"))
-            .groupBy("stratum")
-            .applyInArrow(concentrate, _ESTIMATE)
-        )
+        estimates = step(estimates, support, by_rank=True)
         if not estimates.df.where(F.col("change") > tolerance).count():
             break
-    return estimates
+    return step(estimates, _USUAL_SHARE, by_rank=False)
 
 
 def _estimate_from_medians(bins: pa.Table) -> pa.Table:
@@ -100,12 +99,17 @@ def _estimate_from_medians(bins: pa.Table) -> pa.Table:
     return _estimate(bins["stratum"], center, np.diag(spread**2), math.inf)
 
 
-def _estimate_from_shells(shells: pa.Table, n_features: int, support: float, consistency: float) -> pa.Table:
-    shells = shells.sort_by("shell")
+def _estimate_from_shells(shells: pa.Table, n_features: int, share: float, by_rank: bool) -> pa.Table:
+    """From the nearest ``share`` of the points, or else from those as near as that share of normal data."""
+    shells, edge = shells.sort_by("shell"), chi_squared_quantile(share, n_features)
     n = shells["n"].to_numpy()
-    n_nearest = math.ceil(support * n.sum())
-    taken = np.clip((n_nearest - (np.cumsum(n) - n)) / n, 0, 1)
-    means = taken @ shells["sums"].combine_chunks().flatten().to_numpy().reshape(len(n), -1) / n_nearest
+    if by_rank:
+        taken = np.clip((math.ceil(share * n.sum()) - (np.cumsum(n) - n)) / n, 0, 1)
+    else:
+        taken = np.clip(_SHELLS_PER_DOUBLING * math.log2(1 + edge) - shells["shell"].to_numpy(), 0, 1)
+    # The nearest points of a normal sample spread less than the whole of it, by this factor.
+    consistency = share / _cube_root_law(n_features + 2).cdf((edge / (n_features + 2)) ** (1 / 3))
+    means = taken @ shells["sums"].combine_chunks().flatten().to_numpy().reshape(len(n), -1) / (taken @ n)
     center, products, upper = means[:n_features], np.empty((n_features, n_features)), np.triu_indices(n_features)
     products[upper] = products.T[upper] = means[n_features:]
     covariance = consistency * (products - np.outer(center, center))

@@ -105,10 +105,12 @@ def _content_region(lines: list[Line], weight: np.ndarray, ratios: np.ndarray) -
         if declared := [element for element in around if element.tag == tag]:
             return declared[-1].first, declared[-1].stop
 
+    usual_ratio = np.average(ratios[members[best]], weights=weight[members[best]])
+
     def is_section_of_best(holder: Element) -> bool:
         alike = (holder.parent, holder.tag, holder.classes) == (best.parent, best.tag, best.classes)
-        as_dense = 2 * ratios[members[holder]].max() >= ratios[members[best]].mean()
-        return alike and (holder.tag == "section" or as_dense)
+        is_named = holder.tag == "section" or holder.classes
+        return alike and (is_named or 2 * ratios[members[holder]].max() >= usual_ratio)
 
     sections = [holder for holder in members if is_section_of_best(holder)]
     return min(section.first for section in sections), max(section.stop for section in sections)

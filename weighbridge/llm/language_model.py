@@ -33,7 +33,8 @@ from weighbridge.workspace import store
 END = ""
 _PORTION_BYTES = 6 << 20
 _LONGEST_COMMON_WORD = 64
-_TOKENS_PER_TRAINING_TASK = 50_000_000
+# A training task sends a whole gradient, so it gets enough tokens to be worth one, but not too many to repeat.
+_FEWEST_TASK_TOKENS, _MOST_TASK_TOKENS = 2_500_000, 50_000_000
 _RARE_WORD = pa.struct({"word": pa.string(), "n": pa.int64()})
 _PARTIAL_SCORE = pa.struct(
     {
@@ -98,8 +99,9 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     lexicon = context.broadcast(tuple(_build_lexicon(counts, training)))
     mass = _symbol_mass(counts, lexicon, CLASS_WIDTH**training.levels)
     maxent = MaxEnt.from_frequencies(mass, training.levels, training.hash_bits)
-    # Each task sends a whole gradient, so tasks are made long enough to be worth one.
-    n_tasks = max(context.defaultParallelism, n_tokens // (training.rounds * _TOKENS_PER_TRAINING_TASK))
+    batch_tokens = n_tokens // training.rounds
+    worthwhile = min(context.defaultParallelism, batch_tokens // _FEWEST_TASK_TOKENS)
+    n_tasks = max(worthwhile, batch_tokens // _MOST_TASK_TOKENS + 1)
     for epoch in range(training.epochs):
         batch_of = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), training.rounds)
         for batch in range(training.rounds):

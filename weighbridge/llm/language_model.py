@@ -206,7 +206,7 @@ def _symbol_mass(counts: DataFrame, lexicon: Broadcast, n_symbols: int) -> np.nd
 
 def _gradient_counts(texts: DataFrame, lexicon: Broadcast, maxent: MaxEnt) -> np.ndarray:
     """The counts of :meth:`MaxEnt.add_counts` over all texts. They are summed block by block in a shuffle."""
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(maxent))
+    shared, block_size = texts.sparkSession.sparkContext.broadcast(tuple(maxent)), maxent.weights.shape[2]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = MaxEnt(*shared.value), _Lexicon(*lexicon.value)
@@ -215,7 +215,7 @@ def _gradient_counts(texts: DataFrame, lexicon: Broadcast, maxent: MaxEnt) -> np
             for part in portions(batch["text"], _PORTION_BYTES):
                 tokens, sizes = _tokenize(part)
                 model.add_counts(counts, known.look_up(tokens)[1], ranges(np.zeros_like(sizes), sizes))
-        blocks = counts.reshape(-1, counts.shape[-1])
+        blocks = counts.reshape(-1, block_size)
         return (_block_row(block, values) for block, values in enumerate(blocks) if values.any())
 
     schema = "block long, values binary"
@@ -223,7 +223,7 @@ def _gradient_counts(texts: DataFrame, lexicon: Broadcast, maxent: MaxEnt) -> np
     shared.unpersist()
     totals = maxent.empty_counts()
     for block, values in zip(summed["block"].to_pylist(), summed["values"]):
-        totals.reshape(-1, totals.shape[-1])[block] = np.frombuffer(values.as_buffer(), np.float32)
+        totals.reshape(-1, block_size)[block] = np.frombuffer(values.as_buffer(), np.float32)
     return totals
 
 

@@ -42,18 +42,20 @@ class MaxEnt(NamedTuple):
         return result
 
     def empty_counts(self) -> np.ndarray:
-        """Zeros for :meth:`add_counts`: observed and expected, by levels by features by choices by rows."""
-        return np.zeros((2, *self.weights.swapaxes(2, 3).shape))
+        """Zeros for :meth:`add_counts`: observed and expected, each shaped like the weights."""
+        return np.zeros((2, *self.weights.shape))
 
     def add_counts(self, counts: np.ndarray, symbols: np.ndarray, places: np.ndarray) -> None:
         """Add how often each weight's choice was made and was expected. The difference is the gradient."""
-        observed, expected = counts
+        observed, expected = counts.reshape(2, len(self.bias), len(FEATURES), -1)
+        # Scattering costs per element, so neighbouring doubles travel together as one complex number.
+        n_pairs = CLASS_WIDTH // 2
+        pair = np.arange(_TOKENS_AT_ONCE * n_pairs) % n_pairs
         for _, level, rows, choice, probabilities in self._decisions(symbols, places):
-            by_choice = np.ascontiguousarray(probabilities.T, np.float64)
-            for feature, row in enumerate(rows):
-                np.add.at(observed[level, feature].reshape(-1), choice * counts.shape[-1] + row, 1.0)
-                for table, shares in zip(expected[level, feature], by_choice):
-                    np.add.at(table, row, shares)
+            shares = probabilities.astype(np.float64).ravel().view(complex)
+            for made, likely, row in zip(observed[level], expected[level].view(complex), rows):
+                np.add.at(made, row * CLASS_WIDTH + choice, 1.0)
+                np.add.at(likely, (row * n_pairs).repeat(n_pairs) + pair[: len(shares)], shares)
 
     def updated(self, counts: np.ndarray, step: float, penalty: float) -> MaxEnt:
         """The model after a step up the gradient of the likelihood less an L2 penalty.
@@ -61,7 +63,7 @@ class MaxEnt(NamedTuple):
         Each weight's gradient is divided by an estimate of its curvature, so that rare and
         frequent features learn alike and no weight moves by much more than twice ``step``.
         """
-        observed, expected = counts.swapaxes(3, 4)
+        observed, expected = counts
         gradient = observed - expected - penalty * self.weights
         weights = self.weights + step * gradient / ((observed + expected) / 2 + penalty)
         return self._replace(weights=np.ascontiguousarray(weights, np.float32))

@@ -24,7 +24,9 @@ def portions(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
     """Runs of whole texts, each of at most ``n_bytes`` beyond its first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 16)
     cuts = np.flatnonzero(np.diff(ends // n_bytes)) + 1
-    return (texts[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(texts)]) if start < stop)
+    yield from (texts[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(texts)]) if start < stop)
+    # Workers live on from stage to stage, and what Arrow keeps in reserve NumPy cannot use.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -31,7 +31,7 @@ from weighbridge.validation import require_columns
 from weighbridge.workspace import store
 
 END = ""
-_PORTION_BYTES = 6 << 20
+_PORTION_BYTES = 3 << 20
 _LONGEST_COMMON_WORD = 64
 # A training task sends a whole gradient, so it gets enough tokens to be worth one, but not too many to repeat.
 _FEWEST_TASK_TOKENS, _MOST_TASK_TOKENS = 2_500_000, 50_000_000

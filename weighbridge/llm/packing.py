@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from weighbridge.llm.expressions import let, record
 from weighbridge.llm.tokenizing import ID_TYPE, token_ids
 from weighbridge.operators.joins import lookup_join
+from weighbridge.session import shuffle_partitions
 from weighbridge.validation import require_columns
 from weighbridge.workspace import checkpoint, store
 
 # Arguments of fullest_combination, in the order in which they are tried.
 _PREFERENCES = ((True, 0), (False, 0), (True, 2), (True, 8), (True, 32))
-_PLACES = pa.schema(
-    (name, pa.int64()) for name in ("length", "first_rank", "n_pieces", "first_sequence", "per_sequence", "first_offset")
-)
+_PLACE_COLUMNS = ("length", "first_rank", "n_pieces", "first_sequence", "per_sequence", "first_offset")
+_PLACES = pa.schema(dict.fromkeys(_PLACE_COLUMNS, pa.int64()))
+_FEWEST_SLICES = 256
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
@@ -51,14 +52,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     return tokenized.select("doc_id", F.inline(let(F.col("ids"), cut)))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, n_slices: int = 4096) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """The pieces with a ``sequence_id`` (from 0) and an ``offset`` there; offsets are gapless from 0.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns are
-    carried along. The pieces of one length are numbered in ``n_slices`` independent parts.
+    carried along. The pieces of one length are numbered in many independent slices.
     """
     require_columns(pieces, ["doc_id", "piece", "length"])
-    slice_of = F.pmod(F.xxhash64("doc_id", "piece"), n_slices)
+    slice_of = F.pmod(F.xxhash64("doc_id", "piece"), max(shuffle_partitions(pieces.sparkSession), _FEWEST_SLICES))
     rows = store(pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), slice_of.alias("slice")))
     slices = checkpoint(rows.groupBy("length", "slice").count())
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -154,7 +155,7 @@ def _places(counts: Mapping[int, int], capacity: int) -> Iterator[dict[str, int]
     for combination, repeats in plan_sequences(counts, capacity):
         offset = 0
         for length, n in sorted(combination.items(), reverse=True):
-            yield dict(zip(_PLACES.names, (length, taken[length], n * repeats, sequence, n, offset)))
+            yield dict(zip(_PLACE_COLUMNS, (length, taken[length], n * repeats, sequence, n, offset)))
             taken[length] += n * repeats
             offset += n * length
         sequence += repeats

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.support import HUGE_TABLE_LIMITS, settings
 from weighbridge import get_session
-from weighbridge.session import BROADCAST_BYTES, TASK_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -55,12 +57,8 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def at_scale(spark):
     """Limits so low that small tables take the paths meant for huge ones: salted joins and sliced windows."""
-    limits = {BROADCAST_BYTES: "0", TASK_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in limits.items():
-        spark.conf.set(key, value)
-    yield
-    for key in limits:
-        spark.conf.unset(key)
+    with settings(spark, HUGE_TABLE_LIMITS):
+        yield
 
 
 @pytest.fixture(params=["small", "at_scale"])

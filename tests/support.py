@@ -10,7 +10,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
+from weighbridge.session import BROADCAST_BYTES, TASK_ROWS
 from weighbridge.sources.files import Folder
 from weighbridge.sources.outputs import Output
 from weighbridge.sql_text import sql_of
@@ -22,6 +24,18 @@ ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+HUGE_TABLE_LIMITS = {BROADCAST_BYTES: "0", TASK_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@contextmanager
+def settings(spark, values):
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
 
 
 def duck(data_dir):
@@ -99,6 +113,19 @@ def stop_after_finishing():
     return _stopping(marks_finished=True)
 
 
+@contextmanager
+def parquet_reads():
+    """Gather the paths from which Parquet tables are read in the block."""
+    paths, read = [], DataFrameReader.parquet
+
+    def noting(reader, *given, **options):
+        paths.extend(given)
+        return read(reader, *given, **options)
+
+    with mock.patch.object(DataFrameReader, "parquet", noting):
+        yield paths
+
+
 def csv_rows(folder) -> list[list[str]]:
     """The header and the rows of a folder of comma-separated files, in the order of the files."""
     parts = [list(csv.reader(path.read_text("utf-8").splitlines())) for path in sorted(Path(folder).glob("*.csv"))]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def path_of_uri(uri: str) -> str:
+    """The path under which Spark reads exactly the file that it reports as ``uri``."""
+    return escape_glob(unquote(uri))
+
+
 class Folder:
     """A folder on shared storage. It need not exist yet."""
 
@@ -30,8 +37,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self.child(name)))
 
-    def modified_at(self, name: str) -> int:
-        return self._fs.getFileStatus(self._hadoop_path(self.child(name))).getModificationTime()
+    def file_stamp(self, name: str) -> tuple[int, int] | None:
+        """A file's time of modification and size; None for a folder, whose time object stores do not keep."""
+        status = self._fs.getFileStatus(self._hadoop_path(self.child(name)))
+        return (status.getModificationTime(), status.getLen()) if status.isFile() else None
 
     def size_of(self, name: str) -> int:
         """Bytes of a file, or of all files in a folder."""
@@ -46,6 +55,14 @@ class Folder:
     def touch(self, name: str) -> None:
         self._fs.create(self._hadoop_path(self.child(name)), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._fs.create(self._hadoop_path(self.child(name)), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._fs.open(self._hadoop_path(self.child(name)))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def remove(self, name: str) -> None:
         self._fs.delete(self._hadoop_path(self.child(name)), True)
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StructType
 
+from weighbridge.functions.names import quoted
 from weighbridge.validation import require_names
 
 BUILDING_REPLICATES = tuple(f"finalwt{r}" for r in range(1, 198))
@@ -23,7 +24,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
+        return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in self.columns.items())
 
     @property
     def schema(self) -> StructType:

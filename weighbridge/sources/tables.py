@@ -2,44 +2,47 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from dataclasses import replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from weighbridge.sources.delimited import read_delimited
+from weighbridge.sources.delimited import CSV_OPTIONS, read_delimited
 from weighbridge.sources.files import Folder, escape_glob
+from weighbridge.sources.footers import ColumnCheck
 from weighbridge.sources.schemas import Table
-from weighbridge.validation import require_names
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``<name>.parquet``, or else ``<name>.csv``, with the declared schema.
 
-    Either may be one file or a folder of files. A declared column that the files lack is an
-    error: Spark alone would fill it with nulls, and every estimate would quietly follow.
+    Either may be one file or a folder of files. A declared column that any file lacks is an error.
     """
     folder = Folder(spark, data_dir)
-    parquet, csv = f"{table.name}.parquet", f"{table.name}.csv"
-    if folder.has(parquet):
-        _require_stored_columns(spark, folder, parquet, table)
-        return spark.read.schema(table.ddl).parquet(folder.child(parquet))
-    if folder.has(csv):
-        return read_delimited(spark, folder.child(csv), table.columns, multiline_cells=table.multiline_cells)
-    raise FileNotFoundError(f"{data_dir} holds neither {parquet} nor {csv}")
+    name = _stored_name(folder, table)
+    if name.endswith(".csv"):
+        return read_delimited(spark, folder.child(name), table.columns, multiline_cells=table.multiline_cells)
+    ColumnCheck(spark, folder, table)()
+    return spark.read.schema(table.ddl).parquet(folder.child(name))
+
+
+def with_stored_columns(spark: SparkSession, data_dir: str, table: Table) -> Table:
+    """The table with the further columns that its files hold, under the types found there."""
+    folder = Folder(spark, data_dir)
+    path = folder.child(_stored_name(folder, table))
+    if path.endswith(".csv"):
+        stored = spark.read.options(**CSV_OPTIONS, multiLine=table.multiline_cells, inferSchema=True).csv(path)
+    else:
+        stored = spark.read.parquet(path, mergeSchema=True)
+    return replace(table, columns={**{name.lower(): data_type for name, data_type in stored.dtypes}, **table.columns})
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files of a table as they arrive, with the declared schema."""
+    """Read the Parquet files of a table as they arrive, with the declared schema. Other forms are refused."""
     folder = Folder(spark, data_dir)
     parquet = f"{table.name}.parquet"
-    try:
-        if folder.has(parquet):
-            _require_stored_columns(spark, folder, parquet, table)
-    except AnalysisException as error:
-        # A folder to which no file has come yet cannot be checked.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+    found = next(filter(folder.has, (parquet, f"{table.name}.csv", table.name)), parquet)
+    if found != parquet:
+        raise ValueError(f"streams read only Parquet: {data_dir} holds {found} but no {parquet}")
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -49,12 +52,8 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_bat
     return reader.parquet(f"{escape_glob(folder.path)}/{{{parquet}}}")
 
 
-def _require_stored_columns(spark: SparkSession, folder: Folder, name: str, table: Table) -> None:
-    path = folder.child(name)
-    require_names(_stored_columns(spark, path, folder.modified_at(name)), table.columns, path)
-
-
-@lru_cache(maxsize=64)
-def _stored_columns(spark: SparkSession, path: str, modified_at: int) -> tuple[str, ...]:
-    """Column names from a Parquet footer, looked up again only once ``modified_at`` changes."""
-    return tuple(spark.read.parquet(path).columns)
+def _stored_name(folder: Folder, table: Table) -> str:
+    parquet, csv = f"{table.name}.parquet", f"{table.name}.csv"
+    if name := next(filter(folder.has, (parquet, csv)), None):
+        return name
+    raise FileNotFoundError(f"{folder.path} holds neither {parquet} nor {csv}")

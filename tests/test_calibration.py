@@ -2,6 +2,7 @@ import pytest
 
 from tests.support import assert_rows
 from weighbridge import rake, trim_weights
+from weighbridge.operators import calibration
 
 
 def test_trimming_caps_weights_that_only_the_spread_excess_pushes_over(spark, either_scale):
@@ -36,3 +37,17 @@ def test_raking_matches_plain_loops(spark, either_scale):
     targets = {name: spark.createDataFrame(list(margin.items()), [name, "target"]) for name, margin in goals.items()}
     raked = rake(spark.createDataFrame(rows, "g int, r string, c string, w double"), "w", targets, sweeps=2, by=["g"])
     assert_rows(raked.drop("r_target", "c_target"), [(*row, factor) for row, factor in factors.items()])
+
+
+def test_a_null_weight_counts_as_none(spark, either_scale):
+    cells = spark.createDataFrame([("a", 1.0), ("a", None), ("b", None), ("c", 2.0)], "r string, w double")
+    targets = {"r": spark.createDataFrame([("a", 10.0), ("b", 5.0), ("c", 1.0)], ["r", "target"])}
+    raked = rake(cells, "w", targets, sweeps=2).select("r", "factor")
+    assert_rows(raked, [("a", 10.0), ("a", 10.0), ("b", 1.0), ("c", 0.5)])
+
+
+def test_many_small_groups_are_raked_in_tasks(spark, at_scale, monkeypatch):
+    monkeypatch.delattr(calibration, "_rake_by_shuffles")
+    cells = spark.range(30).selectExpr("id DIV 3 AS g", "'a' AS r", "1D AS w")
+    targets = {"r": spark.createDataFrame([("a", 6.0)], ["r", "target"])}
+    assert_rows(rake(cells, "w", targets, sweeps=1, by=["g"]).select("factor"), [(2.0,)] * 30)

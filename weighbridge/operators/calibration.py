@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from weighbridge.functions.names import quoted, sql_double
 from weighbridge.operators.joins import lookup_join
 from weighbridge.operators.ordered import with_running_totals
 from weighbridge.session import task_rows
-from weighbridge.workspace import checkpoint, measure
+from weighbridge.workspace import Measured, measure, store
 
 
 def trim_weights(units: DataFrame, weight: str, by: Sequence[str], cap_ratio: float) -> DataFrame:
@@ -51,22 +51,24 @@ def rake(
     Units alike in all margins share a factor, so raking runs on their ``cells``, never on the
     records. ``targets`` maps each margin column to a table of that column and its ``target``.
     A sweep scales the margins in the order given; a level without a target or without weight
-    stays as it is. Each ``by`` group, such as a replicate, is raked on its own. The cell's targets
-    come back as ``<margin>_target``, for judging how close the raking came.
+    stays as it is, and a null weight counts as none. Each ``by`` group, such as a replicate, is raked
+    on its own. The cell's targets come back as ``<margin>_target``, for judging how close the raking came.
     """
     kept, margins = [*cells.columns, *(f"{margin}_target" for margin in targets)], list(targets)
     for margin, table in targets.items():
         cells = cells.join(table.select(margin, F.col("target").alias(f"{margin}_target")), margin, "left")
     cells, n_cells, _ = measure(cells)
-    fit = _rake_in_tasks if n_cells <= task_rows(cells.sparkSession) else _rake_by_shuffles
+    limit = task_rows(cells.sparkSession)
+    groups_fit = n_cells <= limit or cells.groupBy(*by).count().where(F.col("count") > limit).isEmpty()
+    fit = _rake_in_tasks if groups_fit else _rake_by_shuffles
     return fit(cells, weight, margins, sweeps, by).select(*kept, "factor")
 
 
 def _rake_in_tasks(cells: DataFrame, weight: str, margins: Sequence[str], sweeps: int, by: Sequence[str]) -> DataFrame:
-    """All sweeps of a group in one task, for a cell table that was found to be small."""
+    """All sweeps of a group in one task, for groups that were all found to be small."""
 
     def rake_group(group: pa.Table) -> pa.Table:
-        weights, factor = group[weight].to_numpy(), np.ones(group.num_rows)
+        weights, factor = group[weight].fill_null(0).to_numpy(), np.ones(group.num_rows)
         levels = [group[m].combine_chunks().dictionary_encode("encode").indices.to_numpy() for m in margins]
         goals = [group[f"{m}_target"].to_numpy() for m in margins]
         for _ in range(sweeps):
@@ -81,12 +83,27 @@ def _rake_in_tasks(cells: DataFrame, weight: str, margins: Sequence[str], sweeps
 def _rake_by_shuffles(
     cells: DataFrame, weight: str, margins: Sequence[str], sweeps: int, by: Sequence[str]
 ) -> DataFrame:
-    """One aggregation and join per margin and sweep, for a cell table of any size."""
-    cells = cells.withColumn("factor", F.lit(1.0))
-    for _ in range(sweeps):
-        for margin in margins:
-            scale = F.try_divide(F.max(f"{margin}_target"), F.sum(F.col(weight) * F.col("factor")))
-            scales = cells.groupBy(*by, margin).agg(scale.alias("_scale"))
-            scaled = lookup_join(cells, scales, [*by, margin], spread_by=margins)
-            cells = checkpoint(scaled.withColumn("factor", F.expr("factor * coalesce(_scale, 1D)")).drop("_scale"))
-    return cells
+    """For groups of any size. The cells stay as they are, and each step renews one margin's table of factors."""
+    factors: dict[str, Measured] = {}
+
+    def scaled_by(some: Iterable[str]) -> DataFrame:
+        scaled = cells.withColumn("factor", F.lit(1.0))
+        for margin in some:
+            joined = lookup_join(scaled, factors[margin], [*by, margin], spread_by=margins)
+            scaled = joined.withColumn("factor", F.expr("factor * _own")).drop("_own")
+        return scaled
+
+    for margin in list(margins) * sweeps:
+        others = scaled_by(other for other in factors if other != margin)
+        levels = others.selectExpr(
+            *map(quoted, [*by, margin]),
+            f"{quoted(weight)} * factor AS _mass",
+            f"{quoted(margin + '_target')} AS _target",
+            "double(NULL) AS _own",
+        )
+        if margin in factors:
+            levels = levels.unionByName(factors[margin].df, allowMissingColumns=True)
+        own = "coalesce(max(_own), 1D)"
+        renewed = F.expr(f"{own} * coalesce(try_divide(max(_target), {own} * sum(_mass)), 1D) AS _own")
+        factors[margin] = measure(levels.groupBy(*by, margin).agg(renewed), keep=store)
+    return scaled_by(factors)

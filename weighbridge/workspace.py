@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,7 +21,8 @@ _TINY_BYTES = 1 << 20
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    # Spark keeps its checkpoints in a subfolder of the one it was given.
+    folder = spark.conf.get("spark.checkpoint.dir", None) or (context.getCheckpointDir() or "").rpartition("/")[0]
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
@@ -61,11 +63,11 @@ class Measured(NamedTuple):
     n_bytes: int
 
 
-def measure(df: DataFrame) -> Measured:
-    """Checkpoint ``df`` and learn its uncompressed size in the same pass."""
+def measure(df: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
+    """Checkpoint ``df``, or :func:`store` it, and learn its uncompressed size in the same pass."""
     size = Observation()
     row_bytes = " + ".join(["8L", *map(_field_bytes, df.schema)])
-    saved = checkpoint(df.observe(size, F.expr("count(1) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")))
+    saved = keep(df.observe(size, F.expr("count(1) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")))
     found = size.get
     return Measured(saved, found["n_rows"], found["n_bytes"] or 0)
 

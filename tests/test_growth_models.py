@@ -105,7 +105,8 @@ def test_forecasts_recover_known_curves_despite_slipped_decimal_points(spark, tm
     forecasts = trees.tree_final_size_forecast(spark, write_readings(tmp_path, readings))
     found = {row.tree: row for row in forecasts.collect()}
 
-    assert set(found) == {*curves, "once"}
+    assert set(found) == {*curves, "once", "never"}
+    assert tuple(found["never"]) == ("never", 0, *[None] * 7)
     assert found["t0"].n_readings == 5000
     errors = [abs(found[tree].final_size / curve[0] - 1) for tree, curve in curves.items()]
     assert statistics.median(errors) < 0.02 and max(errors) < 0.08
@@ -113,6 +114,17 @@ def test_forecasts_recover_known_curves_despite_slipped_decimal_points(spark, tm
     assert found["once"].upr / found["once"].lwr > 2
 
 
+@pytest.mark.parametrize("n_ages, per_age, slip_every", [(5000, 1, 0), (5000, 1, 100), (5000, 1, 20), (12, 4, 4)])
+def test_slips_among_close_readings_do_not_bend_the_forecast(spark, tmp_path, n_ages, per_age, slip_every):
+    ages = np.repeat(np.linspace(90, 2100, n_ages), per_age)
+    sizes = logistic(ages, 200, 800, 350) * np.random.default_rng(3).normal(1, 0.02, len(ages))
+    if slip_every:
+        sizes[::slip_every] *= 10
+    data_dir = write_readings(tmp_path, zip(itertools.repeat("t"), ages, sizes))
+    found = trees.tree_final_size_forecast(spark, data_dir).first()
+    assert found.final_size == pytest.approx(200, rel=0.02) and found.lwr < 200 < found.upr
+
+
 def test_forecasts_from_early_readings_predict_the_later_ones(spark, data):
     readings = read_series(spark, data)
     curves = forecast_final_sizes(readings.where("age < 1400"), "tree", "age", "circumference").where("n_readings > 5")

@@ -18,15 +18,19 @@ from weighbridge.functions.names import quoted, sql_double
 from weighbridge.functions.stats import critical_value
 from weighbridge.operators.growth_curve import fit_points
 from weighbridge.session import shuffle_partitions
+from weighbridge.workspace import checkpoint
 
-# Readings of an entity within about 2% in age become one point. That bounds its list of points,
-# however densely it is measured: under 500 for ages up to 10,000, under 70,000 for any doubles.
+# Readings of an entity within about 2% in both age and size become one point that weighs as much
+# as they do. An outlier thus stays apart until the fit, and the range of the values, not the number
+# of readings, bounds the points: under 500 ages up to 10,000, by 111 sizes per factor of ten.
 _BANDS_PER_E_FOLD = 48
 
 # How far entities are expected to differ from the population in log top, in midpoint (counted
 # in spreads) and in log spread; and the relative error of a sound reading.
 PRIOR_SD = (0.4, 0.5, 0.25)
 READING_SD = 0.03
+# Nothing follows its curve exactly, so this relative error remains however many readings there are.
+SHAPE_SD = 0.005
 
 
 def forecast_final_sizes(
@@ -35,30 +39,33 @@ def forecast_final_sizes(
     """Per entity: ``n_readings``, ``last_age``, its curve's ``midpoint`` and ``spread``, and ``final_size``.
 
     ``lwr`` and ``upr`` bound the final size, and ``grown_share`` is the part of it reached at
-    the last age. Readings with a null, or a size that is not positive, are left out.
+    the last age. Readings with a null, or a size that is not positive, are left out; an entity
+    that has no others gets null figures.
     """
-    margin = f"exp({sql_double(critical_value(confidence))} * log_se)"
-    usable = (
-        readings.dropna(subset=[entity, age])
-        .where(F.col(size) > 0)
-        .selectExpr(quoted(entity), f"double({quoted(age)}) AS _age", f"ln({quoted(size)}) AS _log_size")
-        .withColumn("_band", F.expr(f"floor({_BANDS_PER_E_FOLD} * asinh(_age))"))
+    margin = f"exp({sql_double(critical_value(confidence))} * hypot(log_se, {sql_double(SHAPE_SD)}))"
+    is_usable = F.col(quoted(age)).isNotNull() & (F.col(quoted(size)) > 0)
+    usable = readings.where(F.col(quoted(entity)).isNotNull()).select(
+        quoted(entity),
+        F.when(is_usable, F.col(quoted(age)).cast("double")).alias("_age"),
+        F.when(is_usable, F.ln(quoted(size))).alias("_log_size"),
     )
+    bands = [f"floor({_BANDS_PER_E_FOLD} * asinh(_age)) AS _band", f"floor({_BANDS_PER_E_FOLD} * _log_size) AS _level"]
+    figures = ["count(_age) AS n", "max(_age) AS last", "avg(_age) AS age", "avg(_log_size) AS log_size"]
+    points = checkpoint(usable.groupBy(quoted(entity), *map(F.expr, bands)).agg(*map(F.expr, figures)))
     series = (
-        usable.groupBy(entity, "_band")
-        .agg(*map(F.expr, ["count(1) AS n", "max(_age) AS last", "avg(_age) AS age", "avg(_log_size) AS log_size"]))
         # Gathering lists before the shuffle would save no bytes and cost a second sort.
-        .repartition(shuffle_partitions(readings.sparkSession), entity)
-        .groupBy(entity)
+        points.repartition(shuffle_partitions(readings.sparkSession), quoted(entity))
+        .groupBy(quoted(entity))
         .agg(
             F.expr("sum(n) AS n_readings"),
             F.expr("max(last) AS last_age"),
-            F.expr("sort_array(collect_list(struct(age, log_size))) AS points"),
+            # Unusable readings make one point of no weight, so that no list is empty.
+            F.expr("sort_array(collect_list(struct(nvl(age, 0) AS age, nvl(log_size, 0) AS log_size, n))) AS points"),
         )
     )
     unfilled = dict.fromkeys(["final_size", "midpoint", "spread", "log_se"], F.expr("double(NULL)"))
     schema = series.drop("points").withColumns(unfilled).schema
-    return series.mapInArrow(_batch_fitter(_population_curve(usable)), schema).selectExpr(
+    return series.mapInArrow(_batch_fitter(_population_curve(points)), schema).selectExpr(
         quoted(entity),
         "n_readings",
         "last_age",
@@ -71,8 +78,10 @@ def forecast_final_sizes(
     )
 
 
-def _population_curve(usable: DataFrame) -> np.ndarray:
-    bands = usable.groupBy("_band").agg(F.expr("array(avg(_age), exp(avg(_log_size)), count(1)) AS point"))
+def _population_curve(banded: DataFrame) -> np.ndarray:
+    """The curve through the median size at each age."""
+    point = "array(sum(n * age) / sum(n), exp(percentile(rint(256 * log_size), 0.5, n) / 256), sum(n))"
+    bands = banded.where("n > 0").groupBy("_band").agg(F.expr(point).alias("point"))
     points = sorted(row.point for row in bands.collect())
     if len(points) < 3:
         # Too few ages to show a shape: take the entities as full-grown.
@@ -91,7 +100,7 @@ def _batch_fitter(population: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]]
     def fit(points: pa.ListArray) -> dict[str, np.ndarray]:
         lengths = points.value_lengths().to_numpy()
         starts = np.cumsum(lengths) - lengths
-        age, log_size = (field.to_numpy() for field in points.flatten().flatten())
+        age, log_size, n = (field.to_numpy() for field in points.flatten().flatten())
         departure = np.zeros((len(lengths), 3))
         for noise in noise_schedule:
             log_top, midpoint, log_spread = np.repeat((population + departure * prior_sd).T, lengths, axis=1)
@@ -100,7 +109,7 @@ def _batch_fitter(population: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]]
             log_share = -np.logaddexp(0, -z)
             to_come = -np.expm1(log_share)
             residual = log_size - log_top - log_share
-            trust = (tail_dof + 1) / (tail_dof * noise**2 + residual**2)
+            trust = n * (tail_dof + 1) / (tail_dof * noise**2 + residual**2)
             gradient = np.array([np.ones_like(z), -to_come / spread, -to_come * z]) * prior_sd[:, None]
             weighted = gradient * trust
             system = np.add.reduceat(weighted[:, None] * gradient, starts, axis=2).T + np.eye(3)
@@ -113,9 +122,9 @@ def _batch_fitter(population: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]]
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            result = batch.drop_columns("points")
+            result, unread = batch.drop_columns("points"), batch["n_readings"].to_numpy() == 0
             for name, values in fit(batch["points"]).items():
-                result = result.append_column(name, pa.array(values))
+                result = result.append_column(name, pa.array(values, mask=unread))
             yield result
 
     return fit_batches

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.names import named, quoted, quoted_list, sql_array, sql_double
+from weighbridge.operators.reshape import columns_after
 from weighbridge.validation import require_choice, require_columns, require_numeric, require_unreserved
 
 MISSING_RULES = ("propagate", "skip")
@@ -104,6 +105,14 @@ class WideReplicates(Design):
 
     columns: Sequence[str]
 
+    @classmethod
+    def by_prefix(cls, units: DataFrame, prefix: str, **design) -> WideReplicates:
+        """The design whose replicates are the columns named ``prefix`` and a number, in the order of those numbers."""
+        numbered = [(int(rest), name) for rest, name in columns_after(units, prefix).items() if rest.isdecimal()]
+        if not numbered:
+            raise ValueError(f"no column is named {prefix!r} followed by a number")
+        return cls(columns=[name for _, name in sorted(numbered)], **design)
+
     def check(self, units: DataFrame) -> None:
         require_numeric(units, [self.weight, *self.columns])
 

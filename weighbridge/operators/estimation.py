@@ -49,10 +49,11 @@ def survey_estimate(
     design.check(units)
 
     if design.missing == "skip":
-        units = units.dropna(subset=[variable, design.weight, *as_names(size)])
-    data_type = units.select(variable).schema[0].dataType
+        units = units.dropna(subset=[quoted(name) for name in (variable, design.weight, *as_names(size))])
+    value = F.col(quoted(variable))
+    data_type = units.select(value).schema[0].dataType
     if isinstance(data_type, (NumericType, BooleanType)):
-        return estimate_mean(units, design, F.col(variable).cast("double"), by, size=size, confidence=confidence)
+        return estimate_mean(units, design, value.cast("double"), by, size=size, confidence=confidence)
     if isinstance(data_type, StringType):
         return estimate_shares(units, design, [variable], by, size=size, confidence=confidence)
     raise ValueError(f"{variable} is of type {data_type.simpleString()}; only numbers, booleans and text are estimated")
@@ -81,7 +82,7 @@ def estimate_shares(
     confidence: float = 0.95,
 ) -> DataFrame:
     """The share of its group's weight that each combination of ``levels`` holds, bounded by 0 and 1."""
-    totals = design.totals(units, [*by, *levels], {"_weight": size or F.lit(1.0)})
+    totals = design.totals(units, [*by, *levels], {"_weight": _multiplier(size)})
     shares = totals.withColumn("estimate", share_within("_weight", by))
     return with_interval(replicate_errors(shares, design, [*by, *levels]), confidence, low=0.0, high=1.0)
 
@@ -90,15 +91,19 @@ def replicate_means(
     units: DataFrame, design: Design, value: Column | str, by: Sequence[str], size: str | None = None
 ) -> DataFrame:
     """The weighted mean, as ``estimate``, per group and replicate."""
-    multiplier = F.col(size).cast("double") if size else F.lit(1.0)
+    multiplier = _multiplier(size)
     totals = design.totals(units, by, {"_weight": multiplier, "_amount": multiplier * as_column(value)})
     return totals.withColumn("estimate", F.try_divide("_amount", "_weight"))
 
 
+def _multiplier(size: str | None) -> Column:
+    return F.col(quoted(size)).cast("double") if size else F.lit(1.0)
+
+
 def roll_up(totals: DataFrame, by: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
     """Bring replicate totals to coarser groups, with ``figures`` (name to SQL aggregate) computed per replicate."""
     aggregates = {"n": "sum(n)", "n_unmatched": "sum(n_unmatched)", **figures}
-    return totals.groupBy(*by, "replicate").agg(*sql_columns(aggregates))
+    return totals.groupBy(*map(quoted, by), "replicate").agg(*sql_columns(aggregates))
 
 
 def share_within(total: str, by: Sequence[str]) -> Column:
@@ -106,7 +111,7 @@ def share_within(total: str, by: Sequence[str]) -> Column:
 
     The window holds one row per level, however many records the group has.
     """
-    return F.try_divide(total, strict_sum(total, Window.partitionBy(*by, "replicate")))
+    return F.try_divide(total, strict_sum(total, Window.partitionBy(*map(quoted, by), "replicate")))
 
 
 def replicate_errors(
@@ -115,13 +120,15 @@ def replicate_errors(
     by: Sequence[str],
     *,
     carry: Sequence[str] = (),
+    also: Mapping[str, str] | None = None,
     noise: Column | float = NOISE,
 ) -> DataFrame:
     """Reduce the column ``estimate`` of replicate totals to ``est`` and ``se`` per group.
 
     Any statistic of the totals will do. ``carry`` names columns to keep from the full-sample
-    row. The mean squared distance is taken as the replicates' variance plus their squared
-    bias, which needs no join back to the full-sample estimate and loses no precision.
+    row, and ``also`` further SQL aggregates. The mean squared distance is taken as the replicates'
+    variance plus their squared bias, which needs no join back to the full-sample estimate and
+    loses no precision.
     """
     require_unreserved(by, ["estimate", *FIGURES, *COUNTS])
     of_replicates = "(estimate) FILTER (WHERE replicate IS NOT NULL)"
@@ -138,8 +145,9 @@ def replicate_errors(
         **{name: _of_full_sample(name) for name in carry},
         "est": est,
         "se": se,
+        **(also or {}),
     }
-    return estimates.groupBy(*by).agg(*sql_columns(figures)).withColumn("se", snap("se", noise))
+    return estimates.groupBy(*map(quoted, by)).agg(*sql_columns(figures)).withColumn("se", snap("se", noise))
 
 
 def _of_full_sample(name: str) -> str:
@@ -171,8 +179,8 @@ def level_contrasts(estimates: DataFrame, by: Sequence[str], level: str, pairs:
     firsts, seconds = (F.lit(list(side)) for side in zip(*pairs))
     a, b = f"{level}_a", f"{level}_b"
     return (
-        estimates.where(F.col(level).isin(sorted({item for pair in pairs for item in pair})))
-        .groupBy(*by, "replicate")
+        estimates.where(F.col(quoted(level)).isin(sorted({item for pair in pairs for item in pair})))
+        .groupBy(*map(quoted, by), "replicate")
         .agg(F.expr(f"map_from_entries(collect_list(({quoted(level)}, struct(estimate, n, n_unmatched)))) AS _of"))
         .select("*", F.inline(F.arrays_zip(firsts, seconds)).alias(a, b))
         .selectExpr(*map(quoted, [*by, "replicate", a, b]), f"_of[{quoted(a)}] AS _a", f"_of[{quoted(b)}] AS _b")
@@ -192,14 +200,14 @@ def period_change(
     """``diff``, the later ``est`` less the earlier, for groups found in both of two independent samples."""
     if earlier == later:
         raise ValueError("the two periods must differ")
-    sides = {"a": F.col(period) == earlier, "b": F.col(period) == later}
+    sides = {"a": F.col(quoted(period)) == earlier, "b": F.col(quoted(period)) == later}
     figures = [
         F.max(F.when(is_side, F.col(name))).alias(f"_{name}_{side}")
         for side, is_side in sides.items()
         for name in ("est", "se")
     ]
     changes = (
-        estimates.groupBy(*by)
+        estimates.groupBy(*map(quoted, by))
         .agg((F.bool_or(sides["a"]) & F.bool_or(sides["b"])).alias("_in_both"), *figures)
         .where("_in_both")
         .selectExpr(*map(quoted, by), "_est_b - _est_a AS est", "hypot(_se_a, _se_b) AS se")

@@ -48,6 +48,13 @@ def test_association_table_lists_empty_cells_and_null_levels(spark):
     assert_rows(association_table(persons, "r", "c"), expected)
 
 
+def test_association_table_takes_any_number_of_levels(spark):
+    cells = association_table(spark.range(10_002).selectExpr("id % 2 AS r", "id AS c"), "r", "c")
+    assert cells.select("r", "c").distinct().count() == 20_004
+    kinds = cells.groupBy("observed", "expected", "dof", "chi2").count()
+    assert_rows(kinds, [(observed, 0.5, 10_001, 10_002.0, 10_002) for observed in (0, 1)])
+
+
 def test_balance_table_finds_its_columns_and_keeps_the_display_order(spark):
     rows = [("young", 1, "yes")] * 1200 + [("young", 1, "no")] * 30 + [("old", 1, "no")] * 5 + [(None, 1, "yes")]
     persons = spark.createDataFrame(rows, "age string, all_alike int, done string")

@@ -8,12 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge.functions.names import quoted
-from weighbridge.functions.numeric import snap
+from weighbridge.functions.numeric import NOISE, snap
+from weighbridge.functions.stats import chi_squared_tail
 from weighbridge.functions.text import MISSING_TEXT, p_value_text, percent_count_text
-from weighbridge.operators.contingency import chi_squared_tests, column_totals
+from weighbridge.operators.contingency import chi_squared_tests
+from weighbridge.operators.design import Design
+from weighbridge.operators.estimation import replicate_errors
+from weighbridge.operators.reshape import fan_out
 from weighbridge.validation import require_columns, require_unreserved
 from weighbridge.workspace import settle
 
+# An outcome with more levels than this cannot head the columns of a display table.
+MAX_COLUMN_LEVELS = 10_000
+
 
 def balance_table(
     df: DataFrame, variables: Sequence[str], outcome: str, level_order: Mapping[str, Sequence[str]] | None = None
@@ -27,7 +34,10 @@ def balance_table(
     """
     level_order = level_order or {}
     counts = settle(_cross_counts(df, variables, outcome))
-    found = sorted(column_totals(counts, "outcome"), key=lambda level: (level is None, level))
+    found = [level for (level,) in counts.select("outcome").distinct().take(MAX_COLUMN_LEVELS + 1)]
+    if len(found) > MAX_COLUMN_LEVELS:
+        raise ValueError(f"{outcome} has over {MAX_COLUMN_LEVELS} levels; association_table takes any number")
+    found.sort(key=lambda level: (level is None, level))
     headings = {level: MISSING_TEXT if level is None else level for level in [*level_order.get(outcome, ()), *found]}
     require_unreserved(headings.values(), ["var", "level", "pval"])
 
@@ -47,6 +57,39 @@ def balance_table(
     )
 
 
+def weighted_balance(units: DataFrame, design: Design, blocks: Mapping[str, Column], outcome: Column) -> DataFrame:
+    """Whether a 0/1 outcome of a weighted survey is alike across the levels of each block, from one scan.
+
+    ``blocks`` maps titles to levels; a unit with a null level leaves that block only. Per ``block``
+    and ``level`` there are ``n``, the level's ``share`` of the block and its mean outcome ``est``,
+    and per block ``dof``, ``chi2`` and ``p_value``. Pearson's statistic is scaled by the variance
+    that the replicates show (Rao and Scott, 1984), and is null if they show none.
+    """
+    rows = {title: {"level": level.cast("string")} for title, level in blocks.items()}
+    stacked = fan_out(units, ["*"], "block", rows).where("level IS NOT NULL")
+    totals = design.totals(stacked, ["block", "level"], {"_weight": F.lit(1.0), "_amount": outcome.cast("double")})
+    in_replicate, in_block = "OVER (PARTITION BY block, replicate)", "OVER (PARTITION BY block)"
+    gaps = totals.selectExpr(
+        "*",
+        f"try_divide(_weight, sum(_weight) {in_replicate}) AS share",
+        "try_divide(_amount, _weight) AS _mean",
+        f"try_divide(sum(_amount) {in_replicate}, sum(_weight) {in_replicate}) AS _block_mean",
+    ).withColumn("estimate", F.expr("coalesce(share * (_mean - _block_mean), 0D)"))
+    tests = replicate_errors(gaps, design, ["block", "level"], carry=["share", "_mean"], noise=0.0).selectExpr(
+        "block",
+        "level",
+        "n",
+        "share",
+        "_mean",
+        f"int(count(1) {in_block} - 1) AS dof",
+        f"sum(try_divide(est * est, share)) {in_block} AS _signal",
+        f"sum(try_divide(se * se, share)) {in_block} AS _noise",
+    )
+    chi2 = F.when(F.col("_noise") >= NOISE**2, F.expr("dof * try_divide(_signal, _noise)"))
+    figures = {"chi2": snap(chi2), "p_value": snap(chi_squared_tail(snap(chi2), "dof"))}
+    return tests.withColumns(figures).withColumnRenamed("_mean", "est").drop("_signal", "_noise")
+
+
 def standardized_differences(df: DataFrame, variables: Sequence[str], outcome: str) -> DataFrame:
     """Per numeric or boolean ``var``, its mean with and without a boolean outcome, and their distance.
 

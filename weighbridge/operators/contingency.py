@@ -7,6 +7,7 @@ tables only, and never past zero.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,12 +16,11 @@ from pyspark.sql import functions as F
 from weighbridge.functions.names import quoted
 from weighbridge.functions.numeric import snap
 from weighbridge.functions.stats import chi_squared_tail
+from weighbridge.operators.joins import null_safe_join
+from weighbridge.session import shuffle_partitions
 from weighbridge.validation import require_columns
 from weighbridge.workspace import settle
 
-# A variable with more levels than this cannot head the columns of a table.
-MAX_COLUMN_LEVELS = 10_000
-
 
 def chi_squared_tests(counts: DataFrame, row: str, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Pearson's test per ``by`` group of a table given as one count ``n`` per cell.
@@ -73,36 +73,35 @@ def two_by_two_tests(df: DataFrame, flags: Sequence[str], outcome: str, by: Sequ
 
 
 def association_table(df: DataFrame, row: str, column: str) -> DataFrame:
-    """Every cell of a two-way table, empty ones too, with ``observed``, ``expected`` and the table's test."""
+    """Every cell of a two-way table, empty ones too, with ``observed``, ``expected`` and the table's test.
+
+    The grid is built from the two margins in square tiles, so both may have any number of levels.
+    """
     require_columns(df, [row, column])
-    counts = settle(df.groupBy(row, column).agg(F.count("*").alias("n")))
-    totals = column_totals(counts, column)
-    columns = F.arrays_zip(
-        F.lit(list(totals)).cast(f"array<{counts.schema[column].dataType.simpleString()}>"),
-        F.lit(list(totals.values())).cast("array<double>"),
-    )
-    cells = (
-        counts.groupBy(row)
-        .agg(F.expr("sum(n) AS _row"), F.expr(f"collect_list(struct({quoted(column)} AS level, n)) AS _found"))
-        .select("*", F.inline(columns).alias("_level", "_column"))
-        .selectExpr(
-            "*",
-            "coalesce(get(filter(_found, cell -> cell.level <=> _level), 0).n, 0) AS n",
-            f"_row * _column / {sum(totals.values()) or 1} AS _expected",
+    levels = [F.col(quoted(row)).alias("_r"), F.col(quoted(column)).alias("_c")]
+    counts = settle(df.groupBy(*levels).agg(F.count("*").alias("n")))
+    side = math.isqrt(shuffle_partitions(df.sparkSession)) + 1
+
+    def margin(own: str, other: str) -> DataFrame:
+        return (
+            counts.groupBy(own)
+            .agg(F.expr(f"double(sum(n)) AS {own}_total"))
+            .withColumn(f"{own}_tile", F.pmod(F.hash(own), side))
+            .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0, {side - 1}))"))
         )
-    )
-    test = _tests(cells, ()).selectExpr("struct(dof, chi2_yates AS chi2, p_value)")
-    return cells.withColumn("_test", test.scalar()).selectExpr(
-        quoted(row), f"_level AS {quoted(column)}", "n AS observed", "_expected AS expected", "_test.*"
-    )
 
-
-def column_totals(counts: DataFrame, column: str) -> dict:
-    """The levels that head a table's columns, each with its total of ``n``."""
-    totals = counts.groupBy(column).sum("n").take(MAX_COLUMN_LEVELS + 1)
-    if len(totals) > MAX_COLUMN_LEVELS:
-        raise ValueError(f"{column} has over {MAX_COLUMN_LEVELS} levels; chi_squared_tests takes tables of any size")
-    return dict(totals)
+    grid = margin("_r", "_c").join(margin("_c", "_r"), ["_r_tile", "_c_tile"])
+    test = chi_squared_tests(counts, "_r", "_c").selectExpr("struct(n, dof, chi2_yates, p_value)")
+    cells = null_safe_join(grid, counts, ["_r", "_c"]).withColumn("_test", test.scalar())
+    return cells.selectExpr(
+        f"_r AS {quoted(row)}",
+        f"_c AS {quoted(column)}",
+        "coalesce(n, 0) AS observed",
+        "_r_total * _c_total / _test.n AS expected",
+        "_test.dof",
+        "_test.chi2_yates AS chi2",
+        "_test.p_value",
+    )
 
 
 def _tests(cells: DataFrame, by: Sequence[str]) -> DataFrame:

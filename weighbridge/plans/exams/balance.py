@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from weighbridge.functions.text import label
 from weighbridge.operators.balance import balance_table, standardized_differences
 from weighbridge.operators.contingency import association_table, two_by_two_tests
 from weighbridge.operators.logistic import LogisticFit, fit_logistic
@@ -23,6 +25,7 @@ from weighbridge.sources.outputs import small_table, write_summary
 from weighbridge.workspace import checkpoint
 
 BALANCE_VARIABLES = ("under_20", "gender", "college")
+BLOCK_TITLES = {"under_20": "Age Group", "gender": "Gender", "college": "Education"}
 MODEL_TERMS = ("under_20", "female", "college")
 LEVEL_ORDER = {
     "under_20": list(AGE_GROUPS.values()),
@@ -38,13 +41,16 @@ def exam_balance_table(
     output_dir: str | None = None,
     rows: Sequence[str] = BALANCE_VARIABLES,
     column: str = "ohx",
+    titles: Mapping[str, str] = BLOCK_TITLES,
 ) -> DataFrame:
     """Exam completion by age group, gender and education as text, with a p-value per variable.
 
-    ``rows`` and ``column`` may be any variables of the analysis file. Writes ``balance_table``.
+    ``rows`` and ``column`` may be any variables of the analysis file. Writes ``balance_table``, in
+    which each block stands under its title from ``titles``, or else under its variable's name.
     """
     table = checkpoint(balance_table(exam_cohort_recode(spark, data_dir), rows, column, LEVEL_ORDER))
-    write_summary(table, output_dir, "balance_table")
+    titled = table.select(F.coalesce(label("var", titles), "var").alias("block"), "*")
+    write_summary(titled, output_dir, "balance_table")
     return table
 
 

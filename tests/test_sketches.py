@@ -1,17 +1,24 @@
 """The approximate jobs stay within their stated error of the exact figures."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.support import duck
-from weighbridge.plans import batting, trees
+from tests.support import duck, settings
+from weighbridge.operators.quantile_summary import approximate_weighted_quantiles, weighted_summary
+from weighbridge.plans import batting, buildings, trees
+from weighbridge.session import TASK_ROWS
 
-pytestmark = pytest.mark.parametrize("tables", ["data", "awkward_data"])
+on_all_tables = pytest.mark.parametrize("tables", ["data", "awkward_data"])
 
 SIZES_BY_YEAR = """
     SELECT floor(age / 365), list(circumference) FROM tree_readings
     WHERE age IS NOT NULL AND circumference IS NOT NULL GROUP BY 1
 """
+AREAS = """
+    SELECT TRY_CAST(trim(pba) AS INTEGER), list(sqft), list(finalwt) FROM buildings
+    WHERE zsqft = 0 AND sqft IS NOT NULL AND finalwt > 0 GROUP BY 1
+"""
 PLAYERS = """
     SELECT span, if(span = 'season', yearid, floor(yearid / 10) * 10), count(*), count(DISTINCT playerid)
     FROM (SELECT *, unnest(['season', 'decade']) AS span FROM batting)
@@ -19,6 +26,7 @@ PLAYERS = """
 """
 
 
+@on_all_tables
 def test_growth_chart_ranks(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     sizes = dict(duck(data_dir).execute(SIZES_BY_YEAR).fetchall())
@@ -30,9 +38,50 @@ def test_growth_chart_ranks(spark, request, tables):
         assert 100 * np.mean(exact < found) <= pct + 0.2 and 100 * np.mean(exact <= found) >= pct - 0.2
 
 
+@on_all_tables
 def test_distinct_players(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     exact = sorted(duck(data_dir).execute(PLAYERS).fetchall())
     found = sorted(batting.batting_distinct_players_approx(spark, data_dir).collect())
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert [row.players for row in found] == pytest.approx([row[3] for row in exact], rel=0.03)
+
+
+def assert_weighted_rank(values, weights, found, share, error):
+    values, weights = np.array(values), np.array(weights) / np.sum(weights)
+    assert found in values
+    assert weights[values < found].sum() <= share + error and weights[values <= found].sum() >= share - error
+
+
+@on_all_tables
+def test_area_quantile_ranks(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    groups = {pba: (areas, weights) for pba, areas, weights in duck(data_dir).execute(AREAS).fetchall()}
+    found = buildings.building_area_quantiles_approx(spark, data_dir).collect()
+    assert len({row[:2] for row in found}) == len(found) == 5 * len(groups)
+    for pba, pct, n, area in found:
+        assert n == len(groups[pba][0])
+        assert_weighted_rank(*groups[pba], area, pct / 100, 0.005)
+
+
+def test_weighted_ranks_hold_under_skewed_weights_and_heavy_ties(spark):
+    rng, n, shares = np.random.default_rng(5), 40_000, np.linspace(0.02, 0.98, 49).tolist()
+    groups = {
+        "skewed": (rng.normal(size=n), rng.pareto(0.7, n)),
+        "tied": (np.where(rng.random(n) < 0.6, 7.0, np.rint(rng.normal(7, 300, n))), rng.lognormal(0, 3, n)),
+        None: (np.arange(float(n)), np.geomspace(1e-12, 1e-9, n)),
+    }
+    columns = [np.repeat(list(groups), n), *map(np.concatenate, zip(*groups.values()))]
+    records = spark.createDataFrame(pa.table(columns, ["g", "x", "w"])).repartition(3)
+    with settings(spark, {TASK_ROWS: "15000"}):
+        found = approximate_weighted_quantiles(records, ["g"], "x", "w", shares, rank_error=0.01).collect()
+    assert {row.g: row.n for row in found} == dict.fromkeys(groups, n)
+    for row in found:
+        assert row.quantiles == sorted(row.quantiles)
+        for share, quantile in zip(shares, row.quantiles):
+            assert_weighted_rank(*groups[row.g], quantile, share, 0.01)
+
+
+def test_a_summary_does_not_grow_with_the_distinct_values(spark):
+    records = spark.range(0, 300_000, 1, 2).selectExpr("0 AS g", "id AS x", "1 + id % 5 AS w")
+    assert weighted_summary(records, ["g"], "x", "w", rank_error=0.01).count() <= 2 * 301

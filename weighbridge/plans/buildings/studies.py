@@ -25,6 +25,7 @@ from weighbridge.operators.estimation import (
     without_noise,
 )
 from weighbridge.operators.imputation import cross_fitted_predictions
+from weighbridge.operators.quantile_summary import approximate_weighted_quantiles
 from weighbridge.operators.regression import additive_fit, survey_line
 from weighbridge.operators.reshape import fan_out
 from weighbridge.operators.weighted import weighted_mean, weighted_quantiles
@@ -149,16 +150,11 @@ def building_area_quantiles_approx(
 ) -> DataFrame:
     """Weighted percentiles of reported floor area per activity, to see how far large buildings dominate.
 
-    Spark's quantile sketches take no weights, so these come from a weighted histogram of the
-    distinct areas. They are in fact exact, although one percent in rank is all that is promised.
+    Each is the area of a real building, within half a percent of its rank by weight.
     """
-    histogram = (
-        read_reported(spark, data_dir, ["sqft"], "pba", "sqft", "finalwt")
-        .where("sqft IS NOT NULL AND finalwt > 0")
-        .groupBy("pba", "sqft")
-        .agg(F.count("*").alias("n"), F.sum("finalwt").alias("weight"))
-    )
-    quantiles = weighted_quantiles(histogram, ["pba"], "sqft", [percent / 100 for percent in percents])
+    buildings = read_reported(spark, data_dir, ["sqft"], "pba", "sqft", "finalwt")
+    shares = [percent / 100 for percent in percents]
+    quantiles = approximate_weighted_quantiles(buildings, ["pba"], "sqft", "finalwt", shares, rank_error=0.005)
     pairs = F.inline(F.arrays_zip(F.lit(list(percents)), "quantiles")).alias("pct", "sqft_at")
     return quantiles.select("pba", "n", pairs).select("pba", "pct", "n", "sqft_at")
 

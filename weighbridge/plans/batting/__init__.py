@@ -11,7 +11,7 @@ from weighbridge.plans.batting.questions import (
     batting_sum_of_stint_averages,
     batting_twenty_twenty_seasons,
 )
-from weighbridge.plans.batting.sql_access import answer_by_sql, batting_sql_table, batting_sql_text
+from weighbridge.plans.batting.sql_access import answer_by_sql, batting_sql_table, batting_sql_text, batting_table_name
 
 __all__ = [
     "answer_by_sql",
@@ -25,5 +25,6 @@ __all__ = [
     "batting_stint_average",
     "batting_stint_list",
     "batting_sum_of_stint_averages",
+    "batting_table_name",
     "batting_twenty_twenty_seasons",
 ]

@@ -8,10 +8,12 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weighbridge.sources.files import Folder
 from weighbridge.sources.outputs import Output
 from weighbridge.sources.schemas import BATTING
 from weighbridge.sources.tables import read_table
 from weighbridge.sql_text import sql_of
+from weighbridge.workspace import shared_folder
 
 _ROWS_PER_SEASON = """
     SELECT yearid, count(*) AS n_rows, count(playerid) AS n_named FROM IDENTIFIER(:name) GROUP BY yearid
@@ -39,19 +41,29 @@ def answer_by_sql(spark: SparkSession, data_dir: str, question: Callable) -> Dat
     return batting_sql_text(spark, data_dir, sql_of(question))
 
 
+def batting_table_name(spark: SparkSession, folder: str) -> str:
+    """The default name of the table from or in a folder: ``batting_``, the folder's name, and a digest of its path."""
+    uri = Folder(spark, folder).uri()
+    readable = re.sub("[^a-z0-9]+", "_", uri.rsplit("/", 1)[1].lower())[:60]
+    return f"batting_{readable}_{hashlib.sha256(uri.encode()).hexdigest()[:10]}"
+
+
 def batting_sql_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None
 ) -> DataFrame:
     """Store the records once as a named table, and count by SQL what it holds per season.
 
-    The files go to ``batting_table``, and the name enters the catalog only when they are
-    finished. It defaults to ``batting_`` and a digest of that folder. A table of the same
-    name over other files is never replaced.
+    The name defaults to :func:`batting_table_name` of ``output_dir``, or else of ``data_dir``, so
+    a rerun finds the table and another source never does. It enters the catalog only when the
+    files are finished. A table of the same name over other files is never replaced.
     """
-    output = Output(spark, output_dir, "batting_table")
-    name = name or f"batting_{hashlib.sha256(output.folder.path.encode()).hexdigest()[:12]}"
+    default_name = batting_table_name(spark, output_dir or data_dir)
+    name = name or default_name
     if not re.fullmatch(r"\w+(\.\w+){0,2}", name):
         raise ValueError(f"{name!r} is not a plain table name")
+    if name == default_name and spark.catalog.tableExists(name):
+        return spark.sql(_ROWS_PER_SEASON, args={"name": name})
+    output = Output(spark, output_dir or f"{shared_folder(spark)}/{default_name}", "batting_table")
     path = output.build_once(lambda path: read_table(spark, data_dir, BATTING).write.parquet(path))
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path, "parquet", BATTING.schema)

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import add_file, assert_rows, parquet_reads
 from weighbridge.sources import keyed
 from weighbridge.sources.delimited import read_delimited, write_delimited
 from weighbridge.sources.outputs import Output
-from weighbridge.sources.schemas import BATTING
+from weighbridge.sources.schemas import BATTING, TREE_READINGS
 from weighbridge.sources.tables import read_table
 from weighbridge.sources.text_lines import read_lines
 from weighbridge.workspace import measure, shared_folder
@@ -83,11 +83,11 @@ def test_a_stopped_write_leaves_the_earlier_output_in_force(spark, tmp_path):
 
 
 def counter(spark, folder):
-    return keyed.KeyedTable(spark, folder, "counts", ["k"], "k string, n bigint")
+    return keyed.KeyedTable(keyed.BatchLog(spark, folder, "counts"), ["k"], "k string, n bigint")
 
 
 def add(table, batch, rows):
-    changes = table.spark.createDataFrame(rows, table.schema).coalesce(1)
+    changes = table.log.spark.createDataFrame(rows, table.schema).coalesce(1)
     table.upsert(changes, batch, lambda both: both.groupBy("k").agg(F.sum("n").alias("n")))
 
 
@@ -101,11 +101,34 @@ def test_a_batch_is_applied_once_and_an_older_one_is_refused(spark, tmp_path):
 
 
 def test_compaction_keeps_all_rows_and_removes_only_versions_of_the_same_run(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
     add(counter(spark, tmp_path), 0, [("early", 1)])
     table = counter(spark, tmp_path)
-    of_earlier_run = table.output.latest()
+    of_earlier_run = table.log.output.latest()
     for batch in range(1, 8):
         add(table, batch, [("often", 1)])
     assert_rows(table.read(), [("early", 1), ("often", 7)])
-    assert Path(of_earlier_run).exists() and len(table.output.finished()) == 5
+    assert Path(of_earlier_run).exists() and len(table.log.output.finished()) <= 4
+
+
+def test_a_batch_reads_and_rewrites_only_the_parts_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 1)
+    table = counter(spark, tmp_path)
+    table.upsert(spark.range(80_000).selectExpr("string(id) AS k", "1L AS n"), 0)
+    with parquet_reads() as paths:
+        add(table, 1, [("17", 5)])
+    assert len(set(paths)) == 1 and spark.read.parquet(paths[0]).count() < 11_000
+    assert spark.read.parquet(f"{table.log.output.latest()}/rows").count() < 11_000
+    assert_rows(table.read().selectExpr("count(1)", "sum(n)"), [(80_000, 80_005)])
+
+
+@pytest.mark.parametrize("only_spark_reads", [False, True])
+def test_a_column_is_missed_in_any_one_file_of_any_store(spark, tmp_path, only_spark_reads):
+    folder = tmp_path / "in coming"
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./root", tmp_path.as_uri())
+    data_dir = "viewfs://test/root/in coming" if only_spark_reads else str(folder)
+    add_file(folder, TREE_READINGS, [{"reading_id": 1}])
+    assert read_table(spark, data_dir, TREE_READINGS).count() == 1
+    add_file(folder, TREE_READINGS.only("reading_id", "tree", "circumference", "measured_at"), [{"reading_id": 2}])
+    with pytest.raises(ValueError, match=r"part-001.parquet lacks column\(s\) age$"):
+        read_table(spark, data_dir, TREE_READINGS)

@@ -2,13 +2,24 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import DELIVERED_FILES, awkward_rows
-from tests.support import add_file, assert_matches_sql, assert_rows, stop_after_finishing, stop_before_finishing
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    parquet_reads,
+    stop_after_finishing,
+    stop_before_finishing,
+)
 from weighbridge import streaming
 from weighbridge.sources import schemas
+from weighbridge.sources.outputs import Output
+from weighbridge.streaming.runner import Feed, run
 
 STREAMED_TABLES = {
     streaming.stream_building_use: [schemas.BUILDINGS],
@@ -86,3 +97,36 @@ def test_lines_wait_for_their_header_and_are_stored_by_name(spark, tmp_path):
     assert_rows(log.accepted().drop("record").union(log.rejected().select("file_name", "line_no")), later)
     record = log.accepted().where("file_name = 'a/plain.csv' AND line_no = 4").first().record
     assert record == {"DOEID": "2", "REGIONC": None, "TEMPHOME": None, "NWEIGHT": "-3", "BRRWT1": 'a "b", c'}
+
+
+def test_the_ingest_reads_only_the_waiting_lines_that_a_batch_releases(spark, tmp_path):
+    log = streaming.IngestLog(spark, tmp_path)
+
+    def take_in(batch, *line):
+        with parquet_reads() as paths:
+            log.take_in(spark.createDataFrame([line], "file_name string, line_no bigint, line_text string"), batch)
+        return [path for path in paths if "/lines/" in path]
+
+    assert not [path for batch in range(4) for path in take_in(batch, f"file {batch}", 2, "7")]
+    (released,) = take_in(4, "file 2", 1, "DOEID")
+    assert released.endswith("batch-2/lines/status=waiting")
+    assert not take_in(5, "file 2", 3, "8")
+    assert_rows(log.accepted().drop("record"), [("file 2", 2), ("file 2", 3)])
+
+
+@pytest.mark.parametrize("name", ["household_lines", "household_lines.csv"])
+def test_a_stream_refuses_input_that_is_not_parquet(spark, tmp_path, name):
+    (tmp_path / name).mkdir()
+    with pytest.raises(ValueError, match="only Parquet"):
+        streaming.stream_household_ingest(spark, str(tmp_path))
+
+
+def test_a_file_without_a_declared_column_stops_a_stream_whenever_it_comes(spark, tmp_path):
+    add_file(tmp_path, schemas.BATTING, [{"stint": 1}])
+    feed = Feed(spark, str(tmp_path), streaming.Pace(every="200 milliseconds"))
+    arrivals = feed.read(schemas.BATTING.only("playerid", "yearid", "hr", "sb"))
+    add_file(tmp_path, schemas.BATTING.only("playerid", "yearid", "hr"), [{"yearid": 2001}])
+    with pytest.raises(StreamingQueryException, match=r"part-001.parquet lacks column\(s\) sb"):
+        run(arrivals, "append", mock.Mock(side_effect=AssertionError), Output(spark, tmp_path, "out"), feed)
+    with pytest.raises(ValueError, match=r"part-001.parquet lacks column\(s\) sb"):
+        streaming.stream_twenty_twenty(spark, str(tmp_path))

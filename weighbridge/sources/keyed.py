@@ -1,104 +1,160 @@
-"""A Parquet table with one current row per key, changed in numbered batches."""
+"""Parquet tables with one current row per key, changed in numbered batches by a single writer.
+
+Keys are hashed into a fixed number of parts. A part is a few layers of files, each sorted by key,
+of which the last that has a key holds its row. A batch reads only the parts it touches and adds
+a layer to them; a part with too many layers is rewritten as one. Every version lists the layers
+in force in its manifest, so a batch takes effect in one step and nothing else has to be listed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import copy
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from itertools import zip_longest
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weighbridge.operators.joins import null_safe_join
+from weighbridge.session import shuffle_partitions
+from weighbridge.sources.files import Folder
 from weighbridge.sources.outputs import Output
+from weighbridge.workspace import checkpoint
+
+Combine = Callable[[DataFrame], DataFrame]
+
+MAX_LAYERS = 8
+_MANIFEST = "manifest.json"
+
+
+class Commit(NamedTuple):
+    """A version that is being written."""
 
-# A batch writes only the rows it changes. Every so many batches the whole table is written anew.
-COMPACT_EVERY = 16
+    path: str
+    layers: dict[str, list[list[str]]]  # For each table and part, the versions that hold its layers.
 
+    @property
+    def version(self) -> str:
+        return self.path.rsplit("/", 1)[1]
 
-def batch_number(version: str) -> int:
-    return int(version.rsplit("-", 1)[1])
 
+class BatchLog:
+    """The batches applied to one output. Unless ``keep_all`` is set, it removes its own superseded versions."""
 
-def already_applied(versions: Sequence[str], batch: int) -> bool:
-    """Whether ``batch`` is the last finished one, offered again after a stop."""
-    last = batch_number(versions[-1]) if versions else -1
-    if batch < last:
-        raise ValueError(f"batch {batch} comes after batch {last}: {versions[-1]} was fed from another checkpoint")
-    return batch == last
+    def __init__(self, spark: SparkSession, output_dir: str | None, name: str, keep_all: bool = False):
+        self.spark, self.output, self._keep_all = spark, Output(spark, output_dir, name), keep_all
+        self._written: dict | None = None
+
+    def manifest(self) -> dict:
+        if self._written:
+            return self._written
+        latest = self.output.latest()
+        return json.loads(Folder(self.spark, latest).read_text(_MANIFEST)) if latest else {"batch": -1, "layers": {}}
+
+    def next_batch(self) -> int:
+        return self.manifest()["batch"] + 1
+
+    def is_applied(self, batch: int) -> bool:
+        """Whether ``batch`` is the last finished one, offered again after a stop."""
+        last = self.manifest()["batch"]
+        if batch < last:
+            raise ValueError(f"batch {batch} comes after {last}: {self.output.folder.path} had another checkpoint")
+        return batch == last
+
+    @contextmanager
+    def commit(self, batch: int) -> Iterator[Commit]:
+        """All that is written in the block takes effect together, if the block ends without an error."""
+        before = self.manifest()["layers"]
+        with self.output.new_version(f"batch-{batch}") as path:
+            commit = Commit(path, copy.deepcopy(before))
+            yield commit
+            manifest = {"batch": batch, "layers": commit.layers}
+            Folder(self.spark, path).write_text(_MANIFEST, json.dumps(manifest))
+        self._written = manifest
+        if not self._keep_all:
+            # What the batch before refers to stays, for readers that are still under way.
+            parts = (part for layers in (before, commit.layers) for table in layers.values() for part in table)
+            self.output.discard_own_versions(keep=2, in_use={version for part in parts for version in part})
 
 
 class KeyedTable:
-    """Upserts for a single writer. Applying a batch a second time changes nothing."""
+    """A table of a :class:`BatchLog`. ``n_parts`` is fixed by the first batch, by default as the shuffle partitions."""
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, name: str, keys: Sequence[str], schema: str):
-        self.spark, self.keys, self.schema = spark, list(keys), schema
-        self.output = Output(spark, output_dir, name)
+    def __init__(self, log: BatchLog, keys: Sequence[str], schema: str, name: str = "rows", n_parts: int | None = None):
+        self.log, self.keys, self.schema, self.name = log, list(keys), schema, name
+        self._n_parts = n_parts or shuffle_partitions(log.spark)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest([self._rows(version) for version in self._live_versions()] or [self._rows()])
+        parts = self._parts()
+        return self._newest(self._layers(parts, range(len(parts))))
 
-    def next_batch(self) -> int:
-        latest = self.output.latest()
-        return batch_number(latest) + 1 if latest else 0
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``, read from their parts and their range of keys only."""
+        return self._look_up(wanted, self._parts())[0]
 
-    def read_beside(self, name: str, schema: str) -> DataFrame | None:
-        """A table that the last batch stored through ``beside``."""
-        latest = self.output.latest()
-        return self.spark.read.schema(schema).parquet(f"{latest}/{name}") if latest else None
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        batch: int,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        beside: Mapping[str, DataFrame] | None = None,
-    ) -> None:
+    def upsert(self, changes: DataFrame, batch: int, combine: Combine | None = None) -> None:
+        """Apply :meth:`write` as a batch of its own. Applying a batch a second time changes nothing."""
+        if self.log.is_applied(batch):
+            # A stateful stream saves its state only when the batch is read to its end.
+            changes.write.format("noop").mode("append").save()
+            return
+        with self.log.commit(batch) as commit:
+            self.write(commit, changes, combine)
+
+    def write(self, commit: Commit, changes: DataFrame, combine: Combine | None = None) -> None:
         """Store ``changes``, which hold one row per key.
 
         They replace the stored rows of their keys; or, with ``combine``, both are handed to that
-        function to be reduced to one row per key. Tables in ``beside`` take effect in the same step.
+        function to be reduced to one row per key.
         """
-        live = self._live_versions()
-        if already_applied(live, batch):
-            # A stateful stream saves its state only when the batch is read to its end.
-            changes.write.format("noop").mode("append").save()
-            return
-        stored = [self._rows(version) for version in live]
-        if combine is None or not stored:
-            self._write(stored, changes, batch, beside or {})
-            return
-        changes.persist()
-        try:
-            touched = self._newest(stored, only=changes.select(*self.keys))
-            self._write(stored, combine(touched.unionByName(changes)), batch, beside or {})
-        finally:
-            changes.unpersist()
-
-    def replace(self, rows: DataFrame, batch: int) -> None:
-        """Make ``rows`` the whole table."""
-        self._write([], rows, batch, {})
-
-    def _write(self, stored: list[DataFrame], rows: DataFrame, batch: int, beside: Mapping[str, DataFrame]) -> None:
-        whole = len(stored) % COMPACT_EVERY == 0
-        if whole:
-            rows = self._newest([*stored, rows])
-        with self.output.new_version(f"{'whole' if whole else 'changes'}-{batch}") as path:
-            for name, table in {"rows": rows, **beside}.items():
-                table.write.parquet(f"{path}/{name}")
-        # One superseded generation stays for readers that are still under way.
-        self.output.discard_own_versions(keep=2 * COMPACT_EVERY)
-
-    def _live_versions(self) -> list[str]:
-        versions = self.output.finished()
-        wholes = [i for i, version in enumerate(versions) if version.rsplit("-", 2)[1] == "whole"]
-        return versions[wholes[-1] :] if wholes else []
-
-    def _rows(self, *versions: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{version}/rows" for version in versions))
+        parts = commit.layers.setdefault(self.name, [[] for _ in range(self._n_parts)])
+        full = []
+        if any(parts):
+            changes = checkpoint(changes)
+            stored, touched = self._look_up(changes, parts)
+            changes = combine(stored.unionByName(changes)) if combine else changes
+            full = [part for part in touched if len(parts[part]) >= MAX_LAYERS]
+        (
+            self._newest([*self._layers(parts, full), changes])
+            .withColumn("_part", self._part_of(len(parts)))
+            .hint("rebalance", "_part")
+            .sortWithinPartitions("_part", *self.keys)
+            .write.partitionBy("_part")
+            .parquet(f"{commit.path}/{self.name}")
+        )
+        for folder in Folder(self.log.spark, f"{commit.path}/{self.name}").glob("_part=*"):
+            part = int(folder.partition("=")[2])
+            parts[part] = [commit.version] if part in full else [*parts[part], commit.version]
+
+    def _parts(self) -> list[list[str]]:
+        return self.log.manifest()["layers"].get(self.name, [])
+
+    def _part_of(self, n_parts: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), n_parts)
+
+    def _look_up(self, wanted: DataFrame, parts: list[list[str]]) -> tuple[DataFrame, list[int]]:
+        if not any(parts):
+            return self._newest([]), []
+        first = F.col(self.keys[0])
+        touched, low, high = wanted.agg(F.collect_set(self._part_of(len(parts))), F.min(first), F.max(first)).first()
+        layers = [layer.where(first.isNull() | first.between(low, high)) for layer in self._layers(parts, touched)]
+        return self._newest(layers, only=wanted.select(*self.keys)), touched
+
+    def _layers(self, parts: list[list[str]], chosen: Iterable[int]) -> list[DataFrame]:
+        """The oldest layer of all chosen parts as one table, then their second oldest, and so on."""
+        root = self.log.output.folder
+        paths = ([root.child(f"{version}/{self.name}/_part={part}") for version in parts[part]] for part in chosen)
+        return [self.log.spark.read.schema(self.schema).parquet(*filter(None, layer)) for layer in zip_longest(*paths)]
 
     def _newest(self, layers: Sequence[DataFrame], only: DataFrame | None = None) -> DataFrame:
         """Each key's row from the last layer that has it. A key has at most one row per layer."""
+        if not layers:
+            return self.log.spark.read.schema(self.schema).parquet().limit(0)
         rows = reduce(DataFrame.unionByName, (layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers)))
         if only is not None:
             rows = null_safe_join(rows, only, self.keys, "left_semi")

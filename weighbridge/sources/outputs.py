@@ -8,7 +8,7 @@ nothing. It takes no rename, and so works on object stores too.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -30,6 +30,7 @@ class Output:
     def __init__(self, spark: SparkSession, output_dir: str | None, name: str):
         self.folder = Folder(spark, job_folder(spark, output_dir, name))
         self._made_here: list[str] = []
+        self._number = 0
 
     def finished(self) -> list[str]:
         """Paths of the finished versions, oldest first."""
@@ -47,8 +48,8 @@ class Output:
     @contextmanager
     def new_version(self, tag: str = "run") -> Iterator[str]:
         """Give a new path to write under. It takes effect if the block ends without an error."""
-        number = 1 + max((int(name[1:10]) for name in self.folder.glob(_VERSION)), default=0)
-        name = f"v{number:09d}-{uuid.uuid4().hex[:8]}-{tag}"
+        self._number = 1 + (self._number or max((int(name[1:10]) for name in self.folder.glob(_VERSION)), default=0))
+        name = f"v{self._number:09d}-{uuid.uuid4().hex[:8]}-{tag}"
         yield self.folder.child(name)
         self.folder.touch(f"{name}/{FINISHED}")
         self._made_here.append(name)
@@ -61,10 +62,12 @@ class Output:
                 write(path)
         return path
 
-    def discard_own_versions(self, keep: int) -> None:
-        """Remove all but the last ``keep`` of the versions that this very object wrote."""
-        while len(self._made_here) > keep:
-            self.folder.remove(self._made_here.pop(0))
+    def discard_own_versions(self, keep: int, in_use: Container[str]) -> None:
+        """Remove the versions that this very object wrote, except the last ``keep`` and those still in use."""
+        for name in self._made_here[:-keep]:
+            if name not in in_use:
+                self.folder.remove(name)
+                self._made_here.remove(name)
 
 
 def save(df: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.plans.batting.questions import IS_MODERN, IS_TWENTY_TWENTY
-from weighbridge.sources.keyed import KeyedTable
+from weighbridge.sources.keyed import BatchLog, KeyedTable
 from weighbridge.sources.schemas import BATTING
-from weighbridge.sources.tables import stream_table
-from weighbridge.streaming.runner import CATCH_UP, Pace, large_state, run
+from weighbridge.streaming.runner import CATCH_UP, Feed, Pace, large_state, run
 
 _SEASON = ("playerid", "yearid")
+_TOTALS = "playerid string, yearid int, hr bigint, sb bigint"
 
 
 def stream_twenty_twenty(
@@ -23,9 +23,10 @@ def stream_twenty_twenty(
     a qualification; every season that may once have qualified is therefore kept up to date,
     and those that no longer do are left out on reading.
     """
-    table = KeyedTable(spark, output_dir, "twenty_twenty", _SEASON, "playerid string, yearid int, hr bigint, sb bigint")
+    table = KeyedTable(BatchLog(spark, output_dir, "twenty_twenty"), _SEASON, _TOTALS)
+    feed = Feed(spark, data_dir, pace)
     seasons = (
-        stream_table(spark, data_dir, BATTING.only(*_SEASON, "hr", "sb"), pace.files_per_batch)
+        feed.read(BATTING.only(*_SEASON, "hr", "sb"))
         .where(f"{IS_MODERN} AND playerid IS NOT NULL")
         .groupBy(*_SEASON)
         .agg(
@@ -36,5 +37,5 @@ def stream_twenty_twenty(
         .where("before_corrections >= 20")
         .drop("before_corrections")
     )
-    run(seasons, "update", table.upsert, table.output, pace, large_state(spark))
+    run(seasons, "update", table.upsert, table.log.output, feed, large_state(spark))
     return table.read().where(IS_TWENTY_TWENTY)

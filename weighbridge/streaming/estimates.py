@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.operators.cleaning import drop_imputed
-from weighbridge.operators.design import LongReplicates
+from weighbridge.operators.design import WideReplicates
 from weighbridge.operators.estimation import FIGURES, replicate_errors, replicate_means, with_interval
+from weighbridge.operators.joins import lookup_join
 from weighbridge.plans.buildings.records import (
     CELL,
     REPORT_DESIGN,
@@ -17,23 +18,35 @@ from weighbridge.plans.buildings.records import (
     with_activity_code,
 )
 from weighbridge.plans.homes.estimates import AREA
-from weighbridge.sources.keyed import KeyedTable
+from weighbridge.sources.keyed import BatchLog, KeyedTable
 from weighbridge.sources.schemas import BUILDINGS, HOME_REPLICATES, HOME_WAVES
-from weighbridge.sources.tables import read_table, stream_table
-from weighbridge.streaming.runner import CATCH_UP, Pace, run, small_state
-from weighbridge.workspace import checkpoint
+from weighbridge.sources.tables import read_table
+from weighbridge.streaming.runner import CATCH_UP, Feed, Pace, partitioned_state, run
 
 _BUILDING_USE = "cendiv int, pba int, n bigint, est double, se double, lwr double, upr double"
-_TV_ERRORS = "survey_year int, division string, rurality string, n_repl bigint, est double, se double"
+_HOME, _TV_GROUP = ("id", "survey_year"), ("survey_year", *AREA)
+_TV_HOMES = HOME_WAVES.only(*_HOME, *AREA, "w", "tv_n")
+_TV_ERRORS = (
+    "survey_year int, division string, rurality string, n_repl bigint, est double, se double,"
+    " totals array<struct<replicate: int, weight: double, sets: double>>"
+)
 
 
 def stream_building_use(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Keep ``building_use``, the share of the week in use with its interval, while buildings arrive."""
-    table = KeyedTable(spark, output_dir, "building_use", CELL, _BUILDING_USE)
+    """Keep ``building_use``, the share of the week in use with its interval, while buildings arrive.
+
+    The state is small, so fewer ``state_partitions`` than the session's shuffle partitions save files.
+    """
+    table = KeyedTable(BatchLog(spark, output_dir, "building_use"), CELL, _BUILDING_USE, n_parts=1)
+    feed = Feed(spark, data_dir, pace)
     source = BUILDINGS.only(*CELL, "wkhrs", "zwkhrs", "zsqft", *WEIGHTS)
-    arrivals = with_activity_code(stream_table(spark, data_dir, source, pace.files_per_batch))
+    arrivals = with_activity_code(feed.read(source))
     buildings = of_chosen_activities(drop_imputed(arrivals, ["wkhrs", "sqft"]))
 
     def store(means: DataFrame, batch: int) -> None:
@@ -42,29 +55,41 @@ def stream_building_use(
         table.upsert(estimates.select(*CELL, "n", *FIGURES), batch)
 
     running_means = replicate_means(buildings, REPORT_DESIGN, F.expr(WEEK_SHARE), CELL)
-    run(running_means, "update", store, table.output, pace, small_state(spark))
+    run(running_means, "update", store, table.log.output, feed, partitioned_state(state_partitions))
     return table.read()
 
 
 def stream_tv_count_errors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``tv_count_errors`` current while replicate weights arrive for homes already on file."""
-    groups = ["survey_year", *AREA]
-    table = KeyedTable(spark, output_dir, "tv_count_errors", groups, _TV_ERRORS)
-    homes = read_table(spark, data_dir, HOME_WAVES).where("tv_n IS NOT NULL AND w > 0")
-    weights = stream_table(spark, data_dir, HOME_REPLICATES, pace.files_per_batch).where("w IS NOT NULL")
-    design = LongReplicates(weight="w", table=weights, on=["id", "survey_year"], replicate="repl", missing="skip")
+    """Keep ``tv_count_errors`` current while replicate weights arrive for homes already on file.
 
-    def means(rows: DataFrame, replicate: str) -> DataFrame:
-        figures = ["count(1) AS n", "0L AS n_unmatched", "try_divide(sum(w * tv_n), sum(w)) AS estimate"]
-        return rows.groupBy(*groups, F.expr(f"{replicate} AS replicate")).agg(*map(F.expr, figures))
+    The homes are stored by key on the first run, as ``tv_count_homes``. A batch looks up its own
+    homes there, and rewrites only their groups, each of which carries its totals per replicate.
+    """
+    homes = KeyedTable(BatchLog(spark, output_dir, "tv_count_homes"), _HOME, _TV_HOMES.ddl)
+    if not homes.log.is_applied(0):
+        homes.upsert(read_table(spark, data_dir, _TV_HOMES).where("tv_n IS NOT NULL AND w > 0"), 0)
+    table = KeyedTable(BatchLog(spark, output_dir, "tv_count_errors"), _TV_GROUP, _TV_ERRORS)
+    feed = Feed(spark, data_dir, pace)
 
-    full_sample = checkpoint(means(homes, "int(NULL)"))
+    def store(weights: DataFrame, batch: int) -> None:
+        own_homes = homes.look_up(weights.select(*_HOME).distinct()).drop("w")
+        rows = lookup_join(weights, own_homes, _HOME, "inner", spread_by=["repl"])
+        if batch == 0:
+            rows = rows.unionByName(homes.read(), allowMissingColumns=True)
+        totals = rows.selectExpr(*_TV_GROUP, "repl AS replicate", "w AS weight", "w * tv_n AS sets")
+        table.upsert(_tv_errors(totals), batch, lambda both: _tv_errors(both.select(*_TV_GROUP, F.inline("totals"))))
 
-    def store(replicates: DataFrame, batch: int) -> None:
-        errors = replicate_errors(replicates.unionByName(full_sample), design, groups)
-        table.replace(errors.where("n_repl > 0").select(*groups, "n_repl", "est", "se"), batch)
+    arrivals = feed.read(HOME_REPLICATES).where("w IS NOT NULL")
+    run(arrivals, "append", store, table.log.output, feed)
+    return table.read().where("n_repl > 0").drop("totals")
 
-    run(means(weights.join(homes.drop("w"), list(design.on)), "repl"), "complete", store, table.output, pace)
-    return table.read()
+
+def _tv_errors(totals: DataFrame) -> DataFrame:
+    """Each group's figures, and its summed ``totals`` per replicate; a null replicate is the full sample."""
+    sums = totals.groupBy(*_TV_GROUP, "replicate").agg(F.expr("sum(weight) AS weight"), F.expr("sum(sets) AS sets"))
+    means = sums.selectExpr("*", "try_divide(sets, weight) AS estimate", "0L AS n", "0L AS n_unmatched")
+    design = WideReplicates(weight="weight", columns=(), missing="skip")
+    gathered = {"totals": "collect_list(struct(replicate, weight, sets))"}
+    return replicate_errors(means, design, _TV_GROUP, also=gathered).drop("n", "n_unmatched")

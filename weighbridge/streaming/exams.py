@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.plans.exams.persons import HAS_COLLEGE, IS_COMPLETE, IS_EXAMINED, IS_UNDER_20
-from weighbridge.sources.keyed import KeyedTable
+from weighbridge.sources.keyed import BatchLog, KeyedTable
 from weighbridge.sources.schemas import DENTAL_EXAMS, RESPONDENTS
-from weighbridge.sources.tables import stream_table
-from weighbridge.streaming.runner import CATCH_UP, Pace, large_state, run
+from weighbridge.streaming.runner import CATCH_UP, Feed, Pace, large_state, run
 
 _GROUPS = ("under_20", "college")
 _COUNTS = "under_20 boolean, college boolean, n_complete bigint, n_missing bigint"
@@ -23,14 +22,15 @@ def stream_exam_completion(
     Either may come first and any time later, so there is no watermark: a few bytes of state per
     person say when each was seen. A batch adds only its own changes to the stored counts.
     """
-    table = KeyedTable(spark, output_dir, "exam_completion", _GROUPS, _COUNTS)
+    table = KeyedTable(BatchLog(spark, output_dir, "exam_completion"), _GROUPS, _COUNTS, n_parts=1)
+    feed = Feed(spark, data_dir, pace)
     persons = (
-        stream_table(spark, data_dir, RESPONDENTS, pace.files_per_batch)
+        feed.read(RESPONDENTS)
         .where(IS_EXAMINED)
         .selectExpr("seqn", f"{IS_UNDER_20} AS under_20", f"{HAS_COLLEGE} AS college", "current_timestamp() AS listed")
     )
     exams = (
-        stream_table(spark, data_dir, DENTAL_EXAMS, pace.files_per_batch)
+        feed.read(DENTAL_EXAMS)
         .where(IS_COMPLETE)
         .selectExpr("seqn", "current_timestamp() AS examined")
     )
@@ -56,7 +56,7 @@ def stream_exam_completion(
     def store(rows: DataFrame, batch: int) -> None:
         table.upsert(_added(rows), batch, combine=_added)
 
-    run(changes, "update", store, table.output, pace, large_state(spark))
+    run(changes, "update", store, table.log.output, feed, large_state(spark))
     return table.read().selectExpr("*", "100D * n_complete / (n_complete + n_missing) AS pct_complete")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,14 @@ from weighbridge.functions.parsing import field_value, identifier
 from weighbridge.operators.joins import lookup_join
 from weighbridge.operators.lines import header_names, split_lines, values_at
 from weighbridge.operators.reshape import stack
-from weighbridge.sources.keyed import already_applied
-from weighbridge.sources.outputs import Output
+from weighbridge.sources.keyed import BatchLog, KeyedTable
 from weighbridge.sources.schemas import HOUSEHOLD_LINES
-from weighbridge.sources.tables import stream_table
-from weighbridge.streaming.runner import CATCH_UP, Pace, run
+from weighbridge.streaming.runner import CATCH_UP, Feed, Pace, run
+from weighbridge.workspace import checkpoint
 
 _LINE = ("file_name", "line_no", "line_text")
 _LOGGED = "file_name string, line_no bigint, line_text string, reason string, record map<string, string>"
+_FILES = "file_name string, header string, waiting_in array<string>"
 
 
 def stream_household_ingest(
@@ -28,8 +30,9 @@ def stream_household_ingest(
     :class:`IngestLog` reads what was stored.
     """
     log = IngestLog(spark, output_dir)
-    lines = stream_table(spark, data_dir, HOUSEHOLD_LINES.only(*_LINE), pace.files_per_batch)
-    run(lines, "append", log.take_in, log.output, pace)
+    feed = Feed(spark, data_dir, pace)
+    lines = feed.read(HOUSEHOLD_LINES.only(*_LINE))
+    run(lines, "append", log.take_in, log.output, feed)
     return log.counts()
 
 
@@ -38,12 +41,14 @@ class IngestLog:
 
     A batch is a single write with the parts ``header``, ``accepted``, ``rejected`` and
     ``waiting``; the last holds lines that came before their header. They are checked in the batch
-    that brings it.
+    that brings it. A keyed table holds each file's header, or else the batches in which its lines
+    wait, so that a batch reads nothing of the log but the waiting lines it releases.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
-        self.spark = spark
-        self.output = Output(spark, output_dir, "household_ingest")
+        self.spark, self._batches = spark, BatchLog(spark, output_dir, "household_ingest", keep_all=True)
+        self.output = self._batches.output
+        self._files = KeyedTable(self._batches, ["file_name"], _FILES, "files")
 
     def accepted(self) -> DataFrame:
         """Each sound line once, with its ``record``: the values by column name, null where missing."""
@@ -68,20 +73,32 @@ class IngestLog:
 
     def take_in(self, lines: DataFrame, batch: int) -> None:
         """Check and store a batch, along with the waiting lines whose header it brings."""
-        versions = self.output.finished()
-        if already_applied(versions, batch):
+        if self._batches.is_applied(batch):
             return
-        headers = lines.where("line_no = 1")
-        if versions:
-            waiting, earlier = (self._logged(status).select(*_LINE) for status in ("waiting", "header"))
-            released = lookup_join(waiting, headers.select("file_name"), ["file_name"], "inner", spread_by=["line_no"])
-            headers = headers.unionByName(earlier.join(lines.select("file_name").distinct(), "file_name"))
-            lines = lines.unionByName(released)
-        with self.output.new_version(f"batch-{batch}") as path:
-            _checked(lines, headers).write.partitionBy("status").parquet(path)
+        arrived = checkpoint(lines.groupBy("file_name").agg(F.expr("max(if(line_no = 1, line_text, NULL)) AS header")))
+        stored = self._files.look_up(arrived).withColumnRenamed("header", "earlier")
+        files = checkpoint(
+            arrived.join(stored, "file_name", "left").selectExpr(
+                "file_name", "coalesce(earlier, header) AS header", "coalesce(waiting_in, array()) AS waiting_in"
+            )
+        )
+        headed = files.where("header IS NOT NULL")
+        if versions := headed.select(F.explode("waiting_in")).distinct().collect():
+            paths = [self.output.folder.child(f"{version}/lines/status=waiting") for (version,) in versions]
+            freed = headed.where("size(waiting_in) > 0").select("file_name")
+            waiting = self._read(paths).select(*_LINE)
+            lines = lines.unionByName(lookup_join(waiting, freed, ["file_name"], "inner", spread_by=["line_no"]))
+        with self._batches.commit(batch) as commit:
+            checked = _checked(lines, headed.withColumnRenamed("header", "line_text"))
+            checked.write.partitionBy("status").parquet(f"{commit.path}/lines")
+            waiting_in = F.when(F.isnull("header"), F.array_append("waiting_in", commit.version)).otherwise(F.array())
+            self._files.write(commit, files.withColumn("waiting_in", waiting_in))
 
     def _logged(self, status: str) -> DataFrame:
-        return self.spark.read.schema(_LOGGED).parquet(*self.output.finished_parts(f"status={status}"))
+        return self._read(self.output.finished_parts(f"lines/status={status}"))
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(_LOGGED).parquet(*paths)
 
 
 def _checked(lines: DataFrame, headers: DataFrame) -> DataFrame:

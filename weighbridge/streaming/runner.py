@@ -10,8 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighbridge.session import shuffle_partitions
+from weighbridge.sources.files import Folder
+from weighbridge.sources.footers import ColumnCheck
 from weighbridge.sources.outputs import Output
+from weighbridge.sources.schemas import Table
+from weighbridge.sources.tables import stream_table
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,12 +43,29 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class Feed:
+    """The arriving tables of one stream. A file that lacks a declared column stops it before anything is stored."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, pace: Pace):
+        self.spark, self.data_dir, self.pace = spark, data_dir, pace
+        self._checks: list[ColumnCheck] = []
+
+    def read(self, table: Table) -> DataFrame:
+        self._checks.append(ColumnCheck(self.spark, Folder(self.spark, self.data_dir), table))
+        self._checks[-1]()
+        return stream_table(self.spark, self.data_dir, table, self.pace.files_per_batch)
+
+    def check_new_files(self) -> None:
+        for check in self._checks:
+            check()
+
+
 def run(
     stream: DataFrame,
     mode: str,
     store: Callable[[DataFrame, int], None],
     output: Output,
-    pace: Pace,
+    feed: Feed,
     settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand every batch to ``store``, keeping offsets and state beside the output they belong to.
@@ -54,8 +74,15 @@ def run(
     then change nothing. Together that takes every row in exactly once. ``settings`` apply to
     this stream alone.
     """
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store)
+
+    def checked_store(rows: DataFrame, batch: int) -> None:
+        feed.check_new_files()
+        store(rows, batch)
+
+    # A stream that only catches up reads no files but those that were there at its start.
+    every = feed.pace.every
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(checked_store if every else store)
     with _STARTING, _overriding(stream.sparkSession, settings or {}):
         query = writer.start(checkpointLocation=output.folder.child("checkpoint"))
     try:
@@ -69,9 +96,9 @@ def large_state(spark: SparkSession) -> dict[str, str]:
     return {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
 
 
-def small_state(spark: SparkSession) -> dict[str, str]:
-    """Settings for a stream that shuffles only group totals. Every partition writes state files in every batch."""
-    return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), 8))}
+def partitioned_state(n_partitions: int | None) -> dict[str, str]:
+    """Settings for a stream's own number of state partitions, if it has one. Its first run fixes the number."""
+    return {"spark.sql.shuffle.partitions": str(n_partitions)} if n_partitions else {}
 
 
 @contextmanager

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.numeric import snap
 from weighbridge.plans.trees.readings import IS_WHOLE, SERIES
-from weighbridge.sources.keyed import KeyedTable
+from weighbridge.sources.keyed import BatchLog, KeyedTable
 from weighbridge.sources.schemas import TREE_READINGS
-from weighbridge.sources.tables import stream_table
-from weighbridge.streaming.runner import CATCH_UP, Pace, first_sightings, large_state, run
+from weighbridge.streaming.runner import CATCH_UP, Feed, Pace, first_sightings, large_state, run
 
 _LATEST = (
     "tree string, n bigint, reading_id bigint, age double, circumference double, new_growth double, elapsed double,"
@@ -25,11 +24,13 @@ def stream_tree_latest(
     """Keep ``tree_latest``: each tree's number of readings, last reading and last growth step.
 
     A tree's stored row carries its last two readings, which is all that a late reading must be
-    compared with. The table is thus the only state, and a batch writes only the trees it touches.
+    compared with. The table is thus the only state. A batch reads only the parts of it that hold
+    its trees, and writes only those trees.
     """
-    table = KeyedTable(spark, output_dir, "tree_latest", ["tree"], _LATEST)
-    readings = stream_table(spark, data_dir, SERIES, pace.files_per_batch).where(IS_WHOLE)
-    run(readings, "append", lambda rows, batch: table.upsert(_summarised(rows), batch, _merged), table.output, pace)
+    table = KeyedTable(BatchLog(spark, output_dir, "tree_latest"), ["tree"], _LATEST)
+    feed = Feed(spark, data_dir, pace)
+    readings = feed.read(SERIES).where(IS_WHOLE)
+    run(readings, "append", lambda rows, batch: table.upsert(_summarised(rows), batch, _merged), table.log.output, feed)
     return table.read().drop("last_two")
 
 
@@ -70,9 +71,10 @@ def stream_tree_monthly(
     A resent reading counts once and a late one revises its own month, however late. So there is
     no watermark, and the state holds one entry per distinct reading.
     """
-    table = KeyedTable(spark, output_dir, "tree_monthly", ["month_start"], _MONTHS)
+    table = KeyedTable(BatchLog(spark, output_dir, "tree_monthly"), ["month_start"], _MONTHS, n_parts=1)
+    feed = Feed(spark, data_dir, pace)
     source = TREE_READINGS.only("tree", "circumference", "measured_at")
-    readings = first_sightings(stream_table(spark, data_dir, source, pace.files_per_batch).dropna())
+    readings = first_sightings(feed.read(source).dropna())
 
     def store(new: DataFrame, batch: int) -> None:
         months = new.groupBy(F.expr("trunc(date(measured_at), 'month') AS month_start")).agg(
@@ -82,7 +84,7 @@ def stream_tree_monthly(
         )
         table.upsert(_with_error(months), batch, _pooled)
 
-    run(readings, "update", store, table.output, pace, large_state(spark))
+    run(readings, "update", store, table.log.output, feed, large_state(spark))
     return table.read().drop("squares")
 
 

@@ -1,11 +1,13 @@
 """What the jobs write, reuse and refuse."""
 
 import csv
+import os
 import shutil
 from datetime import datetime
 
 import pytest
 from pyspark.errors import ParseException
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import DELIVERED_FILES, awkward_rows
 from tests.support import add_file, assert_matches_sql, assert_rows, csv_rows, duck, latest, stop_before_finishing
@@ -29,10 +31,12 @@ def test_the_use_report_writes_estimates_tables_and_date(spark, data, tmp_path):
         assert csv_rows(latest(spark, tmp_path, "building_use_table") / f"basis={basis}") == expected
 
 
-@pytest.mark.parametrize("column", ["sqft", "finalwt113"])
-def test_the_use_report_names_an_absent_column(spark, tmp_path, column):
-    add_file(tmp_path, BUILDINGS.only(*(name for name in BUILDINGS.columns if name != column)), [{"pubid": 1}])
-    with pytest.raises(ValueError, match=f"lacks column.* {column}$"):
+@pytest.mark.parametrize("column, faulty", [("sqft", 0), ("finalwt113", 0), ("finalwt113", 1)])
+def test_the_use_report_names_an_absent_column_and_its_file(spark, tmp_path, column, faulty):
+    without = BUILDINGS.only(*(name for name in BUILDINGS.columns if name != column))
+    for part in (0, 1):
+        add_file(tmp_path, without if part == faulty else BUILDINGS, [{"pubid": part}])
+    with pytest.raises(ValueError, match=f"part-00{faulty}.parquet lacks column.* {column}$"):
         buildings.building_use_report(spark, str(tmp_path))
 
 
@@ -144,6 +148,39 @@ def test_deliveries_merge_in_any_order_and_only_once(spark, awkward_data, tmp_pa
         assert_matches_sql(job(spark, offered, tmp_path / "out"), job, awkward_data)
 
 
+def test_every_line_of_a_raw_file_is_merged_once_however_it_arrives(spark, tmp_path):
+    folder = tmp_path / "household_lines"
+    folder.mkdir()
+
+    def deliver(name, day, *lines):
+        (folder / name).write_text("\n".join(["DOEID,TEMPHOME", *lines]))
+        os.utime(folder / name, (0, 86400 * day))
+        resumed = households.household_release_upsert(spark, str(tmp_path), tmp_path / "out")
+        return resumed.select("doeid", "n_versions", "temphome")
+
+    assert_rows(deliver("a.csv", 1, "1,60"), [(1, 1, 60.0)])
+    assert_rows(deliver("a.csv", 2, "1,60"), [(1, 1, 60.0)])
+    assert_rows(deliver("b.csv", 3, "1,61"), [(1, 2, 61.0)])
+    appended = deliver("a.csv", 4, "1,60", "2,70")
+    assert_rows(appended, [(1, 2, 60.0), (2, 1, 70.0)])
+    assert_rows(appended, households.household_release_upsert(spark, str(tmp_path)).select(appended.columns).collect())
+
+
+@pytest.mark.parametrize("early", [(1, 2, 70), (2, 3, 70)], ids=["header_first", "header_last"])
+def test_the_lines_of_a_file_may_be_split_over_runs(spark, tmp_path, early):
+    job, texts = households.household_release_upsert, {1: "DOEID", 2: "1", 3: "2", 63: "1", 64: "3", 70: "3"}
+    delivery = {"file_name": "a.csv", "received_at": datetime(2020, 1, 1)}
+    for numbers in (early, set(texts) - set(early)):
+        add_file(tmp_path, HOUSEHOLD_LINES, [{**delivery, "line_no": i, "line_text": texts[i]} for i in numbers])
+        assert_matches_sql(job(spark, str(tmp_path), tmp_path / "out"), job, tmp_path)
+
+
+def test_temperatures_can_be_grouped_by_any_column_of_the_survey(spark, awkward_data):
+    means = households.winter_temps_by_region(spark, awkward_data, by="division")
+    sql = "SELECT division, count(*) FROM households WHERE heathome = 1 GROUP BY 1"
+    assert_rows(means.select("division", "n"), duck(awkward_data).execute(sql).fetchall())
+
+
 def test_temperature_columns_and_groups_are_parameters(spark, awkward_data):
     means = households.winter_temps_by_region(spark, awkward_data, columns=["temp_night"], by=None, missing="skip")
     known = "FILTER (tempnite >= 0 AND nweight >= 0)"
@@ -160,7 +197,8 @@ def test_the_summary_is_split_into_two_plot_tables(spark, small_data, tmp_path):
 
 def test_the_balance_table_is_written_in_display_order(spark, awkward_data, tmp_path):
     exams.exam_balance_table(spark, awkward_data, tmp_path)
-    levels = [row[1] for row in csv_rows(latest(spark, tmp_path, "balance_table"))[1:]]
+    titles, _, levels, *_ = map(list, zip(*csv_rows(latest(spark, tmp_path, "balance_table"))[1:]))
+    assert titles == ["Age Group"] * 3 + ["Gender"] * 3 + ["Education"] * 2
     assert levels == ["<20", "20+", "NA", "Female", "Male", "NA", "College Graduate/Some College", "No College/Age <20"]
     other = exams.exam_balance_table(spark, awkward_data, rows=["education"], column="gender")
     assert other.columns == ["var", "level", "Female", "Male", "NA", "pval"]
@@ -216,6 +254,17 @@ def test_the_named_table_holds_every_row_and_is_never_replaced(spark, small_data
         batting.batting_sql_table(spark, small_data, tmp_path / "b", name="stints")
 
 
+def test_each_source_has_one_default_table_that_is_written_once(spark, small_data, awkward_data, monkeypatch):
+    job = batting.batting_sql_table
+    for source in (small_data, awkward_data):
+        assert_matches_sql(job(spark, source), job, source)
+        assert spark.catalog.tableExists(batting.batting_table_name(spark, source))
+    tables = spark.catalog.listTables()
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    assert_matches_sql(job(spark, small_data + "/"), job, small_data)
+    assert spark.catalog.listTables() == tables
+
+
 def test_the_command_line(spark, small_data, tmp_path, capsys):
     job = ["survey_estimate_any_variable", small_data]
     main([*job, "--output", str(tmp_path), "--format", "csv", "--set", "variable=tv_n", "--set", "by=null"])

@@ -40,6 +40,11 @@ def matching_places(pattern: str) -> Column:
     return F.array_compact(F.transform("names", lambda name, i: F.when(name.rlike(pattern), i + 1)))
 
 
+def places_of(names: Column) -> Column:
+    """On headers: the first position, from 0, of each of a list of names; -1 for one that is absent."""
+    return F.transform(names, lambda name: F.array_position("names", name).cast("int") - 1)
+
+
 def split_lines(lines: DataFrame, headers: DataFrame, layout: Mapping[str, Column]) -> DataFrame:
     """Add ``fields`` (still quoted), the ``layout`` columns computed from the file's header, and ``reason``.
 
@@ -48,7 +53,7 @@ def split_lines(lines: DataFrame, headers: DataFrame, layout: Mapping[str, Colum
     layouts = headers.select("file_name", F.array_size("names").alias("n_columns"), *named(layout))
     return (
         lookup_join(lines, layouts, ["file_name"], spread_by=["line_no"])
-        .withColumn("fields", _once(raw_fields("line_text")))
+        .withColumn("fields", once(raw_fields("line_text")))
         .withColumn("reason", F.expr(_FORM_PROBLEM))
     )
 
@@ -65,10 +70,9 @@ def named_values(lines: DataFrame, headers: DataFrame, names: Sequence[str]) ->
     Names are matched exactly, and the first of equal ones counts. A value is null if it is
     empty or ``NA``, or if the file has no such column.
     """
-    places = F.transform(F.lit(list(names)), lambda name: F.array_position("names", name).cast("int") - 1)
     return (
-        split_lines(lines.where("line_no > 1"), headers, {"places": places})
-        .withColumn("values", _once(values_at("places")))
+        split_lines(lines.where("line_no > 1"), headers, {"places": places_of(F.lit(list(names)))})
+        .withColumn("values", once(values_at("places")))
         .select(*lines.columns, "reason", *(F.get("values", i).alias(name) for i, name in enumerate(names)))
     )
 
@@ -128,6 +132,6 @@ def part_number(lines: DataFrame) -> Column:
     return F.expr(f"line_no DIV {max(task_rows(lines.sparkSession) // 10, 3)} AS part")
 
 
-def _once(costly: Column) -> Column:
+def once(costly: Column) -> Column:
     """The same value, behind a generator. A plain projection would be copied into every later filter."""
     return F.explode(F.array(costly))

@@ -16,14 +16,15 @@ from weighbridge.operators.lines import (
     typed_records,
     write_per_file,
 )
+from weighbridge.operators.reshape import stack
 from weighbridge.sources.delimited import write_delimited
 from weighbridge.sources.files import Folder
-from weighbridge.sources.keyed import KeyedTable
+from weighbridge.sources.keyed import BatchLog, KeyedTable
 from weighbridge.sources.outputs import Output
 from weighbridge.sources.schemas import HOUSEHOLD_LINES, HOUSEHOLDS
 from weighbridge.sources.tables import read_table
 from weighbridge.sources.text_lines import read_lines
-from weighbridge.workspace import measure
+from weighbridge.workspace import checkpoint, measure, store
 
 # Header names of the home's id and of its replicate weights.
 WEIGHT_COLUMNS = "DOEID|BRR"
@@ -36,6 +37,12 @@ _CURRENT_HOMES = (
     " temphome double, nweight double, n_versions bigint"
 )
 
+# The ledger has a row for each page of 64 lines of a file, with a bit for each merged line.
+_LEDGER = "file_name string, page bigint, line_bits bigint, received_at timestamp_ntz"
+_LEDGER_KEYS = ["file_name", "page"]
+_IS_NEW = "(line_bits & ~coalesce(merged_bits, 0)) != 0"
+_IS_PENDING = f"{_IS_NEW} OR received_at > merged_at"
+
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines, from raw files in the folder ``household_lines`` or else the table of that name."""
@@ -71,11 +78,10 @@ def replicate_weight_extract(
 
     Writes ``column_extract``: each file's columns as comma-separated text, every part under its header.
     """
-    lines = read_deliveries(spark, data_dir)
-    cut = cut_columns(lines, pattern)
+    cut = store(cut_columns(read_deliveries(spark, data_dir), pattern))
     # A lone empty field is quoted, or it would read as an empty line.
     texts = cut.selectExpr("file_name", "line_no", """coalesce(nullif(array_join(kept, ','), ''), '""') AS text""")
-    later_parts = lines.select("file_name", part_number(lines)).where("part > 0").distinct()
+    later_parts = cut.select("file_name", part_number(cut)).where("part > 0").distinct()
     headings = later_parts.join(texts.where("line_no = 1").drop("line_no"), "file_name")
     with Output(spark, output_dir, "column_extract").new_version() as path:
         write_per_file(texts, path, headings)
@@ -107,25 +113,42 @@ def household_file_load(spark: SparkSession, data_dir: str, output_dir: str | No
 def household_release_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new deliveries into ``current_households``, where a home's latest record wins, and return it.
 
-    The list of merged deliveries takes effect together with their rows. So a delivery that is
-    offered again, after a stop or by mistake, is passed over, and the order does not matter.
+    A ledger of the merged lines, by file and line number, takes effect together with their rows. So
+    each line counts once, in whatever order and however often it is offered. A file that is
+    received anew only renews the time of its lines. Lines whose header has not come yet are not
+    entered, and are merged when they are offered after it.
     """
-    table = KeyedTable(spark, output_dir, "current_households", ["doeid"], _CURRENT_HOMES)
-    lines = read_deliveries(spark, data_dir)
-    headers, deliveries = file_headers(lines), lines.select("file_name", "received_at").distinct()
+    log = BatchLog(spark, output_dir, "current_households")
+    homes = KeyedTable(log, ["doeid"], _CURRENT_HOMES)
+    ledger = KeyedTable(log, _LEDGER_KEYS, _LEDGER, "merged_lines")
+    known_headers = KeyedTable(log, ["file_name"], "file_name string, names array<string>", "headers")
+
+    lines = read_deliveries(spark, data_dir).selectExpr(
+        "*", "shiftright(line_no, 6) AS page", "shiftleft(1L, int(line_no & 63)) AS line_bits"
+    )
+    offered = checkpoint(_ledger_entries(lines))
+    # A file keeps the header with which its first lines were merged.
+    both = stack({0: known_headers.look_up(offered), 1: file_headers(lines)}, "arrival")
+    headers = checkpoint(both.groupBy("file_name").agg(F.min_by("names", "arrival").alias("names")))
+    merged = ledger.look_up(offered).toDF(*_LEDGER_KEYS, "merged_bits", "merged_at")
+    pending = measure(
+        lookup_join(offered, headers.select("file_name"), ["file_name"], "inner")
+        .join(merged, _LEDGER_KEYS, "left")
+        .where(_IS_PENDING)
+    )
+    if pending.n_rows:
+        pages = pending._replace(df=pending.df.drop("line_bits", "received_at"))
+        new_lines = lookup_join(lines, pages, _LEDGER_KEYS, "inner", spread_by=["line_no"]).where(_IS_PENDING)
+        with log.commit(log.next_batch()) as commit:
+            homes.write(commit, _latest_per_home(_records(new_lines, headers)), _latest_per_home)
+            ledger.write(commit, pending.df.select(*offered.columns), _ledger_entries)
+            known_headers.write(commit, headers.join(pending.df.where("page = 0"), "file_name", "left_semi"))
+    return homes.read().select("doeid", "file_name", "line_no", "n_versions", "temphome", "nweight")
 
-    def merge(new_lines: DataFrame, all_deliveries: DataFrame) -> None:
-        homes = _latest_per_home(_records(new_lines, headers))
-        table.upsert(homes, table.next_batch(), combine=_latest_per_home, beside={"deliveries": all_deliveries})
 
-    merged = table.read_beside("deliveries", "file_name string, received_at timestamp_ntz")
-    if merged is None:
-        merge(lines, deliveries)
-    else:
-        new = measure(deliveries.join(merged, merged.columns, "left_anti"))
-        if new.n_rows:
-            merge(lookup_join(lines, new, merged.columns, "inner", spread_by=["line_no"]), merged.unionByName(new.df))
-    return table.read().select("doeid", "file_name", "line_no", "n_versions", "temphome", "nweight")
+def _ledger_entries(rows: DataFrame) -> DataFrame:
+    pages = rows.groupBy(*_LEDGER_KEYS)
+    return pages.agg(F.bit_or("line_bits").alias("line_bits"), F.max("received_at").alias("received_at"))
 
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -136,7 +159,7 @@ def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
             identifier(F.col("DOEID")).alias("doeid"),
             *_RECENCY,
             *(plain_number(F.col(name), "double").alias(name.lower()) for name in ("TEMPHOME", "NWEIGHT")),
-            F.expr("1L AS n_versions"),
+            F.expr(f"bigint({_IS_NEW}) AS n_versions"),
         )
         .where("doeid IS NOT NULL")
     )

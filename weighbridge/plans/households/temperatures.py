@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weighbridge.functions.names import quoted
 from weighbridge.functions.text import label
 from weighbridge.operators.cleaning import missing_counts, negatives_to_null
 from weighbridge.operators.design import WideReplicates
@@ -15,7 +16,8 @@ from weighbridge.operators.reshape import fan_out, to_long
 from weighbridge.operators.weighted import weighted_mean, weighted_means
 from weighbridge.sources.outputs import Output
 from weighbridge.sources.schemas import HOUSEHOLD_REPLICATES, HOUSEHOLDS
-from weighbridge.sources.tables import read_table
+from weighbridge.sources.tables import read_table, with_stored_columns
+from weighbridge.validation import as_names
 
 # Labels of the region and heating codes.
 REGIONS = {1: "Northeast", 2: "Midwest", 3: "South", 4: "West"}
@@ -27,13 +29,14 @@ HOUSEHOLD_DESIGN = WideReplicates(weight="nweight", columns=HOUSEHOLD_REPLICATES
 
 
 def clean_core(households: DataFrame) -> DataFrame:
-    """The core variables under readable names, with labels for codes and nulls for negative values."""
+    """The core variables under readable names and with labels, then any others; negative values become null."""
     renamed = households.select(
         F.col("doeid").alias("id"),
         F.col("nweight").alias("weight"),
         label("regionc", REGIONS).alias("region"),
         label("heathome", HEATING).alias("heat_home"),
         *(F.col(source).alias(name) for name, source in TEMPERATURES.items()),
+        *(quoted(name) for name in households.columns if name not in CORE.columns),
     )
     return negatives_to_null(renamed, exclude=["id"])
 
@@ -58,12 +61,15 @@ def winter_temps_by_region(
 ) -> DataFrame:
     """Weighted mean temperatures of heated homes by region, by other groups, or overall.
 
-    The survey's core variables are copied to ``households_core`` on first use and read from there.
+    The whole survey is copied to ``households_copy`` on first use and read from there. Columns
+    and groups may be any of :func:`clean_core`.
     """
-    copy = Output(spark, output_dir, "households_core").build_once(
-        lambda path: read_table(spark, data_dir, CORE).write.parquet(path)
+    copy = Output(spark, output_dir, "households_copy").build_once(
+        lambda path: read_table(spark, data_dir, with_stored_columns(spark, data_dir, CORE)).write.parquet(path)
     )
-    heated = clean_core(spark.read.schema(CORE.ddl).parquet(copy).where("heathome = 1"))
+    survey = spark.read.parquet(copy).where("heathome = 1")
+    wanted = {name.lower() for name in (*CORE.columns, *as_names(columns), *as_names(by))}
+    heated = clean_core(survey.select(*(quoted(name) for name in survey.columns if name in wanted)))
     return weighted_means(heated, columns, "weight", by, missing)
 
 

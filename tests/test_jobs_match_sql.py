@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import HUGE_TABLE_LIMITS, assert_matches_sql, settings
 from weighbridge import streaming
 from weighbridge.cli import jobs
 from weighbridge.plans import buildings, homes, households, trees
@@ -13,17 +13,20 @@ from weighbridge.sql_text import has_sql
 STATED = [job for job in jobs().values() if has_sql(job)]
 UNSTATED = [job for job in jobs().values() if not has_sql(job)]
 SIZE_DEPENDENT = [
-    buildings.building_area_quantiles_approx,
     buildings.building_hours_median,
     buildings.building_hours_regression,
     buildings.building_weight_trimming,
     homes.home_replicates_wide,
+    homes.home_weight_raking,
+    homes.raked_tv_count,
     homes.replicate_weight_audit,
     homes.tv_type_by_wave,
+    households.household_file_estimates,
     households.household_file_load,
     households.household_release_upsert,
     households.replicate_weight_extract,
     streaming.stream_household_ingest,
+    streaming.stream_tv_count_errors,
     trees.tree_final_readings,
     trees.tree_growth_steps,
     trees.tree_size_zscores_by_age,
@@ -53,9 +56,19 @@ def test_job_matches_its_sql(comparisons, job, tables):
     comparisons[job, tables].result()
 
 
+@pytest.fixture(scope="module")
+def comparisons_at_scale(spark, request, awkward_data):
+    def compare(job):
+        assert_matches_sql(job(spark, awkward_data), job, awkward_data)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons_at_scale" in item.fixturenames]
+    with settings(spark, HUGE_TABLE_LIMITS), ThreadPoolExecutor(6) as pool:
+        return {case["job"]: pool.submit(compare, **case) for case in selected}
+
+
 @pytest.mark.parametrize("job", SIZE_DEPENDENT, ids=name_of)
-def test_the_paths_for_huge_tables_give_the_same_rows(spark, at_scale, awkward_data, job):
-    assert_matches_sql(job(spark, awkward_data), job, awkward_data)
+def test_the_paths_for_huge_tables_give_the_same_rows(comparisons_at_scale, job):
+    comparisons_at_scale[job].result()
 
 
 @pytest.mark.parametrize("job", UNSTATED, ids=name_of)

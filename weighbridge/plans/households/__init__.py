@@ -6,8 +6,11 @@ from weighbridge.plans.households.deliveries import (
     household_release_upsert,
     replicate_weight_extract,
 )
+from weighbridge.plans.households.file_estimates import household_file_estimates
 from weighbridge.plans.households.internet import (
+    household_weighted_balance,
     internet_gap_by_division,
+    internet_gap_small_area,
     internet_summary_checks,
     internet_summary_reshape,
 )
@@ -22,9 +25,12 @@ from weighbridge.plans.households.temperatures import (
 __all__ = [
     "file_column_catalog",
     "household_core_clean",
+    "household_file_estimates",
     "household_file_load",
     "household_release_upsert",
+    "household_weighted_balance",
     "internet_gap_by_division",
+    "internet_gap_small_area",
     "internet_summary_checks",
     "internet_summary_reshape",
     "replicate_weight_extract",

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weighbridge.functions.names import sql_double
+from weighbridge.functions.names import quoted, sql_double
+from weighbridge.functions.stats import critical_value
+from weighbridge.functions.text import number_text, p_value_text
+from weighbridge.operators.balance import weighted_balance
 from weighbridge.operators.estimation import (
     FIGURES,
     replicate_errors,
@@ -15,10 +21,15 @@ from weighbridge.operators.estimation import (
     without_noise,
 )
 from weighbridge.operators.reshape import decode_names, fan_out
-from weighbridge.plans.households.temperatures import HOUSEHOLD_DESIGN
-from weighbridge.sources.outputs import Output, save
+from weighbridge.operators.small_area import shrink_to_pooled_mean
+from weighbridge.plans.households.temperatures import HEATING, HOUSEHOLD_DESIGN, REGIONS
+from weighbridge.sources.outputs import Output, save, write_summary
 from weighbridge.sources.schemas import HOUSEHOLD_REPLICATES, HOUSEHOLDS, INTERNET_SUMMARY
-from weighbridge.sources.tables import read_table
+from weighbridge.sources.tables import read_table, with_stored_columns
+from weighbridge.workspace import settle
+
+BLOCK_TITLES = {"regionc": "Region", "uatyp": "Rurality", "heathome": "Home Heating"}
+VALID_LEVELS = {"regionc": tuple(REGIONS), "uatyp": ("U", "R"), "heathome": tuple(HEATING)}
 
 
 def internet_summary_reshape(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,3 +83,57 @@ def internet_gap_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = fan_out(sides, ["division", "replicate", "n_unmatched"], "rurality", rows)
     errors = replicate_errors(estimates, HOUSEHOLD_DESIGN, ["division", "rurality"])
     return without_noise(with_interval(errors)).select("division", "rurality", "n", *FIGURES)
+
+
+def internet_gap_small_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's urban and rural gap, drawn towards the common mean as far as its published interval is wide.
+
+    Areas whose gap is withheld, or whose interval is partial or empty, get the common mean.
+    """
+    table = INTERNET_SUMMARY.only("division", "p_intdiff", "p_intdiff_lwr", "p_intdiff_upr")
+    width = F.col("p_intdiff_upr") - F.col("p_intdiff_lwr")
+    variance = F.when(width > 0, (width / (2 * critical_value(0.95))) ** 2)
+    figures = ["pooled", "between_var", "own_weight", "est"]
+    shrunken = shrink_to_pooled_mean(read_table(spark, data_dir, table), "p_intdiff", variance)
+    return without_noise(shrunken, figures).select("division", "usable", *figures)
+
+
+def household_weighted_balance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows: Mapping[str, str] = BLOCK_TITLES,
+    outcome: str = "internet",
+    levels: Mapping[str, Sequence] = VALID_LEVELS,
+) -> DataFrame:
+    """Internet access by region, rurality and heating, with tests that respect the survey's design.
+
+    ``rows`` maps the row variables to their blocks' titles, and ``outcome`` is any column of 0 and 1.
+    A variable keeps only its ``levels`` if they are listed. Writes ``weighted_balance``, the display table.
+    """
+    table = with_stored_columns(spark, data_dir, HOUSEHOLDS).only(*rows, outcome, "nweight", *HOUSEHOLD_REPLICATES)
+    answer = F.col(quoted(outcome)).try_cast("double")
+    households = read_table(spark, data_dir, table).where((F.col("nweight") > 0) & answer.isin(0, 1))
+
+    def level(name: str) -> Column:
+        value = F.col(quoted(name))
+        return F.when(value.isin(*levels[name]), value) if name in levels else value
+
+    design = replace(HOUSEHOLD_DESIGN, negative_as_zero=True)
+    balance = settle(weighted_balance(households, design, {title: level(name) for name, title in rows.items()}, answer))
+    write_summary(_balance_display(balance, list(rows.values())), output_dir, "weighted_balance")
+    return balance
+
+
+def _balance_display(balance: DataFrame, titles: list[str]) -> DataFrame:
+    """The blocks in order, as text, with the title and the p-value on each block's first row."""
+    order = [F.col("level").try_cast("double"), "level"]
+    is_first = F.row_number().over(Window.partitionBy("block").orderBy(*order)) == 1
+    ordered = balance.withColumn("is_first", is_first).orderBy(F.array_position(F.lit(titles), F.col("block")), *order)
+    return ordered.select(
+        F.expr("if(is_first, block, '') AS block"),
+        "level",
+        F.format_number("n", 0).alias("n"),
+        *(number_text(100 * F.col(name), 1).alias(f"{name}_percent") for name in ("share", "est")),
+        F.when(F.col("is_first"), p_value_text("p_value")).otherwise("").alias("pval"),
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from weighbridge import streaming
 from weighbridge.plans import batting, buildings, exams, homes, households, trees
@@ -16,9 +17,9 @@ from weighbridge.sources.outputs import Output
 PACKAGES = (buildings, homes, households, exams, trees, batting, streaming)
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(packages: Sequence[ModuleType] = PACKAGES) -> dict[str, Callable]:
     """The public functions that need nothing but a session and a data folder."""
-    public = {name: getattr(package, name) for package in PACKAGES for name in package.__all__}
+    public = {name: getattr(package, name) for package in packages for name in package.__all__}
     return {name: job for name, job in public.items() if _required(job) == ["spark", "data_dir"]}
 
 
@@ -34,12 +35,12 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in offered.items())
     parser = argparse.ArgumentParser(
         prog="weighbridge", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=jobs(), metavar="JOB")
+    parser.add_argument("job", choices=offered, metavar="JOB")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="folder with the input tables")
     parser.add_argument("--output", metavar="DIR", help="keep all outputs here; without it the first rows are shown")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the result")
@@ -49,10 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    offered = offered or jobs()
+    parser = _parser(offered)
     args = parser.parse_args(argv)
-    job, options = jobs()[args.job], dict(args.set)
+    job, options = offered[args.job], dict(args.set)
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(set(options) - set(accepted)):
         parser.error(f"{args.job} has no parameter {', '.join(unknown)}; it takes: {', '.join(accepted) or 'none'}")

@@ -38,7 +38,8 @@ def test_the_probabilities_after_any_history_add_up_to_one(random_model):
 
 
 def test_counts_give_the_gradient_of_the_likelihood(random_model):
-    symbols, places, counts = np.random.default_rng(1).integers(0, 256, 300), np.arange(300), random_model.empty_counts()
+    symbols, places = np.random.default_rng(1).integers(0, 256, 300), np.arange(300)
+    counts = random_model.empty_counts()
     random_model.add_counts(counts, symbols, places)
     nudge = np.random.default_rng(2).normal(0, 0.003, random_model.weights.shape).astype(np.float32)
     up, down = (

@@ -62,7 +62,8 @@ def test_odd_pages(page, expected):
 
 
 def test_smoothing_and_threshold():
-    assert gaussian_smooth(np.array([0, 0, 1.0, 0, 0]), 1) == pytest.approx([0.0545, 0.2442, 0.4026, 0.2442, 0.0545], 1e-3)
+    smoothed = gaussian_smooth(np.array([0, 0, 1.0, 0, 0]), sigma=1)
+    assert smoothed == pytest.approx([0.0545, 0.2442, 0.4026, 0.2442, 0.0545], 1e-3)
     assert two_means_threshold(np.array([0.2, 5, 1, 0.5, 4.2, 6])) == 4.2
 
 

@@ -75,7 +75,8 @@ def results(spark, folders):
 def test_every_odd_row_gets_a_result_and_an_empty_table_none(results, query):
     rows = [row for row in results[query, "odd"].result() if not row.asDict().get("piece")]
     assert Counter(row[0] for row in rows) == Counter(row[0] for row in ROWS[QUERIES[query]])
-    assert all(value != "extra" and (not isinstance(value, float) or math.isfinite(value)) for row in rows for value in row)
+    values = [value for row in rows for value in row]
+    assert "extra" not in values and all(math.isfinite(value) for value in values if isinstance(value, float))
     assert results[query, "empty"].result() == []
 
 

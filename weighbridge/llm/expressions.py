@@ -110,4 +110,5 @@ def mask_spans(text: Column, spans: Column) -> Column:
 
 def list_spans(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")

@@ -71,7 +71,7 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _eligible_lines(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """Lines outside labelled parts; if some of them lie in a declared article or main part, only those and headlines."""
+    """Lines outside labelled parts; if some lie in a declared article or main part, only those and headlines."""
     chars = offsets_of([len(line.text) for line in lines])
     label, declared = {None: None}, {None: False}
     for block in blocks:

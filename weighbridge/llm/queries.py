@@ -21,6 +21,19 @@ from weighbridge.llm.secret_scan import CORE_RULES, find_secrets
 from weighbridge.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_block_rules, url_path
 from weighbridge.sources.files import Folder
 
+__all__ = [
+    "document_contamination",
+    "document_languages",
+    "document_likelihoods",
+    "document_near_duplicates",
+    "document_packing",
+    "document_personal_data",
+    "document_quality",
+    "document_secrets",
+    "page_main_texts",
+    "page_url_verdicts",
+]
+
 SITE_RULES = (
     SiteRule(BLOCK, "net", "/"),
     SiteRule(ALLOW, "example.net", "/en/"),
@@ -82,7 +95,7 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts of e-mail addresses, IP addresses, cards and phones, and all its spans of personal data."""
+    """Each document's counts of e-mail addresses, IP addresses, cards and phones, and all its personal spans."""
     docs = read_corpus_table(spark, data_dir, "documents")
     found = docs.select("doc_id", personal_data_spans("text").alias("spans"))
     return _span_report(found, [recognizer.kind for recognizer in CORE_RECOGNIZERS])

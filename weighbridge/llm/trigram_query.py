@@ -7,6 +7,7 @@ becomes unknown, so a query may let through too many texts but never too few.
 
 from __future__ import annotations
 
+import math
 import re
 from itertools import product
 from re import _constants as syntax
@@ -40,9 +41,8 @@ def trigram_query(pattern: str) -> frozenset[Clause] | None:
 
 def _clause(spelling: Spelling) -> Clause:
     windows = (window for window in zip(spelling, spelling[1:], spelling[2:]) if UNKNOWN not in window)
-    return frozenset(
-        frozenset(map("".join, product(a, b, c))) for a, b, c in windows if len(a) * len(b) * len(c) <= MAX_TERM_TRIGRAMS
-    )
+    narrow = (window for window in windows if math.prod(map(len, window)) <= MAX_TERM_TRIGRAMS)
+    return frozenset(frozenset(map("".join, product(*window))) for window in narrow)
 
 
 def _spell(sequence, any_case: bool) -> list[Spelling]:

@@ -6,8 +6,9 @@ Ids are held as binary, four little-endian bytes each, which is how training cod
 from __future__ import annotations
 
 import json
-import os
 import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,12 @@ from tokenizers import Tokenizer
 from weighbridge.llm.batches import map_texts, offsets_of, portions, ranges
 
 ID_TYPE = np.dtype("<u4")
-_PORTION_BYTES = 48 << 20
+_PORTION_BYTES = 18 << 20
 _SCAN_BYTES = 1 << 19
-_WORDS_AT_ONCE = 1 << 12
+
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others by the characters from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SPELLING = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
 
 # Bytes that begin a character which is certainly not white space. In UTF-8, white space beyond
 # ASCII begins with C2, E1, E2 or E3. Left out is "<": white space before a special token stays whole.
@@ -40,8 +44,6 @@ def token_ids(text: Column | str, tokenizer_path: str, end_id: int) -> Column:
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def encode_portion(texts: pa.Array) -> pa.Array:
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return pa.array((ids.tobytes() + end for ids in encode(texts, shared.value)), pa.binary(), size=len(texts))
 
     return map_texts(text, encode_portion, pa.binary(), _PORTION_BYTES)
@@ -58,25 +60,29 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     return not config["normalizer"] and plain.items() <= (config["pre_tokenizer"] or {}).items() and not any(crossing)
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    encoded = []
-    for at in range(0, len(texts), _WORDS_AT_ONCE):
-        for part in portions(texts[at : at + _WORDS_AT_ONCE], _SCAN_BYTES):
-            strings = [text.decode("utf-8", "replace") for text in part.to_pylist()]
-            found = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32())))
-    return pa.chunked_array(encoded, pa.list_(pa.uint32())).combine_chunks()
+def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[np.ndarray]:
+    for text in texts:
+        yield np.array(tokenizer.encode(text.as_py().decode("utf-8", "replace"), add_special_tokens=False).ids, ID_TYPE)
 
 
-def _encode_whole(texts: pa.Array, tokenizer: Tokenizer):
-    return (ids.values.to_numpy().astype(ID_TYPE) for ids in _encode(texts, tokenizer))
+def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and where each word's begin."""
+    ids, offsets, merge = array("I"), array("q", [0]), tokenizer.model.tokenize
+    for word in words.to_pylist():
+        text = word.decode("utf-8", "replace")
+        if text.removeprefix(" ").isalpha():
+            # A run of letters needs no further splitting, so it can go straight to the merges.
+            ids.extend([token.id for token in merge(word.decode("latin-1").translate(_BYTE_SPELLING))])
+        else:
+            ids.extend(tokenizer.encode(text, add_special_tokens=False).ids)
+        offsets.append(len(ids))
+    return np.asarray(ids, ID_TYPE), np.asarray(offsets)
 
 
-def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer):
+def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[np.ndarray]:
     words, text_starts = zip(*map(_split_words, portions(texts, _SCAN_BYTES)))
     words = pa.chunked_array(words).dictionary_encode()
-    encoded = _encode(words.chunk(0).dictionary, tokenizer)
-    word_ids, word_start = encoded.values.to_numpy().astype(ID_TYPE), encoded.offsets.to_numpy()
+    word_ids, word_start = _encode_words(words.chunk(0).dictionary, tokenizer)
     word_size = np.diff(word_start)
     for part, starts in zip(words.chunks, text_starts, strict=True):
         word = part.indices.to_numpy()

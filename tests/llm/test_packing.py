@@ -43,6 +43,7 @@ def test_ids_equal_those_of_whole_texts(spark, name):
     pieces = [" ", " ", "\n", "\t", "\r", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", ".", ",", "...", "'s", "'", "a"]
     pieces += ["The", "é", "ж", "中", "😀", "12", "<|endoftext|>", "@", "[", "\x7f"]
     texts = ODD_TEXTS + ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(3000)] + [prose(0, 120_000)]
+    texts += ["ends in blank lines\n\n"] * 20
     found = column_for(spark, texts, token_ids("text", tokenizer_path(name), end_id=2))
     assert list(map(unpacked, found)) == plain_ids(texts, tokenizer_path(name))
 

@@ -93,8 +93,8 @@ def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[np.ndarra
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut where byte-level tokenizers always cut, and the index of each text's first word.
 
-    That is before the last white space ahead of a visible character, and between a letter and
-    a full stop or comma.
+    That is before the last white space ahead of a visible character, also after it if it is a
+    line feed, and between a letter and a full stop or comma.
     """
     strings = texts.to_pylist()
     data, text_starts = np.frombuffer(b"".join([*strings, b" "]), np.uint8), offsets_of(list(map(len, strings)))
@@ -103,6 +103,9 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[blank] = _BEGINS_VISIBLE[data[blank + 1]]
     mark = np.flatnonzero((data == ord(".")) | (data == ord(",")))
     cut[mark] = (data[mark - 1] | 0x20) - ord("a") < 26
+    # What follows the last byte of a text belongs to the next one and says nothing about it.
+    cut[text_starts - 1] = False
+    cut[1:] |= cut[:-1] & (data[:-1] == ord("\n"))
     cut[text_starts] = True
     starts = np.flatnonzero(cut)
     # An empty word ends the list, so that it has an entry even if all texts are empty.

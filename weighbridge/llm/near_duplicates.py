@@ -61,9 +61,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     chosen = _with_roots(prints, F.col("identity"), max_distance).groupBy("root").agg(F.min("first").alias("identity"))
     return (
         docs.select(identity, F.struct("*").alias("row"))
-        .join(chosen, "identity", "left_semi")
+        # Spark applies a limit on the row number before the shuffle too, so a much repeated row is no hot key.
         .withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("identity")))
         .where("copy = 1")
+        .join(chosen, "identity")
         .select("row.*")
     )
 

@@ -22,9 +22,11 @@ from weighbridge.workspace import store
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are not clearly in one of them.
 
-    Null texts and texts without letters go; a missing label alone is no reason to go.
+    Null texts and texts without letters go. A missing label is no reason to go, and if no document
+    has one, all texts with letters stay.
     """
-    return keep_identified(docs, train_language_classifier(docs))
+    classifier = train_language_classifier(docs)
+    return keep_identified(docs, classifier) if classifier.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, SCHEMAS, prose, table_of
+from tests.llm.corpus import ODD_TEXTS, SCHEMAS, numbered, prose, table_of
 from weighbridge.llm import queries
 
 ITEM = prose("item", 30)
@@ -108,3 +108,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, folders, tmp_p
 
 def test_an_empty_corpus_packs_into_nothing(spark, folders):
     assert corpus_pipeline.run(spark, folders["empty"]).collect() == []
+
+
+def test_a_corpus_without_labels_is_not_thrown_away(spark, folders):
+    kept = corpus_pipeline.keep_known_languages(spark, numbered(spark, ["words", "123", None]), folders["odd"])
+    assert [row.text for row in kept.collect()] == ["words"]

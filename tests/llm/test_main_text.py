@@ -25,6 +25,9 @@ LAYOUTS = {
     "class names": f'<div id="topNav">{LINKS}</div><div class="cookie-notice"><p>{prose(8, 90)}</p></div>'
     f'<div class="post has-comments">{STORY}</div><div id="comments">{REMARKS}</div>',
     "no hints at all": f"<div>{LINKS}</div><div><p>{BLURB}</p></div><div>{STORY}</div><div>{LINKS}{BLURB}</div>",
+    "long unnamed neighbours": f"<main><div><p>{prose(7, 130)}</p></div><div>{STORY}</div>"
+    f"<div><h3>Replies</h3>{REMARKS}</div><div><p>{prose(8, 70)}</p></div></main>",
+    "lead apart": f"<div>{LINKS}</div>{TITLE}{FIRST}<div class=rest>{SECOND}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><b>{BLURB}</b><tr><td>{BLURB}</table>",
     "clutter within": f'<article><header>{TITLE}<p>By someone</p></header>{FIRST}<div class="ad">{BLURB}</div>'
     f'<span class="sponsor">{BLURB}</span><div hidden>{BLURB}</div><script>let s = "<p>x</p>"</script>{SECOND}{LINKS}'

@@ -23,6 +23,7 @@ from weighbridge.llm.html_lines import HEADINGS, PROSE, Element, Line, parse_lin
 
 _LINK_LINE_SHARE = 0.7
 _HEADLINE_REACH = 4
+_HEADLINE_FACTOR = 5
 
 
 def main_text(html: Column | str, sigma: float = 1.5) -> Column:
@@ -47,14 +48,15 @@ def page_text(html: str, sigma: float = 1.5) -> str:
     ratios = own_chars / np.maximum([line.n_tags for line in lines], 1)
     level = np.log1p(gaussian_smooth(ratios, sigma))
     dense = (ratios > 0) & (level >= min(two_means_threshold(level), level[ratios > 0].max()))
-    first, stop = _content_region(lines, own_chars * dense, ratios)
+    kept, tags = eligible & ~_link_lists(lines, dense), np.array([line.block.tag for line in lines])
+    headlines = np.flatnonzero(kept & (tags == "h1"))
+    first, stop = _content_region(lines, own_chars * dense, ratios, headlines)
 
-    kept = eligible & ~_link_lists(lines, dense)
-    chosen = [lines[i] for i in range(first, stop) if kept[i]]
-    if not any(line.block.tag == "h1" for line in chosen):
-        before = range(max(first - _HEADLINE_REACH, 0), first)
-        chosen[:0] = [lines[i] for i in before if kept[i] and lines[i].block.tag == "h1"][-1:]
-    return "\n".join(line.text for line in chosen)
+    # A headline and its lead paragraph often stand just ahead of the element with the text.
+    headline = _headline_of(first, stop, headlines)
+    opening = range(first if headline is None else headline, first)
+    chosen = [i for i in opening if i == headline or (tags[i] == "p" and dense[i])] + list(range(first, stop))
+    return "\n".join(lines[i].text for i in chosen if kept[i])
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -91,28 +93,42 @@ def _eligible_lines(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     return inside | (free & (np.array(tags) == "h1")) if inside.any() else free
 
 
-def _content_region(lines: list[Line], weight: np.ndarray, ratios: np.ndarray) -> tuple[int, int]:
+def _headline_of(first: int, stop: int, headlines: np.ndarray) -> int | None:
+    """The last headline within a range of lines or shortly before it."""
+    n_before = np.searchsorted(headlines, stop)
+    return headlines[n_before - 1] if n_before and headlines[n_before - 1] >= first - _HEADLINE_REACH else None
+
+
+def _content_region(
+    lines: list[Line], weight: np.ndarray, ratios: np.ndarray, headlines: np.ndarray
+) -> tuple[int, int]:
     """The range of lines of the element that holds the most dense text, and of the sections like it."""
     members, holders = defaultdict(list), {}
     for i in np.flatnonzero(weight):
         members[_holder(lines[i].block, holders)].append(i)
-    best = max(members, key=lambda holder: weight[members[holder]].sum())
+    with_text = [holder for holder, own in members.items() if any(lines[i].block.tag not in HEADINGS for i in own)]
+    # The first text under a headline is the article, unless another is several times as long.
+    titled = {_headline_of(holder.first, holder.stop, headlines): holder for holder in reversed(with_text)}
+    favoured = {holder for headline, holder in titled.items() if headline is not None}
+    best = max(members, key=lambda holder: weight[members[holder]].sum() * _HEADLINE_FACTOR ** (holder in favoured))
+    is_whole = "h1" in best.landmarks
 
     around = [best]
     while around[-1].parent:
         around.append(around[-1].parent)
-    for tag in ("article", "main"):
+    for tag in ("article",) if is_whole else ("article", "main"):
         if declared := [element for element in around if element.tag == tag]:
             return declared[-1].first, declared[-1].stop
 
     usual_ratio = np.average(ratios[members[best]], weights=weight[members[best]])
 
-    def is_section_of_best(holder: Element) -> bool:
+    def continues_best(holder: Element) -> bool:
         alike = (holder.parent, holder.tag, holder.classes) == (best.parent, best.tag, best.classes)
-        is_named = holder.tag == "section" or holder.classes
-        return alike and (is_named or 2 * ratios[members[holder]].max() >= usual_ratio)
+        if not alike or (is_whole and (holder.first < best.first or lines[holder.first].block.tag not in HEADINGS)):
+            return False
+        return bool(holder.tag == "section" or holder.classes or 2 * ratios[members[holder]].max() >= usual_ratio)
 
-    sections = [holder for holder in members if is_section_of_best(holder)]
+    sections = [best, *filter(continues_best, with_text)]
     return min(section.first for section in sections), max(section.stop for section in sections)
 
 

@@ -65,7 +65,7 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_documents(spark,
 def test_words_beyond_the_broadcast_are_counted_through_the_join(spark):
     training = [*ODD_TEXTS, "w" * 5000, *(prose(i) for i in range(20))]
     texts = [*training, "never seen " * 50, prose(77, 50_000)]
-    model = train_language_model(numbered(spark, training), Training(common_words=20, hash_bits=8, rounds=1))
+    model = train_language_model(numbered(spark, training), Training(common_words=20, hash_bits=8, n_batches=1))
     counts = Counter(token for text in training for token in tokens_of(text))
     found = score_documents(frame(spark, [(None, text) for text in texts] * 2), model)
     assert_rows(found.select("n_tokens", "n_known", "unigram_score"), list(add_one_figures(texts, counts)) * 2)
@@ -78,7 +78,8 @@ def test_order_and_skipped_context_are_learned_whatever_the_partitioning(spark):
     probes = numbered(spark, ["either unseen or", "either unseen nor", "or unseen either"])
 
     def scores(n_partitions):
-        model = train_language_model(numbered(spark, texts).repartition(n_partitions), Training(hash_bits=10, rounds=2))
+        docs = numbered(spark, texts).repartition(n_partitions)
+        model = train_language_model(docs, Training(hash_bits=10, n_batches=2))
         return [row.score for row in sorted(score_documents(probes, model).collect())]
 
     right, wrong_partner, wrong_order = found = scores(1)
@@ -87,6 +88,6 @@ def test_order_and_skipped_context_are_learned_whatever_the_partitioning(spark):
 
 
 def test_a_model_of_nothing_scores_zero(spark):
-    model = train_language_model(frame(spark, []), Training(hash_bits=4, rounds=1))
+    model = train_language_model(frame(spark, []), Training(hash_bits=4, n_batches=1))
     (row,) = score_documents(numbered(spark, ["two words"]), model).collect()
     assert tuple(row) == pytest.approx((0, 3, 0, 0, 0), abs=1e-5)

@@ -51,14 +51,14 @@ _PARTIAL_SCORE = pa.struct(
 class Training:
     """The size of the model and the course of its training.
 
-    Each epoch deals all documents into ``rounds`` batches. Spark sums a batch's gradient before
+    Each epoch deals all documents into ``n_batches`` batches. Spark sums a batch's gradient before
     the weights move, so the model does not depend on partitioning or on retried tasks.
     """
 
     levels: int = 3
     hash_bits: int = 14
     epochs: int = 1
-    rounds: int = 4
+    n_batches: int = 4
     step: float = 0.4
     penalty: float = 8.0
     common_words: int = 1 << 18  # Most words whose counts are broadcast.
@@ -99,12 +99,12 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     lexicon = context.broadcast(tuple(_build_lexicon(counts, training)))
     mass = _symbol_mass(counts, lexicon, CLASS_WIDTH**training.levels)
     maxent = MaxEnt.from_frequencies(mass, training.levels, training.hash_bits)
-    batch_tokens = n_tokens // training.rounds
+    batch_tokens = n_tokens // training.n_batches
     worthwhile = min(context.defaultParallelism, batch_tokens // _FEWEST_TASK_TOKENS)
     n_tasks = max(worthwhile, batch_tokens // _MOST_TASK_TOKENS + 1)
     for epoch in range(training.epochs):
-        batch_of = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), training.rounds)
-        for batch in range(training.rounds):
+        batch_of = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), training.n_batches)
+        for batch in range(training.n_batches):
             texts = docs.where(batch_of == batch).select(text).coalesce(n_tasks)
             maxent = maxent.updated(_gradient_counts(texts, lexicon, maxent), training.step, training.penalty)
     return LanguageModel(counts, n_tokens, n_distinct, lexicon, mass, maxent)

@@ -4,7 +4,7 @@ A summary of a group is a short list of values with weights, and so has the same
 records. To shorten such a list, its cumulative weight is divided into equal cells, and the values
 that end in one cell are merged into the lowest of them. That moves less than one cell of weight
 across any threshold. Errors of separate lists add up to one cell of their total, and each further
-round of shortening adds one more.
+shortening adds one more.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from weighbridge.session import shuffle_partitions, task_rows
 from weighbridge.validation import require_groups, require_numeric, require_unreserved
 
 # Lists are shortened per block of records, per task, and per bundle of tasks.
-_ROUNDS = 3
+_SHORTENINGS = 3
 _MAX_BUNDLES = 1024
 
 
@@ -46,7 +46,7 @@ def weighted_summary(df: DataFrame, by: Sequence[str], value: str, weight: str,
     require_unreserved(by, ["value", "weight", "n"])
     if not 0 < rank_error < 1:
         raise ValueError("rank_error must lie strictly between 0 and 1")
-    keys, n_cells, block_rows = list(by), math.ceil(_ROUNDS / rank_error), task_rows(df.sparkSession)
+    keys, n_cells, block_rows = list(by), math.ceil(_SHORTENINGS / rank_error), task_rows(df.sparkSession)
 
     def shorten(points: pa.Table) -> pa.Table:
         order = [(key, "ascending") for key in keys]

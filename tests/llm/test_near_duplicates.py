@@ -91,3 +91,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     rows += [(None, prose(3)), (None, prose(3)), (9, None), (8, "")]
     kept = drop_near_duplicates(frame(spark, rows)).select("doc_id", "text")
     assert_rows(kept, [(3, long + " more"), (7, prose(1)), (7, prose(2)), (None, prose(3)), (8, "")])
+
+
+def test_texts_are_shuffled_only_once(spark, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        drop_near_duplicates(numbered(spark, ["a", "b"])).explain()
+    # One shuffle for the rows, and one for the chosen ids.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(identity") == 2

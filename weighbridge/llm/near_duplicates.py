@@ -56,11 +56,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one row of each group, with all its columns: one that has the group's smallest id."""
     require_columns(docs, ["doc_id", "text"])
     # Ids may be null or repeated, so a hash of the text helps to tell the rows apart.
-    identity = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)").alias("identity")
-    prints = docs.select(identity, simhash("text", shingle_words).alias("fingerprint"))
-    chosen = _with_roots(prints, F.col("identity"), max_distance).groupBy("root").agg(F.min("first").alias("identity"))
+    identity = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)")
+    prints = docs.select(identity.alias("identity"), simhash("text", shingle_words).alias("fingerprint"))
+    groups = _with_roots(prints, F.col("identity"), max_distance).groupBy("root")
+    # As text the key needs no cast, so that the window and the join share one shuffle of the rows.
+    chosen = groups.agg(F.min("first").cast("string").alias("identity"))
     return (
-        docs.select(identity, F.struct("*").alias("row"))
+        docs.select(identity.cast("string").alias("identity"), F.struct("*").alias("row"))
         # Spark applies a limit on the row number before the shuffle too, so a much repeated row is no hot key.
         .withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("identity")))
         .where("copy = 1")

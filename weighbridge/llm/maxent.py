@@ -10,6 +10,7 @@ with the classes already chosen.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ CLASS_WIDTH = 16
 # How far back the symbols of each feature lie: bigram, trigram and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 _TOKENS_AT_ONCE = 1 << 13
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_MIXER = np.uint32(0x9E3779B1)
 
 
 class MaxEnt(NamedTuple):
@@ -36,10 +37,10 @@ class MaxEnt(NamedTuple):
 
     def log10_probabilities(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Of each symbol given those before it; ``places`` are the symbols' positions in their texts."""
-        result = np.zeros(len(symbols))
-        for part, _, _, choice, probabilities in self._decisions(symbols, places):
-            result[part] += np.log10(probabilities[np.arange(len(choice)), choice], dtype=np.float64)
-        return result
+        probabilities = np.ones(len(symbols))
+        for part, _, _, choice, odds, total in self._decisions(symbols, places):
+            probabilities[part] *= odds.take(np.arange(0, odds.size, CLASS_WIDTH) + choice) / total
+        return np.log10(probabilities)
 
     def empty_counts(self) -> np.ndarray:
         """Zeros for :meth:`add_counts`: observed and expected, each shaped like the weights."""
@@ -51,8 +52,8 @@ class MaxEnt(NamedTuple):
         # Scattering costs per element, so neighbouring doubles travel together as one complex number.
         n_pairs = CLASS_WIDTH // 2
         pair = np.arange(_TOKENS_AT_ONCE * n_pairs) % n_pairs
-        for _, level, rows, choice, probabilities in self._decisions(symbols, places):
-            shares = probabilities.astype(np.float64).ravel().view(complex)
+        for _, level, rows, choice, odds, total in self._decisions(symbols, places):
+            shares = (odds.ravel() / total.repeat(CLASS_WIDTH)).astype(np.float64).view(complex)
             for made, likely, row in zip(observed[level], expected[level].view(complex), rows):
                 np.add.at(made, row * CLASS_WIDTH + choice, 1.0)
                 np.add.at(likely, (row * n_pairs).repeat(n_pairs) + pair[: len(shares)], shares)
@@ -69,30 +70,31 @@ class MaxEnt(NamedTuple):
         return self._replace(weights=np.ascontiguousarray(weights, np.float32))
 
     def _decisions(self, symbols: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
-        """For each run of tokens and level: its slice, the level, the features' rows, the choice and the softmax."""
+        """For each level and run of tokens: its slice, the level, the features' rows, the choice, odds and their sum.
+
+        A level is finished before the next begins, which keeps its weights in the processor's cache.
+        """
         levels, _, n_rows, _ = self.weights.shape
-        shift = np.uint64(65 - n_rows.bit_length())
-        for start in range(0, len(symbols), _TOKENS_AT_ONCE):
-            part = slice(start, min(start + _TOKENS_AT_ONCE, len(symbols)))
-            histories = _feature_hashes(symbols, places, part)
-            for level in range(levels):
-                chosen, choice = np.divmod(symbols[part] // CLASS_WIDTH ** (levels - 1 - level), CLASS_WIDTH)
-                rows = ((histories + chosen.astype(np.uint64)) * _MIXER >> shift).astype(np.intp)
-                scores = self.bias[level].take(chosen, axis=0)
-                for table, row in zip(self.weights[level], rows):
-                    scores += table.take(row, axis=0)
-                np.exp(scores, out=scores)
-                scores /= np.einsum("ij->i", scores)[:, None]
-                yield part, level, rows, choice, scores
-
-
-def _feature_hashes(symbols: np.ndarray, places: np.ndarray, part: slice) -> np.ndarray:
-    at = np.arange(part.start, part.stop)
-    hashes = np.zeros((len(FEATURES), len(at)), np.uint64)
+        histories, shift = _feature_hashes(symbols, places), 33 - n_rows.bit_length()
+        for level, start in product(range(levels), range(0, len(symbols), _TOKENS_AT_ONCE)):
+            part = slice(start, start + _TOKENS_AT_ONCE)
+            digits = symbols[part] // CLASS_WIDTH ** (levels - 1 - level)
+            chosen = digits // CLASS_WIDTH
+            rows = ((histories[:, part] + chosen.astype(np.uint32)) * _MIXER >> shift).astype(np.intp)
+            scores = self.bias[level].take(chosen, axis=0)
+            for table, row in zip(self.weights[level], rows):
+                scores += table.take(row, axis=0)
+            odds = np.exp(scores, out=scores)
+            yield part, level, rows, digits - chosen * CLASS_WIDTH, odds, np.einsum("ij->i", odds)
+
+
+def _feature_hashes(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    numbers = (symbols + 1).astype(np.uint32)
+    hashes = np.zeros((len(FEATURES), len(symbols)), np.uint32)
     for hashed, distances in zip(hashes, FEATURES):
         for distance in distances:
             # Zero stands for the start of the text.
-            hashed += ((symbols.take(at - distance, mode="clip") + 1) * (places[part] >= distance)).astype(np.uint64)
+            hashed += np.roll(numbers, distance) * (places >= distance)
             hashed *= _MIXER
-            hashed ^= hashed >> np.uint64(29)
+            hashed ^= hashed >> 15
     return hashes

@@ -30,17 +30,37 @@ def rules(spark, examples):
     return mine_block_rules(spark.createDataFrame(rows + ignored, "url string, blocked boolean"))
 
 
+def shortest_rules(baskets):
+    """Tokens, confidence and support of each rule, found by trying every combination."""
+    tokens, found = sorted(set().union(*(basket for basket, _ in baskets))), []
+    for size in range(1, len(tokens) + 1):
+        for combination in map(set, itertools.combinations(tokens, size)):
+            labels = [blocked for basket, blocked in baskets if combination <= basket]
+            confident = sum(labels) >= 5 and sum(labels) / len(labels) >= 0.8
+            if confident and not any(set(rule[0]) < combination for rule in found):
+                found.append((sorted(combination), sum(labels) / len(labels), sum(labels) / len(baskets)))
+    return found
+
+
 def test_mined_rules_are_the_shortest_of_all_confident_combinations(rules, examples):
-    baskets = [({f"host:{host}", "host:test", f"path:{path}"}, blocked) for host, path, blocked in examples]
-    tokens, expected = sorted(set().union(*(basket for basket, _ in baskets))), []
-    for combination in (set(some) for size in (1, 2, 3) for some in itertools.combinations(tokens, size)):
-        labels = [blocked for basket, blocked in baskets if combination <= basket]
-        if sum(labels) >= max(5, 0.8 * len(labels)) and not any(set(rule[0]) < combination for rule in expected):
-            expected.append((sorted(combination), sum(labels) / len(labels), sum(labels) / len(baskets)))
+    expected = shortest_rules([({f"host:{host}", "host:test", f"path:{path}"}, bad) for host, path, bad in examples])
     assert [rule[0] for rule in expected] == [["host:casino"], ["host:free", "path:pills"]]
     assert_rows(rules.drop("token"), expected)
 
 
+@pytest.mark.parametrize("tree_tokens", [5, 12])
+def test_rules_are_the_same_however_many_urls_are_too_long_for_the_tree(spark, tree_tokens):
+    rng = random.Random(4)
+    paths = [{word for word in "abcdefg" if rng.random() < 0.6} for _ in range(300)]
+    labels = [({"a", "b", "c"} <= path or {"d", "e"} <= path) != (rng.random() < 0.1) for path in paths]
+    expected = shortest_rules([({"host:test", *(f"path:{w}" for w in path)}, bad) for path, bad in zip(paths, labels)])
+    assert {2, 3} <= {len(rule[0]) for rule in expected}
+    urls = [f"http://test/{'/'.join(sorted(path))}/{i}" for i, path in enumerate(paths)]
+    labelled = spark.createDataFrame(list(zip(urls, labels)), "url string, blocked boolean")
+    mined = mine_block_rules(labelled, tree_tokens=tree_tokens).drop("token")
+    assert sorted(map(tuple, mined.collect())) == sorted(expected)
+
+
 def test_unseen_urls_are_judged_by_the_mined_rules(spark, either_scale, rules):
     pairs = list(itertools.product(HOSTS, PATHS))
     urls = [f"https://m.{host.upper()}.example/x/{path}?q=casino" for host, path in pairs]
@@ -68,7 +88,8 @@ def test_the_longest_site_rule_decides_before_any_mined_one(spark, rules):
     assert_rows(verdicts.select("url", "host", "path", "rule", "verdict"), [(url, *cases[url]) for url in cases] * 2)
 
 
-def test_a_frequent_url_with_many_tokens_does_not_explode(spark):
+@pytest.mark.parametrize(("blocked", "n_rules"), [("true", 66), ("id % 2 = 0", 0)])
+def test_a_frequent_url_with_many_tokens_does_not_explode(spark, blocked, n_rules):
     path = "/".join(map("".join, itertools.product("abcdefgh", repeat=2)))
-    labelled = spark.range(50).selectExpr(f"concat('http://spam.test/{path}/', id) AS url", "true AS blocked")
-    assert [len(rule.rule_tokens) for rule in mine_block_rules(labelled, max_tokens=8).collect()] == [1] * 8
+    labelled = spark.range(50).selectExpr(f"concat('http://spam.test/{path}/', id) AS url", f"{blocked} AS blocked")
+    assert [len(rule.rule_tokens) for rule in mine_block_rules(labelled).collect()] == [1] * n_rules

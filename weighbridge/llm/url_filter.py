@@ -7,8 +7,9 @@ tokens that, among labelled URLs, is frequent and nearly always blocked.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from weighbridge.llm.expressions import ascii_lower, record, text_or_empty
 from weighbridge.operators.joins import lookup_join
 from weighbridge.validation import require_choice, require_columns
-from weighbridge.workspace import Measured, measure
+from weighbridge.workspace import Measured, checkpoint, measure, store
 
 ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -64,14 +65,17 @@ def mine_block_rules(
     min_confidence: float = 0.8,
     min_support: float = 0.001,
     min_count: int = 5,
-    max_tokens: int = 12,
+    tree_tokens: int = 12,
 ) -> DataFrame:
     """Association rules from URL tokens to a block, mined from rows of ``url`` and a boolean ``blocked``.
 
     A rule needs ``min_count`` blocked URLs, and at least the share ``min_support`` of all
     labelled ones. A rule that contains a shorter rule is left out. Rows with a null are
-    ignored, and repeated rows count once. Combinations double with each token, so a URL enters
-    the mining with the ``max_tokens`` of its frequent tokens that are blocked most surely.
+    ignored, and repeated rows count once.
+
+    FP-growth lists every frequent combination, and those double with each token. So the
+    combinations of URLs with over ``tree_tokens`` frequent tokens are grown one token at a time
+    instead, and all rules are then counted over all URLs. The rules do not depend on that number.
 
     Returns ``rule_tokens``, ``confidence``, ``support`` and ``token``, the rarest of the rule's
     tokens, under which the rule is indexed.
@@ -79,33 +83,22 @@ def mine_block_rules(
     require_columns(labelled, ["url", "blocked"])
     examples, n_examples, _ = measure(labelled.select("url", "blocked").dropna().distinct())
     needed = max(min_count, math.ceil(min_support * n_examples), 1)
-    occurrences = examples.select(F.md5("url").alias("example"), "blocked", F.explode(url_tokens("url")).alias("token"))
-    counts = occurrences.groupBy("token").agg(F.expr("count(1) AS n"), F.expr("count_if(blocked) AS n_blocked"))
-    frequent = measure(counts.where(F.col("n_blocked") >= needed))
+    baskets = _baskets(examples, needed)
+    is_long = F.size("tokens") > tree_tokens
 
-    surest = F.expr("sort_array(collect_list(struct(n_blocked / n, token)), false).token")
-    label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
-    baskets, n_baskets, _ = measure(
-        lookup_join(occurrences, frequent, ["token"], "inner")
-        .groupBy("example", "blocked")
-        .agg(F.concat(F.slice(surest, 1, max_tokens), label).alias("items"))
-    )
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(n_baskets, needed), minConfidence=min_confidence)
-    mined = (
-        miner.fit(baskets)
-        .associationRules.where(F.col("consequent")[0] == BLOCK)
+    candidates = [_counted(_tree_rules(baskets.where(~is_long), needed, min_confidence), baskets)]
+    candidates += _grown_combinations(baskets.where(is_long & F.col("blocked")), baskets, needed, min_confidence)
+    rules = measure(
+        reduce(DataFrame.union, (part.select("rule_tokens", "n_blocked", "confidence") for part in candidates))
+        .where((F.col("n_blocked") >= needed) & (F.col("confidence") >= min_confidence))
+        .distinct()
         .select(
-            F.sort_array("antecedent").alias("rule_tokens"),
+            F.sort_array("rule_tokens").alias("rule_tokens"),
             "confidence",
-            (F.col("support") * (n_baskets / max(n_examples, 1))).alias("support"),
-            F.explode("antecedent").alias("token"),
+            (F.col("n_blocked") / max(n_examples, 1)).alias("support"),
+            F.col("rule_tokens")[0].alias("token"),
         )
     )
-    rules = measure(
-        lookup_join(mined, frequent, ["token"], "inner")
-        .groupBy("rule_tokens", "confidence", "support")
-        .agg(F.expr("min(struct(n, token)).token AS token"))
-    )
     containing = _matching_rules(rules.df.select(F.col("rule_tokens").alias("tokens")), rules)
     redundant = containing.where("rule_tokens != tokens").select(F.col("tokens").alias("rule_tokens")).distinct()
     return rules.df.join(redundant, "rule_tokens", "left_anti")
@@ -140,6 +133,62 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: Da
     )
 
 
+def _baskets(examples: DataFrame, needed: int) -> DataFrame:
+    """Each example's label and those of its ``tokens`` that ``needed`` blocked URLs hold, the rarest first."""
+    occurrences = examples.select(F.md5("url").alias("example"), "blocked", F.explode(url_tokens("url")).alias("token"))
+    counts = occurrences.groupBy("token").agg(F.expr("count(1) AS n"), F.expr("count_if(blocked) AS n_blocked"))
+    return checkpoint(
+        lookup_join(occurrences, counts.where(F.col("n_blocked") >= needed), ["token"], "inner")
+        .groupBy("example", "blocked")
+        .agg(F.expr("sort_array(collect_list(struct(n, token))).token AS tokens"))
+    )
+
+
+def _tree_rules(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """The ``rule_tokens`` from which FP-growth infers a block among these baskets."""
+    label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
+    transactions = baskets.select(F.concat("tokens", label).alias("items"))
+    miner = FPGrowth(minSupport=(needed - 0.5) / max(transactions.count(), needed), minConfidence=min_confidence)
+    rules = miner.fit(transactions).associationRules.where(F.col("consequent")[0] == BLOCK)
+    return rules.select(F.col("antecedent").alias("rule_tokens"))
+
+
+def _grown_combinations(
+    seeds: DataFrame, baskets: DataFrame, needed: int, min_confidence: float
+) -> Iterator[DataFrame]:
+    """The frequent combinations within the ``seeds``, one length after the other, counted over all baskets.
+
+    A combination grows on only while it is no rule yet and its last token has excluded an allowed
+    URL. A rule with a token that excludes none is at least as confident without it.
+    """
+    if seeds.isEmpty():
+        return
+    seeds = store(seeds.select("tokens").distinct())
+    grown = seeds.selectExpr("explode(tokens) AS next").selectExpr("array(next) AS rule_tokens", "-1L AS before")
+    later = "explode(slice(tokens, array_position(tokens, element_at(rule_tokens, -1)) + 1, size(tokens))) AS next"
+    while True:
+        counted = _counted(grown.distinct(), baskets)
+        level = store(counted.where((F.col("n_blocked") >= needed) & (F.col("n_allowed") != F.col("before"))))
+        yield level
+        unsure = level.where(F.col("confidence") < min_confidence)
+        growing = measure(unsure.selectExpr("rule_tokens", "n_allowed AS before", "rule_tokens[0] AS token"))
+        if not growing.n_rows:
+            return
+        extended = _matching_rules(seeds, growing).selectExpr("rule_tokens", "before", later)
+        grown = extended.selectExpr("array_append(rule_tokens, next) AS rule_tokens", "before")
+
+
+def _counted(combinations: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The combinations, rarest token first, with ``n_blocked``, ``n_allowed`` and ``confidence`` among the baskets."""
+    return (
+        _matching_rules(baskets, measure(combinations.withColumn("token", F.col("rule_tokens")[0])))
+        .withColumn("rule_tokens", F.expr("filter(tokens, own -> array_contains(rule_tokens, own))"))
+        .groupBy(*combinations.columns)
+        .agg(F.expr("count_if(blocked) AS n_blocked"), F.expr("count_if(NOT blocked) AS n_allowed"))
+        .withColumn("confidence", F.expr("n_blocked / (n_blocked + n_allowed)"))
+    )
+
+
 def _matching_rules(rows: DataFrame, rules: Measured) -> DataFrame:
     """Each row with every rule that its ``tokens`` contain; it meets only the rules indexed under those tokens."""
     probes = rows.withColumn("token", F.explode("tokens"))

@@ -49,6 +49,14 @@ def test_counts_give_the_gradient_of_the_likelihood(random_model):
     assert (up - down) * math.log(10) / 2 == pytest.approx(np.sum((counts[0] - counts[1]) * nudge), 0.01)
 
 
+def test_a_long_run_of_one_certain_symbol_overflows_no_count():
+    model, n = MaxEnt.from_frequencies(np.eye(16)[4], levels=1, hash_bits=4), 200_000
+    counts = model.empty_counts()
+    model.add_counts(counts, np.full(n, 4), np.arange(n))
+    assert counts[0].max() >= n - 3
+    assert counts[1] == pytest.approx(counts[0])
+
+
 def test_counts_are_exact_and_the_model_beats_them_on_held_out_documents(spark, data):
     docs = stored_rows(data)
     held_out = [zlib.crc32(str(doc["doc_id"]).encode()) % 7 == 2 for doc in docs]

@@ -10,7 +10,7 @@ with the classes already chosen.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import groupby, product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +19,22 @@ CLASS_WIDTH = 16
 # How far back the symbols of each feature lie: bigram, trigram and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 _TOKENS_AT_ONCE = 1 << 13
+# A probability of one in fixed point, and how many of those 32 bits can sum.
+_CERTAIN, _TOKENS_PER_SUM = (1 << 16) - 1, 1 << 16
 _MIXER = np.uint32(0x9E3779B1)
 
 
+class _Decisions(NamedTuple):
+    """One level's softmax for a run of tokens."""
+
+    part: slice
+    level: int
+    rows: np.ndarray  # Features by tokens.
+    choice: np.ndarray
+    odds: np.ndarray  # Tokens by choices.
+    total: np.ndarray
+
+
 class MaxEnt(NamedTuple):
     bias: list[np.ndarray]  # For each level: classes by choices.
     weights: np.ndarray  # Levels by features by hashed rows by choices.
@@ -47,16 +60,24 @@ class MaxEnt(NamedTuple):
         return np.zeros((2, *self.weights.shape))
 
     def add_counts(self, counts: np.ndarray, symbols: np.ndarray, places: np.ndarray) -> None:
-        """Add how often each weight's choice was made and was expected. The difference is the gradient."""
-        observed, expected = counts.reshape(2, len(self.bias), len(FEATURES), -1)
-        # Scattering costs per element, so neighbouring doubles travel together as one complex number.
-        n_pairs = CLASS_WIDTH // 2
-        pair = np.arange(_TOKENS_AT_ONCE * n_pairs) % n_pairs
-        for _, level, rows, choice, odds, total in self._decisions(symbols, places):
-            shares = (odds.ravel() / total.repeat(CLASS_WIDTH)).astype(np.float64).view(complex)
-            for made, likely, row in zip(observed[level], expected[level].view(complex), rows):
-                np.add.at(made, row * CLASS_WIDTH + choice, 1.0)
-                np.add.at(likely, (row * n_pairs).repeat(n_pairs) + pair[: len(shares)], shares)
+        """Add how often each weight's choice was made and was expected. The difference is the gradient.
+
+        Scattering costs per element, so probabilities are added in fixed point, two to a 64-bit word,
+        and moved into ``counts`` before either half can overflow.
+        """
+        observed, expected = counts
+        sums, decisions = np.zeros(self.weights.shape[1:], np.uint32), self._decisions(symbols, places)
+        for (level, _), run in groupby(decisions, lambda made: (made.level, made.part.start // _TOKENS_PER_SUM)):
+            for _, _, rows, choice, odds, total in run:
+                odds *= (_CERTAIN / total)[:, None]
+                shares = np.rint(odds, out=odds).astype(np.int32).view(np.uint64).T.copy()
+                for made, likely, row in zip(observed[level], sums.view(np.uint64), rows):
+                    np.add.at(made.reshape(-1), row * CLASS_WIDTH + choice, 1.0)
+                    for column, share in zip(likely.T, shares):
+                        np.add.at(column, row, share)
+            for table, likely in zip(expected[level], sums):
+                table += likely / _CERTAIN
+            sums.fill(0)
 
     def updated(self, counts: np.ndarray, step: float, penalty: float) -> MaxEnt:
         """The model after a step up the gradient of the likelihood less an L2 penalty.
@@ -69,11 +90,8 @@ class MaxEnt(NamedTuple):
         weights = self.weights + step * gradient / ((observed + expected) / 2 + penalty)
         return self._replace(weights=np.ascontiguousarray(weights, np.float32))
 
-    def _decisions(self, symbols: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
-        """For each level and run of tokens: its slice, the level, the features' rows, the choice, odds and their sum.
-
-        A level is finished before the next begins, which keeps its weights in the processor's cache.
-        """
+    def _decisions(self, symbols: np.ndarray, places: np.ndarray) -> Iterator[_Decisions]:
+        """All tokens' softmaxes. A level is finished before the next begins, which keeps its weights in the cache."""
         levels, _, n_rows, _ = self.weights.shape
         histories, shift = _feature_hashes(symbols, places), 33 - n_rows.bit_length()
         for level, start in product(range(levels), range(0, len(symbols), _TOKENS_AT_ONCE)):
@@ -85,7 +103,7 @@ class MaxEnt(NamedTuple):
             for table, row in zip(self.weights[level], rows):
                 scores += table.take(row, axis=0)
             odds = np.exp(scores, out=scores)
-            yield part, level, rows, digits - chosen * CLASS_WIDTH, odds, np.einsum("ij->i", odds)
+            yield _Decisions(part, level, rows, digits - chosen * CLASS_WIDTH, odds, np.einsum("ij->i", odds))
 
 
 def _feature_hashes(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:

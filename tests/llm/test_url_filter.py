@@ -48,7 +48,7 @@ def test_mined_rules_are_the_shortest_of_all_confident_combinations(rules, examp
     assert_rows(rules.drop("token"), expected)
 
 
-@pytest.mark.parametrize("tree_tokens", [5, 12])
+@pytest.mark.parametrize("tree_tokens", [0, 5, 12])
 def test_rules_are_the_same_however_many_urls_are_too_long_for_the_tree(spark, tree_tokens):
     rng = random.Random(4)
     paths = [{word for word in "abcdefg" if rng.random() < 0.6} for _ in range(300)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -29,6 +29,24 @@ def portions(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
     pa.default_memory_pool().release_unused()
 
 
+def slabs(batches: Iterable[pa.RecordBatch], column: str, n_units: int) -> Iterator[pa.Table]:
+    """A task's rows in runs of about ``n_units`` bytes or list elements of ``column``, whatever Spark's batches are."""
+    held, filled = [], 0
+    for batch in batches:
+        size_of = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        ends = filled + offsets_of(size_of(batch[column]).to_numpy() + 16)
+        start = 0
+        for stop in (np.flatnonzero(np.diff(ends // n_units)) + 1).tolist():
+            yield pa.Table.from_batches([*held, batch[start:stop]])
+            held, start = [], stop
+            pa.default_memory_pool().release_unused()
+        if start < len(batch):
+            held.append(batch[start:])
+        filled = ends[-1] % n_units
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def map_texts(
     text: Column | str, function: Callable[[pa.Array], pa.Array], result: pa.DataType, n_bytes: int = 1 << 18
 ) -> Column:
@@ -45,6 +63,20 @@ def struct_of(result: pa.StructType, *columns) -> pa.StructArray:
     return pa.StructArray.from_arrays(arrays, fields=list(result))
 
 
+def binary_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the values from each offset up to the next, without a copy."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def values_of(binary: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets from which :func:`binary_of` would make this array."""
+    binary, dtype = binary.cast(pa.large_binary()), np.dtype(dtype)
+    _, offsets, data = binary.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(binary) + 1, 8 * binary.offset)
+    return np.frombuffer(data[offsets[0] : offsets[-1]], dtype), (offsets - offsets[0]) // dtype.itemsize
+
+
 def offsets_of(sizes) -> np.ndarray:
     """Where each of several consecutive runs begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -1,17 +1,20 @@
-"""The corpus operators applied to the tables of a data folder, each giving one result row per input row or piece."""
+"""The corpus operators applied to the tables of a data folder, each over its whole table."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weighbridge.llm.byte_pairs import decode_ids, encode_documents, read_ranks, vocabulary_of
 from weighbridge.llm.decontamination import benchmark_passages
 from weighbridge.llm.expressions import list_spans
 from weighbridge.llm.language_id import predict_language, train_language_classifier
 from weighbridge.llm.language_model import score_documents, train_language_model
+from weighbridge.llm.lexical_search import inverted_index, rank_documents
 from weighbridge.llm.main_text import main_text
 from weighbridge.llm.near_duplicates import near_duplicate_groups
 from weighbridge.llm.packing import pack_pieces, token_pieces
@@ -19,9 +22,13 @@ from weighbridge.llm.personal_data import CORE_RECOGNIZERS, personal_data_spans
 from weighbridge.llm.quality import judge_quality
 from weighbridge.llm.secret_scan import CORE_RULES, find_secrets
 from weighbridge.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_block_rules, url_path
+from weighbridge.llm.vector_codes import encode_vectors, train_codebooks
+from weighbridge.operators.joins import lookup_join
 from weighbridge.sources.files import Folder
+from weighbridge.workspace import store
 
 __all__ = [
+    "benchmark_rankings",
     "document_contamination",
     "document_languages",
     "document_likelihoods",
@@ -30,6 +37,8 @@ __all__ = [
     "document_personal_data",
     "document_quality",
     "document_secrets",
+    "document_token_ids",
+    "embedding_codes",
     "page_main_texts",
     "page_url_verdicts",
 ]
@@ -41,6 +50,7 @@ SITE_RULES = (
     SiteRule(ALLOW, "org", "/fr/"),
 )
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 _BYTES_PER_TASK = 1 << 19
 
 
@@ -109,10 +119,7 @@ def document_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' token pieces under the tokenizer in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"give tokenizer_dir, or set TOKENIZER_DIR, to the folder that holds {TOKENIZER_FILE}")
-    return token_pieces(docs, os.path.join(folder, TOKENIZER_FILE), END_ID, SEQUENCE_TOKENS)
+    return token_pieces(docs, _tokenizer_path(tokenizer_dir, TOKENIZER_FILE), END_ID, SEQUENCE_TOKENS)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +156,49 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's code of eight parts in hex, its error, that of its label, and a digest of the codebooks.
+
+    Null labels form one group.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors, n_parts=8, n_entries=16, n_rounds=6, scale=4096)
+    coded = store(encode_vectors(vectors, codebooks, keep=["vec_id", "label"]))
+    label_errors = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    listing = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return lookup_join(coded, label_errors, ["label"], spread_by=["vec_id"]).select(
+        "vec_id",
+        F.expr("array_join(transform(codes, code -> lpad(lower(hex(code)), 2, '0')), '') AS code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listing.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, with their ranks and scores."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(inverted_index(docs), benchmark, k=10)
+
+
+def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-pair tokens, with digests of its ids and of the bytes that they decode to."""
+    vocabulary = vocabulary_of(read_ranks(_tokenizer_path(tokenizer_dir, RANKS_FILE)))
+    return encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.expr("length(ids) DIV 4 AS n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"give tokenizer_dir, or set TOKENIZER_DIR, to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id falls into the fold. A null id falls into none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -38,3 +38,10 @@ def sql_double(value: float) -> str:
 
 def sql_array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
+
+
+def sql_any(conditions: Iterable[str]) -> str:
+    """The conditions joined by OR as a balanced tree, since Spark and Parquet walk a long chain by recursion."""
+    conditions = list(conditions) or ["false"]
+    half = len(conditions) // 2
+    return f"({sql_any(conditions[:half])} OR {sql_any(conditions[half:])})" if half else f"({conditions[0]})"

@@ -1,69 +1,124 @@
-"""Checking that every Parquet file of a table has the declared columns.
+"""Checking that every Parquet file of a table has the declared columns, from the files' footers.
 
 Spark fills a column that a file lacks with nulls, and every estimate would quietly follow.
+
+Tasks read the footers with Arrow. Where Arrow cannot open the store, Spark's own reader is made to
+tell: each column is given a default value that no real data hold, and the table is searched for those
+*marks*. The statistics in a sound file's footer rule them out, so none of its rows is read. Either
+way at most one row comes back, however many files there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
-from weighbridge.functions.names import quoted, sql_array
+from weighbridge.functions.names import quoted, sql_any
 from weighbridge.sources.files import Folder, path_of_uri
 from weighbridge.sources.schemas import Table
 from weighbridge.validation import require_names
 
-
-class ColumnCheck:
-    """Refuses a table of which a file lacks a column, naming both. Calling it again checks only new files."""
+# Values near the end of each type's range, but none of the usual codes for "missing".
+_MARKS = {
+    "int": "-2147483629",
+    "bigint": "-9223372036854775783L",
+    "float": "-3.39E38F",
+    "double": "-1.79E308D",
+    "string": "'\U0010ffff\U0010ffff'",
+    "date": "DATE '9999-11-23'",
+}
+# Spark does not use the statistics of these types, so their marks are watched for while a job reads the rows.
+_WATCHED_MARKS = {
+    "timestamp": "TIMESTAMP '9999-11-23 01:02:03.456789'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-11-23 01:02:03.456789'",
+}
+
+
+def require_stored_columns(spark: SparkSession, folder: Folder, table: Table) -> None:
+    """Refuse a table of which a file lacks a column, naming both. A table without files is in order."""
+    name = f"{table.name}.parquet"
+    if not folder.has(name):
+        return
+    if stamp := folder.file_stamp(name):
+        require_names(_columns_of_file(spark, folder.child(name), stamp), table.columns, folder.child(name))
+    else:
+        _check_files(spark, [folder.child(name)], table)
+
+
+class ArrivalCheck:
+    """The check of :func:`require_stored_columns` for a growing table: each call looks at the new files only."""
 
     def __init__(self, spark: SparkSession, folder: Folder, table: Table):
         self._spark, self._folder, self._table = spark, folder, table
         self._checked: set[str] = set()
 
     def __call__(self) -> None:
-        spark, table, name = self._spark, self._table, f"{self._table.name}.parquet"
-        path = self._folder.child(name)
-        if not self._folder.has(name):
-            return
-        if stamp := self._folder.file_stamp(name):
-            require_names(_columns_of_file(spark, path, stamp), table.columns, path)
-            return
-        rows = spark.read.schema(table.ddl).parquet(path)
-        if files := sorted(set(rows.inputFiles()) - self._checked):
-            doubtful = _absent_columns(spark, files, table).where("absent IS NULL OR size(absent) > 0").collect()
-            for file, absent in doubtful:
-                require_names((), absent or (), file)
-            if doubtful:
-                self._check_through_spark([file for file, _ in doubtful])
-            self._checked.update(files)
-
-    def _check_through_spark(self, files: Sequence[str]) -> None:
-        """For stores that Arrow cannot open: only files in which a scan finds an all-null column are opened."""
-        spark, table = self._spark, self._table
-        counts = F.expr(sql_array(f"count({quoted(name)})" for name in table.columns))
-        rows = spark.read.schema(table.ddl).parquet(*map(path_of_uri, files))
-        suspects = rows.groupBy("_metadata.file_path").agg(F.array_min(counts).alias("fewest")).where("fewest = 0")
-        for file, _ in suspects.toLocalIterator():
-            wanted = [name for name in table.columns if f"/{name}=" not in file.lower()]
-            require_names(spark.read.parquet(path_of_uri(file)).columns, wanted, file)
+        name = f"{self._table.name}.parquet"
+        if self._folder.has(name):
+            present = set(self._spark.read.schema(self._table.ddl).parquet(self._folder.child(name)).inputFiles())
+            if new := present - self._checked:
+                _check_files(self._spark, sorted(map(path_of_uri, new)), self._table)
+            self._checked = present
 
 
-@lru_cache(maxsize=64)
-def _columns_of_file(spark: SparkSession, path: str, stamp: tuple[int, int]) -> tuple[str, ...]:
-    """Looked up again only once the file's ``stamp`` changes."""
-    return tuple(spark.read.parquet(path).columns)
+def read_declared(reader: DataFrameReader | DataStreamReader, path: str, table: Table) -> DataFrame:
+    """The table's columns. A job that uses a timestamp fails on reaching a file without it."""
+    marks = _marks_for(table, _WATCHED_MARKS)
+    if not marks:
+        return reader.schema(table.ddl).parquet(path)
+
+    def watched(name: str):
+        column, message = F.col(quoted(name)), F.concat("_metadata.file_path", F.lit(f" lacks column(s) {name}"))
+        return F.when(column == F.expr(marks[name]), F.raise_error(message)).otherwise(column)
+
+    return reader.schema(_with_defaults(table, marks)).parquet(path).withColumns({name: watched(name) for name in marks})
+
+
+def marked_files(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
+    """Each ``file`` whose first row shows a mark, as that of every file which lacks a column does."""
+
+    def first_rows(defaults: Mapping[str, str]) -> DataFrame:
+        rows = spark.read.schema(_with_defaults(table, defaults)).parquet(*paths)
+        return rows.where("_metadata.row_index = 0")
+
+    file, marks = "_metadata.file_path AS file", _marks_for(table, _MARKS)
+    found = first_rows(marks).where(sql_any(f"{quoted(name)} = {mark}" for name, mark in marks.items())).selectExpr(file)
+    # A boolean or the like has no value to spare. Such a column alone is read, with and without a default.
+    others = {name: f"CAST('0' AS {kind})" for name, kind in table.columns.items() if kind not in _MARKS | _WATCHED_MARKS}
+    if others:
+        nulls = [f"isnull({quoted(name)})" for name in others]
+        plain, filled = (first_rows(defaults).selectExpr(file, *nulls) for defaults in ({}, others))
+        found = found.union(plain.subtract(filled).select("file"))
+    return found
+
 
+def _check_files(spark: SparkSession, paths: Sequence[str], table: Table) -> None:
+    listing = spark.read.format("binaryFile").load(list(paths))
+    # A partition column stands in the path instead of the file.
+    in_path = {name.lower() for name in listing.columns[listing.columns.index("content") + 1 :]}
+    table = table.only(*(name for name in table.columns if name not in in_path))
+    files = listing.selectExpr("_metadata.file_path AS file").coalesce(spark.sparkContext.defaultParallelism)
+    fault = _faults(files, list(table.columns)).orderBy(F.isnull("absent"), "file").first()
+    if fault is None:
+        return
+    require_names((), fault.absent or (), fault.file)
 
-def _absent_columns(spark: SparkSession, files: Sequence[str], table: Table) -> DataFrame:
-    """Each ``file`` with its ``absent`` columns, from footers read in tasks; null if it cannot be opened."""
-    wanted = list(table.columns)
+    suspects = marked_files(spark, paths, table)
+    while suspect := suspects.first():
+        require_names(spark.read.parquet(path_of_uri(suspect.file)).columns, table.columns, suspect.file)
+        suspects = suspects.where(F.col("file") != suspect.file)
+
+
+def _faults(files: DataFrame, wanted: list[str]) -> DataFrame:
+    """Each task's first ``file`` that has ``absent`` columns, or null there because Arrow cannot open it."""
 
     def absent(file: str) -> list[str] | None:
         try:
@@ -71,12 +126,28 @@ def _absent_columns(spark: SparkSession, files: Sequence[str], table: Table) ->
             present = {name.lower() for name in pq.read_schema(path, filesystem=store).names}
         except (OSError, pa.ArrowException):
             return None
-        # A partition column stands in the path instead.
-        return [name for name in wanted if name not in present and f"/{name}=" not in file.lower()]
+        return [name for name in wanted if name not in present]
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("absent", pa.array(map(absent, batch["file"].to_pylist()), pa.list_(pa.string())))
+        for file in sorted(file for batch in batches for file in batch["file"].to_pylist()):
+            if (names := absent(file)) != []:
+                yield pa.record_batch({"file": [file], "absent": pa.array([names], pa.list_(pa.string()))})
+                return
+
+    return files.mapInArrow(read_footers, "file string, absent array<string>")
+
+
+def _marks_for(table: Table, by_type: Mapping[str, str]) -> dict[str, str]:
+    return {name: by_type[kind] for name, kind in table.columns.items() if kind in by_type}
+
 
-    listed = spark.createDataFrame(pa.table({"file": files}))
-    return listed.mapInArrow(read_footers, "file string, absent array<string>")
+def _with_defaults(table: Table, defaults: Mapping[str, str]) -> StructType:
+    """The schema under which a file that lacks a column gives that column's default, a SQL constant."""
+    notes = {name: {"EXISTS_DEFAULT": value} for name, value in defaults.items()}
+    return StructType([StructField(field.name, field.dataType, True, notes.get(field.name)) for field in table.schema])
+
+
+@lru_cache(maxsize=64)
+def _columns_of_file(spark: SparkSession, path: str, stamp: tuple[int, int]) -> tuple[str, ...]:
+    """Looked up again only once the file's ``stamp`` changes."""
+    return tuple(spark.read.parquet(path).columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weighbridge.sources.delimited import CSV_OPTIONS, read_delimited
 from weighbridge.sources.files import Folder, escape_glob
-from weighbridge.sources.footers import ColumnCheck
+from weighbridge.sources.footers import read_declared, require_stored_columns
 from weighbridge.sources.schemas import Table
 
 
@@ -21,8 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     name = _stored_name(folder, table)
     if name.endswith(".csv"):
         return read_delimited(spark, folder.child(name), table.columns, multiline_cells=table.multiline_cells)
-    ColumnCheck(spark, folder, table)()
-    return spark.read.schema(table.ddl).parquet(folder.child(name))
+    require_stored_columns(spark, folder, table)
+    return read_declared(spark.read, folder.child(name), table)
 
 
 def with_stored_columns(spark: SparkSession, data_dir: str, table: Table) -> Table:
@@ -43,13 +43,13 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_bat
     found = next(filter(folder.has, (parquet, f"{table.name}.csv", table.name)), parquet)
     if found != parquet:
         raise ValueError(f"streams read only Parquet: {data_dir} holds {found} but no {parquet}")
-    reader = spark.readStream.schema(table.ddl)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default a file stream passes over files a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # Written as a pattern, the path may be one file, a folder, or not there yet.
-    return reader.parquet(f"{escape_glob(folder.path)}/{{{parquet}}}")
+    return read_declared(reader, f"{escape_glob(folder.path)}/{{{parquet}}}", table)
 
 
 def _stored_name(folder: Folder, table: Table) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.sources.files import Folder
-from weighbridge.sources.footers import ColumnCheck
+from weighbridge.sources.footers import ArrivalCheck, require_stored_columns
 from weighbridge.sources.outputs import Output
 from weighbridge.sources.schemas import Table
 from weighbridge.sources.tables import stream_table
@@ -48,11 +48,12 @@ class Feed:
 
     def __init__(self, spark: SparkSession, data_dir: str, pace: Pace):
         self.spark, self.data_dir, self.pace = spark, data_dir, pace
-        self._checks: list[ColumnCheck] = []
+        self._checks: list[ArrivalCheck] = []
 
     def read(self, table: Table) -> DataFrame:
-        self._checks.append(ColumnCheck(self.spark, Folder(self.spark, self.data_dir), table))
-        self._checks[-1]()
+        folder = Folder(self.spark, self.data_dir)
+        require_stored_columns(self.spark, folder, table)
+        self._checks.append(ArrivalCheck(self.spark, folder, table))
         return stream_table(self.spark, self.data_dir, table, self.pace.files_per_batch)
 
     def check_new_files(self) -> None:

@@ -130,3 +130,18 @@ def csv_rows(folder) -> list[list[str]]:
     """The header and the rows of a folder of comma-separated files, in the order of the files."""
     parts = [list(csv.reader(path.read_text("utf-8").splitlines())) for path in sorted(Path(folder).glob("*.csv"))]
     return [parts[0][0], *(row for part in parts for row in part[1:])]
+
+
+def rows_scanned(df) -> int:
+    """Run the DataFrame, and count the rows that its scans decoded from files."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.plan() if kind.endswith("QueryStageExec") else node.executedPlan())
+        return sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())

@@ -1,4 +1,6 @@
 import gzip
+import math
+import random
 import tempfile
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_file, assert_rows, parquet_reads
+from tests.support import add_file, assert_rows, parquet_reads, rows_scanned
 from weighbridge.sources import keyed
 from weighbridge.sources.delimited import read_delimited, write_delimited
+from weighbridge.sources.footers import marked_files
 from weighbridge.sources.outputs import Output
-from weighbridge.sources.schemas import BATTING, TREE_READINGS
+from weighbridge.sources.schemas import BATTING, BUILDINGS, TREE_READINGS, Table
 from weighbridge.sources.tables import read_table
 from weighbridge.sources.text_lines import read_lines
 from weighbridge.workspace import measure, shared_folder
@@ -100,8 +103,7 @@ def test_a_batch_is_applied_once_and_an_older_one_is_refused(spark, tmp_path):
         add(counter(spark, tmp_path), 0, [("late", 1)])
 
 
-def test_compaction_keeps_all_rows_and_removes_only_versions_of_the_same_run(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
+def test_compaction_keeps_all_rows_and_removes_only_versions_of_the_same_run(spark, tmp_path):
     add(counter(spark, tmp_path), 0, [("early", 1)])
     table = counter(spark, tmp_path)
     of_earlier_run = table.log.output.latest()
@@ -111,24 +113,81 @@ def test_compaction_keeps_all_rows_and_removes_only_versions_of_the_same_run(spa
     assert Path(of_earlier_run).exists() and len(table.log.output.finished()) <= 4
 
 
-def test_a_batch_reads_and_rewrites_only_the_parts_it_touches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_LAYERS", 1)
+def test_a_batch_reads_and_rewrites_only_the_parts_it_touches(spark, tmp_path):
     table = counter(spark, tmp_path)
     table.upsert(spark.range(80_000).selectExpr("string(id) AS k", "1L AS n"), 0)
     with parquet_reads() as paths:
         add(table, 1, [("17", 5)])
     assert len(set(paths)) == 1 and spark.read.parquet(paths[0]).count() < 11_000
-    assert spark.read.parquet(f"{table.log.output.latest()}/rows").count() < 11_000
+    assert spark.read.parquet(f"{table.log.output.latest()}/rows").count() == 1
     assert_rows(table.read().selectExpr("count(1)", "sum(n)"), [(80_000, 80_005)])
 
 
+def test_scattered_keys_cost_a_page_each_and_the_base_is_not_rewritten(spark, tmp_path):
+    table, rng, n_written = counter(spark, tmp_path), random.Random(1), 0
+    table.upsert(spark.range(500_000).selectExpr("string(id) AS k", "1L AS n"), 0)
+    for batch in range(1, 21):
+        rows = [(str(key), 1) for key in rng.sample(range(500_000), 100)]
+        add(table, batch, rows)
+        n_written += spark.read.parquet(f"{table.log.output.latest()}/rows").count()
+    assert n_written < 10_000 and all(len(layers) <= 6 for layers in table.log.manifest()["layers"]["rows"])
+    found = table.look_up(spark.createDataFrame(rows, table.schema))
+    assert 100 <= rows_scanned(found) <= 100 * keyed.PAGE_ROWS + 2000 and found.where("n > 1").count() == 100
+    assert_rows(table.read().selectExpr("count(1)", "sum(n)"), [(500_000, 502_000)])
+
+
+@pytest.mark.parametrize("named", [0, keyed.MAX_NAMED_KEYS])
+def test_keys_are_found_whether_or_not_they_are_named_to_parquet(spark, tmp_path, monkeypatch, named):
+    monkeypatch.setattr(keyed, "MAX_NAMED_KEYS", named)
+    table, keys = counter(spark, tmp_path), [None, "", "it's \\ é😀", *map(str, range(300))]
+    add(table, 0, [(key, 1) for key in [*keys, "other"]])
+    add(table, 1, [(key, 2) for key in [*keys, "new"]])
+    add(table, 2, [])
+    assert_rows(table.read(), [("other", 1), ("new", 2), *((key, 3) for key in keys)])
+
+
+def test_layers_and_rewrites_grow_with_the_logarithm_of_the_table():
+    layers, n_written = [], 0
+    for batch in range(1, 10_001):
+        merged = keyed.layers_to_merge(layers)
+        layers[len(layers) - len(merged) :] = [(str(batch), 1 + sum(size for _, size in merged))]
+        n_written += layers[-1][1]
+        assert len(layers) <= math.log2(batch) + 2
+    assert n_written <= 10_000 * math.log2(10_000)
+
+
+def behind_spark(spark, folder) -> str:
+    """The folder under a path that only Spark's readers can open."""
+    mount = f"mount{abs(hash(str(folder)))}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./top", folder.parent.as_uri())
+    return f"viewfs://{mount}/top/{folder.name}"
+
+
 @pytest.mark.parametrize("only_spark_reads", [False, True])
-def test_a_column_is_missed_in_any_one_file_of_any_store(spark, tmp_path, only_spark_reads):
+@pytest.mark.parametrize("column", ["reading_id", "tree", "age", "measured_at"])
+def test_a_column_is_missed_in_any_one_file_of_any_store(spark, tmp_path, only_spark_reads, column):
     folder = tmp_path / "in coming"
-    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./root", tmp_path.as_uri())
-    data_dir = "viewfs://test/root/in coming" if only_spark_reads else str(folder)
-    add_file(folder, TREE_READINGS, [{"reading_id": 1}])
-    assert read_table(spark, data_dir, TREE_READINGS).count() == 1
-    add_file(folder, TREE_READINGS.only("reading_id", "tree", "circumference", "measured_at"), [{"reading_id": 2}])
-    with pytest.raises(ValueError, match=r"part-001.parquet lacks column\(s\) age$"):
-        read_table(spark, data_dir, TREE_READINGS)
+    data_dir = behind_spark(spark, folder) if only_spark_reads else str(folder)
+    # Columns that hold only nulls are not absent, nor is one that happens to hold its mark.
+    add_file(folder, TREE_READINGS, [{"age": -1.79e308}])
+    assert len(read_table(spark, data_dir, TREE_READINGS).collect()) == 1
+    add_file(folder, TREE_READINGS.only(*TREE_READINGS.columns.keys() - {column}), [{"circumference": 2.0}])
+    with pytest.raises(Exception, match=rf"part-001.parquet lacks column\(s\) {column}\b") as refusal:
+        read_table(spark, data_dir, TREE_READINGS).collect()
+    assert refusal.type is ValueError or (only_spark_reads and column == "measured_at")
+
+
+def test_booleans_and_partition_columns_behind_spark(spark, tmp_path):
+    table, data_dir = Table("visits", {"insured": "boolean", "w": "float", "state": "int"}), behind_spark(spark, tmp_path)
+    visits = spark.range(4).selectExpr("boolean(NULL) AS insured", "float(id) AS w", "int(id % 2) AS state")
+    visits.write.parquet(f"{tmp_path}/visits.parquet", partitionBy="state")
+    assert read_table(spark, data_dir, table).count() == 4
+    visits.drop("insured").write.parquet(f"{tmp_path}/visits.parquet", mode="append", partitionBy="state")
+    with pytest.raises(ValueError, match=r"lacks column\(s\) insured$"):
+        read_table(spark, data_dir, table)
+
+
+@pytest.mark.parametrize("table", [TREE_READINGS, BUILDINGS], ids=lambda table: table.name)
+def test_no_row_of_a_sound_file_is_read_for_the_check(spark, data, table):
+    suspects = marked_files(spark, [f"{data}/{table.name}.parquet"], table)
+    assert rows_scanned(suspects) == 0 and suspects.isEmpty()

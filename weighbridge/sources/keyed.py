@@ -1,24 +1,33 @@
 """Parquet tables with one current row per key, changed in numbered batches by a single writer.
 
-Keys are hashed into a fixed number of parts. A part is a few layers of files, each sorted by key,
-of which the last that has a key holds its row. A batch reads only the parts it touches and adds
-a layer to them; a part with too many layers is rewritten as one. Every version lists the layers
-in force in its manifest, so a batch takes effect in one step and nothing else has to be listed.
+Keys are hashed into a fixed number of parts. A part is a few layers of files, of which the latest
+that has a key holds its row. Every version lists the layers in force in its manifest, so a batch
+takes effect in one step and nothing else has to be listed.
+
+The cost of a batch follows the batch, not the table:
+
+- Files are sorted by key and written in small pages, with a Bloom filter. A batch names its keys
+  to Parquet, which passes over the files and pages that cannot hold them.
+- A batch adds a layer to the parts it touches. A layer is rewritten only when the later ones have
+  together grown to its size, so both the number of layers and the number of times that a row is
+  written grow with the logarithm of the table's size.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
-from itertools import zip_longest
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weighbridge.functions.names import quoted, sql_any
 from weighbridge.operators.joins import null_safe_join
 from weighbridge.session import shuffle_partitions
 from weighbridge.sources.files import Folder
@@ -26,8 +35,12 @@ from weighbridge.sources.outputs import Output
 from weighbridge.workspace import checkpoint
 
 Combine = Callable[[DataFrame], DataFrame]
+Layers = list[tuple[str, int]]  # The version that holds each layer of a part and its bytes, the oldest first.
 
-MAX_LAYERS = 8
+PAGE_ROWS = 128
+# More keys than this make a plan slow to compile; such a batch reads its parts over its range of keys.
+MAX_NAMED_KEYS = 2048
+_KEYS_PER_SCAN = 128
 _MANIFEST = "manifest.json"
 
 
@@ -35,7 +48,8 @@ class Commit(NamedTuple):
     """A version that is being written."""
 
     path: str
-    layers: dict[str, list[list[str]]]  # For each table and part, the versions that hold its layers.
+    batch: int
+    layers: dict[str, list[Layers]]  # For each table and part.
 
     @property
     def version(self) -> str:
@@ -70,7 +84,7 @@ class BatchLog:
         """All that is written in the block takes effect together, if the block ends without an error."""
         before = self.manifest()["layers"]
         with self.output.new_version(f"batch-{batch}") as path:
-            commit = Commit(path, copy.deepcopy(before))
+            commit = Commit(path, batch, copy.deepcopy(before))
             yield commit
             manifest = {"batch": batch, "layers": commit.layers}
             Folder(self.spark, path).write_text(_MANIFEST, json.dumps(manifest))
@@ -78,7 +92,7 @@ class BatchLog:
         if not self._keep_all:
             # What the batch before refers to stays, for readers that are still under way.
             parts = (part for layers in (before, commit.layers) for table in layers.values() for part in table)
-            self.output.discard_own_versions(keep=2, in_use={version for part in parts for version in part})
+            self.output.discard_own_versions(keep=2, in_use={version for part in parts for version, _ in part})
 
 
 class KeyedTable:
@@ -91,10 +105,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         parts = self._parts()
-        return self._newest(self._layers(parts, range(len(parts))))
+        return self._newest(self._scan(dict(enumerate(parts))), parts)
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``, read from their parts and their range of keys only."""
+        """The current rows of the keys in ``wanted``. Each key costs about one page of each layer that has it."""
         return self._look_up(wanted, self._parts())[0]
 
     def upsert(self, changes: DataFrame, batch: int, combine: Combine | None = None) -> None:
@@ -113,52 +127,93 @@ class KeyedTable:
         function to be reduced to one row per key.
         """
         parts = commit.layers.setdefault(self.name, [[] for _ in range(self._n_parts)])
-        full = []
+        merged: dict[int, Layers] = {}
         if any(parts):
             changes = checkpoint(changes)
             stored, touched = self._look_up(changes, parts)
             changes = combine(stored.unionByName(changes)) if combine else changes
-            full = [part for part in touched if len(parts[part]) >= MAX_LAYERS]
+            merged = {part: due for part in touched if (due := layers_to_merge(parts[part]))}
+        stamp = F.lit(commit.batch).cast("long")
+        if merged:
+            both = self._scan(merged).drop("_part").unionByName(changes.withColumn("_batch", stamp))
+            changes = self._newest(both, list(merged.values()))
+        folder = Folder(self.log.spark, f"{commit.path}/{self.name}")
         (
-            self._newest([*self._layers(parts, full), changes])
-            .withColumn("_part", self._part_of(len(parts)))
-            .hint("rebalance", "_part")
-            .sortWithinPartitions("_part", *self.keys)
-            .write.partitionBy("_part")
-            .parquet(f"{commit.path}/{self.name}")
+            changes.withColumns({"_batch": stamp, "_part": self._part_of(len(parts))})
+            .withColumn("_folder", F.col("_part"))
+            .hint("rebalance", "_folder")
+            .sortWithinPartitions("_folder", *self.keys)
+            .write.options(**_lookup_layout(self.keys[0]))
+            .parquet(folder.path, partitionBy="_folder")
         )
-        for folder in Folder(self.log.spark, f"{commit.path}/{self.name}").glob("_part=*"):
-            part = int(folder.partition("=")[2])
-            parts[part] = [commit.version] if part in full else [*parts[part], commit.version]
+        for name in folder.glob("_folder=*"):
+            part = int(name.partition("=")[2])
+            n_kept = len(parts[part]) - len(merged.get(part, ()))
+            parts[part][n_kept:] = [(commit.version, folder.size_of(name))]
 
-    def _parts(self) -> list[list[str]]:
+    def _parts(self) -> list[Layers]:
         return self.log.manifest()["layers"].get(self.name, [])
 
     def _part_of(self, n_parts: int) -> Column:
         return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), n_parts)
 
-    def _look_up(self, wanted: DataFrame, parts: list[list[str]]) -> tuple[DataFrame, list[int]]:
+    def _look_up(self, wanted: DataFrame, parts: list[Layers]) -> tuple[DataFrame, list[int]]:
         if not any(parts):
-            return self._newest([]), []
-        first = F.col(self.keys[0])
-        touched, low, high = wanted.agg(F.collect_set(self._part_of(len(parts))), F.min(first), F.max(first)).first()
-        layers = [layer.where(first.isNull() | first.between(low, high)) for layer in self._layers(parts, touched)]
-        return self._newest(layers, only=wanted.select(*self.keys)), touched
-
-    def _layers(self, parts: list[list[str]], chosen: Iterable[int]) -> list[DataFrame]:
-        """The oldest layer of all chosen parts as one table, then their second oldest, and so on."""
+            return self._newest(self._scan({}), parts), []
+        first, part_of = F.col(self.keys[0]), self._part_of(len(parts))
+        named = wanted.select(part_of, F.hex(first.cast("string"))).distinct().take(MAX_NAMED_KEYS + 1)
+        if len(named) <= MAX_NAMED_KEYS:
+            named.sort(key=itemgetter(0))
+            touched, starts = sorted({part for part, _ in named}), range(0, max(len(named), 1), _KEYS_PER_SCAN)
+            rows = reduce(DataFrame.union, (self._pages_of(named[at : at + _KEYS_PER_SCAN], parts) for at in starts))
+        else:
+            touched, low, high = wanted.agg(F.collect_set(part_of), F.min(first), F.max(first)).first()
+            rows = self._scan({part: parts[part] for part in touched}).where(first.isNull() | first.between(low, high))
+        return self._newest(null_safe_join(rows, wanted.select(*self.keys), self.keys, "left_semi"), parts), touched
+
+    def _pages_of(self, named: Sequence[tuple[int, str | None]], parts: list[Layers]) -> DataFrame:
+        """The rows with the given parts and first keys, these in hex.
+
+        The keys are compared one by one, for of a list Parquet would use only the least and the greatest.
+        """
+        rows, first = self._scan({part: parts[part] for part, _ in named}), quoted(self.keys[0])
+        kind = dict(rows.dtypes)[self.keys[0]]
+
+        def equals(key: str | None) -> str:
+            return f"{first} IS NULL" if key is None else f"{first} = CAST(string(X'{key}') AS {kind})"
+
+        by_part = groupby(named, itemgetter(0))
+        return rows.where(sql_any(f"_part = {part} AND {sql_any(equals(k) for _, k in own)}" for part, own in by_part))
+
+    def _scan(self, layers: Mapping[int, Layers]) -> DataFrame:
         root = self.log.output.folder
-        paths = ([root.child(f"{version}/{self.name}/_part={part}") for version in parts[part]] for part in chosen)
-        return [self.log.spark.read.schema(self.schema).parquet(*filter(None, layer)) for layer in zip_longest(*paths)]
-
-    def _newest(self, layers: Sequence[DataFrame], only: DataFrame | None = None) -> DataFrame:
-        """Each key's row from the last layer that has it. A key has at most one row per layer."""
-        if not layers:
-            return self.log.spark.read.schema(self.schema).parquet().limit(0)
-        rows = reduce(DataFrame.unionByName, (layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers)))
-        if only is not None:
-            rows = null_safe_join(rows, only, self.keys, "left_semi")
-        if len(layers) > 1:
-            recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
-            rows = rows.withColumn("_layer", recency).where("_layer = 1")
-        return rows.drop("_layer")
+        paths = [root.child(f"{version}/{self.name}/_folder={part}") for part in layers for version, _ in layers[part]]
+        rows = self.log.spark.read.schema(f"{self.schema}, _batch bigint, _part bigint").parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def _newest(self, rows: DataFrame, parts: list[Layers]) -> DataFrame:
+        """Each key's row of the latest batch, among rows from these parts. A layer holds a key at most once."""
+        if any(len(layers) > 1 for layers in parts):
+            recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+            rows = rows.withColumn("_batch", recency).where("_batch = 1")
+        return rows.drop("_batch", "_part")
+
+
+def layers_to_merge(layers: Layers) -> Layers:
+    """The oldest layer that is no larger than all later ones together, and those; none if there is no such layer."""
+    later = sum(size for _, size in layers)
+    for start, (_, size) in enumerate(layers):
+        later -= size
+        if size <= later:
+            return layers[start:]
+    return []
+
+
+def _lookup_layout(key: str) -> dict[str, object]:
+    """Parquet's options for small pages and a Bloom filter whose size follows the number of keys."""
+    return {
+        "parquet.page.row.count.limit": PAGE_ROWS,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        f"parquet.bloom.filter.enabled#{key}": True,
+        f"parquet.bloom.filter.candidates.number#{key}": 10,
+    }

@@ -24,7 +24,7 @@ def stream_tree_latest(
     """Keep ``tree_latest``: each tree's number of readings, last reading and last growth step.
 
     A tree's stored row carries its last two readings, which is all that a late reading must be
-    compared with. The table is thus the only state. A batch reads only the parts of it that hold
+    compared with. The table is thus the only state. A batch reads only the pages of it that hold
     its trees, and writes only those trees.
     """
     table = KeyedTable(BatchLog(spark, output_dir, "tree_latest"), ["tree"], _LATEST)

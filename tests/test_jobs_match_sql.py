@@ -27,6 +27,7 @@ SIZE_DEPENDENT = [
     households.replicate_weight_extract,
     streaming.stream_household_ingest,
     streaming.stream_tv_count_errors,
+    trees.tree_annual_growth_report,
     trees.tree_final_readings,
     trees.tree_growth_steps,
     trees.tree_size_zscores_by_age,

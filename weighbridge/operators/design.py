@@ -39,7 +39,7 @@ class Design(ABC):
     missing: with ``propagate``, a missing weight, a unit without replicates or an undefined
         replicate makes the figures that depend on it null. With ``skip``, missing weights
         count as 0 and undefined replicates are left out.
-    offset: added to every replicate weight, but not to the full-sample weight.
+    offset: added, after the other rules, to every replicate weight, but not to the full-sample weight.
     negative_as_zero: read negative weights as 0.
     """
 
@@ -93,10 +93,10 @@ class Design(ABC):
 
     def _usable(self, weight: str, is_replicate: str) -> str:
         """SQL for a stored weight after the design's rules."""
-        if self.offset:
-            weight = f"{weight} + if({is_replicate}, {sql_double(self.offset)}, 0D)"
         weight = f"coalesce({weight}, {_UNKNOWN if self.missing == 'propagate' else '0D'})"
-        return f"greatest({weight}, 0D)" if self.negative_as_zero else weight
+        if self.negative_as_zero:
+            weight = f"greatest({weight}, 0D)"
+        return f"({weight} + if({is_replicate}, {sql_double(self.offset)}, 0D))" if self.offset else weight
 
 
 @dataclass(frozen=True, kw_only=True)

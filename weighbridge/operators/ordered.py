@@ -40,6 +40,31 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str], column
     )
 
 
+def with_neighbours(df: DataFrame, by: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
+    """Add ``<column>_before`` and ``<column>_after``: its values in the group's adjacent rows, null at the ends.
+
+    ``order`` must identify a row within its group. ``df`` is read several times, but shuffled once.
+    """
+    require_groups(df, by)
+    sliced, value = _with_slices(df, by, order, [column]), quoted(column)
+    # A slice is followed by another only at a fence, so there are no more of these than rows of the probe.
+    openings = (
+        sliced.where("_slice > 0")
+        .groupBy(*by, F.expr("_slice - 1 AS _slice"))
+        .agg(F.expr(f"min_by({value}, struct({quoted_list(order)})) AS _next_opening"))
+    )
+    window = f"PARTITION BY _slice_hash, {quoted_list(by)}, _slice ORDER BY {quoted_list(order)}"
+    return (
+        null_safe_join(sliced, F.broadcast(openings), [*by, "_slice"])
+        .selectExpr("*", f"xxhash64({quoted_list(by)}, _slice) AS _slice_hash", f"_fence.{value} AS _at_fence")
+        .selectExpr(
+            *map(quoted, df.columns),
+            f"lag({value}, 1, _at_fence) OVER ({window}) AS {quoted(column + '_before')}",
+            f"lead({value}, 1, _next_opening) OVER ({window}) AS {quoted(column + '_after')}",
+        )
+    )
+
+
 def with_running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_so_far`` (this row included) and ``<column>_in_all`` for each column.
 

@@ -20,6 +20,7 @@ from weighbridge.plans.buildings.studies import (
     building_activity_ranking,
     building_area_quantiles_approx,
     building_basis_gap,
+    building_division_tests,
     building_hours_effects,
     building_hours_imputation,
     building_hours_median,
@@ -39,6 +40,7 @@ __all__ = [
     "building_clean_cache",
     "building_code_audit",
     "building_division_shares",
+    "building_division_tests",
     "building_hours_class_table",
     "building_hours_effects",
     "building_hours_imputation",

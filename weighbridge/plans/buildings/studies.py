@@ -6,6 +6,7 @@ weights as they are, and leave out replicates in which a figure is undefined.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from weighbridge.operators.estimation import (
     without_noise,
 )
 from weighbridge.operators.imputation import cross_fitted_predictions
+from weighbridge.operators.joint_tests import equality_tests
 from weighbridge.operators.quantile_summary import approximate_weighted_quantiles
 from weighbridge.operators.regression import additive_fit, survey_line
 from weighbridge.operators.reshape import fan_out
@@ -33,6 +35,7 @@ from weighbridge.plans.buildings.records import (
     ACTIVITIES,
     BASES,
     CELL,
+    REPORT_DESIGN,
     WEEK_SHARE,
     WEIGHTS,
     of_chosen_activities,
@@ -120,6 +123,21 @@ def building_basis_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_noise(with_interval(errors)).drop("n_unmatched", "n_repl").withColumnRenamed("est", "diff")
 
 
+def building_division_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the share of the week in use differs among the nine divisions: one Wald test per activity and basis.
+
+    ``n`` counts the buildings. A joint test needs every division in every replicate, so the replicate
+    weights get the small offset of the reports, after missing and negative ones are read as 0.
+    """
+    design = replace(STUDY_DESIGN, negative_as_zero=True, offset=REPORT_DESIGN.offset)
+    buildings = _usable(spark, data_dir, "sqft", *WEIGHTS).where("sqft > 0 AND cendiv BETWEEN 1 AND 9")
+    shares = ", ".join(f"'{basis}', {basis}_amount / {basis}_weight" for basis in BASES)
+    estimates = totals_on_both_bases(buildings, design, CELL, WEEK_SHARE).selectExpr(
+        *CELL, "replicate", "n", f"stack({len(BASES)}, {shares}) AS (basis, estimate)"
+    )
+    return equality_tests(estimates, design, ["basis", "pba"], "cendiv")
+
+
 def building_use_reliability(spark: SparkSession, data_dir: str, min_n: int = 20, max_rse: float = 0.5) -> DataFrame:
     """Which cells' shares of the week in use rest on enough evidence to be published.
 

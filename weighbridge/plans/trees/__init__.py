@@ -1,5 +1,6 @@
 """Jobs on the trunk growth series."""
 
+from weighbridge.plans.trees.annual import tree_annual_growth_report
 from weighbridge.plans.trees.growth import (
     tree_final_size_forecast,
     tree_growth_bootstrap,
@@ -19,6 +20,7 @@ from weighbridge.plans.trees.readings import (
 
 __all__ = [
     "tree_age_zscores",
+    "tree_annual_growth_report",
     "tree_final_readings",
     "tree_final_size_forecast",
     "tree_growth_bootstrap",

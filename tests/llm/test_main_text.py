@@ -1,14 +1,18 @@
 """The pages here, their reader comments and their broken markup included, are made up for the tests."""
 
 import html
+import math
+import random
 import re
+from statistics import pvariance
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import prose, stored_rows
+from tests.llm.corpus import column_for, prose, stored_rows
 from tests.support import assert_rows
-from weighbridge.llm.main_text import gaussian_smooth, page_text, two_means_threshold
+from weighbridge.llm import main_text as extraction
+from weighbridge.llm.main_text import gaussian_smooth, main_text, page_text, two_means_threshold
 from weighbridge.llm.queries import page_main_texts
 
 BLOCKS = ["A title", prose(1, 60), "Short.", "Next", prose(2, 45), "The end."]
@@ -18,6 +22,7 @@ STORY = TITLE + FIRST + SECOND
 LINKS = "<ul>" + "".join(f'<li><a href="/{i}">{prose(i, 2)}</a>' for i in range(6)) + "</ul>"
 REMARKS = "".join(f'<div><a href="/u">user</a><p>{prose(i, 150)}</p></div>' for i in range(3, 7))
 BLURB = prose(9, 9)
+OFFER = '<div><a href="/buy"><img src="x"></a><span>Buy</span> <b>now</b>, <i>half</i> <span>price</span></div>'
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
@@ -38,6 +43,20 @@ LAYOUTS = {
     "line breaks": f"<div>{LINKS}</div><div>{'<br> <br>'.join(BLOCKS)}</div><div>{BLURB}</div>",
     "never closed": f"<head><title>x</title><nav>{LINKS}<article><b>{STORY.replace('</p>', '')}<a href='cut",
     "bare": STORY,
+    "ad-free body": f'<nav>{LINKS}</nav><article>{TITLE}<div class="story-body ad-free">{FIRST}{SECOND}</div></article>',
+    "social body": f'{LINKS}{TITLE}<div class="entry-content social-enabled">{FIRST}{SECOND}</div><div>{BLURB}</div>',
+    "misnamed body": f'<div>{LINKS}</div>{TITLE}<div class="widget">{FIRST}{SECOND}</div><footer>{BLURB}</footer>',
+    "parts of a paper": f'<article>{TITLE}<section id="related-work">{FIRST}</section>'
+    f'<section id="discussion">{SECOND}</section></article>',
+    "lead in the header": f"<header>{BLURB}</header><article><header>{TITLE}{FIRST}</header>{SECOND}</article>",
+    "split text": f'{LINKS}<div class="intro">{TITLE}{FIRST}</div><div class="more">{SECOND}</div><div>{BLURB}</div>',
+    "nested comments": f"<article>{STORY}<article><p>{prose(3, 900)}</p></article><article>Nice.</article></article>",
+    "advert in a line": STORY.replace("Short.", f'Short.<span class="ad">{BLURB}</span>'),
+    "unnamed advert": f"<article>{TITLE}{FIRST}{OFFER}{SECOND}</article>",
+    "advert before the end": STORY.replace("<p>The end.", f'<div class="ad"><h3>Offer</h3></div>{OFFER}<p>The end.'),
+    "a box for each block": f"<div>{LINKS}</div><div>{''.join(f'<div><p>{block}</p></div>' for block in BLOCKS)}</div>",
+    "boxed caption": f"<div>{LINKS}</div><div>{STORY.replace('<p>Short.</p>', '<div>Short.</div>')}</div>",
+    "boxed ending": f"<article>{STORY.replace('<p>The end.</p>', '<div><div>The end.</div></div>')}</article>{BLURB}",
 }
 
 
@@ -51,6 +70,10 @@ def test_the_article_and_nothing_else(layout):
     [
         ("", ""),
         (f"<nav>{LINKS}</nav><footer>{BLURB}</footer>", ""),
+        (f'<div class="ad">{BLURB}</div><article><h1></h1><p></article>', ""),
+        (f'<div class="ad">{prose(1, 90)}</div><article><h1>A</h1><p>A</article>', "A\nA"),
+        (f'<article><h1>Brief</h1><p>Two words.</article><div id="comments">{REMARKS}</div>', "Brief\nTwo words."),
+        ('<pre><span class="ad">a</span> <i>=</i> <b>1</b><b>;</b></pre>', "a = 1;"),
         ("just  text &am", "just text &am"),
         ("<p> a\n\t<i>b</i>c&nbsp;&lt;d&gt; &amp;amp; &#233;&#x1F600;<br>e<!-- f --></p>", "a bc <d> &amp; é😀 e"),
         ("</div></p><![odd]><p>1 < 2</b></p></html>", "1 < 2"),
@@ -58,7 +81,7 @@ def test_the_article_and_nothing_else(layout):
         ("<div><b>" * 20_000 + "deep", "deep"),
         ("<p>one more paragraph" * 20_000, "\n".join(["one more paragraph"] * 20_000)),
     ],
-    ids=["empty", "no article", "no markup", "references", "stray markup", "long references", "deep", "long"],
+    ids=lambda text: text[:20],
 )
 def test_odd_pages(page, expected):
     assert page_text(page) == expected
@@ -66,10 +89,70 @@ def test_odd_pages(page, expected):
 
 def test_smoothing_and_threshold():
     smoothed = gaussian_smooth(np.array([0, 0, 1.0, 0, 0]), sigma=1)
-    assert smoothed == pytest.approx([0.0545, 0.2442, 0.4026, 0.2442, 0.0545], 1e-3)
+    assert smoothed == pytest.approx([0.1353, 0.6065, 1, 0.6065, 0.1353], 1e-3)
     assert two_means_threshold(np.array([0.2, 5, 1, 0.5, 4.2, 6])) == 4.2
 
 
+@pytest.mark.parametrize(
+    "step, idle, layouts",
+    [
+        ("gaussian_smooth", lambda values, sigma: values, ["boxed caption", "boxed ending"]),
+        ("two_means_threshold", lambda values: 0, ["class names", "table", "split text", "nested comments"]),
+    ],
+)
+def test_neither_step_can_be_spared(monkeypatch, step, idle, layouts):
+    monkeypatch.setattr(extraction, step, idle)
+    assert all(page_text(LAYOUTS[layout]).split("\n") != BLOCKS for layout in layouts)
+
+
+def random_boxes(rng, path, lines):
+    """Nested boxes of paragraphs. Each line is noted with its text, its ratio and the boxes around it."""
+    parts = []
+    for number in range(rng.randint(2, 3)):
+        if len(path) < 4 and rng.random() < 0.6:
+            parts.append(random_boxes(rng, (*path, number), lines))
+        else:
+            text, n_bold = prose(len(lines), rng.choice([1, 2, 3, 8, 60])), rng.randrange(3)
+            lines.append((text, len(text) / (1 + n_bold), path))
+            parts.append(f"<p>{'<b>' * n_bold}{text}</p>")
+    return f"<center>{''.join(parts)}</center>"
+
+
+def plain_extraction(lines):
+    places = [0]
+    for (_, _, before), (_, _, path) in zip(lines, lines[1:]):
+        shared = max(n for n in range(min(len(before), len(path)) + 1) if before[:n] == path[:n])
+        places.append(places[-1] + len(before) + len(path) - 2 * shared)
+    totals = {place: min(sum(line[1] for line, at in zip(lines, places) if at == place), 200) for place in places}
+    smoothed = [
+        min(sum(total * math.exp(-((at - place) ** 2) / 2) for at, total in totals.items() if abs(at - place) <= 3), 200)
+        for place in places
+    ]
+
+    def scatter(threshold):
+        clusters = [0, *(x for x in smoothed if x < threshold)], [x for x in smoothed if x >= threshold]
+        return sum(len(cluster) * pvariance(cluster) for cluster in clusters)
+
+    threshold = min(smoothed, key=scatter)
+    return [text for (text, _, _), density in zip(lines, smoothed) if density >= threshold]
+
+
+def test_pages_without_hints_match_plain_loops(monkeypatch):
+    monkeypatch.setattr(extraction, "weigh_lines", lambda lines, _: extraction.Weighted(np.ones(len(lines)), None, None))
+    rng, n_dropped = random.Random(1), 0
+    for _ in range(100):
+        page, expected = random_boxes(rng, (), lines := []), plain_extraction(lines)
+        assert page_text(page).split("\n") == expected
+        n_dropped += len(lines) - len(expected)
+    assert n_dropped > 100
+
+
+def test_null_and_very_long_pages_in_a_table(spark):
+    pages = [None, f"<article>{TITLE}{SECOND * 5000}</article>", *[LAYOUTS["semantic"]] * 2]
+    expected = [[""], [BLOCKS[0], *BLOCKS[3:] * 5000], BLOCKS, BLOCKS]
+    assert [text.split("\n") for text in column_for(spark, pages, main_text("text"))] == expected
+
+
 def test_stored_pages_give_the_blocks_of_their_article(spark, data):
     expected = []
     for page in stored_rows(data, "pages"):

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from weighbridge.llm.html_names import is_insert
+
 # Kinds of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset(
@@ -29,40 +31,27 @@ _UNSEEN = frozenset(
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# Tags, ARIA roles and words of class names and ids by which pages label the parts around an article.
-_LABELS = {
-    "comments": "comment comments commentlist reply replies respond responses discussion disqus",
-    "aside": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search "
-    "footer contentinfo copyright aside complementary sidebar widget related recommended popular share sharing "
-    "social ad ads advert adverts advertisement advertising adsbygoogle banner sponsor sponsored promo "
-    "cookie cookies consent gdpr notice alert dialog alertdialog modal popup form newsletter subscribe signup login",
-    "header": "header masthead",
-}
-_LABEL_WORDS = {label: frozenset(words.split()) for label, words in _LABELS.items()}
-# Class names that tell what an element has or is filed under, not what it is.
-_DESCRIPTIVE = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[_-]\S*")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read integers of thousands of digits, and eight are already beyond Unicode.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(eq=False, repr=False)
+@dataclass(eq=False, repr=False, slots=True)
 class Element:
     tag: str
-    classes: str = ""
-    label: str | None = None  # A key of ``_LABELS``.
+    attributes: dict[str, str | None]
     parent: Element | None = None  # The block around it.
     first: int = 0  # It holds the lines from ``first`` up to ``stop``.
     stop: int = 0
+    n_tags: int = 0  # Start tags within it, other than those of prose.
+    n_links: int = 0
     unseen: bool = False
     linked: bool = False
-    landmarks: set[str] = field(default_factory=set)  # Which of main, article and h1 lie inside it.
 
 
 class Line(NamedTuple):
     text: str
-    n_tags: int  # Tags in the line and since the line before.
+    n_tags: int  # That of its block and those within the line.
     link_chars: int
     block: Element
 
@@ -75,22 +64,14 @@ def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     return parser.lines, parser.blocks
 
 
-def _label(tag: str, attributes: dict[str, str | None]) -> str | None:
-    words = {tag}
-    if attributes:
-        names = " ".join(attributes.get(name) or "" for name in ("role", "class", "id"))
-        words.update(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))))
-    return next((label for label, known in _LABEL_WORDS.items() if not known.isdisjoint(words)), None)
-
-
 class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[Line] = []
-        self.blocks = [Element("html")]
+        self.blocks = [Element("html", {})]
         self._open, self._n_open = [self.blocks[0]], Counter()
         self._parts: list[str] = []
-        self._n_tags = self._link_chars = 0
+        self._n_tags = self._n_links = self._tags_before_line = self._link_chars = 0
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -104,12 +85,12 @@ class _LineParser(HTMLParser):
                 self._end_line()
             self._parts.append(" ")
             self._after_break = True
-        self._n_tags += 1
+        # Tags that colour program code say nothing about the page.
+        self._n_tags += tag not in PROSE and tag not in ("br", "td") and not self._n_open["pre"]
         if tag not in _VOID:
             self._begin(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
-        self._n_tags += 1
         if self._n_open[tag]:
             self._close(tag)
 
@@ -139,13 +120,13 @@ class _LineParser(HTMLParser):
 
     def _begin(self, tag: str, attributes: dict[str, str | None]) -> None:
         outer = self._open[-1]
-        # The id of a heading repeats its words, and the classes of the body describe the whole layout.
-        label = None if tag in HEADINGS or tag in ("html", "body", "main") else _label(tag, attributes)
-        element = Element(tag, attributes.get("class") or "", label, self._block(), len(self.lines))
+        self._n_links += "href" in attributes
+        element = Element(tag, attributes, self._block(), len(self.lines), 0, -self._n_tags, -self._n_links)
         hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
-        element.unseen = outer.unseen or tag in _UNSEEN or hidden
-        # Labelled text within a line, such as an advert in a span, weighs like a link.
-        element.linked = outer.linked or "href" in attributes or (label == "aside" and tag not in _BLOCKS)
+        # An advert or the like within a line has no line of its own by which it could be judged.
+        inserted = tag not in _BLOCKS and not (self._n_open["pre"] or self._n_open["code"]) and is_insert(attributes)
+        element.unseen = outer.unseen or tag in _UNSEEN or hidden or inserted
+        element.linked = outer.linked or "href" in attributes
         self._open.append(element)
         self._n_open[tag] += 1
         if tag in _BLOCKS:
@@ -158,15 +139,13 @@ class _LineParser(HTMLParser):
                 self._end_line()
             element = self._open.pop()
             element.stop = len(self.lines)
+            element.n_tags += self._n_tags
+            element.n_links += self._n_links
             self._n_open[element.tag] -= 1
-            element.parent.landmarks |= element.landmarks
-            if element.tag in ("main", "article", "h1") and not element.label:
-                element.parent.landmarks.add(element.tag)
             if element.tag == tag:
                 return
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._n_tags, self._link_chars, self._block()))
-            self._n_tags = 0
-        self._parts, self._link_chars, self._after_break = [], 0, False
+            self.lines.append(Line(text, 1 + self._n_tags - self._tags_before_line, self._link_chars, self._block()))
+        self._parts, self._link_chars, self._after_break, self._tags_before_line = [], 0, False, self._n_tags

@@ -1,11 +1,14 @@
 """Extracting the main text of web pages by tag ratios (after Weninger, Hsu and Han 2010).
 
-1. Each line gets its ratio of text to tags. Link text does not count, nor does text that the
-   page itself labels as a menu, advert, notice, comment or the like.
-2. The ratios are smoothed along the page with a Gaussian kernel.
+1. Each line gets its ratio of text, links aside, to tags.
+2. The ratios are smoothed with a Gaussian kernel. Distance is measured in the containers that lie
+   between two lines, so a short paragraph shares the density of the paragraphs beside it, a
+   caption gets less of it, and the box next to the article hardly any.
 3. Two-means clustering finds the threshold between sparse and dense lines.
-4. The heaviest dense region is widened to the element around it, which brings back the headings
-   and short paragraphs of an article that no threshold would pass.
+4. Every region of dense lines is content, together with the headings that stand over it.
+
+The markup may scale a line's ratio (see :mod:`line_weights`). Lines of different weights are
+smoothed apart, so an advert neither borrows from the paragraphs around it nor divides them.
 
 Pages are handled one by one where they lie; nothing is shuffled.
 """
@@ -18,19 +21,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from weighbridge.llm.batches import map_texts, offsets_of
+from weighbridge.llm.batches import map_texts
 from weighbridge.llm.html_lines import HEADINGS, PROSE, Element, Line, parse_lines
+from weighbridge.llm.line_weights import STRONG_DOUBT, Weighted, weigh_lines
 
-_LINK_LINE_SHARE = 0.7
-_HEADLINE_REACH = 4
-_HEADLINE_FACTOR = 5
+# More characters per tag than this make text no more likely to be content.
+FULL_DENSITY = 200
+# The length of a container's edge, in the units of sigma: in general, and within the page's article element.
+EDGE, EDGE_IN_ARTICLE = 4, 1
+HEADING_SHARE = 0.1
+_HEADLINE_REACH = 8
+_NO_CONTAINERS = PROSE | {"header", "hgroup"}
 
 
-def main_text(html: Column | str, sigma: float = 1.5) -> Column:
-    """The article of a page, its blocks joined by line feeds; empty for a null page or one without an article.
+def main_text(html: Column | str, sigma: float = 4.0) -> Column:
+    """The article of a page, its blocks joined by line feeds; empty for a null or empty page or one without an article.
 
-    Character references are decoded, and white space within a block becomes one space.
-    ``sigma`` is the width of the smoothing, in lines.
+    Character references are decoded, and white space within a block becomes one space. A page of any
+    length or depth is read whole, in time proportional to its size. Lines on the threshold are kept.
+    The result depends on nothing but the page, so repeated rows agree and other columns do not matter.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -39,30 +48,40 @@ def main_text(html: Column | str, sigma: float = 1.5) -> Column:
     return map_texts(html, extract, pa.string())
 
 
-def page_text(html: str, sigma: float = 1.5) -> str:
+def page_text(html: str, sigma: float = 4.0) -> str:
     lines, blocks = parse_lines(html)
-    eligible = _eligible_lines(lines, blocks)
-    own_chars = eligible * np.array([len(line.text) - line.link_chars for line in lines])
-    if not own_chars.any():
+    if not lines:
         return ""
-    ratios = own_chars / np.maximum([line.n_tags for line in lines], 1)
-    level = np.log1p(gaussian_smooth(ratios, sigma))
-    dense = (ratios > 0) & (level >= min(two_means_threshold(level), level[ratios > 0].max()))
-    kept, tags = eligible & ~_link_lists(lines, dense), np.array([line.block.tag for line in lines])
-    headlines = np.flatnonzero(kept & (tags == "h1"))
-    first, stop = _content_region(lines, own_chars * dense, ratios, headlines)
-
-    # A headline and its lead paragraph often stand just ahead of the element with the text.
-    headline = _headline_of(first, stop, headlines)
-    opening = range(first if headline is None else headline, first)
-    chosen = [i for i in opening if i == headline or (tags[i] == "p" and dense[i])] + list(range(first, stop))
-    return "\n".join(lines[i].text for i in chosen if kept[i])
+    page = weigh_lines(lines, blocks)
+    density = line_densities(lines, blocks, page, sigma)
+    dense = (density >= two_means_threshold(density)) & (density > 0)
+    return "\n".join(line.text for line, kept in zip(lines, _with_headings(dense.tolist(), lines, page)) if kept)
+
+
+def line_densities(lines: list[Line], blocks: list[Element], page: Weighted, sigma: float) -> np.ndarray:
+    """The smoothed and weighted text-to-tag ratio of each line."""
+    ratios = np.array([max(len(line.text) - line.link_chars, 0) / line.n_tags for line in lines])
+    ratios[[line.block.tag in HEADINGS for line in lines]] *= HEADING_SHARE
+    by_weight, layout = defaultdict(list), _Layout(blocks, page.article, int(3 * sigma) + 1)
+    for i, weight in enumerate(page.weights.tolist()):
+        if weight:
+            by_weight[weight].append(i)
+
+    density = np.zeros(len(lines))
+    for weight, own in by_weight.items():
+        place = np.cumsum([0, *(layout.distance(lines[i].block, lines[j].block) for i, j in zip(own, own[1:]))])
+        at_places = np.minimum(np.bincount(place, ratios[own]), FULL_DENSITY)
+        smoothed = np.minimum(gaussian_smooth(at_places, sigma)[place], FULL_DENSITY)
+        # Strongly doubted text can still be the densest of a page, but only if it is dense in itself.
+        density[own] = weight * smoothed * ((weight > STRONG_DOUBT) | (smoothed == FULL_DENSITY))
+    return density
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
-    radius = int(np.ceil(2 * sigma))
+    """Each value plus those around it, weighted by a bell curve of height 1 that ends at three ``sigma``."""
+    radius = int(3 * sigma)
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    return np.convolve(values, kernel / kernel.sum())[radius : radius + len(values)]
+    return np.convolve(values, kernel)[radius : radius + len(values)]
 
 
 def two_means_threshold(values: np.ndarray) -> float:
@@ -72,80 +91,42 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(low_sum**2 / (n_low * n_low[::-1]))]
 
 
-def _eligible_lines(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """Lines outside labelled parts; if some lie in a declared article or main part, only those and headlines."""
-    chars = offsets_of([len(line.text) for line in lines])
-    label, declared = {None: None}, {None: False}
-    for block in blocks:
-        # A label on what holds most of the page and its landmarks tells of the layout, as in "sidebar-left".
-        landmarks = block.landmarks - {"article"} if block.label == "comments" else block.landmarks
-        wraps_page = landmarks and block.tag != "header" and 2 * (chars[block.stop] - chars[block.first]) > chars[-1]
-        own = None if wraps_page else block.label
-        if own == "header" and declared[block.parent]:
-            own = "headline"
-        label[block] = (own or "headline") if label[block.parent] == "headline" else label[block.parent] or own
-        declared[block] = declared[block.parent] or block.tag in ("article", "main")
-
-    tags = [line.block.tag for line in lines]
-    labels = [label[line.block] for line in lines]
-    free = np.array([not own or (own == "headline" and tag in HEADINGS) for own, tag in zip(labels, tags)], bool)
-    inside = free & np.array([declared[line.block] for line in lines], bool)
-    return inside | (free & (np.array(tags) == "h1")) if inside.any() else free
-
-
-def _headline_of(first: int, stop: int, headlines: np.ndarray) -> int | None:
-    """The last headline within a range of lines or shortly before it."""
-    n_before = np.searchsorted(headlines, stop)
-    return headlines[n_before - 1] if n_before and headlines[n_before - 1] >= first - _HEADLINE_REACH else None
-
-
-def _content_region(
-    lines: list[Line], weight: np.ndarray, ratios: np.ndarray, headlines: np.ndarray
-) -> tuple[int, int]:
-    """The range of lines of the element that holds the most dense text, and of the sections like it."""
-    members, holders = defaultdict(list), {}
-    for i in np.flatnonzero(weight):
-        members[_holder(lines[i].block, holders)].append(i)
-    with_text = [holder for holder, own in members.items() if any(lines[i].block.tag not in HEADINGS for i in own)]
-    # The first text under a headline is the article, unless another is several times as long.
-    titled = {_headline_of(holder.first, holder.stop, headlines): holder for holder in reversed(with_text)}
-    favoured = {holder for headline, holder in titled.items() if headline is not None}
-    best = max(members, key=lambda holder: weight[members[holder]].sum() * _HEADLINE_FACTOR ** (holder in favoured))
-    is_whole = "h1" in best.landmarks
-
-    around = [best]
-    while around[-1].parent:
-        around.append(around[-1].parent)
-    for tag in ("article",) if is_whole else ("article", "main"):
-        if declared := [element for element in around if element.tag == tag]:
-            return declared[-1].first, declared[-1].stop
-
-    usual_ratio = np.average(ratios[members[best]], weights=weight[members[best]])
-
-    def continues_best(holder: Element) -> bool:
-        alike = (holder.parent, holder.tag, holder.classes) == (best.parent, best.tag, best.classes)
-        if not alike or (is_whole and (holder.first < best.first or lines[holder.first].block.tag not in HEADINGS)):
-            return False
-        return bool(holder.tag == "section" or holder.classes or 2 * ratios[members[holder]].max() >= usual_ratio)
-
-    sections = [best, *filter(continues_best, with_text)]
-    return min(section.first for section in sections), max(section.stop for section in sections)
-
-
-def _holder(block: Element, known: dict[Element, Element]) -> Element:
-    """The element that groups this block with its fellow paragraphs."""
-    start = block
-    if block.tag in ("div", "td") and block.stop - block.first == 1:
-        block = block.parent
-    while block.tag in PROSE:
-        block = known.get(block, block.parent)
-    known[start] = block
-    return block
-
-
-def _link_lists(lines: list[Line], dense: np.ndarray) -> np.ndarray:
-    """Lines that are mostly links, except a single one that is prose or dense."""
-    links = np.array([line.link_chars > _LINK_LINE_SHARE * len(line.text) for line in lines])
-    links &= np.array([line.block.tag not in HEADINGS for line in lines])
-    in_run = np.append(links[1:], False) | np.append(False, links[:-1])
-    return links & (in_run | ~(dense | np.array([line.block.tag in PROSE for line in lines])))
+class _Layout:
+    """The tree of a page's containers: the blocks that group paragraphs, as opposed to those that mark up prose."""
+
+    def __init__(self, blocks: list[Element], article: Element | None, far: int):
+        self._far, self._holder, self._depth, self._edge = far, {None: None}, {None: 0}, {None: EDGE}
+        for block in blocks:
+            is_container = block.tag not in _NO_CONTAINERS
+            self._holder[block] = block if is_container else self._holder[block.parent]
+            self._depth[block] = self._depth[block.parent] + is_container
+            self._edge[block] = EDGE_IN_ARTICLE if article and block.parent is article else self._edge[block.parent]
+
+    def distance(self, one: Element, other: Element) -> int:
+        """The edges crossed from one block to the other, as far as they matter. Sections alone divide nothing."""
+        one, other, distance, crossed = self._holder[one], self._holder[other], 0, set()
+        # Like containers of one line each, such as the cells of a table, are paragraphs in all but name.
+        if one.stop - one.first == other.stop - other.first == 1 and self._kind(one) == self._kind(other):
+            return 0
+        while one is not other and (distance < self._far or crossed == {"section"}):
+            if self._depth[one] < self._depth[other]:
+                one, other = other, one
+            crossed.add(one.tag)
+            one, distance = self._holder[one.parent], distance + self._edge[one]
+        return 0 if crossed == {"section"} else distance
+
+    def _kind(self, container: Element) -> tuple:
+        while container.parent and container.parent.stop - container.parent.first == 1:
+            container = container.parent
+        return self._holder[container.parent], container.tag, container.attributes.get("class")
+
+
+def _with_headings(kept: list[bool], lines: list[Line], page: Weighted) -> list[bool]:
+    """Also keep each heading over a kept line, unless it is more in doubt, and the headline if one follows soon."""
+    for i in reversed(range(len(lines) - 1)):
+        if kept[i + 1] and lines[i].block.tag in HEADINGS and page.weights[i] >= page.weights[i + 1]:
+            kept[i] = True
+    if page.headline is not None:
+        following = page.headline + np.flatnonzero(page.weights[page.headline :])[:_HEADLINE_REACH]
+        kept[page.headline] = any(kept[i] for i in following)
+    return kept

@@ -2,12 +2,17 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, stored_rows
-from weighbridge.llm import decontamination
+from weighbridge.llm import qgram_filter
+from weighbridge.llm.batches import fold_texts
 from weighbridge.llm.decontamination import PassageSearch, benchmark_passages, drop_contaminated
+from weighbridge.llm.qgram_filter import WindowSearch, find_windows, index_windows
 from weighbridge.llm.queries import document_contamination
+from weighbridge.sources.files import Folder
+from weighbridge.workspace import shared_folder
 
 
 def folded(text):
@@ -36,7 +41,8 @@ def edited(text, n_edits, rng):
     [(PassageSearch(), 1 << 19), (PassageSearch(window=30, stride=7, error_rate=0.2, q=3, index_bytes=300), 500)],
 )
 def test_the_filter_loses_nothing_that_a_full_alignment_finds(spark, monkeypatch, search, hits_at_once):
-    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
+    monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", hits_at_once)
+    monkeypatch.setattr(qgram_filter, "_POSITIONS_AT_ONCE", hits_at_once)
     rng = random.Random(4)
     items = [prose(f"item {n_words}", n_words) for n_words in (5, 9, 16, 24)]
     # Made-up copies with typing errors, some at the very start or end of their documents.
@@ -56,11 +62,85 @@ def test_the_filter_loses_nothing_that_a_full_alignment_finds(spark, monkeypatch
     assert 10 < len(expected) < len(texts)
 
 
+def index_of(passage, search):
+    return index_windows(codes_of(passage, 1), np.array([1]), np.array([len(passage)]), search)
+
+
+def codes_of(text, gap):
+    return fold_texts(pa.array([text], pa.binary()), "LN", gap).codes
+
+
+@pytest.mark.parametrize("search", [WindowSearch(), WindowSearch(error_rate=0.25, q=5)])
+def test_a_copy_is_found_wherever_its_whole_budget_of_edits_falls(search):
+    rng = random.Random(6)
+    for length in range(20, 81):
+        passage = "".join(map(chr, rng.sample(range(0x4E00, 0x5E00), length)))
+        index, budget = index_of(passage, search), int(search.edits(length))
+        for _ in range(12):
+            # Each edit strikes another q-gram, which is the worst case.
+            copy = passage
+            for gram in sorted(rng.sample(range(length // search.q), budget), reverse=True):
+                at = gram * search.q + rng.randrange(search.q)
+                copy = copy[:at] + rng.choice(["", "x", "x" + copy[at]]) + copy[at + 1 :]
+            found = np.hstack(list(find_windows(codes_of(copy, search.band_step + 1), index, search)))
+            assert found[3].min() == fewest_edits(passage, copy)
+
+
+@pytest.mark.parametrize(
+    "item, text, found",
+    [
+        ("Who wrote Hamlet?", "Quiz: WHO wrote\n'Hamlet'? Guess.", "WHO wrote\n'Hamlet"),
+        ("Who wrote Hamlet?", "who wrote Hamlets", None),
+        ("Who wrote Hamlet?", "who wrote a Hamlet", None),
+        ("中华人民共和国的首都是哪一座城市呢？", "请问中华人民共和国的首都是哪一座城市呢我不知道", "中华人民共和国的首都是哪一座城市呢"),
+        ("x", "x, then 😀 x and xx", "x, then 😀 x"),
+        (" +-*/ ", "é +-*/", "+-*/"),
+        ("+-*/", "a+-*/b", None),
+    ],
+)
+def test_a_short_item_is_found_exactly_and_as_whole_words(spark, item, text, found):
+    benchmark = frame(spark, [(2, item), (1, item), (3, prose("item", 30))], "benchmark").coalesce(1)
+    rows = sorted(benchmark_passages(numbered(spark, ["who wrote", text, None]).coalesce(1), benchmark).collect())
+    expected = [(1, item_id, found, 0, 1.0) for item_id in (1, 2) if found]
+    assert [(row[0], p.item_id, text[p.start : p.end], p.edits, p.share) for row in rows for p in row[1]] == expected
+
+
+def test_a_benchmark_in_parts_gives_the_same_rows_and_stores_no_text(spark, either_scale):
+    items = [*(prose(f"item {i}", 30) for i in range(6)), "a short one"]
+    rows = [(i % 7 or None, f"{prose(i, 3000)} {' '.join(items[i % 10 : i % 10 + 3])}") for i in [*range(40), 3]]
+    docs, benchmark, folder = frame(spark, rows), numbered(spark, items, "benchmark"), Folder(spark, shared_folder(spark))
+    whole, in_parts = benchmark_passages(docs, benchmark).collect(), PassageSearch(index_bytes=500)
+    before = folder.size_of("")
+    assert sorted(benchmark_passages(docs, benchmark, in_parts).collect(), key=repr) == sorted(whole, key=repr)
+    assert drop_contaminated(docs, benchmark, in_parts).count() == sum(not row.passages for row in whole) == 12
+    assert folder.size_of("") - before < sum(len(text) for _, text in rows) / 5
+
+
+def test_repetitive_text_and_frequent_qgrams_cost_little_work(monkeypatch):
+    def counting(in_text, *others):
+        regions = dense_regions(in_text, *others)
+        work.append((len(in_text), regions.shape[1]))
+        return regions
+
+    dense_regions, search = qgram_filter._dense_regions, WindowSearch()
+    monkeypatch.setattr(qgram_filter, "_dense_regions", counting)
+    work, zeros = [], index_of("0 " * 500 + "0", search)
+    assert np.hstack(list(find_windows(codes_of("0 " * 8000, 9), zeros, search)))[3].min() == 0
+    assert np.sum(work, axis=0)[1] < 5000
+
+    def around_a_formula(first):
+        return "".join(f"{'formulas' if i % 2 else chr(first + i) * 8}" for i in range(4000))
+
+    work = []
+    assert not list(find_windows(codes_of(around_a_formula(0x6000), 9), index_of(around_a_formula(0x4E00), search), search))
+    assert np.sum(work) < 100
+
+
 def test_a_reformatted_passage_is_located_in_the_original_text(spark):
     item = prose("item", 30)
     copy = item.upper().replace(" ", " -\n ")
     docs = numbered(spark, [*ODD_TEXTS, f"😀  ... {prose(1)} «{copy}» {prose(2, 100_000)}"])
-    benchmark = frame(spark, [(7, item), (7, item), (8, None), (9, ""), (10, "one")], "benchmark")
+    benchmark = frame(spark, [(7, item), (7, item), (8, None), (9, ""), (10, " \n")], "benchmark")
     (found,) = benchmark_passages(docs, benchmark).where("size(passages) > 0").collect()
     start = len(f"😀  ... {prose(1)} «")
     assert [tuple(passage) for passage in found.passages] == [(7, start, start + len(copy), 0, 1.0)]

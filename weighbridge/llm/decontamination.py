@@ -1,69 +1,55 @@
 """Finding benchmark passages in documents, also where they were edited or reformatted.
 
 Texts are compared in lower case, with each run of characters other than letters and digits as one
-space. Benchmark items are cut into overlapping windows, and a document is contaminated if some
-part of it is within the edit budget of a window. Three steps find every such place:
+space. Benchmark items are cut into overlapping windows, and a document is contaminated if some part
+of it is within the edit budget of a window; :mod:`qgram_filter` finds every such place. An item too
+short for any edit to be harmless must stand there exactly, as whole words.
 
-1. An index of the benchmark's character q-grams gives the q-grams that a document shares with it.
-2. By the q-gram lemma, a window of ``m`` characters that is copied with ``k`` edits keeps at least
-   ``m + 1 - (k + 1) * q`` q-grams, on at most ``k + 1`` neighbouring diagonals. Shared q-grams are
-   counted per window in overlapping bands of diagonals, and regions below the bound are dropped.
-3. The few regions left are aligned within their band.
-
-The index is broadcast, so documents are never shuffled.
+The index is broadcast, so documents are searched where they lie. A large benchmark is indexed in
+parts of bounded size, one at a time. Each part reads the texts once and stores only what it found.
 """
 
 from __future__ import annotations
 
 import math
-from collections import deque
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.llm.batches import SPACE, fold_texts, map_texts, ngram_hashes, offsets_of, ranges, struct_of
+from weighbridge.llm.batches import SPACE, FoldedTexts, fold_texts, map_texts, offsets_of, portions, ranges, struct_of
 from weighbridge.llm.expressions import text_or_empty
+from weighbridge.llm.phrases import find_phrases, phrase_automaton
+from weighbridge.llm.qgram_filter import WindowIndex, WindowSearch, find_windows, index_windows
+from weighbridge.operators.joins import lookup_join
 from weighbridge.validation import require_columns
-from weighbridge.workspace import checkpoint, measure
+from weighbridge.workspace import measure, store
 
 _COMPARED = "LMN"
-_HITS_AT_ONCE = 1 << 19
-_REGIONS_AT_ONCE = 1 << 12
 
 
 @dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a benchmark passage. Lengths are in characters.
+class PassageSearch(WindowSearch):
+    """What counts as a benchmark passage.
 
-    A window begins every ``stride`` characters, and one ends with the item. An item shorter than
-    ``window`` is one window; below ``min_length`` it would match by chance and is passed over. A
-    window's budget is ``error_rate`` times its length, lowered where needed to leave one q-gram whole.
+    An item of fewer than ``min_length`` characters allows no edit. One without letters or digits is
+    compared as it stands. ``index_bytes`` is the size of the benchmark's parts and changes no result.
     """
 
-    window: int = 80
-    stride: int = 8
-    error_rate: float = 0.1
-    q: int = 8
     min_length: int = 20
-    index_bytes: int = 4 << 20  # A larger benchmark is searched in parts of this size, one pass for each.
+    index_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
-        if not (1 <= self.q <= self.min_length <= self.window and self.stride >= 1 and self.error_rate >= 0):
-            raise ValueError("need 1 <= q <= min_length <= window, a positive stride and no negative error_rate")
-
-    def edits(self, length):
-        return np.minimum(np.floor(self.error_rate * length + 1e-9).astype(int), length // self.q - 1)
-
-    @property
-    def band_step(self) -> int:
-        """Bands are twice this wide, so any alignment within the budget lies wholly inside one."""
-        return max(int(self.edits(self.window)), 1)
+        super().__post_init__()
+        if self.min_length < self.q:
+            raise ValueError("min_length may not be below q")
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -71,175 +57,127 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, search: PassageSea
 
     An entry holds the ``item_id``; ``start`` and ``end``, in code points, of the stretch from the
     first to the last match; the fewest ``edits`` of a window; and the ``share`` of the item's windows
-    found. Null and empty texts, on either side, match nothing. Repeated benchmark rows count once.
+    found. Entries are ordered by these fields. Texts of any length are searched whole, and null, empty and
+    blank ones, on either side, match nothing. Repeated documents are each returned, repeated benchmark
+    rows count once, and other columns are passed over.
     """
     require_columns(docs, ["doc_id", "text"])
-    return _search(docs.select("doc_id", "text"), benchmark, search).select("row.doc_id", "passages")
+    return _search(docs, F.struct("doc_id"), benchmark, search).select("row.doc_id", "passages")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """The rows, with all their columns, in which :func:`benchmark_passages` finds nothing."""
+    """The rows in which :func:`benchmark_passages` finds nothing, with all their columns, whatever those are called."""
     require_columns(docs, ["text"])
-    return _search(docs, benchmark, search).where("size(passages) = 0").select("row.*")
+    return _search(docs, F.struct("*"), benchmark, search).where("size(passages) = 0").select("row.*")
 
 
-class _Index(NamedTuple):
-    """A part of the benchmark as one sequence of code points."""
+class _Part(NamedTuple):
+    """The index of a part of the benchmark, whose items are numbered from 0."""
 
     item_ids: pa.Array
-    codes: np.ndarray
-    bucket_start: np.ndarray
-    bucket_size: np.ndarray
-    positions: np.ndarray  # Of all q-grams, in the order of their buckets.
-    needed: np.ndarray  # At each position, the q-grams that a window of this item must share.
-    window_start: np.ndarray
-    window_end: np.ndarray
-    window_item: np.ndarray
-    item_windows: np.ndarray
-
-
-def _search(docs: DataFrame, benchmark: DataFrame, search: PassageSearch) -> DataFrame:
+    long_items: np.ndarray
+    windows: tuple  # The fields of a ``WindowIndex`` of the long items.
+    short_items: Automaton | None
+    wordless_items: Automaton | None
+
+
+def _search(docs: DataFrame, row: Column, benchmark: DataFrame, search: PassageSearch) -> DataFrame:
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
     texts = benchmark.select("item_id", text_or_empty("text").cast("binary").alias("text"))
     items, _, n_bytes = measure(texts.distinct())
     n_parts = max(math.ceil(n_bytes / search.index_bytes), 1)
-    parts = (items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part) for part in range(n_parts))
-
-    found = docs.select(F.struct("*").alias("row"), _passages("text", next(parts), search).alias("passages"))
-    for part in parts:
-        found = checkpoint(found).withColumn("passages", F.concat("passages", _passages("row.text", part, search)))
-    return found
-
-
-def _passages(text: str, items: DataFrame, search: PassageSearch) -> Column:
-    index = _build_index(items.toArrow().sort_by("item_id"), search)
-    shared = items.sparkSession.sparkContext.broadcast(tuple(index))
+    *earlier, last = (items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part) for part in range(n_parts))
+
+    # Findings are filed under a digest of the text, since ids may be null or repeated.
+    digest, findings = F.unhex(F.sha2(text_or_empty("text"), 256)).alias("digest"), []
+    for part in earlier:
+        passages, index = _passages(part, search)
+        findings.append(store(docs.select(digest, passages).select("digest", F.explode("passages").alias("entry"))))
+        index.destroy()
+    passages, _ = _passages(last, search)
+    if not findings:
+        return docs.select(row.alias("row"), F.sort_array(F.array_distinct(passages)).alias("passages"))
+    known = reduce(DataFrame.union, findings).groupBy("digest").agg(F.collect_set("entry").alias("entries"))
+    joined = lookup_join(docs.select(row.alias("row"), digest, passages), known, ["digest"], spread_by=["row"])
+    return joined.selectExpr("row", "sort_array(array_union(passages, coalesce(entries, array()))) AS passages")
+
+
+def _passages(items: DataFrame, search: PassageSearch) -> tuple[Column, Broadcast]:
+    """The column of the entries for these items, and the index that it needs."""
+    part = _index_part(items.toArrow().combine_chunks(), search)
+    shared = items.sparkSession.sparkContext.broadcast(tuple(part))
     figures = {"start": pa.int64(), "end": pa.int64(), "edits": pa.int64(), "share": pa.float64()}
-    entry = pa.struct({"item_id": index.item_ids.type, **figures})
-    return map_texts(text, lambda texts: _find(texts, _Index(*shared.value), search, entry), pa.list_(entry), 1 << 19)
-
-
-def _qgram_buckets(codes: np.ndarray, q: int, n_buckets: int) -> np.ndarray:
-    (hashes,) = deque(ngram_hashes(codes, q), maxlen=1)
-    return (hashes >> (33 - n_buckets.bit_length())).astype(np.intp)
-
-
-def _build_index(items: pa.Table, search: PassageSearch) -> _Index:
-    folded = fold_texts(items["text"].combine_chunks(), _COMPARED, gap=1)
-    starts, ends = folded.starts[:-1], folded.starts[1:] - 1
-    length = ends - starts - (folded.codes[ends - 1] == SPACE)
-    usable = length >= search.min_length
-    starts, length = starts[usable], length[usable]
-    width = np.minimum(length, search.window)
-
-    n_windows = -((width - length) // search.stride) + 1
-    item = np.repeat(np.arange(len(starts)), n_windows)
-    shift = np.minimum(ranges(np.zeros_like(starts), n_windows) * search.stride, (length - width)[item])
-
-    n_grams = length - search.q + 1
-    positions = ranges(starts, n_grams)
-    needed = np.zeros(len(folded.codes), np.int32)
-    needed[positions] = np.repeat(width + 1 - (search.edits(width) + 1) * search.q, n_grams)
-    # Q-grams that merely share a bucket add to the counts, which costs work but loses no match.
-    n_buckets = 1 << min((16 * len(folded.codes)).bit_length(), 23)
-    buckets = _qgram_buckets(folded.codes, search.q, n_buckets)[positions]
-    sizes = np.bincount(buckets, minlength=n_buckets).astype(np.int32)
-    return _Index(
-        item_ids=items["item_id"].combine_chunks().filter(usable),
-        codes=folded.codes,
-        bucket_start=offsets_of(sizes).astype(np.int32),
-        bucket_size=sizes,
-        positions=positions[np.argsort(buckets)].astype(np.int32),
-        needed=needed,
-        window_start=starts[item] + shift,
-        window_end=(starts + width)[item] + shift,
-        window_item=item,
-        item_windows=n_windows,
+    entry = pa.struct({"item_id": part.item_ids.type, **figures})
+    found = map_texts("text", lambda texts: _find(texts, _Part(*shared.value), search, entry), pa.list_(entry), 1 << 19)
+    return found.alias("passages"), shared
+
+
+def _index_part(items: pa.Table, search: PassageSearch) -> _Part:
+    texts = items["text"].combine_chunks()
+    folded = (fold_texts(portion, _COMPARED, gap=1).codes[1:] for portion in portions(texts, 1 << 19))
+    codes = np.concatenate([np.zeros(1, np.uint32), *folded])
+    gaps = np.flatnonzero(codes == 0)
+    starts, lengths = gaps[:-1] + 1, np.diff(gaps) - 1 - (codes[gaps[1:] - 1] == SPACE)
+    is_long = lengths >= search.min_length
+    short = [(_string(codes[starts[i] :][: lengths[i]]), i) for i in np.flatnonzero(~is_long & (lengths > 0)).tolist()]
+    wordless = [(texts[i].as_py().decode("utf-8", "replace").strip(), i) for i in np.flatnonzero(lengths == 0).tolist()]
+    return _Part(
+        item_ids=items["item_id"].combine_chunks(),
+        long_items=np.flatnonzero(is_long),
+        windows=tuple(index_windows(codes, starts[is_long], lengths[is_long], search)),
+        short_items=phrase_automaton(short),
+        wordless_items=phrase_automaton([(signs, i) for signs, i in wordless if signs]),
     )
 
 
-def _find(texts: pa.Array, index: _Index, search: PassageSearch, entry: pa.StructType) -> pa.Array:
-    # Crossing the gap between two texts costs more than any budget.
-    folded = fold_texts(texts, _COMPARED, gap=search.band_step + 1)
-    matches = [np.empty((4, 0), np.int64)]
-    for in_text, in_benchmark in _shared_qgrams(folded.codes, index, search):
-        regions = _dense_regions(in_text, in_benchmark, index, search)
-        for at in range(0, regions.shape[1], _REGIONS_AT_ONCE):
-            matches.append(_align(folded.codes, *regions[:, at : at + _REGIONS_AT_ONCE], index, search))
-    window, start, end, edits = np.hstack(matches)
-
-    # One entry for each text and item.
-    text = np.searchsorted(folded.starts, (start + end) // 2, "right") - 1
-    order = np.lexsort((window, text))
-    text, window, start, end, edits = (column[order] for column in (text, window, start, end, edits))
-    item, new_text = index.window_item[window], np.diff(text, prepend=-1) != 0
-    first = np.flatnonzero(new_text | (np.diff(item, prepend=-1) != 0))
-    n_windows = np.add.reduceat(new_text | (np.diff(window, prepend=-1) != 0), first, dtype=np.int64)
-    inside = np.clip([start, end - 1], folded.starts[text], folded.starts[text + 1] - search.band_step - 2)
-    start, last = folded.origin[inside] - folded.origin_starts[text]
-    entries = struct_of(
-        entry,
-        index.item_ids.take(item[first]),
-        np.minimum.reduceat(start, first),
-        np.maximum.reduceat(last, first) + 1,
-        np.minimum.reduceat(edits, first),
-        n_windows / index.item_windows[item[first]],
-    )
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(text[first], minlength=len(texts))), entries)
-
-
-def _shared_qgrams(codes: np.ndarray, index: _Index, search: PassageSearch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of equal q-grams in the text and the benchmark, in blocks that overlap by the longest match."""
-    buckets = _qgram_buckets(codes, search.q, len(index.bucket_size))
-    at = np.flatnonzero(index.bucket_size.take(buckets) > 0)
-    starts, sizes = index.bucket_start[buckets[at]], index.bucket_size[buckets[at]]
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _HITS_AT_ONCE, prepend=-1))
-    for first, stop in pairwise([*cuts, len(at)]):
-        block = slice(first, stop + search.window + search.band_step)
-        yield np.repeat(at[block], sizes[block]), index.positions[ranges(starts[block], sizes[block])]
-
-
-def _dense_regions(in_text: np.ndarray, in_benchmark: np.ndarray, index: _Index, search: PassageSearch) -> np.ndarray:
-    """Each window that meets the q-gram bound within a band, and that band's first diagonal."""
-    band = (in_text - in_benchmark) // search.band_step
-    hits = (band << 32) + in_benchmark
-    hits = np.sort(np.concatenate([hits, hits - (1 << 32)]))
-    position = hits & 0xFFFFFFFF
-
-    # Hits now stand by band and position, so a window holds enough of them if the needed
-    # number, counted from its first hit, fits into it.
-    last = np.arange(len(hits)) + index.needed.take(position) - 1
-    spread = hits.take(last, mode="clip") - hits + search.q
-    first = np.flatnonzero((spread <= search.window) & (last < len(hits)))
-    clearance = np.where(first > 0, hits[first] - hits[first - 1], search.window)
-    lowest = np.maximum(
-        np.searchsorted(index.window_start, position[first] - clearance, "right"),
-        np.searchsorted(index.window_end, position[first] + spread[first]),
-    )
-    n_windows = np.maximum(np.searchsorted(index.window_start, position[first], "right") - lowest, 0)
-    return np.stack([ranges(lowest, n_windows), np.repeat((hits[first] >> 32) * search.band_step, n_windows)])
+def _string(codes: np.ndarray) -> str:
+    return codes.tobytes().decode("utf-32-le")
 
 
-def _align(codes: np.ndarray, window: np.ndarray, diagonal: np.ndarray, index: _Index, search: PassageSearch):
-    """Window, start, end and edit distance of the regions whose best alignment keeps to the budget.
-
-    All regions advance together, one row of the table at a time. A cell holds its distance times
-    the band's width, plus the diagonal on which its alignment began.
-    """
-    width = 2 * search.band_step
-    start = index.window_start[window]
-    length, origin = index.window_end[window] - start, start + diagonal
-    pattern = index.codes.take(start + np.arange(length.max())[:, None], mode="clip")
-    text = codes.take(origin + np.arange(length.max() + width)[:, None], mode="clip")
-
-    lanes, edit = np.arange(width, dtype=np.int32)[:, None], np.int32(width)
-    row = np.repeat(lanes, len(window), axis=1)
-    final = np.empty_like(row)
-    for i, character in enumerate(pattern):
-        step = row + (text[i : i + width] != character) * edit
-        np.minimum(step[:-1], row[1:] + edit, out=step[:-1])
-        row = np.minimum.accumulate(step - lanes * edit, axis=0) + lanes * edit
-        np.copyto(final, row, where=length == i + 1)
-    edits, began = np.divmod(final.min(axis=0), width)
-    found = np.stack([window, origin + began, origin + length + final.argmin(axis=0), edits])
-    return found[:, edits <= search.edits(length)]
+def _find(texts: pa.Array, part: _Part, search: PassageSearch, entry: pa.StructType) -> pa.Array:
+    # Crossing the gap between two texts costs more than any budget.
+    gap = search.band_step + 1
+    folded = fold_texts(texts, _COMPARED, gap)
+    edited, share = _edited_copies(folded, gap, part, search)
+    exact = np.array(list(_exact_copies(texts, folded, gap, part)), np.int64).reshape(-1, 5).T
+    text, item, *figures = *np.hstack([edited, exact]), np.append(share, np.ones(exact.shape[1]))
+    order = np.argsort(text, kind="stable")
+    entries = struct_of(entry, part.item_ids.take(item[order]), *(column[order] for column in figures))
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=len(texts))), entries)
+
+
+def _edited_copies(folded: FoldedTexts, gap: int, part: _Part, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of text, item, start, end and edits for the long items, and the shares of their windows."""
+    index, matches = WindowIndex(*part.windows), np.empty((5, 0), np.int64)
+    for lot in find_windows(folded.codes, index, search):
+        text = np.searchsorted(folded.starts, (lot[1] + lot[2]) // 2, "right") - 1
+        matches, _ = _joined(np.hstack([matches, np.vstack([text, lot])]))
+
+    first_owner = index.owner_start[matches[1]]
+    n_owners = index.owner_start[matches[1] + 1] - first_owner
+    matches = np.repeat(matches, n_owners, axis=1)
+    matches[1] = index.owners[ranges(first_owner, n_owners)]
+    (text, item, start, end, edits), n_windows = _joined(matches)
+    inside = np.clip([start, end - 1], folded.starts[text], folded.starts[text + 1] - gap - 1)
+    start, last = folded.origin[inside] - folded.origin_starts[text]
+    return np.stack([text, part.long_items[item], start, last + 1, edits]), n_windows / index.n_windows[item]
+
+
+def _joined(matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Matches of the same thing in the same text as one, and how many each stands for."""
+    text, thing, start, end, edits = matches[:, np.lexsort(matches[1::-1])]
+    first = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(thing, prepend=-1))
+    extremes = np.minimum.reduceat(start, first), np.maximum.reduceat(end, first), np.minimum.reduceat(edits, first)
+    return np.stack([text[first], thing[first], *extremes]), np.diff(first, append=len(text))
+
+
+def _exact_copies(texts: pa.Array, folded: FoldedTexts, gap: int, part: _Part):
+    """Text, item, start, end and no edits for each short item in each text."""
+    if part.short_items:
+        for text, (first, stop) in enumerate(pairwise(folded.starts.tolist())):
+            for item, start, end in find_phrases(part.short_items, _string(folded.codes[first : stop - gap])):
+                start, last = folded.origin[[first + start, first + end - 1]] - folded.origin_starts[text]
+                yield text, item, start, last + 1, 0
+    if part.wordless_items:
+        for text, raw in enumerate(texts.to_pylist()):
+            yield from ((text, *found, 0) for found in find_phrases(part.wordless_items, raw.decode("utf-8", "replace")))

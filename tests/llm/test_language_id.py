@@ -1,4 +1,6 @@
 import math
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -58,10 +60,35 @@ def test_a_prediction_does_not_depend_on_neighbouring_rows(spark, classifier):
     assert len({prediction for text, prediction in found if text == "er"}) == 1
 
 
-def test_ties_no_training_and_too_many_languages(spark):
+def test_ties_and_no_training(spark):
     twins = frame(spark, [(1, "alike", "b"), (2, "alike", "a")])
     for training, expected in ((twins, ("a", 0.5)), (twins.limit(0), ("und", 0.0))):
         (found,) = column_for(spark, ["alike"], predict_language("text", train_language_classifier(training)))
         assert tuple(found) == expected
-    with pytest.raises(ValueError, match="more than 1"):
-        train_language_classifier(twins, max_languages=1)
+
+
+def test_unlearned_languages_and_gibberish_go_while_held_out_documents_stay(spark, data):
+    strange = [
+        "Wczoraj poszliśmy do sklepu po chleb i mleko, a potem długo czekaliśmy na autobus.",
+        "Saya pergi ke pasar untuk membeli sayur dan buah segar setiap pagi.",
+        "xqzv kjwq zzxp qqvk",
+        "a" * 200,
+    ]
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    model, held_out = train_language_classifier(docs.where("doc_id % 2 = 0")), docs.where("doc_id % 2 = 1")
+    assert all(found.score < 0.3 for found in column_for(spark, strange, predict_language("text", model)))
+    assert keep_identified(held_out, model).count() >= 0.99 * held_out.count()
+
+
+def test_three_hundred_languages_share_a_model_of_bounded_size(spark):
+    def text_in(language, seed):
+        syllables = ["".join(random.Random(f"{language} {i}").choices(string.ascii_lowercase, k=2)) for i in range(8)]
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(40))
+
+    rows = [(0, text_in(language, seed), f"l{language:03d}") for language in range(300) for seed in range(3)]
+    model = train_language_classifier(frame(spark, rows).coalesce(2), model_cells=60_000)
+    assert len(model.languages) == 300 and len(model.values) <= 60_000
+    texts = [text_in(language, 9) for language in range(300)]
+    assert [row.language for row in column_for(spark, texts, predict_language("text", model))] == model.languages
+    assert keep_identified(numbered(spark, texts), model).count() == 300

@@ -1,126 +1,230 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Tasks count n-grams into one table per language, and Spark adds the tables up. The matrix of log
-probabilities has a fixed size per language; it is broadcast, and texts are scored where they lie.
+Tasks count n-grams per language, and Spark adds the counts up. The matrix of log probabilities is
+sparse and of bounded size, however many languages there are. It is broadcast, and texts are scored
+where they lie: each text's distinct buckets are counted once and multiplied with the matrix.
+
+Naive Bayes alone would give any text to some language with near certainty. So the likelihood is also
+held against that of chance. A text's *gain* is the log of how much likelier its n-grams become when what
+is known of the language is added to uniform noise. What a language's own text gains is learned by
+holding each training n-gram out of the counts in turn.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighbridge.llm.batches import SPACE, fold_texts, map_texts, ngram_hashes, portions, struct_of
+from weighbridge.llm.batches import SPACE, fold_texts, map_texts, ngram_hashes, offsets_of, portions, ranges, struct_of
 from weighbridge.validation import require_columns
+from weighbridge.workspace import store
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
-HASH_BITS = 17
+HASH_BITS = 16  # For each length of n-gram.
+
+_N_BUCKETS = LONGEST_NGRAM << HASH_BITS
+_DOCUMENTS = _N_BUCKETS  # The bucket in which the documents are counted.
+_LANGUAGES_AT_ONCE = 64
+# Both gains start from this many nats, so that a few letters prove nothing.
+_BENEFIT_OF_DOUBT = 12.0
+# A portion then has so few texts that a text's number and a bucket fit 32 bits together.
+_PORTION_BYTES = 250_000
 _PREDICTION = pa.struct({"language": pa.string(), "score": pa.float64()})
+_ROW = "lang string, n_docs long, floor float, usual_gain array<double>, buckets array<int>, values array<float>"
 
 
 class LanguageClassifier(NamedTuple):
     languages: list[str]
     log_prior: np.ndarray
-    log_likelihood: np.ndarray  # Languages by buckets; zero where a bucket says nothing.
-    seen: np.ndarray  # Whether any training text has an n-gram in the bucket.
-
-
-def train_language_classifier(docs: DataFrame, smoothing: float = 0.1, max_languages: int = 256) -> LanguageClassifier:
-    """Learn from the whole ``text`` of every row that has a ``lang`` and a letter.
-
-    Each language takes half a megabyte of the model, so more than ``max_languages`` are refused.
+    row_start: np.ndarray  # Where each language's ``buckets`` and their log probabilities, ``values``, begin.
+    buckets: np.ndarray
+    values: np.ndarray
+    floor: np.ndarray  # The log probability of each bucket that a language does not list.
+    usual_gain: np.ndarray  # Languages by lengths: the gain per n-gram of held-out text.
+    seen: np.ndarray  # Whether any language lists the bucket.
+
+    def log_probabilities(self, languages: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """A dense part of the matrix: a row for each ``slot`` given to a bucket, and a column for each language."""
+        sizes = self.row_start[languages + 1] - self.row_start[languages]
+        cells, dense = ranges(self.row_start[languages], sizes), np.tile(self.floor[languages], (slot.max() + 2, 1))
+        dense[slot[self.buckets[cells]], np.repeat(np.arange(len(languages)), sizes)] = self.values[cells]
+        return dense[:-1]
+
+
+def train_language_classifier(
+    docs: DataFrame, smoothing: float = 0.1, model_cells: int = 1 << 22
+) -> LanguageClassifier:
+    """Learn from the whole ``text`` of every row that has a ``lang`` and a letter. Repeated rows each count.
+
+    There may be any number of languages. They share ``model_cells`` cells of eight bytes equally, at
+    least one each. A language lists its most frequent buckets there, and its other buckets share
+    the rest of its counts evenly.
     """
     require_columns(docs, ["text", "lang"])
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang IS NOT NULL")
-    n_docs = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
-    if len(n_docs) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
-    totals = (
-        labelled.where(F.col("text").rlike(r"\p{L}"))
-        .withColumn("text", F.col("text").cast("binary"))
+    text = F.col("text").cast("string")
+    labelled = docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
+    counts = store(
+        labelled.select(F.col("lang").cast("string").alias("lang"), text.cast("binary").alias("text"))
         .mapInArrow(_count_ngrams, "lang string, bucket long, n long")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
-        .toArrow()
     )
-    languages = sorted(totals["lang"].unique().to_pylist())
-    rows = pc.index_in(totals["lang"], pa.array(languages, totals["lang"].type))
-    counts = np.zeros((len(languages), 1 << HASH_BITS))
-    counts[rows.to_numpy(), totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-    padding, _ = _buckets(pa.array([b""]))
-    counts[:, np.concatenate(padding)] = 0
-
-    seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + smoothing
-    log_likelihood = np.zeros(counts.shape, np.float32)
-    log_likelihood[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    prior = np.array([n_docs[language] for language in languages], float)
-    return LanguageClassifier(languages, np.log(prior / prior.sum()), log_likelihood, seen)
+    holders = counts.groupBy("bucket").count()
+    n_seen, n_languages = holders.selectExpr("count(1) - 1", "coalesce(max(count), 1)").first()
+
+    def row_of(own: pa.Table) -> pa.Table:
+        return _matrix_row(own, smoothing, n_seen, max(model_cells // n_languages, 1))
+
+    rows = counts.groupBy("lang").applyInArrow(row_of, _ROW).toArrow().sort_by("lang")
+    n_docs, buckets = rows["n_docs"].to_numpy(), rows["buckets"].combine_chunks()
+    return LanguageClassifier(
+        languages=rows["lang"].to_pylist(),
+        log_prior=np.log(n_docs / n_docs.sum()),
+        row_start=offsets_of(buckets.value_lengths().to_numpy()),
+        buckets=buckets.flatten().to_numpy(),
+        values=rows["values"].combine_chunks().flatten().to_numpy(),
+        floor=rows["floor"].to_numpy(),
+        usual_gain=rows["usual_gain"].combine_chunks().flatten().to_numpy().reshape(-1, LONGEST_NGRAM),
+        seen=np.bincount(buckets.flatten().to_numpy(), minlength=_N_BUCKETS) > 0,
+    )
 
 
 def predict_language(text: Column | str, classifier: LanguageClassifier) -> Column:
     """A struct of the likeliest ``language`` (of equals, the first in the alphabet) and a ``score`` from 0 to 1.
 
-    The score is the posterior probability times the share of the text's letters that training
-    has seen, so it is low for an unknown script. A null text, a text without letters, and any
-    text under a classifier that has learned nothing give ``und`` and 0.
+    The score is the posterior probability, or the share of the language's usual gain that the text
+    reaches if that is lower for some length of n-gram. So it is low for gibberish and for languages that
+    were not learned. A null or empty text, one without letters, and any text under a classifier that has
+    learned nothing give ``und`` and 0. A text of any length is read whole, and nothing else is: repeated
+    rows agree, and other columns do not matter.
     """
     shared = SparkSession.active().sparkContext.broadcast(tuple(classifier))
-    return map_texts(text, lambda texts: _predict(texts, LanguageClassifier(*shared.value)), _PREDICTION)
+    return map_texts(text, lambda some: _predict(some, LanguageClassifier(*shared.value)), _PREDICTION, _PORTION_BYTES)
 
 
 def keep_identified(
     docs: DataFrame, classifier: LanguageClassifier, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows whose text is, with ``min_score`` or more, in one of ``languages`` (by default any learned one)."""
+    """The rows whose text is, with ``min_score`` or more, in one of ``languages`` (by default any learned one).
+
+    They keep all their columns, whatever those are called.
+    """
     prediction = predict_language("text", classifier)
-    wanted = list(classifier.languages if languages is None else languages)
-    return docs.where(prediction["language"].isin(wanted) & (prediction["score"] >= min_score))
+    wanted = prediction["score"] > 0 if languages is None else prediction["language"].isin(list(languages))
+    return docs.where(wanted & (prediction["score"] >= min_score))
 
 
-def _buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """The texts as sparse rows: for each n-gram length the bucket at every position, and where each row starts."""
+def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each length of n-gram the bucket at every position, and how many positions each text has."""
     gap = LONGEST_NGRAM - 1
     folded = fold_texts(texts, "LM", gap)
-    hashes = ngram_hashes(np.maximum(folded.codes, SPACE), LONGEST_NGRAM)
-    return [(hashed >> (32 - HASH_BITS)).astype(np.intp) for hashed in hashes], folded.starts[:-1] - gap
+    buckets = np.stack(list(ngram_hashes(np.maximum(folded.codes, SPACE), LONGEST_NGRAM)))
+    buckets >>= 32 - HASH_BITS
+    buckets += np.arange(0, _N_BUCKETS, 1 << HASH_BITS, dtype=np.uint32)[:, None]
+    return buckets, np.diff(folded.starts)
+
+
+def _blank_buckets() -> np.ndarray:
+    """Those of the n-grams of spaces alone, which pad the texts and do not count."""
+    return _buckets(pa.array([b""]))[0][:, 0]
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tables = defaultdict(partial(np.zeros, 1 << HASH_BITS, np.int64))
+    tables: dict[str, np.ndarray] = {}
+
+    def flush(language: str) -> pa.RecordBatch:
+        counts = tables.pop(language)
+        counts[_blank_buckets()] = 0
+        used = np.flatnonzero(counts)
+        return pa.record_batch({"lang": pa.repeat(language, len(used)), "bucket": used, "n": counts[used]})
+
     for batch in batches:
-        for language in batch["lang"].unique().to_pylist():
-            for texts in portions(batch["text"].filter(pc.equal(batch["lang"], language)), 1 << 18):
+        labels = batch["lang"].dictionary_encode()
+        rows = np.split(np.argsort(labels.indices), np.cumsum(np.bincount(labels.indices)))
+        for language, own in zip(labels.dictionary.to_pylist(), rows):
+            counts = tables.pop(language) if language in tables else np.zeros(_N_BUCKETS + 1, np.int64)
+            counts[_DOCUMENTS] += len(own)
+            for texts in portions(batch["text"].take(own), _PORTION_BYTES):
                 for buckets in _buckets(texts)[0]:
-                    tables[language] += np.bincount(buckets, minlength=1 << HASH_BITS)
-    for language, counts in tables.items():
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(language, len(used)), "bucket": used, "n": counts[used]})
+                    np.add.at(counts, buckets, 1)
+            tables[language] = counts
+            if len(tables) > _LANGUAGES_AT_ONCE:
+                yield flush(next(iter(tables)))
+    yield from map(flush, list(tables))
+
+
+def _matrix_row(counts: pa.Table, smoothing: float, n_seen: int, n_cells: int) -> pa.Table:
+    counts = counts.sort_by([("n", "descending"), ("bucket", "ascending")])
+    bucket, n = counts["bucket"].to_numpy(), counts["n"].to_numpy()
+    n_docs, bucket, n = n[bucket == _DOCUMENTS], bucket[bucket != _DOCUMENTS], n[bucket != _DOCUMENTS]
+    total, unlisted = n.sum() + smoothing * n_seen, n[n_cells:].sum() / max(n_seen - n_cells, 1)
+
+    stays_listed = n - 1 > n[n_cells:].max(initial=0)
+    gains = n * _gain((n - 1 - unlisted) * stays_listed / total)
+    gain, n_grams = (np.bincount(bucket >> HASH_BITS, weights, LONGEST_NGRAM) for weights in (gains, n))
+    return pa.table(
+        {
+            "lang": counts["lang"][:1],
+            "n_docs": n_docs,
+            "floor": [np.float32(np.log((unlisted + smoothing) / total))],
+            "usual_gain": [gain / np.maximum(n_grams, 1)],
+            "buckets": [bucket[:n_cells].astype(np.int32)],
+            "values": [np.log((n[:n_cells] + smoothing) / total).astype(np.float32)],
+        }
+    )
 
 
-def _predict(texts: pa.Array, classifier: LanguageClassifier) -> pa.Array:
-    if not classifier.languages:
-        return struct_of(_PREDICTION, [UNDETERMINED] * len(texts), np.zeros(len(texts)))
-    by_length, starts = _buckets(texts)
+def _gain(above_floor: np.ndarray) -> np.ndarray:
+    return np.log1p(_N_BUCKETS * above_floor)
 
-    def row_sums(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, starts, dtype=np.float64)
 
-    evidence = [row_sums(sum(row.take(buckets) for buckets in by_length)) for row in classifier.log_likelihood]
-    # The n-grams of the several lengths tell of the same letters, so their evidence is averaged.
-    log_joint = np.stack(evidence, axis=1) / LONGEST_NGRAM + classifier.log_prior
-    posterior = 1 / np.exp(log_joint - log_joint.max(axis=1, keepdims=True)).sum(axis=1)
-    characters, space = by_length[0], by_length[0][0]
-    familiar = row_sums(classifier.seen.take(characters)) / np.maximum(row_sums(characters != space), 1)
+def _sparse_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct buckets, their counts, and where those of each text and length of n-gram begin."""
+    keys, sizes = _buckets(texts)
+    keys += np.repeat(np.arange(len(texts), dtype=np.uint32) * _N_BUCKETS, sizes)
+    keys, counts = np.unique(keys, return_counts=True)
+    buckets = (keys % _N_BUCKETS).astype(np.intp)
+    counted = np.ones(_N_BUCKETS, np.float32)
+    counted[_blank_buckets()] = 0
+    starts = np.searchsorted(keys >> HASH_BITS, np.arange(len(texts) * LONGEST_NGRAM + 1, dtype=np.uint32))
+    return buckets, counts.astype(np.float32) * counted.take(buckets), starts
 
-    has_letter = np.array([any(map(str.isalpha, text.decode("utf-8", "replace"))) for text in texts.to_pylist()])
-    likeliest = np.array(classifier.languages, object)[log_joint.argmax(axis=1)]
-    return struct_of(_PREDICTION, np.where(has_letter, likeliest, UNDETERMINED), posterior * familiar * has_letter)
+
+def _predict(texts: pa.Array, model: LanguageClassifier) -> pa.Array:
+    if not model.languages:
+        return struct_of(_PREDICTION, [UNDETERMINED] * len(texts), np.zeros(len(texts)))
+    buckets, counts, starts = _sparse_counts(texts)
+    used, slot = np.flatnonzero(np.bincount(buckets)), np.full(_N_BUCKETS, -1, np.int32)
+    slot[used] = np.arange(len(used))
+    slots, spans = slot.take(buckets), [slice(*ends) for ends in pairwise(starts[::LONGEST_NGRAM].tolist())]
+
+    best, most, total = np.zeros(len(texts), int), np.full(len(texts), -np.inf), np.zeros(len(texts))
+    for first in range(0, len(model.languages), _LANGUAGES_AT_ONCE):
+        some = np.arange(first, min(first + _LANGUAGES_AT_ONCE, len(model.languages)))
+        matrix = model.log_probabilities(some, slot) * model.seen[used, None]
+        evidence = np.array([np.einsum("i,ij->j", counts[own], matrix.take(slots[own], axis=0)) for own in spans])
+        # The n-grams of the several lengths tell of the same letters, so their evidence is averaged.
+        log_joint = evidence / LONGEST_NGRAM + model.log_prior[some]
+        top = np.maximum(most, log_joint.max(axis=1))
+        total = total * np.exp(most - top) + np.exp(log_joint - top[:, None]).sum(axis=1)
+        best, most = np.where(top > most, first + log_joint.argmax(axis=1), best), top
+
+    gains = np.empty(len(counts), np.float32)
+    for language in np.unique(best):
+        probabilities = np.exp(model.log_probabilities(np.array([language]), slot).ravel())
+        of_slot = _gain(np.maximum(probabilities - np.exp(model.floor[language]), 0))
+        for text in np.flatnonzero(best == language).tolist():
+            gains[spans[text]] = of_slot.take(slots[spans[text]])
+    gain, n_grams = (np.add.reduceat(x, starts[:-1]).reshape(-1, LONGEST_NGRAM) for x in (gains * counts, counts))
+    fit = ((gain + _BENEFIT_OF_DOUBT) / (n_grams * model.usual_gain[best] + _BENEFIT_OF_DOUBT)).min(axis=1)
+
+    has_letter = [any(map(str.isalpha, text.decode("utf-8", "replace"))) for text in texts.to_pylist()]
+    likeliest = [model.languages[i] if letter else UNDETERMINED for i, letter in zip(best.tolist(), has_letter)]
+    return struct_of(_PREDICTION, likeliest, np.minimum(1 / total, fit) * has_letter)

@@ -5,9 +5,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, column_for, frame, prose, stored_rows, words_of
-from weighbridge.llm.outliers import chi_squared_quantile, fit_mcd
+from weighbridge.llm import quality
+from weighbridge.llm.outliers import chi_squared_quantile, fit_mcd, noisy_distance
 from weighbridge.llm.quality import judge_quality, text_statistics
 from weighbridge.llm.queries import document_quality
 
@@ -64,13 +66,42 @@ def test_each_source_is_judged_by_its_own_habits(spark):
         return prose(seed).replace(" ", "|| ")
 
     rows = [(i, prose(i), "en", "stories") for i in range(40)] + [(100 + i, listing(i), "en", None) for i in range(40)]
-    rows += [(200 + i, prose(i, lang="de"), "de", f"tiny {i}") for i in range(40)] + [(300, listing(0), None, None)]
+    rows += [(200 + i, prose(i, lang="de"), "de", f"tiny {i}") for i in range(40)] + [(300, prose(0), None, None)]
     rejected = [(-1, listing(50), "en", "stories")] * 100 + [(-2, prose(50), "en", None), (-3, listing(0), "de", "new")]
     rejected += [(-4, None, "en", "stories"), (-5, prose(0, 9), "en", "stories"), (-6, "la " * 50, "en", "stories")]
     verdicts = judge_quality(frame(spark, rows + rejected)).collect()
     assert len(verdicts) == len(rows + rejected) and all(row.kept == (row.doc_id >= 0) for row in verdicts)
     assert {row.doc_id for row in verdicts if row.base_failed} == {-4, -5, -6}
-    assert [row.doc_id for row in verdicts if row.distance is None] == [300]
+    assert all(row.distance is not None for row in verdicts)
+
+
+def test_junk_is_rejected_in_a_group_of_any_size(spark):
+    sizes, junk = (1, 2, 5, 28, 29, 30, 31), prose("junk").replace(" ", "|| ")
+    rows = [(0, prose((size, i)), f"language {size}", "web") for size in sizes for i in range(1, size)]
+    verdicts = judge_quality(frame(spark, rows + [(size, junk, f"language {size}", "web") for size in sizes])).collect()
+    assert all(row.kept == (row.doc_id == 0) and row.distance is not None for row in verdicts)
+    distances = {row.doc_id: row.distance for row in verdicts}
+    assert distances[29] == pytest.approx(distances[30], rel=0.02)
+
+
+def test_an_outlier_that_only_a_correlation_reveals(spark, monkeypatch):
+    def sentences(seed, capital_every, stop_every):
+        words = (word if i % capital_every else word.title() for i, word in enumerate(prose(seed, 4000).split()))
+        return " ".join(word + "." * (i % stop_every == 0) for i, word in enumerate(words))
+
+    def rejected():
+        return [row.doc_id for row in judge_quality(docs).where("NOT kept").collect()]
+
+    def without_correlations(x, noise, estimate):
+        variances = F.transform(f"{estimate}.covariance", lambda value, i: F.when(i % 7 == 0, value).otherwise(0.0))
+        return noisy_distance(x, noise, F.col(estimate).withField("covariance", variances))
+
+    # Capitals and full stops vary widely but together, except in the last text.
+    rows = [(i, sentences(i, 3 + i % 10, 3 + i % 10), "en", "web") for i in range(60)]
+    docs = frame(spark, [*rows, (-1, sentences(-1, 4, 11), "en", "web")])
+    assert rejected() == [-1]
+    monkeypatch.setattr(quality, "noisy_distance", without_correlations)
+    assert rejected() == []
 
 
 def test_verdicts_agree_with_labels_that_the_method_never_sees(spark, data):

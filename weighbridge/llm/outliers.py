@@ -17,13 +17,18 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weighbridge.functions.names import as_column
 from weighbridge.operators.joins import lookup_join
 from weighbridge.workspace import Measured, measure
 
-_ESTIMATE = "stratum string, center array<double>, whitening array<double>, log_det double, change double"
+_ESTIMATE = (
+    "stratum string, n long, center array<double>, covariance array<double>,"
+    " whitening array<double>, log_det double, change double"
+)
 _SHELLS_PER_DOUBLING = 32
 _MEDIAN_BINS_PER_UNIT = 8
 _USUAL_SHARE = 0.975
@@ -38,7 +43,40 @@ def _cube_root_law(dof: int) -> NormalDist:
     return NormalDist(1 - 2 / (9 * dof), math.sqrt(2 / (9 * dof)))
 
 
-def squared_distance(n_features: int) -> Column:
+def shrunk(own: str, wider: str, center_points: float, covariance_points: float) -> Column:
+    """The ``center`` and ``covariance`` that lie between those of two estimates, by the ``n`` points of the first.
+
+    Its own centre counts half at ``center_points``, and its covariance, which takes more points to
+    learn, at ``covariance_points``. The shares rise steeply: a few points may all be outliers, but
+    many should not be pulled towards other strata.
+    """
+
+    def between(field: str, half: float) -> str:
+        share = f"power({own}.n, 4) / (power({own}.n, 4) + {half**4})"
+        return f"zip_with({own}.{field}, {wider}.{field}, (a, b) -> b + (a - b) * {share}) AS {field}"
+
+    return F.expr(f"struct({between('center', center_points)}, {between('covariance', covariance_points)})")
+
+
+def noisy_distance(x: Column | str, noise: Column | str, estimate: Column | str) -> Column:
+    """The Mahalanobis distance of a vector whose components were measured with the variances ``noise``.
+
+    Those must be positive. The distance is null if the ``center`` and ``covariance`` of the estimate are.
+    """
+
+    def solve(points: pa.Array, variances: pa.Array, centers: pa.Array, covariances: pa.Array) -> pa.Array:
+        known, size = centers.is_valid(), len(points[0])
+        point, variance, center, covariance = (
+            lists.filter(known).flatten().to_numpy().reshape(-1, size, width)
+            for lists, width in ((points, 1), (variances, 1), (centers, 1), (covariances, size))
+        )
+        squares = ((point - center) * np.linalg.solve(covariance + variance * np.eye(size), point - center)).sum((1, 2))
+        return pc.replace_with_mask(pa.nulls(len(points), pa.float64()), known, pa.array(np.sqrt(squares.clip(0))))
+
+    return F.arrow_udf(solve, "double")(x, noise, as_column(estimate)["center"], as_column(estimate)["covariance"])
+
+
+def _squared_distance(n_features: int) -> Column:
     """Of the vector ``x`` from the estimate that has been joined to its row; null without one."""
     rows = (
         " + ".join(f"whitening[{i * n_features + j}] * (x[{j}] - center[{j}])" for j in range(i + 1))
@@ -50,18 +88,18 @@ def squared_distance(n_features: int) -> Column:
 def fit_mcd(
     points: DataFrame, n_features: int, support: float = 0.75, max_steps: int = 20, tolerance: float = 0.05
 ) -> Measured:
-    """One estimate for each ``stratum`` (a string) of the vectors ``x``.
+    """For each ``stratum`` (a string) of the vectors ``x``, their number ``n``, ``center`` and ``covariance``.
 
-    The identity is added to each covariance, which keeps it invertible when most points agree in
-    a feature; scale the features so that a difference of one is too small to matter. Steps end
-    when no log determinant moves by more than ``tolerance``. Points tied at the edge of the
-    support count in part.
+    While the nearest points are chosen, the identity is added to the covariance, which keeps it
+    invertible when most points agree in a feature; so give the features in units of their precision.
+    The covariance returned has nothing added. Steps end when no log determinant moves by more than
+    ``tolerance``. Points tied at the edge of the support count in part.
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
     pairs = combinations_with_replacement(range(n_features), 2)
     sums = [f"sum(x[{i}])" for i in range(n_features)] + [f"sum(x[{i}] * x[{j}])" for i, j in pairs]
-    shell = F.floor(_SHELLS_PER_DOUBLING * F.log2(1 + squared_distance(n_features)))
+    shell = F.floor(_SHELLS_PER_DOUBLING * F.log2(1 + _squared_distance(n_features)))
 
     def step(estimates: Measured, share: float, by_rank: bool) -> Measured:
         return measure(
@@ -96,7 +134,7 @@ def _estimate_from_medians(bins: pa.Table) -> pa.Table:
 
     center = medians(value)
     spread = medians(np.abs(value - center[feature])) / NormalDist().inv_cdf(0.75)
-    return _estimate(bins["stratum"], center, np.diag(spread**2), math.inf)
+    return _estimate(bins["stratum"], count[feature == 0].sum(), center, np.diag(spread**2), math.inf)
 
 
 def _estimate_from_shells(shells: pa.Table, n_features: int, share: float, by_rank: bool) -> pa.Table:
@@ -113,16 +151,20 @@ def _estimate_from_shells(shells: pa.Table, n_features: int, share: float, by_ra
     center, products, upper = means[:n_features], np.empty((n_features, n_features)), np.triu_indices(n_features)
     products[upper] = products.T[upper] = means[n_features:]
     covariance = consistency * (products - np.outer(center, center))
-    return _estimate(shells["stratum"], center, covariance, shells["log_det"][0].as_py())
+    return _estimate(shells["stratum"], n.sum(), center, covariance, shells["log_det"][0].as_py())
 
 
-def _estimate(stratum: pa.ChunkedArray, center: np.ndarray, covariance: np.ndarray, last_log_det: float) -> pa.Table:
+def _estimate(
+    stratum: pa.ChunkedArray, n: int, center: np.ndarray, covariance: np.ndarray, last_log_det: float
+) -> pa.Table:
     root = np.linalg.cholesky(covariance + np.eye(len(center)))
     log_det = 2 * np.log(np.diag(root)).sum()
     return pa.table(
         {
             "stratum": stratum[:1],
+            "n": [n],
             "center": [center],
+            "covariance": [covariance.ravel()],
             "whitening": [np.linalg.inv(root).ravel()],
             "log_det": [log_det],
             "change": [abs(last_log_det - log_det)],

@@ -1,8 +1,11 @@
 """Rejecting low-quality documents: by two fixed rules, then as robust multivariate outliers.
 
 What is usual differs by language and source, so each such group is measured against its own
-minimum covariance determinant estimate, which the junk within the group cannot distort. Texts are
-read once; only their statistics are stored and shuffled.
+minimum covariance determinant estimate, which the junk within the group cannot distort. The fewer
+documents a source has, the more its estimate leans on its language's, and that on the corpus's. A
+short text's statistics are partly chance, so each distance allows for the text's own counting noise.
+
+Texts are read once; only their statistics are stored and shuffled.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weighbridge.functions.names import sql_array, sql_double
 from weighbridge.llm.batches import map_texts, struct_of
-from weighbridge.llm.outliers import chi_squared_quantile, fit_mcd, squared_distance
+from weighbridge.llm.outliers import chi_squared_quantile, fit_mcd, noisy_distance, shrunk
 from weighbridge.operators.joins import lookup_join
 from weighbridge.validation import require_columns
-from weighbridge.workspace import measure, store
+from weighbridge.workspace import store
 
 WINDOW_WORDS = 5
 
@@ -34,16 +38,19 @@ _COUNTED = np.array([[byte in members for byte in range(256)] for members in _BY
 _WORD_COUNTS = ("n_words", "n_lines", "n_dup_lines", "n_repeat_words")
 _STATISTICS = pa.struct((name, pa.int64()) for name in (*_WORD_COUNTS, *_BYTE_COUNTS))
 
-# Each feature with the difference in it that is too small to matter. Square roots even out the
-# variance of shares, and the added constants steady the shares of very short texts.
+# Each feature with its counting noise. The root of a share of n has the variance b / 4n if what is counted
+# comes in bursts of b, like the digits of a number. The added constants steady very short texts.
 FEATURES = {
-    "ln((word_chars + 50) / (n_words + 10))": 0.08,
-    "sqrt(n_symbols / (word_chars + 100))": 0.03,
-    "sqrt(n_capitals / (word_chars + 100))": 0.05,
-    "sqrt(n_non_letters / (word_chars + 100))": 0.06,
-    "sqrt(n_dup_lines / (n_lines + 3))": 0.12,
-    "sqrt(n_repeat_words / (n_words + 10))": 0.12,
+    "ln((word_chars + 50) / (n_words + 10))": "1 / (4 * (n_words + 10))",
+    "sqrt(n_symbols / (word_chars + 100))": "2 / (4 * (word_chars + 100))",
+    "sqrt(n_capitals / (word_chars + 100))": "4 / (4 * (word_chars + 100))",
+    "sqrt(n_non_letters / (word_chars + 100))": "8 / (4 * (word_chars + 100))",
+    "sqrt(n_dup_lines / (n_lines + 3))": "1 / (4 * (n_lines + 3))",
+    "sqrt(n_repeat_words / (n_words + 10))": f"{2 * WINDOW_WORDS} / (4 * (n_words + 10))",
 }
+_GROUP = ["lang", "source"]
+# The strata of a document, as lists of its labels: the corpus, its language, and its source in that language.
+_STRATA = ("'[]'", "to_json(array(lang))", "to_json(array(lang, source))")
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -66,47 +73,63 @@ def judge_quality(
     min_words: int = 10,
     max_repeat_percent: int = 20,
     tail_probability: float = 1e-6,
-    min_group: int = 30,
+    center_docs: float = 6,
+    covariance_docs: float = 12,
+    ridge: float = 0.01,
 ) -> DataFrame:
     """For each row its ``doc_id``, :func:`text_statistics`, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts, null and empty ones among them, with too few words or too many
     repeated ones. The others are kept unless their Mahalanobis ``distance`` is one that normal data
-    exceed with ``tail_probability``.
+    exceed with less than ``tail_probability``. Each of them has a distance, however small its group.
 
-    Estimates are fitted to all documents that pass the fixed rules, with copies counted once. Null
-    is a language or source like any other. Sources with fewer than ``min_group`` such documents in
-    a language are pooled; if the pool is that small too, it has no distances and is kept.
+    Estimates are fitted to all documents that pass the fixed rules, with copies counted once; repeated
+    rows are each returned. Null is a language or source like any other. A group's own centre counts
+    half at ``center_docs`` documents, and its covariance at ``covariance_docs``. The share ``ridge`` of
+    a feature's variance in the whole corpus counts as noise in every text, however long. Texts are read
+    whole, and other columns are passed over.
     """
-    require_columns(docs, ["doc_id", "text", "lang", "source"])
-    group = ["lang", "source"]
-    labels = (F.col(name).cast("string").alias(name) for name in group)
+    require_columns(docs, ["doc_id", "text", *_GROUP])
+    labels = (F.col(name).cast("string").alias(name) for name in _GROUP)
     counted = store(docs.select("doc_id", *labels, text_statistics("text").alias("counts")))
-    measured = counted.selectExpr("doc_id", *group, "counts.*").selectExpr(
+    measured = counted.selectExpr("doc_id", *_GROUP, "counts.*").selectExpr(
         "*",
         f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words AS base_failed",
-        f"array({', '.join(f'{feature} / {unit}D' for feature, unit in FEATURES.items())}) AS x",
+        f"{sql_array(FEATURES)} AS x",
+        f"{sql_array(FEATURES.values())} AS noise",
     )
 
-    distinct = store(measured.where("NOT base_failed").select(*group, "x").distinct())
-    strata = measure(_strata(distinct.groupBy(*group).count(), min_group))
-    points = store(lookup_join(distinct, strata, group, "inner").select("stratum", "x"))
-    assigned = lookup_join(measured, strata, group, spread_by=["doc_id"])
+    features = range(len(FEATURES))
+    distinct = store(measured.where("NOT base_failed").select(*_GROUP, "x", "noise").distinct())
+    floors, usual_noise = distinct.selectExpr(
+        sql_array(f"coalesce({sql_double(ridge)} * var_pop(x[{i}]), 0)" for i in features),
+        sql_array(f"coalesce(exp(avg(ln(noise[{i}]))), 1)" for i in features),
+    ).first()
+    units = np.sqrt(np.add(floors, usual_noise), dtype=np.float32)
+    x = F.expr(sql_array(f"x[{i}] / {sql_double(units[i])}" for i in features))
+    noise = sql_array(f"(noise[{i}] + {sql_double(floors[i])}) / {sql_double(units[i] ** 2)}" for i in features)
+
+    estimates = _group_estimates(distinct.withColumn("x", x), center_docs, covariance_docs)
     cutoff = chi_squared_quantile(1 - tail_probability, len(FEATURES)) ** 0.5
     return (
-        lookup_join(assigned, fit_mcd(points, len(FEATURES)), ["stratum"], spread_by=["doc_id"])
-        .select("doc_id", *_STATISTICS.names, "base_failed", F.sqrt(squared_distance(len(FEATURES))).alias("distance"))
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True)))
+        lookup_join(measured.withColumns({"x": x, "noise": F.expr(noise)}), estimates, _GROUP, spread_by=["doc_id"])
+        .select("doc_id", *_STATISTICS.names, "base_failed", noisy_distance("x", "noise", "estimate").alias("distance"))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
     )
 
 
-def _strata(sizes: DataFrame, min_group: int) -> DataFrame:
-    """The stratum of each language and source that has one."""
-    own = sizes.where(F.col("count") >= min_group).withColumn("stratum", F.to_json(F.array("lang", "source")))
-    small = sizes.where(F.col("count") < min_group)
-    pools = small.groupBy("lang").agg(F.sum("count").alias("n")).where(F.col("n") >= min_group)
-    pooled = lookup_join(small, pools.select("lang", F.to_json(F.array("lang")).alias("stratum")), ["lang"], "inner")
-    return own.unionByName(pooled).drop("count")
+def _group_estimates(points: DataFrame, center_docs: float, covariance_docs: float) -> DataFrame:
+    """Each language and source with its ``estimate``. The strata of all three levels are fitted together."""
+    fitted = fit_mcd(points.selectExpr(f"explode({sql_array(_STRATA)}) AS stratum", "x"), len(FEATURES))
+    own = fitted.df.selectExpr("from_json(stratum, 'array<string>') AS labels", "struct(n, center, covariance) AS own")
+    corpus, languages, sources = (own.where(F.size("labels") == depth) for depth in range(len(_STRATA)))
+    towards_wider = shrunk("own", "wider", center_docs, covariance_docs)
+    languages = languages.withColumn("wider", corpus.select("own").scalar())
+    languages = languages.select(F.col("labels")[0].alias("lang"), towards_wider.alias("wider"))
+    sources = sources.selectExpr("labels[0] AS lang", "labels[1] AS source", "own")
+    # The languages' estimates are a part of those measured, so that size bounds theirs.
+    with_language = lookup_join(sources, fitted._replace(df=languages), ["lang"], spread_by=["source"])
+    return with_language.select(*_GROUP, towards_wider.alias("estimate"))
 
 
 def _statistics(text: bytes) -> list[int]:

@@ -1,11 +1,13 @@
 import itertools
+import math
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import frame
+from tests.llm.corpus import frame, table_of
 from tests.support import assert_rows
-from weighbridge.llm.queries import SITE_RULES
+from weighbridge.llm.queries import SITE_RULES, page_url_verdicts
 from weighbridge.llm.url_filter import judge_urls, mine_block_rules
 
 HOSTS, PATHS = ("casino", "free", "news", "shop"), ("pills", "books", "maps")
@@ -30,13 +32,22 @@ def rules(spark, examples):
     return mine_block_rules(spark.createDataFrame(rows + ignored, "url string, blocked boolean"))
 
 
-def shortest_rules(baskets):
+def shortest_rules(baskets, significance=0.05):
     """Tokens, confidence and support of each rule, found by trying every combination."""
     tokens, found = sorted(set().union(*(basket for basket, _ in baskets))), []
+    n_frequent = sum(sum(blocked for basket, blocked in baskets if token in basket) >= 5 for token in tokens)
+    share = sum(blocked for _, blocked in baskets) / len(baskets)
+
+    def chance(labels):
+        own = sum(labels) / len(labels)
+        return math.prod(share / own if label else (1 - share) / (1 - own) for label in labels)
+
     for size in range(1, len(tokens) + 1):
         for combination in map(set, itertools.combinations(tokens, size)):
             labels = [blocked for basket, blocked in baskets if combination <= basket]
             confident = sum(labels) >= 5 and sum(labels) / len(labels) >= 0.8
+            if confident and size > 1 and significance:
+                confident = chance(labels) <= significance / n_frequent**size
             if confident and not any(set(rule[0]) < combination for rule in found):
                 found.append((sorted(combination), sum(labels) / len(labels), sum(labels) / len(baskets)))
     return found
@@ -48,16 +59,17 @@ def test_mined_rules_are_the_shortest_of_all_confident_combinations(rules, examp
     assert_rows(rules.drop("token"), expected)
 
 
-@pytest.mark.parametrize("tree_tokens", [0, 5, 12])
-def test_rules_are_the_same_however_many_urls_are_too_long_for_the_tree(spark, tree_tokens):
+@pytest.mark.parametrize("tree_tokens, significance", [(0, None), (5, None), (12, None), (3, 0.05)])
+def test_rules_are_the_same_however_far_the_bases_are_split(spark, tree_tokens, significance):
     rng = random.Random(4)
     paths = [{word for word in "abcdefg" if rng.random() < 0.6} for _ in range(300)]
     labels = [({"a", "b", "c"} <= path or {"d", "e"} <= path) != (rng.random() < 0.1) for path in paths]
-    expected = shortest_rules([({"host:test", *(f"path:{w}" for w in path)}, bad) for path, bad in zip(paths, labels)])
+    baskets = [({"host:test", *(f"path:{word}" for word in path)}, bad) for path, bad in zip(paths, labels)]
+    expected = shortest_rules(baskets, significance)
     assert {2, 3} <= {len(rule[0]) for rule in expected}
     urls = [f"http://test/{'/'.join(sorted(path))}/{i}" for i, path in enumerate(paths)]
     labelled = spark.createDataFrame(list(zip(urls, labels)), "url string, blocked boolean")
-    mined = mine_block_rules(labelled, tree_tokens=tree_tokens).drop("token")
+    mined = mine_block_rules(labelled, significance=significance, tree_tokens=tree_tokens).drop("token")
     assert sorted(map(tuple, mined.collect())) == sorted(expected)
 
 
@@ -93,3 +105,23 @@ def test_a_frequent_url_with_many_tokens_does_not_explode(spark, blocked, n_rule
     path = "/".join(map("".join, itertools.product("abcdefgh", repeat=2)))
     labelled = spark.range(50).selectExpr(f"concat('http://spam.test/{path}/', id) AS url", f"{blocked} AS blocked")
     assert [len(rule.rule_tokens) for rule in mine_block_rules(labelled).collect()] == [1] * n_rules
+
+
+def test_among_long_urls_with_random_labels_only_the_real_rule_is_found(spark):
+    rng, words = random.Random(5), ["".join(pair) for pair in itertools.product("abcde", "uvwxyz")]
+    paths = [rng.sample(words, 18) for _ in range(1000)]
+    labels = [{"au", "bv", "cw"} <= set(path) or rng.random() < 0.35 for path in paths]
+    rows = [(f"http://a.test/{'/'.join(path)}", label) for path, label in zip(paths, labels)]
+    rules = mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean"), min_confidence=0.97)
+    assert [rule.rule_tokens for rule in rules.collect()] == [["path:au", "path:bv", "path:cw"]]
+
+
+def test_a_rule_learned_from_labelled_documents_blocks_other_pages(spark, tmp_path):
+    hosts = ["casino", "news"] * 10
+    pages = [(i, f"http://{host}.example.com/en/{i}{['', '/', '.html'][i % 3]}") for i, host in enumerate(hosts)]
+    labels = [(i, 1, 0) for i in range(12)] + [(i, i % 4 // 2, i % 4 // 2) for i in range(0, 12, 2)]
+    for name, rows in {"pages": pages, "labels": labels}.items():
+        pq.write_table(table_of(name, rows), tmp_path / f"{name}.parquet")
+    verdicts = page_url_verdicts(spark, str(tmp_path)).select("page_id", "rule", "verdict", "rule_tokens")
+    outcomes = {"casino": ("block", ["host:casino"]), "news": ("allow", None)}
+    assert_rows(verdicts, [(i, None, *outcomes[host]) for i, host in enumerate(hosts)])

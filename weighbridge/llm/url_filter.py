@@ -1,24 +1,30 @@
 """Allowing or blocking URLs, with built-in Spark functions and Spark's FP-growth only.
 
 Site rules written by hand decide first. Other URLs are blocked if they hold a combination of
-tokens that, among labelled URLs, is frequent and nearly always blocked.
+tokens that, among labelled URLs, is frequent and nearly always blocked, beyond what chance explains.
+
+FP-growth lists every frequent combination, and those double with each token. So its input is first
+rid of tokens that can be in no further rule. If it is still wide, it is split as FP-growth itself
+splits it, into one conditional base per token, and these are pruned in turn.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from weighbridge.llm.expressions import ascii_lower, record, text_or_empty
 from weighbridge.operators.joins import lookup_join
+from weighbridge.session import shuffle_partitions
 from weighbridge.validation import require_choice, require_columns
-from weighbridge.workspace import Measured, checkpoint, measure, store
+from weighbridge.workspace import Measured, measure, store
 
 ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -65,36 +71,39 @@ def mine_block_rules(
     min_confidence: float = 0.8,
     min_support: float = 0.001,
     min_count: int = 5,
+    significance: float | None = 0.05,
     tree_tokens: int = 12,
 ) -> DataFrame:
     """Association rules from URL tokens to a block, mined from rows of ``url`` and a boolean ``blocked``.
 
-    A rule needs ``min_count`` blocked URLs, and at least the share ``min_support`` of all
-    labelled ones. A rule that contains a shorter rule is left out. Rows with a null are
-    ignored, and repeated rows count once.
+    A rule needs ``min_count`` blocked URLs, and at least the share ``min_support`` of all labelled
+    ones. Among many combinations some are confident by luck. So with T frequent tokens, the chance of a
+    rule of s > 1 tokens under random labels must be at most ``significance`` / T^s, by Chernoff's bound.
+    A rule that contains a shorter rule is left out. Rows with a null are ignored, repeated rows count
+    once, and every token of a URL of any length counts.
 
-    FP-growth lists every frequent combination, and those double with each token. So the
-    combinations of URLs with over ``tree_tokens`` frequent tokens are grown one token at a time
-    instead, and all rules are then counted over all URLs. The rules do not depend on that number.
+    Conditional bases are split until no frequent combination in them has over ``tree_tokens`` tokens.
+    That only divides the work; the rules do not depend on it.
 
     Returns ``rule_tokens``, ``confidence``, ``support`` and ``token``, the rarest of the rule's
     tokens, under which the rule is indexed.
     """
     require_columns(labelled, ["url", "blocked"])
-    examples, n_examples, _ = measure(labelled.select("url", "blocked").dropna().distinct())
+    counted = Observation()
+    examples = labelled.select("url", "blocked").dropna().distinct()
+    examples = store(examples.observe(counted, F.expr("count(1) AS n"), F.expr("count_if(blocked) AS n_blocked")))
+    n_examples, n_blocked = counted.get["n"], counted.get["n_blocked"]
     needed = max(min_count, math.ceil(min_support * n_examples), 1)
-    baskets = _baskets(examples, needed)
-    is_long = F.size("tokens") > tree_tokens
 
-    candidates = [_counted(_tree_rules(baskets.where(~is_long), needed, min_confidence), baskets)]
-    candidates += _grown_combinations(baskets.where(is_long & F.col("blocked")), baskets, needed, min_confidence)
+    root = ["CAST(array() AS array<string>) AS prefix", f"{n_examples - n_blocked}L AS prefix_allowed"]
+    tokenized = examples.withColumn("tokens", url_tokens("url"))
+    bases = tokenized.selectExpr("unhex(md5(url)) AS example", "blocked", *root, "tokens")
+    singles = measure(_extensions(bases, needed), store)
+    criteria = _Criteria(needed, min_confidence, significance, n_blocked / max(n_examples, 1), singles.n_rows)
     rules = measure(
-        reduce(DataFrame.union, (part.select("rule_tokens", "n_blocked", "confidence") for part in candidates))
-        .where((F.col("n_blocked") >= needed) & (F.col("confidence") >= min_confidence))
-        .distinct()
-        .select(
+        reduce(DataFrame.union, _grown_rules(bases, singles.df, criteria, tree_tokens)).select(
             F.sort_array("rule_tokens").alias("rule_tokens"),
-            "confidence",
+            F.expr("n_blocked / n AS confidence"),
             (F.col("n_blocked") / max(n_examples, 1)).alias("support"),
             F.col("rule_tokens")[0].alias("token"),
         )
@@ -110,7 +119,8 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: Da
     ``rule`` names the longest site rule that fits (of equals, the first listed), or is null. Then
     the most confident mined rule that matches, if any, blocks the URL and is given as
     ``rule_tokens`` and ``confidence``. A null URL or one without ``://`` has an empty host and
-    path and is allowed. Repeated rows are each returned.
+    path and is allowed. A URL may be of any length. Repeated rows are each returned, and other
+    columns are passed over.
     """
     require_columns(pages, ["page_id", "url"])
     parts = pages.select("page_id", "url", url_host("url").alias("host"), url_path("url").alias("path"))
@@ -133,59 +143,111 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: Da
     )
 
 
-def _baskets(examples: DataFrame, needed: int) -> DataFrame:
-    """Each example's label and those of its ``tokens`` that ``needed`` blocked URLs hold, the rarest first."""
-    occurrences = examples.select(F.md5("url").alias("example"), "blocked", F.explode(url_tokens("url")).alias("token"))
-    counts = occurrences.groupBy("token").agg(F.expr("count(1) AS n"), F.expr("count_if(blocked) AS n_blocked"))
-    return checkpoint(
-        lookup_join(occurrences, counts.where(F.col("n_blocked") >= needed), ["token"], "inner")
-        .groupBy("example", "blocked")
-        .agg(F.expr("sort_array(collect_list(struct(n, token))).token AS tokens"))
-    )
+@dataclass(frozen=True)
+class _Criteria:
+    """What makes a combination of tokens a rule."""
+
+    min_blocked: int
+    min_confidence: float
+    significance: float | None
+    blocked_share: float
+    n_tokens: int
+
+    def needed(self, length: int) -> float:
+        """The fewest blocked URLs with which a rule of this length can be significant."""
+        if self.significance is None or length < 2:
+            return self.min_blocked
+        if not 0 < self.blocked_share < 1:
+            return math.inf
+        return max(self.min_blocked, math.floor(self._surprise(length) / -math.log(self.blocked_share)))
+
+    def is_rule(self) -> Column:
+        """Of ``rule_tokens`` that ``n`` URLs hold, ``n_blocked`` of them blocked."""
+        length, hits, n = F.size("rule_tokens"), F.col("n_blocked"), F.col("n")
+        confident = (hits >= self.min_blocked) & (hits / n >= self.min_confidence)
+        if self.significance is None:
+            return confident
+        outcomes = (hits, self.blocked_share), (n - hits, 1 - self.blocked_share)
+        divergence = sum(F.coalesce(seen * F.log(F.try_divide(seen, n * share)), F.lit(0)) for seen, share in outcomes)
+        return confident & ((length < 2) | ((hits > n * self.blocked_share) & (divergence >= self._surprise(length))))
+
+    def _surprise(self, length):
+        return length * math.log(max(self.n_tokens, 1)) - math.log(self.significance)
+
+
+def _grown_rules(bases: DataFrame, counts: DataFrame, criteria: _Criteria, tree_tokens: int) -> Iterator[DataFrame]:
+    """Tables of ``rule_tokens`` (the rarest first), ``n_blocked`` and ``n`` that together hold all shortest rules.
+
+    ``bases`` has a row for each ``prefix`` and ``example`` that holds it, with the ``tokens`` that may follow.
+    """
+    for length in itertools.count(1):
+        yield counts.where(criteria.is_rule()).select("rule_tokens", "n_blocked", "n")
+        # A token that excludes no allowed URL makes no longer rule better.
+        needed = criteria.needed(length + 1)
+        useful = counts.where("n_allowed < prefix_allowed").where(~criteria.is_rule() & (F.col("n_blocked") >= needed))
+        useful = measure(useful.select("prefix", "token", F.struct("n", "token", "n_allowed").alias("item")))
+        if useful.n_rows < 2:
+            return
+        occurrences = bases.select("example", "blocked", "prefix", F.explode("tokens").alias("token"))
+        baskets = store(
+            lookup_join(occurrences, useful, ["prefix", "token"], "inner", spread_by=["example"])
+            .groupBy("example", "blocked", "prefix")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .where("size(items) > 1")
+        )
+        long_baskets = baskets.where(F.size("items") > tree_tokens).groupBy("prefix").count()
+        wide = measure(long_baskets.where(F.col("count") >= needed))
+        baskets = lookup_join(baskets, wide, ["prefix"], spread_by=["example"])
+        yield from _tree_rules(baskets.where("count IS NULL"), needed, criteria)
+        if not wide.n_rows:
+            return
+        bases = (
+            baskets.where("count IS NOT NULL")
+            .selectExpr("*", "posexplode(slice(items, 1, size(items) - 1)) AS (place, item)")
+            .selectExpr(
+                "example",
+                "blocked",
+                "array_append(prefix, item.token) AS prefix",
+                "item.n_allowed AS prefix_allowed",
+                "slice(items.token, place + 2, size(items)) AS tokens",
+            )
+        )
+        counts = store(_extensions(bases, needed))
 
 
-def _tree_rules(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
-    """The ``rule_tokens`` from which FP-growth infers a block among these baskets."""
-    label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
-    transactions = baskets.select(F.concat("tokens", label).alias("items"))
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(transactions.count(), needed), minConfidence=min_confidence)
-    rules = miner.fit(transactions).associationRules.where(F.col("consequent")[0] == BLOCK)
-    return rules.select(F.col("antecedent").alias("rule_tokens"))
+def _extensions(bases: DataFrame, needed: float) -> DataFrame:
+    """Each prefix with each token that follows it in ``needed`` blocked URLs, and their counts."""
+    return (
+        bases.select("blocked", "prefix", "prefix_allowed", F.explode("tokens").alias("token"))
+        .groupBy("prefix", "prefix_allowed", "token")
+        .agg(F.expr("count(1) AS n"), F.expr("count_if(blocked) AS n_blocked"))
+        .where(F.col("n_blocked") >= needed)
+        .selectExpr("*", "n - n_blocked AS n_allowed", "array_append(prefix, token) AS rule_tokens")
+    )
 
 
-def _grown_combinations(
-    seeds: DataFrame, baskets: DataFrame, needed: int, min_confidence: float
-) -> Iterator[DataFrame]:
-    """The frequent combinations within the ``seeds``, one length after the other, counted over all baskets.
+def _tree_rules(baskets: DataFrame, needed: float, criteria: _Criteria) -> Iterator[DataFrame]:
+    """The rules that FP-growth finds within each conditional base, if there is any base.
 
-    A combination grows on only while it is no rule yet and its last token has excluded an allowed
-    URL. A rule with a token that excludes none is at least as confident without it.
+    All bases are mined together. An item's name keeps them apart: it spells the token's count, which
+    makes names sort by rarity, then the prefix, then the token.
     """
-    if seeds.isEmpty():
+    names = "transform(items, item -> concat_ws(' ', lpad(item.n, 19, '0'), prefix, item.token))"
+    label = f"if(blocked, array(concat_ws(' ', '{BLOCK}', prefix)), array())"
+    transactions = baskets.selectExpr(f"concat({names}, {label}) AS items")
+    if (n_transactions := transactions.count()) < needed:
         return
-    seeds = store(seeds.select("tokens").distinct())
-    grown = seeds.selectExpr("explode(tokens) AS next").selectExpr("array(next) AS rule_tokens", "-1L AS before")
-    later = "explode(slice(tokens, array_position(tokens, element_at(rule_tokens, -1)) + 1, size(tokens))) AS next"
-    while True:
-        counted = _counted(grown.distinct(), baskets)
-        level = store(counted.where((F.col("n_blocked") >= needed) & (F.col("n_allowed") != F.col("before"))))
-        yield level
-        unsure = level.where(F.col("confidence") < min_confidence)
-        growing = measure(unsure.selectExpr("rule_tokens", "n_allowed AS before", "rule_tokens[0] AS token"))
-        if not growing.n_rows:
-            return
-        extended = _matching_rules(seeds, growing).selectExpr("rule_tokens", "before", later)
-        grown = extended.selectExpr("array_append(rule_tokens, next) AS rule_tokens", "before")
-
-
-def _counted(combinations: DataFrame, baskets: DataFrame) -> DataFrame:
-    """The combinations, rarest token first, with ``n_blocked``, ``n_allowed`` and ``confidence`` among the baskets."""
-    return (
-        _matching_rules(baskets, measure(combinations.withColumn("token", F.col("rule_tokens")[0])))
-        .withColumn("rule_tokens", F.expr("filter(tokens, own -> array_contains(rule_tokens, own))"))
-        .groupBy(*combinations.columns)
-        .agg(F.expr("count_if(blocked) AS n_blocked"), F.expr("count_if(NOT blocked) AS n_allowed"))
-        .withColumn("confidence", F.expr("n_blocked / (n_blocked + n_allowed)"))
+    miner = FPGrowth(minSupport=(needed - 0.5) / n_transactions, numPartitions=shuffle_partitions(baskets.sparkSession))
+    tokens = "transform(names, name -> substring_index(name, ' ', -1))"
+    yield store(
+        miner.fit(transactions)
+        .freqItemsets.selectExpr(f"sort_array(filter(items, name -> NOT startswith(name, '{BLOCK}'))) AS names", "*")
+        .where("size(names) > 1")
+        .groupBy("names")
+        .agg(F.expr("max(freq) AS n"), F.expr("max(if(size(items) > size(names), freq, 0)) AS n_blocked"))
+        .selectExpr("*", "split(names[0], ' ') AS words")
+        .selectExpr(f"concat(slice(words, 2, size(words) - 2), {tokens}) AS rule_tokens", "n_blocked", "n")
+        .where(criteria.is_rule())
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, numbered, stored_rows
 from tests.support import assert_rows
 from weighbridge.llm.queries import document_secrets
-from weighbridge.llm.secret_scan import CORE_RULES, RULES, candidate_texts, find_secrets, trigram_postings
+from weighbridge.llm.secret_scan import CORE_RULES, RULES, SecretRule, candidate_texts, find_secrets, trigram_postings
 from weighbridge.llm.trigram_query import trigram_query
 
 PLAIN_RULES = {
@@ -86,6 +86,24 @@ def test_only_texts_with_all_trigrams_of_a_clause_are_candidates(spark):
     assert candidate_texts(postings, [trigram_query("AKIA")]).count() == 2
 
 
+def test_wanted_postings_are_the_distinct_ones_of_the_whole_index(spark):
+    rng, signs = random.Random(3), "abAB]^-&\\ é"
+    wanted = {"".join(rng.choices(signs[:-1], k=3)) for _ in range(150)}
+    docs = numbered(spark, [None, *(f"{i}{''.join(rng.choices(signs, k=200))}" for i in range(20))])
+    expected = [row for row in trigram_postings(docs).distinct().collect() if row.trigram.decode("latin-1") in wanted]
+    assert_rows(trigram_postings(docs, wanted), expected)
+
+
+def test_no_indexed_rule_is_tried_on_a_text_that_the_index_rules_out(spark):
+    # Java refuses this pattern, but only once it is tried: Python's names for groups are unknown to it.
+    rules = [CORE_RULES[1], SecretRule("tripwire", "needle(?P<name>x)")]
+    key = "AKIA" + "X" * 16
+    found = find_secrets(numbered(spark, ["a candidate for no rule", key]), rules).drop("text")
+    assert_rows(found, [(0, []), (1, [("access", 0, 20)])])
+    with pytest.raises(Exception, match="needle"):
+        find_secrets(numbered(spark, ["needlex"]), rules).collect()
+
+
 def test_known_formats_through_a_saved_index(spark, tmp_path):
     secrets = {
         "private_key": "-----BEGIN RSA PRIVATE KEY-----\nMADE/UP==\n-----END RSA PRIVATE KEY-----",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.names import as_column
 
-_SCAN_BLOCK = 256
+_SCAN_BLOCK = 64
 _PAGE = 1024
 
 
@@ -31,23 +31,31 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Zero, followed by the result of ``combine`` after each integer of an array.
+def running(values: Column, combine: Callable[[Column, Column], Column], levels: int = 2) -> Column:
+    """Zero, followed by the result of an associative ``combine`` after each integer of an array.
 
-    Appending to an array copies it, so results are gathered block by block.
+    Appending to an array copies it. So short blocks are scanned apart, and each is then combined
+    with what the blocks before it come to. Two ``levels`` of that keep the work linear for any array.
     """
 
     def step(results: Column, value: Column) -> Column:
         return F.concat(results, F.array(combine(F.element_at(results, -1), value)))
 
-    def extend(results: Column, block: Column) -> Column:
-        return F.concat(results, F.slice(F.aggregate(block, F.slice(results, -1, 1), step), 2, _SCAN_BLOCK))
+    if not levels:
+        return F.aggregate(values, F.array(F.lit(0)), step)
 
-    def scan(items: Column) -> Column:
+    def scan_blocks(items: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_BLOCK))
-        return F.aggregate(starts, F.array(F.lit(0)), lambda done, at: extend(done, F.slice(items, at, _SCAN_BLOCK)))
+        return F.transform(starts, lambda at: running(F.slice(items, at, _SCAN_BLOCK), combine, 0))
 
-    return let(values, scan)
+    def carried_into(block: Column, carry: Column) -> Column:
+        return F.transform(F.slice(block, 1, _SCAN_BLOCK), lambda value: combine(carry, value))
+
+    def join(blocks: Column) -> Column:
+        totals = F.transform(F.slice(blocks, 1, F.size(blocks) - 1), lambda block: block[_SCAN_BLOCK])
+        return F.flatten(F.zip_with(blocks, running(totals, combine, levels - 1), carried_into))
+
+    return let(let(values, scan_blocks), join)
 
 
 def pattern_matches(text: Column, pattern: str, candidate: Column) -> Column:
@@ -66,7 +74,8 @@ def pattern_matches(text: Column, pattern: str, candidate: Column) -> Column:
         return record(start=end - F.length(value), end=end, value=value, before=gaps[i], after=gaps[i + 1])
 
     found = record(values=F.regexp_extract_all(text, F.lit(pattern), 0), gaps=F.split(text, pattern))
-    return F.when(candidate & text.rlike(pattern), let(found, locate)).otherwise(F.array())
+    # A null would not stop Spark from trying the pattern.
+    return F.when(candidate.eqNullSafe(True) & text.rlike(pattern), let(found, locate)).otherwise(F.array())
 
 
 def record(**fields: Column | str | float) -> Column:

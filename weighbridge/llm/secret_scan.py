@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import operator
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -57,11 +58,13 @@ RULES = (
 )
 
 
-def trigram_postings(docs: DataFrame) -> DataFrame:
-    """The inverted index: a row of ``trigram`` (three bytes of UTF-8) and ``text_key`` for each occurrence.
+def trigram_postings(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """The inverted index: rows of ``trigram`` (three bytes of UTF-8) and the ``text_key`` of a text that holds it.
 
     Texts are keyed by their hash, so copies share their postings and a collision only adds a
-    candidate. To scan a corpus often, save the distinct rows and hand them to :func:`find_secrets`.
+    candidate. With ``only``, some ASCII trigrams, a text gives one row for each of these that it holds.
+    Otherwise it gives one for every position; to scan a corpus with changing rules, save the distinct
+    rows and hand them to :func:`find_secrets`.
     """
 
     def stretches(data: Column) -> Column:
@@ -69,6 +72,13 @@ def trigram_postings(docs: DataFrame) -> DataFrame:
         return F.transform(starts, lambda start: data.substr(start, F.lit(_STRETCH_BYTES + 2)))
 
     text = text_or_empty("text")
+    if only is not None:
+        # Three character classes turn most positions away before the alternatives are tried.
+        pattern = f"(?={''.join(map(_any_character, zip(*only)))})(?=({_any_string(only)}))"
+        held = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1)).cast("array<binary>")
+        # An outer explode keeps Spark from searching each text a second time to pass over empty lists.
+        lists = docs.select(F.xxhash64(text).alias("text_key"), held.alias("held"))
+        return lists.selectExpr("explode_outer(held) AS trigram", "text_key").dropna()
     return (
         docs.select(F.xxhash64(text).alias("text_key"), F.explode(let(text.cast("binary"), stretches)).alias("stretch"))
         .where("length(stretch) >= 3")
@@ -115,14 +125,17 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, postings:
     """For each row its ``doc_id``, ``text`` and ``spans``: whole matches, ordered by start and then by rule.
 
     Matches of one rule do not overlap; those of different rules may. A null or empty text has
-    none, and repeated rows are each returned. ``postings`` is a saved index that covers ``docs``.
+    none, and a long one is searched whole. Repeated rows are each returned, and other columns are
+    passed over. ``postings`` is a saved index that covers ``docs``.
     """
     require_columns(docs, ["doc_id", "text"])
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern))}
     text = text_or_empty("text")
     texts = docs.select("doc_id", "text", F.xxhash64(text).alias("text_key"))
     if queries:
-        candidates = candidate_texts(trigram_postings(docs) if postings is None else postings, list(queries.values()))
+        wanted = {trigram for query in queries.values() for clause in query for term in clause for trigram in term}
+        postings = trigram_postings(docs, wanted) if postings is None else postings
+        candidates = candidate_texts(postings, list(queries.values()))
         texts = lookup_join(texts, candidates, ["text_key"], spread_by=["doc_id"])
     is_candidate = {rule: F.col("satisfied")[i] for i, rule in enumerate(queries)}
     found = [_verified(text, rule, rank, is_candidate.get(rule, F.lit(True))) for rank, rule in enumerate(rules)]
@@ -132,6 +145,20 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, postings:
     return texts.select("doc_id", "text", spans.alias("spans"))
 
 
+def _any_character(characters: Collection[str]) -> str:
+    return f"[{''.join(map(re.escape, sorted(set(characters))))}]"
+
+
+def _any_string(strings: Collection[str]) -> str:
+    """A pattern for strings of equal length, in which first characters with the same continuations share a branch."""
+    if "" in strings:
+        return ""
+    branches = defaultdict(set)
+    for first in sorted({string[0] for string in strings}):
+        branches[_any_string([string[1:] for string in strings if string[0] == first])].add(first)
+    return f"(?:{'|'.join(_any_character(firsts) + rest for rest, firsts in branches.items()) or '(?!)'})"
+
+
 def _verified(text: Column, rule: SecretRule, rank: int, candidate: Column) -> Column:
     def long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match["value"], rule.pattern, rule.group)) >= rule.min_length

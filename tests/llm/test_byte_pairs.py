@@ -40,8 +40,8 @@ def packed(ids):
 def test_stored_documents_match_tiktoken_and_decode_to_themselves(spark, data):
     encode, expected = library_encoder(stored_ranks()), []
     for doc in stored_rows(data):
-        ids = encode(doc["text"])
-        expected.append((doc["doc_id"], len(ids) // 4, sha256(ids).hexdigest(), sha256(doc["text"].encode()).hexdigest()))
+        ids, text = encode(doc["text"]), doc["text"].encode()
+        expected.append((doc["doc_id"], len(ids) // 4, sha256(ids).hexdigest(), sha256(text).hexdigest()))
     assert_rows(document_token_ids(spark, data), expected)
 
 

@@ -108,7 +108,8 @@ def test_a_short_item_is_found_exactly_and_as_whole_words(spark, item, text, fou
 def test_a_benchmark_in_parts_gives_the_same_rows_and_stores_no_text(spark, either_scale):
     items = [*(prose(f"item {i}", 30) for i in range(6)), "a short one"]
     rows = [(i % 7 or None, f"{prose(i, 3000)} {' '.join(items[i % 10 : i % 10 + 3])}") for i in [*range(40), 3]]
-    docs, benchmark, folder = frame(spark, rows), numbered(spark, items, "benchmark"), Folder(spark, shared_folder(spark))
+    docs, benchmark = frame(spark, rows), numbered(spark, items, "benchmark")
+    folder = Folder(spark, shared_folder(spark))
     whole, in_parts = benchmark_passages(docs, benchmark).collect(), PassageSearch(index_bytes=500)
     before = folder.size_of("")
     assert sorted(benchmark_passages(docs, benchmark, in_parts).collect(), key=repr) == sorted(whole, key=repr)
@@ -131,8 +132,8 @@ def test_repetitive_text_and_frequent_qgrams_cost_little_work(monkeypatch):
     def around_a_formula(first):
         return "".join(f"{'formulas' if i % 2 else chr(first + i) * 8}" for i in range(4000))
 
-    work = []
-    assert not list(find_windows(codes_of(around_a_formula(0x6000), 9), index_of(around_a_formula(0x4E00), search), search))
+    work, formulas = [], index_of(around_a_formula(0x4E00), search)
+    assert not list(find_windows(codes_of(around_a_formula(0x6000), 9), formulas, search))
     assert np.sum(work) < 100
 
 

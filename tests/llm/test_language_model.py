@@ -1,6 +1,7 @@
 import math
 import random
 import zlib
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, stored_rows, words_of
 from tests.support import assert_rows
 from weighbridge.llm.language_model import Training, score_documents, train_language_model
-from weighbridge.llm.maxent import MaxEnt
+from weighbridge.llm.maxent import FEATURES, MaxEnt
 from weighbridge.llm.queries import document_likelihoods
 
 
@@ -95,6 +96,53 @@ def test_order_and_skipped_context_are_learned_whatever_the_partitioning(spark):
     assert scores(5) == pytest.approx(found, rel=1e-5)
 
 
+def plain_log10_probability(maxent, history, symbol):
+    """One softmax for each digit of the symbol, each over the bias and one hashed row of weights per feature."""
+    levels, _, n_rows, width = maxent.weights.shape
+
+    def row_of(distances, chosen):
+        hashed = 0
+        for distance in distances:
+            hashed = (hashed + (history[-distance] + 1 if distance <= len(history) else 0)) * 0x9E3779B1 % 2**32
+            hashed ^= hashed >> 15
+        return (hashed + chosen) * 0x9E3779B1 % 2**32 * n_rows >> 32
+
+    total = 0.0
+    for level in range(levels):
+        chosen, choice = divmod(symbol // width ** (levels - 1 - level), width)
+        rows = [table[row_of(distances, chosen)] for table, distances in zip(maxent.weights[level], FEATURES)]
+        odds = [math.exp(sum(map(float, scores))) for scores in zip(maxent.bias[level][chosen], *rows)]
+        total += math.log10(odds[choice] / sum(odds))
+    return total
+
+
+def test_scores_match_plain_loops_over_the_trained_weights(spark):
+    training = [prose(i) for i in range(30)]
+    model = train_language_model(numbered(spark, training), Training(levels=2, hash_bits=8, n_batches=1))
+    counts = Counter((token or "").encode() for text in training for token in tokens_of(text))
+    frequent = sorted(sorted(counts, key=lambda word: (-counts[word], word))[:127])
+
+    def symbol_of(word):
+        *borders, key = (each[:8].ljust(8, b"\0") for each in [*frequent, word])
+        return 2 * frequent.index(word) + 1 if word in frequent else 2 * bisect_left(borders, key)
+
+    mass = Counter(range(0, 256, 2))
+    for word, count in counts.items():
+        mass[symbol_of(word)] += count + 1
+
+    def score(text):
+        words = [(token or "").encode() for token in tokens_of(text)]
+        symbols = list(map(symbol_of, words))
+        return sum(
+            plain_log10_probability(model.maxent, symbols[:i], symbol) + math.log10((counts[word] + 1) / mass[symbol])
+            for i, (word, symbol) in enumerate(zip(words, symbols))
+        )
+
+    texts = [*ODD_TEXTS, training[0], prose("unseen"), prose("foreign", lang="de")]
+    found = [row.score for row in sorted(score_documents(numbered(spark, texts), model).collect())]
+    assert found == pytest.approx(list(map(score, texts)), rel=1e-5)
+
+
 def test_a_model_of_nothing_scores_zero(spark):
     model = train_language_model(frame(spark, []), Training(hash_bits=4, n_batches=1))
     (row,) = score_documents(numbered(spark, ["two words"]), model).collect()

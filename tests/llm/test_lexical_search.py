@@ -44,7 +44,8 @@ def test_odd_rows_and_ties_match_brute_force_in_any_shards(spark, either_scale,
     docs = [(500 - i, prose(i if i % 3 else 0, 40)) for i in range(240)]
     docs += [*enumerate(ODD_TEXTS), (3, "one"), (None, "One"), (20, prose(20, 100_000)), (21, "éà a_b-c 1x² K")]
     queries = [(i, prose(i, 12)) for i in range(15)] + [(20 + i, text) for i, text in enumerate(ODD_TEXTS)]
-    queries += [(None, "ONE two"), (1, prose(1, 12)), (2, "same"), (40, "unheard"), (41, "ÉÀ B 1X² k"), (42, prose(7, 900))]
+    queries += [(None, "ONE two"), (1, prose(1, 12)), (2, "same"), (40, "unheard")]
+    queries += [(41, "ÉÀ B 1X² k"), (42, prose(7, 900))]
     clashing = {name: F.lit("extra") for name in ("term", "shard", "block", "score", "rank", "docs", "df", "n")}
     index = inverted_index(frame(spark, docs).withColumns(clashing).repartition(3), shard_bytes)
     found = rank_documents(index, frame(spark, queries, "benchmark").withColumns(clashing), k, Bm25(*bm25))

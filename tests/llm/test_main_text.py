@@ -12,6 +12,7 @@ import pytest
 from tests.llm.corpus import column_for, prose, stored_rows
 from tests.support import assert_rows
 from weighbridge.llm import main_text as extraction
+from weighbridge.llm.line_weights import Weighted
 from weighbridge.llm.main_text import gaussian_smooth, main_text, page_text, two_means_threshold
 from weighbridge.llm.queries import page_main_texts
 
@@ -43,7 +44,7 @@ LAYOUTS = {
     "line breaks": f"<div>{LINKS}</div><div>{'<br> <br>'.join(BLOCKS)}</div><div>{BLURB}</div>",
     "never closed": f"<head><title>x</title><nav>{LINKS}<article><b>{STORY.replace('</p>', '')}<a href='cut",
     "bare": STORY,
-    "ad-free body": f'<nav>{LINKS}</nav><article>{TITLE}<div class="story-body ad-free">{FIRST}{SECOND}</div></article>',
+    "ad-free body": f'{LINKS}<article>{TITLE}<div class="story-body ad-free">{FIRST}{SECOND}</div></article>',
     "social body": f'{LINKS}{TITLE}<div class="entry-content social-enabled">{FIRST}{SECOND}</div><div>{BLURB}</div>',
     "misnamed body": f'<div>{LINKS}</div>{TITLE}<div class="widget">{FIRST}{SECOND}</div><footer>{BLURB}</footer>',
     "parts of a paper": f'<article>{TITLE}<section id="related-work">{FIRST}</section>'
@@ -125,7 +126,7 @@ def plain_extraction(lines):
         places.append(places[-1] + len(before) + len(path) - 2 * shared)
     totals = {place: min(sum(line[1] for line, at in zip(lines, places) if at == place), 200) for place in places}
     smoothed = [
-        min(sum(total * math.exp(-((at - place) ** 2) / 2) for at, total in totals.items() if abs(at - place) <= 3), 200)
+        min(sum(own * math.exp(-((at - place) ** 2) / 2) for at, own in totals.items() if abs(at - place) <= 3), 200)
         for place in places
     ]
 
@@ -138,7 +139,7 @@ def plain_extraction(lines):
 
 
 def test_pages_without_hints_match_plain_loops(monkeypatch):
-    monkeypatch.setattr(extraction, "weigh_lines", lambda lines, _: extraction.Weighted(np.ones(len(lines)), None, None))
+    monkeypatch.setattr(extraction, "weigh_lines", lambda lines, _: Weighted(np.ones(len(lines)), None, None))
     rng, n_dropped = random.Random(1), 0
     for _ in range(100):
         page, expected = random_boxes(rng, (), lines := []), plain_extraction(lines)

@@ -95,3 +95,8 @@ def test_sequences_give_back_every_piece(spark, either_scale):
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="no length from 1 to 16"):
         pack_pieces(spark.createDataFrame([(1, 0, length)], "doc_id long, piece int, length long"), capacity=16)
+
+
+def test_columns_that_the_places_would_overwrite_are_refused(spark):
+    with pytest.raises(ValueError, match="rename column.* offset"):
+        pack_pieces(spark.range(1).selectExpr("id AS doc_id", "0 AS piece", "1 AS length", "7 AS Offset"))

@@ -24,15 +24,19 @@ ROWS = {
         (34, prose(33, 60_000) + " edited", "en"),
         (35, f"{prose(35)} {ITEM}", "en"),
         *((40 + i, text, "en") for i, text in enumerate([None, "", " ", "12 34"])),
+        (44, "Wczoraj poszliśmy do sklepu po chleb i mleko.", None),
+        (45, "xqzv kjwq zzxp qqvk", None),
+        (46, f"{prose(46)} Who wrote Hamlet?", "en"),
     ],
     "pages": [(None, None, None), *[(1, "http://a.net/en/3", "<p>twice")] * 2, *((2, t, t) for t in ODD_TEXTS)],
-    "benchmark": [(None, ITEM), (None, ITEM), (1, None), (2, "")],
+    "benchmark": [(None, ITEM), (None, ITEM), (1, None), (2, ""), (3, "Who wrote Hamlet?")],
     "labels": [(None, None, None), (3, 0, None), (3, 1, 0)],
 }
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row identity copy fingerprint root passages prediction score held_out spans text_key satisfied host path site "
-    "token tokens blocked ids piece start length offset slice rank counts x stratum kept word part _salt with.dot"
+    "token tokens blocked ids piece start length offset slice rank counts x stratum kept word part _salt with.dot "
+    "digest entries noise estimate held prefix"
 ).split()
 QUERIES = {
     queries.document_near_duplicates: "documents",
@@ -45,6 +49,7 @@ QUERIES = {
     queries.document_secrets: "documents",
     queries.document_quality: "documents",
     queries.page_main_texts: "pages",
+    queries.document_token_ids: "documents",
 }
 
 
@@ -96,7 +101,7 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, folders, tmp_p
         docs = spark.read.parquet(str(tmp_path / name))
         dropped[name] = sorted((before - Counter(row.doc_id for row in docs.collect())).elements())
         assert docs.dtypes == columns
-    assert list(dropped.values()) == [[40, 41, 42, 43], [30, 34], [35], []]
+    assert list(dropped.values()) == [[40, 41, 42, 43, 44, 45], [30, 34], [35, 46], []]
     kept = {row.doc_id: row for row in docs.collect()}
     assert all(kept[doc_id].text == text for doc_id, text, *_ in CLEAN)
     assert kept[32].text == prose(32) + " write to [email]" and kept[32].n_chars == len(kept[32].text)

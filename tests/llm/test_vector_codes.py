@@ -27,7 +27,7 @@ def distances(points, entries):
 
 
 def brute_force(rows):
-    kept = [row for row in rows if row["embedding"] and all(x is not None and math.isfinite(x) for x in row["embedding"])]
+    kept = [row for row in rows if row["embedding"] and np.isfinite(np.array(row["embedding"], float)).all()]
     kept.sort(key=lambda row: (row["vec_id"] is None, row["vec_id"] or 0, row["embedding"]))
     vectors = np.array([[math.floor(4096 * x) for x in row["embedding"]] for row in kept])
     codes, errors, listing = [""] * len(kept), 0, []

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weighbridge.llm.batches import binary_of, offsets_of, portions, slabs, values_of
+from weighbridge.llm.batches import binary_of, portions, slabs, values_of
 from weighbridge.llm.expressions import text_or_empty
 from weighbridge.validation import require_columns
 
@@ -158,7 +158,8 @@ class _Replay:
         left_token = self.token[left]
         adjoining = np.flatnonzero(left[1:] == second[:-1])
         left[adjoining + 1], left_token[adjoining + 1] = at[adjoining], rank
-        on_left, on_right = self.vocabulary.merge_of(left_token, rank), self.vocabulary.merge_of(rank, self.token[right])
+        on_left = self.vocabulary.merge_of(left_token, rank)
+        on_right = self.vocabulary.merge_of(rank, self.token[right])
 
         # A new pair of lower rank goes first, so the later positions of its word must wait.
         urgent = at[np.minimum(on_left, on_right) < rank]

@@ -180,4 +180,5 @@ def _exact_copies(texts: pa.Array, folded: FoldedTexts, gap: int, part: _Part):
                 yield text, item, start, last + 1, 0
     if part.wordless_items:
         for text, raw in enumerate(texts.to_pylist()):
-            yield from ((text, *found, 0) for found in find_phrases(part.wordless_items, raw.decode("utf-8", "replace")))
+            for item, start, end in find_phrases(part.wordless_items, raw.decode("utf-8", "replace")):
+                yield text, item, start, end, 0

@@ -115,7 +115,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text, and ``unigram_score`` that under add-one
     word frequencies, a baseline to compare with. ``n_known`` counts tokens seen in training. A null
-    or empty text is the end token alone. A model trained on nothing scores every text 0.
+    or empty text is the end token alone. A model trained on nothing scores every text 0. Texts of any
+    length are scored whole, and other columns are passed over.
     """
     require_columns(docs, ["doc_id", "text"])
     lexicon, maxent = model.lexicon, docs.sparkSession.sparkContext.broadcast(tuple(model.maxent))

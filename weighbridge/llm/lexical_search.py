@@ -121,7 +121,7 @@ def rank_documents(index: DataFrame, queries: DataFrame, k: int = 10, bm25: Bm25
 
 
 def surviving_scores(lists: Sequence[Postings], weights: Sequence[int], n_docs: int, k: int):
-    """The documents that may be among the best ``k``, ties included, and their exact scores. Lists come rarest first."""
+    """The documents that may be among the best ``k``, ties included, with exact scores. Lists come rarest first."""
     remaining = sum(weight * postings.bound for postings, weight in zip(lists, weights))
     accumulators, to_reach, granted = np.zeros(n_docs, np.int64), 1, 0
     terms = zip(lists, weights)

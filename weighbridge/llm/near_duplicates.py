@@ -41,8 +41,9 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """For each row its ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id of its group.
 
-    Texts without words share the fingerprint zero and link like any other. Repeated rows are
-    each returned. A null id names a group only if the group has no other.
+    Texts without words, null ones included, share the fingerprint zero and link like any other; long
+    ones count whole. Repeated rows are each returned, and other columns are passed over. A null id
+    names a group only if the group has no other.
     """
     require_columns(docs, ["doc_id", "text"])
     prints = store(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))

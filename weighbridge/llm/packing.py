@@ -19,7 +19,7 @@ from weighbridge.llm.expressions import let, record
 from weighbridge.llm.tokenizing import ID_TYPE, token_ids
 from weighbridge.operators.joins import lookup_join
 from weighbridge.session import shuffle_partitions
-from weighbridge.validation import require_columns
+from weighbridge.validation import require_columns, require_unreserved
 from weighbridge.workspace import checkpoint, store
 
 # Arguments of fullest_combination, in the order in which they are tried.
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 
     Only a document of more than ``capacity`` tokens is cut, into full pieces after a first one
     that may be shorter. A null or empty text is one piece holding ``end_id``. Repeated rows
-    are each cut.
+    are each cut, and other columns are passed over, whatever they are called.
     """
     require_columns(docs, ["doc_id", "text"])
     size = ID_TYPE.itemsize
@@ -56,9 +56,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """The pieces with a ``sequence_id`` (from 0) and an ``offset`` there; offsets are gapless from 0.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns are
-    carried along. The pieces of one length are numbered in many independent slices.
+    carried along, and refused only if they bear the two new names. Pieces of equal length take their
+    places in the order of a hash of id and piece, and then of their columns; they are numbered in many
+    independent slices. Repeated pieces are each placed, and no pieces give no sequences.
     """
     require_columns(pieces, ["doc_id", "piece", "length"])
+    require_unreserved(pieces.columns, ["sequence_id", "offset"])
     slice_of = F.pmod(F.xxhash64("doc_id", "piece"), max(shuffle_partitions(pieces.sparkSession), _FEWEST_SLICES))
     rows = store(pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), slice_of.alias("slice")))
     slices = checkpoint(rows.groupBy("length", "slice").count())

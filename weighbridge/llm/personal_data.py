@@ -123,7 +123,8 @@ def personal_data_spans(
     """An array of spans with their ``score``, ordered by start and then by recognizer.
 
     A null or empty text has none. Context is looked for up to the neighbouring match of the same
-    kind. With the default ``min_score`` no context can remove a span of the core recognizers.
+    kind. With the default ``min_score`` no context can remove a span of the core recognizers. A text
+    of any length is searched whole, and nothing else is: repeated rows agree, and other columns do not matter.
     """
     text = text_or_empty(text)
     clues = sorted({recognizer.clue for recognizer in recognizers})
@@ -147,7 +148,10 @@ def personal_data_spans(
 def mask_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
 ) -> DataFrame:
-    """All rows and columns, with each span in ``text`` replaced by its kind in brackets. Null stays null."""
+    """All rows and columns, whatever their names, with each span in ``text`` replaced by its kind in brackets.
+
+    A null text stays null, and an empty one empty. Repeated rows are each returned.
+    """
     require_columns(docs, ["text"])
     text = F.col("text").cast("string")
     return docs.withColumn("text", mask_spans(text, personal_data_spans(text, recognizers, min_score)))

@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -183,7 +184,9 @@ def _postings(codes: np.ndarray, index: WindowIndex, search: WindowSearch) -> tu
     return anchors[likely[found] // keys.shape[1]], starts[found], (stops - starts)[found]
 
 
-def _dense_regions(in_text: np.ndarray, in_passages: np.ndarray, index: WindowIndex, search: WindowSearch) -> np.ndarray:
+def _dense_regions(
+    in_text: np.ndarray, in_passages: np.ndarray, index: WindowIndex, search: WindowSearch
+) -> np.ndarray:
     """Each window that meets the q-gram bound within a band, and that band's first diagonal."""
     band = (in_text - in_passages) // search.band_step
     hits = (band << 32) + in_passages
@@ -215,7 +218,7 @@ def _verified(codes: np.ndarray, window: np.ndarray, diagonal: np.ndarray, index
     # Characters of the window by diagonals of the band by regions.
     equal = sliding_window_view(text, width, axis=0).transpose(0, 2, 1) == pattern[:, None]
 
-    whole = np.logical_and.reduce([equal[skip : len(rows) + 1 - search.q + skip] for skip in range(search.q)])
+    whole = reduce(np.logical_and, (equal[skip : len(rows) + 1 - search.q + skip] for skip in range(search.q)))
     kept = np.flatnonzero(whole.any(axis=1).sum(axis=0) >= length + 1 - (budget + 1) * search.q)
     edits, began, ended = _align(equal.take(kept, axis=2), length[kept])
     found = np.stack([window[kept], origin[kept] + began, (origin + length)[kept] + ended, edits])
@@ -231,11 +234,12 @@ def _align(equal: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
     width = equal.shape[1]
     lanes, edit = np.arange(width, dtype=np.int32)[:, None], np.int32(width)
     row = np.repeat(lanes, len(length), axis=1)
-    final, slope, ends = np.empty_like(row), lanes * edit, set(length.tolist())
+    final, ends = np.empty_like(row), set(length.tolist())
     for n_read, cost in enumerate(~equal[: max(ends, default=0)] * edit, start=1):
-        step = row + cost
-        np.minimum(step[:-1], row[1:] + edit, out=step[:-1])
-        row = np.minimum.accumulate(step - slope, axis=0) + slope
+        above, row = row, row + cost
+        np.minimum(row[:-1], above[1:] + edit, out=row[:-1])
+        for n_inserted in 1 << np.arange((width - 1).bit_length(), dtype=np.int32):
+            np.minimum(row[n_inserted:], row[:-n_inserted] + n_inserted * edit, out=row[n_inserted:])
         if n_read in ends:
             np.copyto(final, row, where=length == n_read)
     return *np.divmod(final.min(axis=0), width), final.argmin(axis=0)

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-but the last return the columns they were given, extra ones included, and an empty table gives
-an empty result.
+but the last return the columns they were given, extra ones of any name included. Texts of any
+length are handled whole, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,30 +22,44 @@ from weighbridge.workspace import store
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are not clearly in one of them.
 
-    Null texts and texts without letters go. A missing label is no reason to go, and if no document
-    has one, all texts with letters stay.
+    Gibberish, languages without labels, and null, empty or letterless texts go, however long. So does a
+    text on which three or more languages tie. A missing label is no reason to go, and if no document
+    has one, all texts with letters stay. Repeated rows share their fate; extra columns are kept.
     """
     classifier = train_language_classifier(docs)
     return keep_identified(docs, classifier) if classifier.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, repeated rows included, keep one row with the smallest id."""
+    """Of each group of near duplicates, repeated rows included, keep one row with the smallest id.
+
+    Null and empty texts have the fingerprint 0, and long ones count whole. Extra columns are kept.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the folder's benchmark. Null and empty texts stay."""
+    """Drop documents that hold a passage of the folder's benchmark. Null and empty texts stay.
+
+    Long texts are searched whole, and short items exactly. Repeated rows share their fate; extra columns are kept.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in every text and count ``n_chars`` anew; both stay null for a null text."""
+    """Mask personal data in every text and count ``n_chars`` anew; both stay null for a null text.
+
+    No row is dropped, empty and repeated ones included. Long texts are searched whole; extra columns are kept.
+    """
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids``, their checksum and its place in a sequence."""
+    """One row per piece of a document, with its token ``ids``, their checksum and its place in a sequence.
+
+    A null or empty text is one piece with the end id alone, and a long one is cut into as many as it needs.
+    Repeated rows are each packed, pieces of equal length go by a hash of their id, and extra columns are dropped.
+    """
     return pack_pieces(training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 

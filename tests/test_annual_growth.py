@@ -34,7 +34,7 @@ READINGS = [
 def test_the_report_and_its_three_tables(spark, tmp_path):
     names = ("reading_id", "tree", "age", "circumference")
     add_file(tmp_path, TREE_READINGS, [dict(zip(names, (i, *row))) for i, row in enumerate(READINGS)])
-    expected = [("a", year, *figures) for year, figures in enumerate([(10, 10), (20, 10), (30, 10), (25, -5), (20, -5)], 1)]
+    expected = [("a", 1, 10, 10), ("a", 2, 20, 10), ("a", 3, 30, 10), ("a", 4, 25, -5), ("a", 5, 20, -5)]
     expected += [("first is a spike", 1, 2, 2), ("first is a spike", 2, 4, 2)]
     expected += [("judged once", 1, 1, 1), ("just five times", 1, 5, 5)]
     expected = [(tree, year, float(size), float(growth)) for tree, year, size, growth in expected]
@@ -52,7 +52,8 @@ def test_the_report_and_its_three_tables(spark, tmp_path):
 def test_a_long_series_in_slices_matches_numpy(spark, at_scale):
     rng = np.random.default_rng(3)
     time, value = np.cumsum(rng.exponential(1, 3000)), rng.choice([1.0, 2.0, 30.0], 3000)
-    points = spark.createDataFrame([(None, *row) for row in zip(time.tolist(), value.tolist())], "s int, t double, v double")
+    rows = [(None, *point) for point in zip(time.tolist(), value.tolist())]
+    points = spark.createDataFrame(rows, "s int, t double, v double")
     is_spike = value > 5 * np.maximum(np.append(0, value[:-1]), np.append(value[1:], 0))
     assert_rows(flag_spikes(points, ["s"], "t", "v").select("t", "is_spike"), zip(time.tolist(), is_spike.tolist()))
 

@@ -178,7 +178,8 @@ def test_a_column_is_missed_in_any_one_file_of_any_store(spark, tmp_path, only_s
 
 
 def test_booleans_and_partition_columns_behind_spark(spark, tmp_path):
-    table, data_dir = Table("visits", {"insured": "boolean", "w": "float", "state": "int"}), behind_spark(spark, tmp_path)
+    table = Table("visits", {"insured": "boolean", "w": "float", "state": "int"})
+    data_dir = behind_spark(spark, tmp_path)
     visits = spark.range(4).selectExpr("boolean(NULL) AS insured", "float(id) AS w", "int(id % 2) AS state")
     visits.write.parquet(f"{tmp_path}/visits.parquet", partitionBy="state")
     assert read_table(spark, data_dir, table).count() == 4

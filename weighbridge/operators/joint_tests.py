@@ -19,7 +19,7 @@ from weighbridge.validation import require_columns, require_groups, require_unre
 def equality_tests(
     estimates: DataFrame, design: Design, by: Sequence[str], level: str, min_eigenvalue: float = 1e-12
 ) -> DataFrame:
-    """Per group, Wald's test that the ``estimate`` is the same at every ``level``: ``n``, ``dof``, ``chi2``, ``p_value``.
+    """Per group, Wald's test that the estimate is the same at every ``level``: ``n``, ``dof``, ``chi2``, ``p_value``.
 
     ``estimates`` has a row per group, level and replicate, as from ``replicate_means``, and a task holds
     one group's table of those. The covariance of the differences between levels comes from the replicates,

@@ -16,7 +16,7 @@ from weighbridge.validation import require_groups, require_numeric, require_unre
 
 
 def flag_spikes(points: DataFrame, by: Sequence[str], time: str, value: str, factor: float = 5.0) -> DataFrame:
-    """Add ``is_spike``: whether the value is over ``factor`` times that of each adjacent point. A lone point is none."""
+    """Add ``is_spike``: whether the value is over ``factor`` times that of each neighbour. A lone point is none."""
     require_numeric(points, [time, value])
     neighbours = [f"{value}_before", f"{value}_after"]
     require_unreserved(points.columns, ["is_spike", *neighbours])

@@ -79,7 +79,8 @@ def read_declared(reader: DataFrameReader | DataStreamReader, path: str, table:
         column, message = F.col(quoted(name)), F.concat("_metadata.file_path", F.lit(f" lacks column(s) {name}"))
         return F.when(column == F.expr(marks[name]), F.raise_error(message)).otherwise(column)
 
-    return reader.schema(_with_defaults(table, marks)).parquet(path).withColumns({name: watched(name) for name in marks})
+    rows = reader.schema(_with_defaults(table, marks)).parquet(path)
+    return rows.withColumns({name: watched(name) for name in marks})
 
 
 def marked_files(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
@@ -90,9 +91,11 @@ def marked_files(spark: SparkSession, paths: Sequence[str], table: Table) -> Dat
         return rows.where("_metadata.row_index = 0")
 
     file, marks = "_metadata.file_path AS file", _marks_for(table, _MARKS)
-    found = first_rows(marks).where(sql_any(f"{quoted(name)} = {mark}" for name, mark in marks.items())).selectExpr(file)
+    shows_mark = sql_any(f"{quoted(name)} = {mark}" for name, mark in marks.items())
+    found = first_rows(marks).where(shows_mark).selectExpr(file)
     # A boolean or the like has no value to spare. Such a column alone is read, with and without a default.
-    others = {name: f"CAST('0' AS {kind})" for name, kind in table.columns.items() if kind not in _MARKS | _WATCHED_MARKS}
+    marked = _MARKS | _WATCHED_MARKS
+    others = {name: f"CAST('0' AS {kind})" for name, kind in table.columns.items() if kind not in marked}
     if others:
         nulls = [f"isnull({quoted(name)})" for name in others]
         plain, filled = (first_rows(defaults).selectExpr(file, *nulls) for defaults in ({}, others))

@@ -57,6 +57,9 @@ LAYOUTS = {
     "advert before the end": STORY.replace("<p>The end.", f'<div class="ad"><h3>Offer</h3></div>{OFFER}<p>The end.'),
     "a box for each block": f"<div>{LINKS}</div><div>{''.join(f'<div><p>{block}</p></div>' for block in BLOCKS)}</div>",
     "boxed caption": f"<div>{LINKS}</div><div>{STORY.replace('<p>Short.</p>', '<div>Short.</div>')}</div>",
+    "own header": f'{LINKS}<div><div class="post-header">{TITLE}</div><div class="text">{FIRST}{SECOND}</div></div>',
+    "named boxes": f'<div>{STORY}<h3>Share</h3>{LINKS}<div class="comments-section"><p>{prose(5, 90)}</p></div></div>'
+    f'<div id="sidebar-right"><p>{prose(6, 90)}</p></div>',
     "boxed ending": f"<article>{STORY.replace('<p>The end.</p>', '<div><div>The end.</div></div>')}</article>{BLURB}",
 }
 
@@ -124,7 +127,8 @@ def plain_extraction(lines):
     for (_, _, before), (_, _, path) in zip(lines, lines[1:]):
         shared = max(n for n in range(min(len(before), len(path)) + 1) if before[:n] == path[:n])
         places.append(places[-1] + len(before) + len(path) - 2 * shared)
-    totals = {place: min(sum(line[1] for line, at in zip(lines, places) if at == place), 200) for place in places}
+    in_box = {path: sum(ratio for _, ratio, own in lines if own == path) for _, _, path in lines}
+    totals = {place: min(in_box[path], 200) for place, (_, _, path) in zip(places, lines)}
     smoothed = [
         min(sum(own * math.exp(-((at - place) ** 2) / 2) for at, own in totals.items() if abs(at - place) <= 3), 200)
         for place in places

@@ -9,8 +9,11 @@ from collections.abc import Mapping
 _INSERTS = frozenset("ad ads advert adverts advertisement adsbygoogle promo sponsor sponsored".split())
 _SURROUNDINGS = _INSERTS | frozenset(
     "comment comments commentlist reply replies nav navbar menu breadcrumb breadcrumbs pagination header masthead "
-    "footer copyright sidebar widget related share social banner cookie consent notice modal popup newsletter".split()
+    "footer copyright sidebar widget related share social banner cookie consent notice alert modal popup "
+    "form login newsletter signup subscribe".split()
 )
+# Words that only say where a part lies or that it is a box.
+_LAYOUT = frozenset("container wrapper wrap inner outer area section box bar list left right top bottom".split())
 # Names that tell what an element has or is filed under, not what it is.
 _DESCRIPTIVE = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[_-]\S*")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -19,7 +22,8 @@ _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 def labels_of(attributes: Mapping[str, str | None]) -> tuple[set[str], set[str]]:
     """The words for surroundings that end a name, as in ``cookie-notice``, and the others, as in ``ad-free``."""
     names = " ".join(filter(None, map(attributes.get, ("class", "id"))))
-    words = [list(map(str.lower, _WORD.findall(name))) for name in _DESCRIPTIVE.sub("", names).split()]
+    spelled = (map(str.lower, _WORD.findall(name)) for name in _DESCRIPTIVE.sub("", names).split())
+    words = [[word for word in own if word not in _LAYOUT] for own in spelled]
     heads, modifiers = {word for own in words for word in own[-1:]}, {word for own in words for word in own[:-1]}
     return heads & _SURROUNDINGS, modifiers & _SURROUNDINGS
 

@@ -67,7 +67,8 @@ def _named_weight(block: Element, in_declared_part: bool) -> float:
     heads, modifiers = labels_of(block.attributes) if is_named else (set(), set())
     if block.tag == "header":
         heads.add("header")
-    if in_declared_part:
+    # A header that opens some part further down is that part's own, not the page's.
+    if in_declared_part or (block.parent and block.parent.first):
         heads.discard("header")
     return STRONG_DOUBT if heads else SLIGHT_DOUBT if modifiers else 1.0
 
@@ -87,10 +88,12 @@ def _is_byline(line: Line) -> bool:
 
 
 def _link_lists(lines: list[Line], is_link: np.ndarray) -> np.ndarray:
-    """Lines that are mostly links, except a heading or a single one in prose."""
-    links = is_link & np.array([line.block.tag not in HEADINGS for line in lines])
-    in_run = np.concatenate([links[1:], [False]]) | np.concatenate([[False], links[:-1]])
-    return links & (in_run | np.array([line.block.tag not in PROSE for line in lines]))
+    """Lines that are mostly links, except a single one in prose, and the lesser heading over a run of them."""
+    tags = [line.block.tag for line in lines]
+    is_heading = np.array([tag in HEADINGS for tag in tags])
+    links = np.concatenate([[False], is_link & ~is_heading, [False, False]])
+    listed = links[1:-2] & (links[:-3] | links[2:-1] | np.array([tag not in PROSE for tag in tags]))
+    return listed | (is_heading & np.array([tag != "h1" for tag in tags]) & links[2:-1] & links[3:])
 
 
 def _signed_records(lines: list[Line], blocks: list[Element], is_link: np.ndarray) -> set[Element]:

@@ -7,7 +7,7 @@
 3. Two-means clustering finds the threshold between sparse and dense lines.
 4. Every region of dense lines is content, together with the headings that stand over it.
 
-The markup may scale a line's ratio (see :mod:`line_weights`). Lines of different weights are
+The markup may scale a line's ratio (see :mod:`line_weights`). Strongly doubted lines are
 smoothed apart, so an advert neither borrows from the paragraphs around it nor divides them.
 
 Pages are handled one by one where they lie; nothing is shuffled.
@@ -15,7 +15,8 @@ Pages are handled one by one where they lie; nothing is shuffled.
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -62,18 +63,24 @@ def line_densities(lines: list[Line], blocks: list[Element], page: Weighted, sig
     """The smoothed and weighted text-to-tag ratio of each line."""
     ratios = np.array([max(len(line.text) - line.link_chars, 0) / line.n_tags for line in lines])
     ratios[[line.block.tag in HEADINGS for line in lines]] *= HEADING_SHARE
-    by_weight, layout = defaultdict(list), _Layout(blocks, page.article, int(3 * sigma) + 1)
+    by_doubt, layout = defaultdict(list), _Layout(blocks, page.article, int(3 * sigma) + 1)
     for i, weight in enumerate(page.weights.tolist()):
         if weight:
-            by_weight[weight].append(i)
+            by_doubt[round(math.log(weight, STRONG_DOUBT))].append(i)
 
     density = np.zeros(len(lines))
-    for weight, own in by_weight.items():
-        place = np.cumsum([0, *(layout.distance(lines[i].block, lines[j].block) for i, j in zip(own, own[1:]))])
-        at_places = np.minimum(np.bincount(place, ratios[own]), FULL_DENSITY)
-        smoothed = np.minimum(gaussian_smooth(at_places, sigma)[place], FULL_DENSITY)
+    for n_doubts, own in by_doubt.items():
+        holders, totals = [layout.holder[lines[i].block] for i in own], Counter()
+        for holder, ratio in zip(holders, ratios[own].tolist()):
+            totals[holder] += ratio
+        # The lines of a container count together, wherever its text resumes.
+        place = np.cumsum([0, *map(layout.distance, holders, holders[1:])])
+        at_places = np.zeros(place[-1] + 1)
+        for at, holder in dict.fromkeys(zip(place.tolist(), holders)):
+            at_places[at] += totals[holder]
+        smoothed = np.minimum(gaussian_smooth(np.minimum(at_places, FULL_DENSITY), sigma)[place], FULL_DENSITY)
         # Strongly doubted text can still be the densest of a page, but only if it is dense in itself.
-        density[own] = weight * smoothed * ((weight > STRONG_DOUBT) | (smoothed == FULL_DENSITY))
+        density[own] = page.weights[own] * smoothed * (smoothed == FULL_DENSITY if n_doubts else 1)
     return density
 
 
@@ -95,30 +102,34 @@ class _Layout:
     """The tree of a page's containers: the blocks that group paragraphs, as opposed to those that mark up prose."""
 
     def __init__(self, blocks: list[Element], article: Element | None, far: int):
-        self._far, self._holder, self._depth, self._edge = far, {None: None}, {None: 0}, {None: EDGE}
+        self._far, self.holder, self._depth, self._edge = far, {None: None}, {None: 0}, {None: EDGE}
+        self._one_line_majority = Counter()
         for block in blocks:
-            is_container = block.tag not in _NO_CONTAINERS
-            self._holder[block] = block if is_container else self._holder[block.parent]
+            outer = self.holder[block.parent]
+            fills_outer = outer and (outer.first, outer.stop) == (block.first, block.stop)
+            is_container = block.tag not in _NO_CONTAINERS and not fills_outer
+            self.holder[block] = block if is_container else outer
             self._depth[block] = self._depth[block.parent] + is_container
             self._edge[block] = EDGE_IN_ARTICLE if article and block.parent is article else self._edge[block.parent]
+            if is_container and block.stop > block.first:
+                self._one_line_majority[self._kind(block)] += 1 if block.stop - block.first == 1 else -1
 
     def distance(self, one: Element, other: Element) -> int:
-        """The edges crossed from one block to the other, as far as they matter. Sections alone divide nothing."""
-        one, other, distance, crossed = self._holder[one], self._holder[other], 0, set()
+        """The edges crossed from one container to the other, as far as they matter. Sections alone divide nothing."""
+        distance, crossed = 0, set()
         # Like containers of one line each, such as the cells of a table, are paragraphs in all but name.
-        if one.stop - one.first == other.stop - other.first == 1 and self._kind(one) == self._kind(other):
+        are_alike = one.stop - one.first == other.stop - other.first == 1 and self._kind(one) == self._kind(other)
+        if are_alike and self._one_line_majority[self._kind(one)] > 0:
             return 0
         while one is not other and (distance < self._far or crossed == {"section"}):
             if self._depth[one] < self._depth[other]:
                 one, other = other, one
             crossed.add(one.tag)
-            one, distance = self._holder[one.parent], distance + self._edge[one]
+            one, distance = self.holder[one.parent], distance + self._edge[one]
         return 0 if crossed == {"section"} else distance
 
     def _kind(self, container: Element) -> tuple:
-        while container.parent and container.parent.stop - container.parent.first == 1:
-            container = container.parent
-        return self._holder[container.parent], container.tag, container.attributes.get("class")
+        return self.holder[container.parent], container.tag, container.attributes.get("class")
 
 
 def _with_headings(kept: list[bool], lines: list[Line], page: Weighted) -> list[bool]:

@@ -72,7 +72,7 @@ def mine_block_rules(
     min_support: float = 0.001,
     min_count: int = 5,
     significance: float | None = 0.05,
-    tree_tokens: int = 12,
+    tree_tokens: int = 16,
 ) -> DataFrame:
     """Association rules from URL tokens to a block, mined from rows of ``url`` and a boolean ``blocked``.
 

@@ -71,7 +71,11 @@ def vocabulary_of(ranks: Mapping[bytes, int]) -> Vocabulary:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, slab_bytes: int = 12 << 20
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    pattern: str = SPLIT_PATTERN,
+    slab_bytes: int = 12 << 20,
+    round_trip: bool = False,
 ) -> DataFrame:
     """For each row its ``doc_id`` and the ``ids`` of its whole ``text``, each match of ``pattern`` encoded apart.
 
@@ -79,17 +83,22 @@ def encode_documents(
     no special tokens; their names are ordinary text. A null or empty text has no ids, and bytes that are not
     UTF-8 count as U+FFFD. A text longer than ``slab_bytes`` makes its slab that much larger. Repeated rows
     and null ids are each returned, and other columns are passed over.
+
+    ``round_trip`` adds the bytes ``decoded`` from the ids, which saves :func:`decode_ids` a worker of its own.
     """
     require_columns(docs, ["doc_id", "text"])
     shared, splitter = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary)), regex.compile(pattern)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Vocabulary(*shared.value)
         for slab in slabs(batches, "text", slab_bytes):
-            ids = pa.chunked_array(_encode_texts(slab["text"], Vocabulary(*shared.value), splitter))
-            yield from pa.table({"doc_id": slab["doc_id"], "ids": ids}).to_batches()
+            ids = pa.chunked_array(_encode_texts(slab["text"], known, splitter))
+            for batch in pa.table({"doc_id": slab["doc_id"], "ids": ids}).to_batches():
+                yield batch.append_column("decoded", _decode(batch["ids"], known.tokens)) if round_trip else batch
 
     texts = docs.select("doc_id", text_or_empty("text").cast("binary")).toDF("doc_id", "text")
-    return texts.mapInArrow(encode, StructType([texts.schema["doc_id"]]).add("ids", "binary"))
+    schema = StructType([texts.schema["doc_id"]]).add("ids", "binary")
+    return texts.mapInArrow(encode, schema.add("decoded", "binary") if round_trip else schema)
 
 
 def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -97,9 +106,7 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(vocabulary.tokens)
 
     def decode(lists: pa.Array) -> pa.Array:
-        numbers, starts = values_of(lists, _ID_TYPE)
-        tokens = shared.value.take(pa.array(numbers, mask=numbers >= len(shared.value)))
-        return pc.binary_join(pa.ListArray.from_arrays(starts, tokens, mask=lists.is_null()), b"")
+        return _decode(lists, shared.value)
 
     return F.arrow_udf(decode, "binary")(ids)
 
@@ -111,6 +118,12 @@ def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pc.replace_with_mask(single, whole.is_null(), _Replay(words.filter(whole.is_null()), vocabulary).run())
 
 
+def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids, starts = values_of(lists, _ID_TYPE)
+    spelled = tokens.take(pa.array(ids, mask=ids >= len(tokens)))
+    return pc.binary_join(pa.ListArray.from_arrays(starts, spelled, mask=lists.is_null()), b"")
+
+
 def _encode_texts(texts: pa.ChunkedArray, vocabulary: Vocabulary, splitter: regex.Pattern) -> Iterator[pa.Array]:
     def split(part: pa.Array) -> pa.ListArray:
         words = [splitter.findall(text.decode("utf-8", "replace"), concurrent=False) for text in part.to_pylist()]

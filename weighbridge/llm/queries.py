@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighbridge.llm.byte_pairs import decode_ids, encode_documents, read_ranks, vocabulary_of
+from weighbridge.llm.byte_pairs import encode_documents, read_ranks, vocabulary_of
 from weighbridge.llm.decontamination import benchmark_passages
 from weighbridge.llm.expressions import list_spans
 from weighbridge.llm.language_id import predict_language, train_language_classifier
@@ -184,11 +184,11 @@ def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-pair tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = vocabulary_of(read_ranks(_tokenizer_path(tokenizer_dir, RANKS_FILE)))
-    return encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
+    return encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary, round_trip=True).select(
         "doc_id",
         F.expr("length(ids) DIV 4 AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

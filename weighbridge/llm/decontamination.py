@@ -92,7 +92,9 @@ def _search(docs: DataFrame, row: Column, benchmark: DataFrame, search: PassageS
     digest, findings = F.unhex(F.sha2(text_or_empty("text"), 256)).alias("digest"), []
     for part in earlier:
         passages, index = _passages(part, search)
-        findings.append(store(docs.select(digest, passages).select("digest", F.explode("passages").alias("entry"))))
+        # For a plain explode, Spark would search the texts an extra time to pass over those without findings.
+        entries = docs.select(digest, passages).select("digest", F.explode_outer("passages").alias("entry"))
+        findings.append(store(entries.where("entry IS NOT NULL")))
         index.destroy()
     passages, _ = _passages(last, search)
     if not findings:

@@ -139,6 +139,7 @@ def test_scattered_keys_cost_a_page_each_and_the_base_is_not_rewritten(spark, tm
 @pytest.mark.parametrize("named", [0, keyed.MAX_NAMED_KEYS])
 def test_keys_are_found_whether_or_not_they_are_named_to_parquet(spark, tmp_path, monkeypatch, named):
     monkeypatch.setattr(keyed, "MAX_NAMED_KEYS", named)
+    monkeypatch.setattr(keyed, "BYTES_PER_NAMED_KEY", 1)
     table, keys = counter(spark, tmp_path), [None, "", "it's \\ é😀", *map(str, range(300))]
     add(table, 0, [(key, 1) for key in [*keys, "other"]])
     add(table, 1, [(key, 2) for key in [*keys, "new"]])

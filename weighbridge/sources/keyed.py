@@ -38,8 +38,9 @@ Combine = Callable[[DataFrame], DataFrame]
 Layers = list[tuple[str, int]]  # The version that holds each layer of a part and its bytes, the oldest first.
 
 PAGE_ROWS = 128
-# More keys than this make a plan slow to compile; such a batch reads its parts over its range of keys.
-MAX_NAMED_KEYS = 2048
+# Naming a key takes as long to plan as reading some kilobytes. A batch with too many keys for that to
+# pay, or for one plan to hold, reads its parts over its range of keys instead.
+MAX_NAMED_KEYS, BYTES_PER_NAMED_KEY = 2048, 16 << 10
 _KEYS_PER_SCAN = 128
 _MANIFEST = "manifest.json"
 
@@ -161,8 +162,10 @@ class KeyedTable:
         if not any(parts):
             return self._newest(self._scan({}), parts), []
         first, part_of = F.col(self.keys[0]), self._part_of(len(parts))
-        named = wanted.select(part_of, F.hex(first.cast("string"))).distinct().take(MAX_NAMED_KEYS + 1)
-        if len(named) <= MAX_NAMED_KEYS:
+        worthwhile = sum(size for layers in parts for _, size in layers) // BYTES_PER_NAMED_KEY
+        limit = min(max(worthwhile, _KEYS_PER_SCAN), MAX_NAMED_KEYS)
+        named = wanted.select(part_of, F.hex(first.cast("string"))).distinct().take(limit + 1)
+        if len(named) <= limit:
             named.sort(key=itemgetter(0))
             touched, starts = sorted({part for part, _ in named}), range(0, max(len(named), 1), _KEYS_PER_SCAN)
             rows = reduce(DataFrame.union, (self._pages_of(named[at : at + _KEYS_PER_SCAN], parts) for at in starts))

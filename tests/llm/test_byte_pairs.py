@@ -11,15 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, stored_rows
 from tests.support import assert_rows
-from weighbridge.llm.byte_pairs import (
-    SPLIT_PATTERN,
-    decode_ids,
-    encode_documents,
-    encode_words,
-    read_ranks,
-    vocabulary_of,
-)
+from weighbridge.llm.byte_pairs import decode_ids, encode_documents, encode_words, read_ranks, vocabulary_of
 from weighbridge.llm.queries import RANKS_FILE, document_token_ids
+from weighbridge.llm.word_split import SPLIT_PATTERN
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -58,6 +52,20 @@ def test_odd_texts_match_tiktoken_and_make_the_round_trip(spark, name, slab_byte
     assert_rows(encoded.select("*", decode_ids("ids", vocabulary).cast("string")), expected)
 
 
+def test_every_code_point_is_cut_from_its_neighbours_as_in_tiktoken(spark):
+    # After a letter or a digit 's is one token; any other sign takes the apostrophe into its own word.
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts = ["'s".join([*characters[at : at + 4096], ""]) for at in range(0, len(characters), 4096)]
+    ranks = stored_ranks()
+    found = dict(encode_documents(numbered(spark, texts), vocabulary_of(ranks)).collect())
+    assert [i for i, ids in enumerate(map(library_encoder(ranks), texts)) if found[i] != ids] == []
+
+
+def test_a_pattern_that_captures_is_refused(spark):
+    with pytest.raises(ValueError, match="must not capture"):
+        encode_documents(numbered(spark, ["a b"]), vocabulary_of(BYTES), pattern=r"( ?)\w+")
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_ranks_in_any_order_merge_as_in_tiktoken(seed):
     rng = random.Random(seed)

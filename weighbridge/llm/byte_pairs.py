@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +27,9 @@ from pyspark.sql.types import StructType
 
 from weighbridge.llm.batches import binary_of, portions, slabs, values_of
 from weighbridge.llm.expressions import text_or_empty
+from weighbridge.llm.word_split import SPLIT_PATTERN, split_words, unassigned_code_points
 from weighbridge.validation import require_columns
 
-# The words of GPT-2 style vocabularies: contractions, letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ID_TYPE = np.dtype("<u4")
 _NONE = np.iinfo(np.int32).max
 
@@ -87,10 +87,13 @@ def encode_documents(
     ``round_trip`` adds the bytes ``decoded`` from the ids, which saves :func:`decode_ids` a worker of its own.
     """
     require_columns(docs, ["doc_id", "text"])
-    shared, splitter = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary)), regex.compile(pattern)
+    context, compiled = docs.sparkSession.sparkContext, regex.compile(pattern)
+    if compiled.groups:
+        raise ValueError("the pattern's groups must not capture: write them as (?:...)")
+    shared, unassigned = context.broadcast(tuple(vocabulary)), context.broadcast(unassigned_code_points())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Vocabulary(*shared.value)
+        known, splitter = Vocabulary(*shared.value), partial(split_words, pattern=compiled, unassigned=unassigned.value)
         for slab in slabs(batches, "text", slab_bytes):
             ids = pa.chunked_array(_encode_texts(slab["text"], known, splitter))
             for batch in pa.table({"doc_id": slab["doc_id"], "ids": ids}).to_batches():
@@ -124,9 +127,11 @@ def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(starts, spelled, mask=lists.is_null()), b"")
 
 
-def _encode_texts(texts: pa.ChunkedArray, vocabulary: Vocabulary, splitter: regex.Pattern) -> Iterator[pa.Array]:
+def _encode_texts(
+    texts: pa.ChunkedArray, vocabulary: Vocabulary, splitter: Callable[[str], list[str]]
+) -> Iterator[pa.Array]:
     def split(part: pa.Array) -> pa.ListArray:
-        words = [splitter.findall(text.decode("utf-8", "replace"), concurrent=False) for text in part.to_pylist()]
+        words = [splitter(text.decode("utf-8", "replace")) for text in part.to_pylist()]
         # A further word keeps the portion from vanishing if all its texts are empty.
         return pa.array([*words, [" "]], pa.list_(pa.binary()))
 

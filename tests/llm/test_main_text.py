@@ -24,6 +24,10 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{i}">{prose(i, 2)}</a>' for i in range(
 REMARKS = "".join(f'<div><a href="/u">user</a><p>{prose(i, 150)}</p></div>' for i in range(3, 7))
 BLURB = prose(9, 9)
 OFFER = '<div><a href="/buy"><img src="x"></a><span>Buy</span> <b>now</b>, <i>half</i> <span>price</span></div>'
+OTHER, UNDER_H2 = f"<p>{prose(3, 80)}</p>", STORY.replace("h1>", "h2>")
+HEAD, LOGO = f"<title>{BLOCKS[0]} | Site</title>", '<h1><a href="/">Site</a></h1>'
+DATED = "".join(f"<li><div><cite>user</cite> says:</div><p>{prose(i, 60)}</p>" for i in range(3, 6))
+SIGNED = "".join(f"<div><b>user</b> <span>2 May</span><p>{prose(i, 60)}</p></div>" for i in range(3, 6))
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
@@ -61,7 +65,43 @@ LAYOUTS = {
     "named boxes": f'<div>{STORY}<h3>Share</h3>{LINKS}<div class="comments-section"><p>{prose(5, 90)}</p></div></div>'
     f'<div id="sidebar-right"><p>{prose(6, 90)}</p></div>',
     "boxed ending": f"<article>{STORY.replace('<p>The end.</p>', '<div><div>The end.</div></div>')}</article>{BLURB}",
+    "title in the banner": f"{HEAD}<header><nav>{LINKS}</nav>{TITLE}</header><main>{FIRST}{SECOND}</main>",
+    "site in the banner": f"{HEAD}<header><h1>Site</h1></header><div>{UNDER_H2}</div>",
+    "logo and motto": f"{HEAD}<div>{LOGO}{OTHER}</div><div>{UNDER_H2}</div>",
+    "logo over the title": f"<div>{LOGO}</div><div>{LINKS}</div><div>{STORY}</div>",
+    "h1 of a late box": f"<div>{UNDER_H2}</div><div><h1>About us</h1><p>{BLURB}</p></div>",
+    "all in one form": f"<form><div>{LINKS}</div><div>{UNDER_H2}</div></form>",
+    "misnamed article": f'<article class="post social-share">{STORY}</article><div>{prose(3, 300)}</div>',
+    "main by role": f'<div role="main">{STORY}</div><div>{OTHER}</div>',
+    "article by role": f'<div role="banner">{OTHER}</div><div role="article">{STORY}</div><div>{OTHER}</div>',
+    "article by microdata": f'<div itemtype="https://schema.org/NewsArticle">{STORY}</div><div>{OTHER}</div>',
+    "comment by microdata": f'<div>{STORY}</div><div itemprop="comment">{OTHER}</div>',
+    "spoken label": f'<article>{TITLE}{FIRST}<div aria-label="Advertisement">{BLURB}</div>{SECOND}</article>',
+    "hidden from readers": f'<article>{STORY}<div aria-hidden="true">{OTHER}</div></article>',
+    "overlay": f'<div>{STORY}</div><div style="position: fixed">{OTHER}<button>OK</button></div>',
+    "attributed comments": f"<div>{STORY}</div><ol>{DATED}</ol>",
+    "comments without links": f"<div>{STORY}</div><div>{SIGNED}</div>",
+    "announced comments": f"<article>{STORY}<section><h2>Comments (1)</h2>{OTHER}</section></article>",
+    "after the footer": f"<div>{STORY}</div><footer>{BLURB}</footer><div>{OTHER}</div>",
+    "unnamed sidebar": f"<div><div>{STORY}</div><div><h3>About</h3>{OTHER}{LINKS}</div></div>",
+    "bare copyright": f"<body>{STORY}<p>© 2020 Site. All rights reserved.</p></body>",
 }
+# Parts of articles that look like their surroundings, and the lines of each.
+LOOKALIKES = {
+    "links in a sentence": (
+        "<p>It is <b>a</b> <a href=x>town</a> in <a href=y>Spain</a>, <i>near</i> <a href=z>Lugo</a>.</p>",
+        ["It is a town in Spain, near Lugo."],
+    ),
+    "caption": (
+        "<figure><a href=x><picture><source><source><img></picture></a><figcaption>A view</figcaption></figure>",
+        ["A view"],
+    ),
+    "timeline": (f"<div><time>2 May</time>{OTHER}</div>" * 2, ["2 May", prose(3, 80)] * 2),
+    "interview": (f"<div><b>Q</b> <i>Why</i>{OTHER}</div>" * 2, ["Q Why", prose(3, 80)] * 2),
+    "on comments": (f"<section><h2>Comments in code</h2>{OTHER}</section>", ["Comments in code", prose(3, 80)]),
+    "quotation with a footer": (f"<blockquote>{OTHER}<footer>Someone</footer></blockquote>", [prose(3, 80)]),
+}
+FRAMES = ["<article>{}{}</article>", "<div>{}{}</div>", "<div>{}</div><div>{}</div>", "{}{}"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -69,6 +109,14 @@ def test_the_article_and_nothing_else(layout):
     assert page_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("frame", FRAMES)
+@pytest.mark.parametrize("part", LOOKALIKES)
+def test_what_only_looks_like_clutter_stays(part, frame):
+    markup, lines = LOOKALIKES[part]
+    page = f"<div>{LINKS}</div>{frame.format(TITLE, FIRST + markup + SECOND)}<footer>{BLURB}</footer>"
+    assert page_text(page).split("\n") == [*BLOCKS[:3], *lines, *BLOCKS[3:]]
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [

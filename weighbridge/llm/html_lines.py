@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-from weighbridge.llm.html_names import is_insert
+from weighbridge.llm.html_names import is_insert, role_of
 
 # Kinds of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -46,18 +46,24 @@ class Element:
     n_tags: int = 0  # Start tags within it, other than those of prose.
     n_links: int = 0
     unseen: bool = False
-    linked: bool = False
+    target: str | None = None  # Where the link that it is, or lies in, leads.
+    role: str = "html"  # The element that it stands for.
+    in_article: bool = False
+    declared: bool = False  # Whether it is, or lies in, an article or the page's main part.
 
 
 class Line(NamedTuple):
     text: str
     n_tags: int  # That of its block and those within the line.
     link_chars: int
+    bare_chars: int  # Those outside all inline elements.
+    target: str | None  # Where its last link leads.
+    attributed: bool  # Whether it marks up a date or an author.
     block: Element
 
 
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The lines that hold text, and the block elements in page order, the first of them the page itself."""
+    """The lines that hold text, and the block elements in page order. The first is the page, with its ``title``."""
     parser = _LineParser()
     parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
@@ -70,9 +76,9 @@ class _LineParser(HTMLParser):
         self.lines: list[Line] = []
         self.blocks = [Element("html", {})]
         self._open, self._n_open = [self.blocks[0]], Counter()
-        self._parts: list[str] = []
-        self._n_tags = self._n_links = self._tags_before_line = self._link_chars = 0
-        self._after_break = False
+        self._title: list[str] = []
+        self._n_tags = self._n_links = 0
+        self._begin_line()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -95,16 +101,28 @@ class _LineParser(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._parts.append(data)
-            self._after_break &= data.isspace()
-            if self._open[-1].linked:
-                self._link_chars += len(" ".join(data.split()))
+        inner = self._open[-1]
+        if inner.tag == "title" and not self._n_open["svg"]:
+            self._title.append(data)
+        if inner.unseen:
+            return
+        self._parts.append(data)
+        if not data.isspace():
+            self._after_break = False
+            self._attributed |= self._n_open["time"] + self._n_open["cite"] > 0
+            if inner.target is not None:
+                self._link_chars, self._target = self._link_chars + len(" ".join(data.split())), inner.target
+            elif inner.tag in _BLOCKS:
+                self._bare_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Pass over ``<![...>`` as browsers do; the inherited method raises on words that it does not know."""
         return self.parse_bogus_comment(i)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Spare the count of source lines, which nothing here asks for."""
+        return j
+
     def close(self) -> None:
         # A tag or comment that the page cuts off is markup, not text.
         if not re.match("<[A-Za-z/!?]", self.rawdata):
@@ -113,6 +131,7 @@ class _LineParser(HTMLParser):
         while len(self._open) > 1:
             self._close(self._open[-1].tag)
         self.blocks[0].stop = len(self.lines)
+        self.blocks[0].attributes["title"] = " ".join("".join(self._title).split())
 
     def _block(self) -> Element:
         inner = self._open[-1]
@@ -126,7 +145,10 @@ class _LineParser(HTMLParser):
         # An advert or the like within a line has no line of its own by which it could be judged.
         inserted = tag not in _BLOCKS and not (self._n_open["pre"] or self._n_open["code"]) and is_insert(attributes)
         element.unseen = outer.unseen or tag in _UNSEEN or hidden or inserted
-        element.linked = outer.linked or "href" in attributes
+        element.target = (attributes["href"] or "") if "href" in attributes else outer.target
+        element.role = role_of(tag, attributes) if attributes else tag
+        element.in_article = outer.in_article or element.role == "article"
+        element.declared = outer.declared or element.role in ("article", "main")
         self._open.append(element)
         self._n_open[tag] += 1
         if tag in _BLOCKS:
@@ -147,5 +169,12 @@ class _LineParser(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, 1 + self._n_tags - self._tags_before_line, self._link_chars, self._block()))
-        self._parts, self._link_chars, self._after_break, self._tags_before_line = [], 0, False, self._n_tags
+            n_tags, marks = 1 + self._n_tags - self._tags_before_line, (self._target, self._attributed)
+            self.lines.append(Line(text, n_tags, self._link_chars, self._bare_chars, *marks, self._block()))
+        self._begin_line()
+
+    def _begin_line(self) -> None:
+        self._parts: list[str] = []
+        self._link_chars = self._bare_chars = 0
+        self._target, self._tags_before_line = None, self._n_tags
+        self._after_break = self._attributed = False

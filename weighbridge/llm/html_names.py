@@ -1,4 +1,4 @@
-"""What the class names, id and ARIA role of an element say about it."""
+"""What the class names, id, ARIA attributes and microdata of an element say about it."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from collections.abc import Mapping
 
 # Words by which pages name the parts around an article.
 _INSERTS = frozenset("ad ads advert adverts advertisement adsbygoogle promo sponsor sponsored".split())
-_SURROUNDINGS = _INSERTS | frozenset(
-    "comment comments commentlist reply replies nav navbar menu breadcrumb breadcrumbs pagination header masthead "
+_REMARKS = frozenset("comment comments commentlist reply replies".split())
+_SURROUNDINGS = _INSERTS | _REMARKS | frozenset(
+    "nav navbar menu breadcrumb breadcrumbs pagination header masthead "
     "footer copyright sidebar widget related share social banner cookie consent notice alert modal popup "
     "form login newsletter signup subscribe".split()
 )
@@ -17,17 +18,42 @@ _LAYOUT = frozenset("container wrapper wrap inner outer area section box bar lis
 # Names that tell what an element has or is filed under, not what it is.
 _DESCRIPTIVE = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[_-]\S*")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# ARIA roles, and the elements that have the same meaning.
+_ELEMENT_OF_ROLE = {
+    "article": "article",
+    "main": "main",
+    "banner": "header",
+    "complementary": "aside",
+    "contentinfo": "footer",
+    **dict.fromkeys(["navigation", "menu", "menubar"], "nav"),
+    **dict.fromkeys(["form", "search"], "form"),
+    **dict.fromkeys(["dialog", "alert", "alertdialog"], "dialog"),
+}
+_ARTICLE_TYPE = re.compile(r"schema\.org/\w*(?:Article|BlogPosting)$")
+
+
+def role_of(tag: str, attributes: Mapping[str, str | None]) -> str:
+    """The element that this one stands for by its ARIA role or microdata; otherwise its own tag."""
+    if tag not in ("html", "body") and "itemtype" in attributes and _ARTICLE_TYPE.search(attributes["itemtype"] or ""):
+        return "article"
+    return _ELEMENT_OF_ROLE.get(attributes.get("role"), tag)
 
 
 def labels_of(attributes: Mapping[str, str | None]) -> tuple[set[str], set[str]]:
     """The words for surroundings that end a name, as in ``cookie-notice``, and the others, as in ``ad-free``."""
-    names = " ".join(filter(None, map(attributes.get, ("class", "id"))))
+    spoken = (attributes.get("aria-label") or "").replace(" ", "-")
+    names = " ".join(filter(None, [*map(attributes.get, ("class", "id", "itemprop")), spoken]))
     spelled = (map(str.lower, _WORD.findall(name)) for name in _DESCRIPTIVE.sub("", names).split())
     words = [[word for word in own if word not in _LAYOUT] for own in spelled]
     heads, modifiers = {word for own in words for word in own[-1:]}, {word for own in words for word in own[:-1]}
     return heads & _SURROUNDINGS, modifiers & _SURROUNDINGS
 
 
+def announces_remarks(heading: str) -> bool:
+    """Whether a heading says no more than "Comments" or "3 replies"."""
+    return heading.strip("0123456789 ():").lower() in _REMARKS
+
+
 def is_insert(attributes: Mapping[str, str | None]) -> bool:
     """Whether the element is named as an advert."""
     return ("class" in attributes or "id" in attributes) and not _INSERTS.isdisjoint(labels_of(attributes)[0])

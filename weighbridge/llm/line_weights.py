@@ -1,32 +1,37 @@
 """How much each line's text counts towards its text-to-tag ratio, going by the markup around it.
 
 Text counts for nothing only where HTML itself defines it as no part of an article: in navigation,
-sidebars, footers, forms and lists of links. Everything else, such as a class name or a place ahead
+sidebars, footers, forms, logos and lists of links. Everything else, such as a class name or a place ahead
 of the headline, is a doubt. It scales the ratio down, and the threshold then decides.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from collections.abc import Iterable
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
-from weighbridge.llm.batches import offsets_of
+from weighbridge.llm.headlines import find_headline, is_logo
 from weighbridge.llm.html_lines import HEADINGS, PROSE, Element, Line
-from weighbridge.llm.html_names import labels_of
+from weighbridge.llm.html_names import announces_remarks, labels_of
 
 SLIGHT_DOUBT, STRONG_DOUBT = 0.8, 0.1
 
-# Elements and ARIA roles for the parts around an article.
+# Elements for the parts around an article.
 _SURROUNDING_TAGS = frozenset("nav menu aside footer form dialog".split())
-_SURROUNDING_ROLES = frozenset(
-    "navigation menu menubar complementary banner contentinfo search form alert dialog alertdialog".split()
-)
+_OVERLAY_STYLE = re.compile(r"position\s*:\s*fixed", re.IGNORECASE)
+_SENTENCE_ENDS = ".!?。"
 _LINK_LINE_SHARE = 0.7
 _SHORT_LINE, _SHORT_BLOCK = 80, 200
 _FREE_TAGS, _CHARS_PER_TAG = 2, 12
 
+Stretch = tuple[int, int]  # The lines from the first up to the second.
+Running = list[int]  # A total over the lines before each line, and over all of them.
+
 
 class Weighted(NamedTuple):
     weights: np.ndarray
@@ -36,55 +41,88 @@ class Weighted(NamedTuple):
 
 def weigh_lines(lines: list[Line], blocks: list[Element]) -> Weighted:
     """``blocks`` are in page order, each after its parent."""
-    chars, in_h1 = offsets_of([len(line.text) for line in lines]), np.array([line.block.tag == "h1" for line in lines])
+    chars, logos = _running(len(line.text) for line in lines), list(map(is_logo, lines))
+    h1s = _running(line.block.tag == "h1" and not logo for line, logo in zip(lines, logos))
+    bare_sentences = _running(4 * line.bare_chars > len(line.text) and _is_sentence(line) for line in lines)
     is_link = np.array([line.link_chars > _LINK_LINE_SHARE * len(line.text) for line in lines])
-    records = _signed_records(lines, blocks, is_link)
-    by_block, h1s, declared = {None: 1.0}, offsets_of(in_h1), {None: False}
+    records, by_block = _signed_records(lines, blocks, is_link), {None: 1.0}
     for block in blocks:
-        n_chars, has_h1 = chars[block.stop] - chars[block.first], h1s[block.stop] > h1s[block.first]
-        # What holds the headline and most of the page is its layout, whatever it is called.
-        wraps_page = has_h1 and block.tag != "header" and 2 * n_chars > chars[-1]
-        own = 1.0 if wraps_page else _named_weight(block, declared[block.parent])
-        if block in records or (not has_h1 and n_chars < chars[-1] and _is_mostly_markup(block, n_chars)):
+        n_chars, n_h1s = _within(chars, block), _within(h1s, block)
+        own = 1.0 if _is_layout(block, n_chars, chars[-1], n_h1s, h1s[-1]) else _named_weight(block)
+        is_decorated = not n_h1s and n_chars < chars[-1] and _is_mostly_markup(block, n_chars)
+        if block in records or (is_decorated and not (block.tag in PROSE and _within(bare_sentences, block))):
             own *= STRONG_DOUBT
         by_block[block] = by_block[block.parent] * own
-        declared[block] = declared[block.parent] or block.tag in ("article", "main")
 
     weights = np.array([by_block[line.block] * (STRONG_DOUBT if _is_byline(line) else 1) for line in lines])
-    weights[_link_lists(lines, is_link)] = 0
-    headlines = np.flatnonzero(in_h1 & (weights > STRONG_DOUBT)).tolist()
-    headline = max(headlines, key=lambda i: declared[lines[i].block], default=None)
-    article = _own_article(blocks, headline, offsets_of(np.rint(weights * np.diff(chars)).astype(int)))
-    doubts = _misplacements(lines, blocks, headline, article, records)
-    return Weighted(weights * STRONG_DOUBT**doubts, headline, article)
+    listed = _link_lists(lines, is_link)
+    weights[listed | logos] = 0
+    headline = find_headline(lines, blocks[0], weights > STRONG_DOUBT, weights > 0)
+    text = _running(round(weight * len(line.text)) for weight, line in zip(weights.tolist(), lines))
+    article = _own_article(blocks, headline, text)
+    misplaced = _outside_declared_parts(blocks, article)
+    if headline is not None:
+        misplaced += [(0, headline), *_after_story(lines, blocks, headline, records, text, _running(listed.tolist()))]
+    if lines[-1].text.startswith("©") and len(lines[-1].text) < _SHORT_BLOCK and not lines[-1].block.declared:
+        misplaced.append((len(lines) - 1, len(lines)))
+    return Weighted(weights * STRONG_DOUBT ** _coverage(misplaced, len(lines)), headline, article)
+
+
+def _running(amounts: Iterable[int]) -> Running:
+    return list(accumulate(amounts, initial=0))
+
+
+def _within(running: Running, block: Element) -> int:
+    return running[block.stop] - running[block.first]
+
+
+def _coverage(stretches: list[Stretch], n_lines: int) -> np.ndarray:
+    """In how many of the stretches each line lies."""
+    firsts, stops = (np.bincount(ends, minlength=n_lines + 1) for ends in zip((0, 0), *stretches))
+    return np.cumsum(firsts - stops)[:-1]
+
 
+def _is_layout(block: Element, n_chars: int, page_chars: int, n_h1s: int, page_h1s: int) -> bool:
+    """Whether the block must hold the article, whatever it is called."""
+    if block.role == "form" and _SHORT_BLOCK < n_chars == page_chars:
+        return True
+    is_only_story = block.role == "article" and n_h1s == page_h1s
+    return n_h1s > 0 and block.role != "header" and (is_only_story or 2 * n_chars > page_chars)
 
-def _named_weight(block: Element, in_declared_part: bool) -> float:
-    if block.tag in _SURROUNDING_TAGS or block.attributes.get("role") in _SURROUNDING_ROLES:
+
+def _named_weight(block: Element) -> float:
+    attributes = block.attributes
+    if block.role in _SURROUNDING_TAGS:
         return 0.0
+    if attributes and (attributes.get("aria-hidden") == "true" or _OVERLAY_STYLE.search(attributes.get("style") or "")):
+        return STRONG_DOUBT
     # The id of a heading repeats its words, and the classes of the body describe the whole layout.
-    is_named = block.attributes and block.tag not in HEADINGS and block.tag not in ("html", "body", "main")
-    heads, modifiers = labels_of(block.attributes) if is_named else (set(), set())
-    if block.tag == "header":
-        heads.add("header")
+    is_named = attributes and block.tag not in HEADINGS and block.role not in ("html", "body", "main")
+    heads, modifiers = labels_of(attributes) if is_named else (set(), set())
+    if block.role == "header":
+        heads.add(attributes.get("role") or "header")
     # A header that opens some part further down is that part's own, not the page's.
-    if in_declared_part or (block.parent and block.parent.first):
+    if block.parent and (block.parent.declared or block.parent.first):
         heads.discard("header")
     return STRONG_DOUBT if heads else SLIGHT_DOUBT if modifiers else 1.0
 
 
 def _is_mostly_markup(block: Element, n_chars: int) -> bool:
     """Whether a short block has a tag for every few words, as adverts do. In prose that needs a link as well."""
-    if n_chars >= _SHORT_BLOCK or block.tag in HEADINGS or block.tag in ("main", "article"):
+    if n_chars >= _SHORT_BLOCK or block.tag in HEADINGS or block.role in ("main", "article", "figure"):
         return False
     return block.n_tags > _FREE_TAGS + n_chars / _CHARS_PER_TAG and (block.tag not in PROSE or block.n_links > 0)
 
 
+def _is_sentence(line: Line) -> bool:
+    return line.text[-1] in _SENTENCE_ENDS
+
+
 def _is_byline(line: Line) -> bool:
     """Whether it is a short line in a header that is neither a heading nor a sentence."""
     holder = line.block.parent if line.block.stop - line.block.first == 1 else line.block
     in_header = "header" in (line.block.tag, holder and holder.tag)
-    return in_header and line.block.tag not in HEADINGS and len(line.text) < _SHORT_LINE and line.text[-1] not in ".!?。"
+    return in_header and line.block.tag not in HEADINGS and len(line.text) < _SHORT_LINE and not _is_sentence(line)
 
 
 def _link_lists(lines: list[Line], is_link: np.ndarray) -> np.ndarray:
@@ -96,47 +134,69 @@ def _link_lists(lines: list[Line], is_link: np.ndarray) -> np.ndarray:
     return listed | (is_heading & np.array([tag != "h1" for tag in tags]) & links[2:-1] & links[3:])
 
 
-def _signed_records(lines: list[Line], blocks: list[Element], is_link: np.ndarray) -> set[Element]:
-    """Sibling elements alike in kind that each open with a short link and go on with text: comments and teasers."""
+def _signed_records(lines: list[Line], blocks: list[Element], signs: np.ndarray) -> set[Element]:
+    """Sibling elements alike in kind that each open with a short sign and go on with text: comments and teasers."""
     kinds = {
         block: (block.parent, block.tag, lines[block.first].block.tag)
         for block in blocks
         if block.stop - block.first > 1
-        and is_link[block.first]
+        and signs[block.first]
         and lines[block.first].block.tag not in HEADINGS
         and len(lines[block.first].text) < _SHORT_LINE
-        and not is_link[block.first + 1 : min(block.first + 3, block.stop)].all()
+        and not signs[block.first + 1 : min(block.first + 3, block.stop)].all()
     }
     n_alike = Counter(kinds.values())
     return {block for block, kind in kinds.items() if n_alike[kind] > 1}
 
 
-def _own_article(blocks: list[Element], headline: int | None, text: np.ndarray) -> Element | None:
+def _own_article(blocks: list[Element], headline: int | None, text: Running) -> Element | None:
     """The innermost article element around the headline, or else the longest if it has a good part of the text."""
-    articles = [block for block in blocks if block.tag == "article"]
+    articles = [block for block in blocks if block.role == "article"]
     if titled := [block for block in articles if headline in range(block.first, block.stop)]:
         return titled[-1]
-    longest = max(articles, key=lambda block: text[block.stop] - text[block.first], default=None)
-    return longest if longest and 2 * (text[longest.stop] - text[longest.first]) > text[-1] else None
-
-
-def _misplacements(
-    lines: list[Line], blocks: list[Element], headline: int | None, article: Element | None, records: set[Element]
-) -> np.ndarray:
-    """For each line, in how many ways it stands where the main text does not."""
-    n_lines = len(lines)
-    ranges = [(0, headline or 0)]
-    if frame := article or next((block for block in blocks if block.tag == "main" and block.stop > block.first), None):
-        ranges += [(0, frame.first), (frame.stop, n_lines)]
-    # An article within or beside the page's own is a comment or a teaser.
-    ranges += [
+    longest = max(articles, key=lambda block: _within(text, block), default=None)
+    return longest if longest and 2 * _within(text, longest) > text[-1] else None
+
+
+def _outside_declared_parts(blocks: list[Element], article: Element | None) -> list[Stretch]:
+    """What lies around the page's article or main part, and the other articles, which are comments or teasers."""
+    frame = article or next((block for block in blocks if block.role == "main" and block.stop > block.first), blocks[0])
+    others = [
         (block.first, block.stop)
         for block in blocks
         if block.tag == "article" and not (article and block.first <= article.first and article.stop <= block.stop)
     ]
-    if headline is not None:
-        # Nothing resumes after comments that follow the headline's own element.
-        story_end = lines[headline].block.parent.stop
-        ranges += [(min((block.first for block in records if block.first >= story_end), default=n_lines), n_lines)]
-    firsts, stops = (np.bincount(ends, minlength=n_lines + 1) for ends in zip(*ranges))
-    return np.cumsum(firsts - stops)[:-1]
+    return [(0, frame.first), (frame.stop, blocks[0].stop), *others]
+
+
+def _after_story(
+    lines: list[Line], blocks: list[Element], headline: int, records: set[Element], text: Running, links: Running
+) -> list[Stretch]:
+    """What follows the article rather than continues it. ``links`` counts the lines in lists of links."""
+    # The story is at least the innermost element that holds the headline and some text besides.
+    story = lines[headline].block.parent
+    opening_end, n_lines = story.stop, len(lines)
+    while story.parent and text[story.stop] - text[headline + 1] < _SHORT_BLOCK:
+        story = story.parent
+    later = [block for block in blocks if block.first >= story.stop and not block.in_article]
+    # Within the story, dated or labelled entries are a timeline or an interview.
+    is_signature = np.array([line.attributed or (line.n_tags > 2 and not line.bare_chars) for line in lines])
+    remarks = records | _signed_records(lines, later, is_signature)
+    ends = [block.first for block in remarks if block.first >= opening_end]
+
+    stretches = []
+    for block in blocks:
+        if block.stop == block.first or text[block.first] - text[headline + 1] < _SHORT_BLOCK:
+            continue
+        if block.role == "footer" and block.parent.tag in ("html", "body"):
+            ends.append(block.first)
+        elif block.tag in HEADINGS and block.first == block.parent.first and announces_remarks(lines[block.first].text):
+            stretches.append((block.first, block.parent.stop))
+    # A lesser box whose lines are mostly listed links is a sidebar.
+    stretches += [
+        (block.first, block.stop)
+        for block in later
+        if 2 * _within(links, block) > block.stop - block.first and _within(text, block) < _within(text, story)
+    ]
+    # Nothing resumes after the comments or the page's footer.
+    return [*stretches, (min(ends, default=n_lines), n_lines)]

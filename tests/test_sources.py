@@ -12,6 +12,7 @@ from tests.support import add_file, assert_rows, parquet_reads, rows_scanned
 from weighbridge.sources import keyed
 from weighbridge.sources.delimited import read_delimited, write_delimited
 from weighbridge.sources.footers import marked_files
+from weighbridge.sources.key_ranges import cover_keys
 from weighbridge.sources.outputs import Output
 from weighbridge.sources.schemas import BATTING, BUILDINGS, TREE_READINGS, Table
 from weighbridge.sources.tables import read_table
@@ -147,6 +148,34 @@ def test_keys_are_found_whether_or_not_they_are_named_to_parquet(spark, tmp_path
     assert_rows(table.read(), [("other", 1), ("new", 2), *((key, 3) for key in keys)])
 
 
+@pytest.mark.parametrize("kind, key", [("bigint", "id"), ("string", "format_string('T%08d', id)")])
+def test_stray_keys_in_a_large_batch_do_not_make_it_read_all_between(spark, tmp_path, kind, key):
+    table = keyed.KeyedTable(keyed.BatchLog(spark, tmp_path, "counts"), ["k"], f"k {kind}, n bigint")
+    table.upsert(spark.range(1_000_000).selectExpr(f"{key} AS k", "id AS n"), 0)
+    ids = spark.range(990_000, 1_010_000).union(spark.range(7, 990_000, 9900))
+    found = table.look_up(ids.selectExpr(f"{key} AS k"))
+    assert 10_100 <= rows_scanned(found) <= 40_000
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(n for _, n in found.collect()) == [*range(7, 990_000, 9900), *range(990_000, 1_000_000)]
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "(id - 500) * (id - 500) * (id - 500)",
+        "repeat(translate(string(id), '012', 'é😀 '), int(id % 3))",
+        "date_add(DATE '2020-01-01', int(id))",
+        "pow(-1.5D, id - 500)",
+    ],
+)
+def test_each_key_lies_in_exactly_one_of_a_bounded_number_of_ranges(spark, key):
+    keys = spark.range(0, 1000, 1, 1).selectExpr("id % 2 AS part", f"if(id < 2, NULL, {key}) AS key")
+    ranges, kind = cover_keys(keys, limit=100), dict(keys.dtypes)["key"]
+    holds = ", ".join(f"part = {own.part} AND {own.condition('key', kind)}" for own in ranges)
+    assert (4 if kind == "double" else 5) <= len(ranges) <= 100
+    assert keys.where(f"size(filter(array({holds}), inside -> inside)) != 1").collect() == []
+
+
 def test_layers_and_rewrites_grow_with_the_logarithm_of_the_table():
     layers, n_written = [], 0
     for batch in range(1, 10_001):

@@ -6,8 +6,9 @@ takes effect in one step and nothing else has to be listed.
 
 The cost of a batch follows the batch, not the table:
 
-- Files are sorted by key and written in small pages, with a Bloom filter. A batch names its keys
-  to Parquet, which passes over the files and pages that cannot hold them.
+- Files are sorted by key and written in small pages, with a Bloom filter. A batch names its keys,
+  or tight ranges around them, to Parquet, which passes over the files and pages that cannot hold them.
+  The rows read are not shuffled unless the batch is too large to broadcast.
 - A batch adds a layer to the parts it touches. A layer is rewritten only when the later ones have
   together grown to its size, so both the number of layers and the number of times that a row is
   written grow with the logarithm of the table's size.
@@ -21,7 +22,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,17 +30,18 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.names import quoted, sql_any
 from weighbridge.operators.joins import null_safe_join
-from weighbridge.session import shuffle_partitions
+from weighbridge.session import broadcast_bytes, shuffle_partitions
 from weighbridge.sources.files import Folder
+from weighbridge.sources.key_ranges import KeyRange, cover_keys
 from weighbridge.sources.outputs import Output
-from weighbridge.workspace import checkpoint
+from weighbridge.workspace import Measured, measure
 
 Combine = Callable[[DataFrame], DataFrame]
 Layers = list[tuple[str, int]]  # The version that holds each layer of a part and its bytes, the oldest first.
 
 PAGE_ROWS = 128
 # Naming a key takes as long to plan as reading some kilobytes. A batch with too many keys for that to
-# pay, or for one plan to hold, reads its parts over its range of keys instead.
+# pay, or for one plan to hold, names as many ranges of keys instead.
 MAX_NAMED_KEYS, BYTES_PER_NAMED_KEY = 2048, 16 << 10
 _KEYS_PER_SCAN = 128
 _MANIFEST = "manifest.json"
@@ -110,7 +112,8 @@ class KeyedTable:
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``. Each key costs about one page of each layer that has it."""
-        return self._look_up(wanted, self._parts())[0]
+        parts = self._parts()
+        return self._look_up(measure(wanted.select(*self.keys)), parts)[0] if any(parts) else self.read()
 
     def upsert(self, changes: DataFrame, batch: int, combine: Combine | None = None) -> None:
         """Apply :meth:`write` as a batch of its own. Applying a batch a second time changes nothing."""
@@ -130,9 +133,9 @@ class KeyedTable:
         parts = commit.layers.setdefault(self.name, [[] for _ in range(self._n_parts)])
         merged: dict[int, Layers] = {}
         if any(parts):
-            changes = checkpoint(changes)
-            stored, touched = self._look_up(changes, parts)
-            changes = combine(stored.unionByName(changes)) if combine else changes
+            batch = measure(changes)
+            stored, touched = self._look_up(batch, parts)
+            changes = combine(stored.unionByName(batch.df)) if combine else batch.df
             merged = {part: due for part in touched if (due := layers_to_merge(parts[part]))}
         stamp = F.lit(commit.batch).cast("long")
         if merged:
@@ -158,35 +161,31 @@ class KeyedTable:
     def _part_of(self, n_parts: int) -> Column:
         return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), n_parts)
 
-    def _look_up(self, wanted: DataFrame, parts: list[Layers]) -> tuple[DataFrame, list[int]]:
-        if not any(parts):
-            return self._newest(self._scan({}), parts), []
-        first, part_of = F.col(self.keys[0]), self._part_of(len(parts))
+    def _look_up(self, wanted: Measured, parts: list[Layers]) -> tuple[DataFrame, list[int]]:
+        """The current rows of the wanted keys, and the parts to which those keys belong."""
+        keys = wanted.df.select(*self.keys)
+        placed = keys.select(self._part_of(len(parts)).alias("part"), F.col(self.keys[0]).alias("key"))
         worthwhile = sum(size for layers in parts for _, size in layers) // BYTES_PER_NAMED_KEY
         limit = min(max(worthwhile, _KEYS_PER_SCAN), MAX_NAMED_KEYS)
-        named = wanted.select(part_of, F.hex(first.cast("string"))).distinct().take(limit + 1)
-        if len(named) <= limit:
-            named.sort(key=itemgetter(0))
-            touched, starts = sorted({part for part, _ in named}), range(0, max(len(named), 1), _KEYS_PER_SCAN)
-            rows = reduce(DataFrame.union, (self._pages_of(named[at : at + _KEYS_PER_SCAN], parts) for at in starts))
-        else:
-            touched, low, high = wanted.agg(F.collect_set(part_of), F.min(first), F.max(first)).first()
-            rows = self._scan({part: parts[part] for part in touched}).where(first.isNull() | first.between(low, high))
-        return self._newest(null_safe_join(rows, wanted.select(*self.keys), self.keys, "left_semi"), parts), touched
-
-    def _pages_of(self, named: Sequence[tuple[int, str | None]], parts: list[Layers]) -> DataFrame:
-        """The rows with the given parts and first keys, these in hex.
-
-        The keys are compared one by one, for of a list Parquet would use only the least and the greatest.
-        """
-        rows, first = self._scan({part: parts[part] for part, _ in named}), quoted(self.keys[0])
-        kind = dict(rows.dtypes)[self.keys[0]]
+        ranges = cover_keys(placed, limit, by_prefix=worthwhile >= _KEYS_PER_SCAN)
+        starts = range(0, max(len(ranges), 1), _KEYS_PER_SCAN)
+        rows = reduce(DataFrame.union, (self._pages_of(ranges[at : at + _KEYS_PER_SCAN], parts) for at in starts))
+        keys = F.broadcast(keys) if wanted.n_bytes <= broadcast_bytes(self.log.spark) else keys
+        found = null_safe_join(rows, keys, self.keys, "left_semi")
+        return self._newest(found, parts), sorted({own.part for own in ranges})
 
-        def equals(key: str | None) -> str:
-            return f"{first} IS NULL" if key is None else f"{first} = CAST(string(X'{key}') AS {kind})"
+    def _pages_of(self, ranges: Sequence[KeyRange], parts: list[Layers]) -> DataFrame:
+        """The rows whose part and first key lie in the ranges.
 
-        by_part = groupby(named, itemgetter(0))
-        return rows.where(sql_any(f"_part = {part} AND {sql_any(equals(k) for _, k in own)}" for part, own in by_part))
+        These are compared one by one, for of a list of keys Parquet would use only the least and the greatest.
+        """
+        rows, first = self._scan({own.part: parts[own.part] for own in ranges}), quoted(self.keys[0])
+        kind = dict(rows.dtypes)[self.keys[0]]
+        conditions = (
+            f"_part = {part} AND {sql_any(own.condition(first, kind) for own in of_part)}"
+            for part, of_part in groupby(ranges, attrgetter("part"))
+        )
+        return rows.where(sql_any(conditions))
 
     def _scan(self, layers: Mapping[int, Layers]) -> DataFrame:
         root = self.log.output.folder

@@ -139,6 +139,26 @@ def test_odd_pages(page, expected):
     assert page_text(page) == expected
 
 
+def test_a_dated_table_after_the_lead_does_not_end_the_article():
+    table = f"<table>{'<tr><td><time>2 May</time><td>Opened' * 2}</table>"
+    found = page_text(f"<div>{TITLE}{FIRST}</div><div>{SECOND}{table}{OTHER}</div>").split("\n")
+    assert found == [*BLOCKS, *["2 May", "Opened"] * 2, prose(3, 80)]
+
+
+def test_a_box_named_after_the_site_is_not_the_article():
+    page = f"<title>Some other words | Site</title><div>{UNDER_H2}</div><div><h3>Site</h3>{OTHER}</div>"
+    assert page_text(page).split("\n")[: len(BLOCKS)] == BLOCKS
+
+
+def test_any_soup_of_tags_gives_some_of_its_own_lines():
+    rng, tags = random.Random(1), "h1 h2 title article main form footer header div p li tr time cite svg body".split()
+    pieces = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), HEAD, TITLE, LOGO, LINKS, OTHER]
+    pieces += ["<a href>", "<b role=main>", "<div role itemtype aria-label style>", "Comments", "© x", " "]
+    for _ in range(1000):
+        page = "".join(rng.choices(pieces, k=rng.randrange(25)))
+        assert set(page_text(page).splitlines()) <= {line.text for line in extraction.parse_lines(page)[0]}
+
+
 def test_smoothing_and_threshold():
     smoothed = gaussian_smooth(np.array([0, 0, 1.0, 0, 0]), sigma=1)
     assert smoothed == pytest.approx([0.1353, 0.6065, 1, 0.6065, 0.1353], 1e-3)

@@ -43,7 +43,7 @@ def find_headline(lines: list[Line], page: Element, trusted: np.ndarray, visible
     choices = (
         [i for i in h1s if trusted[i] and lines[i].text == story],
         [i for i in h1s if trusted[i] and (i in early or i == first_trusted)],
-        [i for i in headings if trusted[i] and i in early and lines[i].text in parts],
+        [i for i in headings if trusted[i] and i in early and lines[i].text == story],
         [i for i in h1s if i in early and lines[i].text == story],
     )
     return next((found[0] for found in choices if found), None)

@@ -179,12 +179,12 @@ def _after_story(
     while story.parent and text[story.stop] - text[headline + 1] < _SHORT_BLOCK:
         story = story.parent
     later = [block for block in blocks if block.first >= story.stop and not block.in_article]
-    # Within the story, dated or labelled entries are a timeline or an interview.
-    is_signature = np.array([line.attributed or (line.n_tags > 2 and not line.bare_chars) for line in lines])
-    remarks = records | _signed_records(lines, later, is_signature)
-    ends = [block.first for block in remarks if block.first >= opening_end]
+    ends = [block.first for block in records if block.first >= opening_end]
 
-    stretches = []
+    # Dated or labelled entries are comments only here; within the story or a table they are a timeline or the like.
+    is_signature = np.array([line.attributed or (line.n_tags > 2 and not line.bare_chars) for line in lines])
+    remarks = _signed_records(lines, [block for block in later if block.tag != "tr"], is_signature)
+    stretches = [(block.first, block.stop) for block in remarks]
     for block in blocks:
         if block.stop == block.first or text[block.first] - text[headline + 1] < _SHORT_BLOCK:
             continue

@@ -137,6 +137,20 @@ def test_repetitive_text_and_frequent_qgrams_cost_little_work(monkeypatch):
     assert np.sum(work) < 100
 
 
+def test_phrases_that_a_text_shares_by_chance_are_not_aligned(monkeypatch):
+    def counting(marks, window, *others):
+        passed = shares_halves(marks, window, *others)
+        work.append((len(window), passed.sum()))
+        return passed
+
+    work, shares_halves, search = [], qgram_filter._shares_halves, WindowSearch()
+    monkeypatch.setattr(qgram_filter, "_shares_halves", counting)
+    phrases = [prose(i, 9)[:25].strip() for i in range(300)]
+    list(find_windows(codes_of(" ".join(phrases[::-2]), 9), index_of(" ".join(phrases), search), search))
+    n_regions, n_aligned = np.sum(work, axis=0)
+    assert n_regions > 2000 and n_aligned < n_regions / 100
+
+
 def test_a_reformatted_passage_is_located_in_the_original_text(spark):
     item = prose("item", 30)
     copy = item.upper().replace(" ", " -\n ")

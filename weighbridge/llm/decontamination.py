@@ -94,7 +94,8 @@ def _search(docs: DataFrame, row: Column, benchmark: DataFrame, search: PassageS
         passages, index = _passages(part, search)
         # For a plain explode, Spark would search the texts an extra time to pass over those without findings.
         entries = docs.select(digest, passages).select("digest", F.explode_outer("passages").alias("entry"))
-        findings.append(store(entries.where("entry IS NOT NULL")))
+        # Copies of a text share their findings, and the few rows left fill a few files instead of one for each task.
+        findings.append(store(entries.where("entry IS NOT NULL").distinct()))
         index.destroy()
     passages, _ = _passages(last, search)
     if not findings:

@@ -6,8 +6,8 @@ narrow the search, and none of them loses a match:
 
 1. An index of those q-grams gives the ones that the text shares. They are counted per window in
    overlapping bands of diagonals, and regions below the bound are dropped.
-2. In the regions left all overlapping q-grams are counted; a copy of ``m`` characters keeps
-   ``m + 1 - (k + 1) * q`` of them.
+2. In the regions left the lemma is applied to the halves of the q-grams, of which a copy keeps
+   ``2 p - k``. A common phrase is enough for the first bound, but falls far short of this one.
 3. What remains is aligned within its band.
 
 A frequent q-gram would meet a long list at every occurrence. So the q-grams of a window are paired,
@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -32,8 +31,9 @@ from weighbridge.llm.batches import ngram_hashes, offsets_of, ranges
 
 _POSITIONS_AT_ONCE = 1 << 17
 _HITS_AT_ONCE = 1 << 19
-_REGIONS_AT_ONCE = 1 << 10
+_REGIONS_AT_ONCE, _ALIGNMENTS_AT_ONCE = 4000, 1 << 10
 _LONE = 4
+_HALF_MIXER = np.uint32(0xCC9E2D51)
 # Odd numbers that keep the keys of the four contexts and of lone q-grams apart.
 _CONTEXT_MIXERS = np.array([0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F, 0x165667B1, 0x9E3779B1], np.uint32)
 
@@ -64,6 +64,11 @@ class WindowSearch:
         """Bands are twice this wide, so any alignment within the budget lies wholly inside one."""
         return max(int(self.edits(self.window)), 1)
 
+    @property
+    def region(self) -> int:
+        """The length of text that a window can meet within one band."""
+        return self.window + 2 * self.band_step
+
     @property
     def contexts(self) -> list[tuple[int, ...]]:
         """Where a half of the partner may begin, seen from a q-gram: the near and far half after it, and before it."""
@@ -75,6 +80,7 @@ class WindowIndex(NamedTuple):
     """Passages as one sequence of code points. Windows of equal content are indexed once, at the first of them."""
 
     codes: np.ndarray
+    marks: np.ndarray  # A byte for the half q-gram at each position.
     known_qgrams: np.ndarray  # Two tables of flags by hash, which spare most searches.
     known_keys: np.ndarray
     keys: np.ndarray  # Sorted hashes of a q-gram and its context.
@@ -101,16 +107,19 @@ def index_windows(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, se
     has_lone = width // q - width // q % 2 <= search.edits(width)
     needed = np.zeros(len(codes), np.int16)
     needed[ranges(starts, lengths)] = np.repeat(width // (2 * q) * 2 + has_lone - search.edits(width), lengths)
-    pairs = np.unique(np.repeat(start, size // (2 * q)) + 2 * q * ranges(0 * start, size // (2 * q)))
-    lone = np.unique((start + size - q)[has_lone[owner[distinct]]])
+    begins_pair = np.zeros(len(codes), bool)
+    for offset in range(0, search.window, 2 * q):
+        begins_pair[start[offset + 2 * q <= size] + offset] = True
+    pairs, lone = np.flatnonzero(begins_pair), (start + size - q)[has_lone[owner[distinct]]]
 
-    grams, halves = _hashes(codes, q), _hashes(codes, q // 2)
-    positions = [pairs, pairs, pairs + q, pairs + q]
+    halves = _half_hashes(codes, search)
+    grams, positions = _qgram_hashes(halves, search), [pairs, pairs, pairs + q, pairs + q]
     keys = [_keys(grams[at], halves[at + search.contexts[kind][0]], kind) for kind, at in enumerate(positions)]
     keys, positions = np.concatenate([*keys, _keys(grams[lone], 0, _LONE)]), np.concatenate([*positions, lone])
     order = np.argsort(keys)
     return WindowIndex(
         codes=codes,
+        marks=_marks(halves, search),
         known_qgrams=_flag_table(grams[positions]),
         known_keys=_flag_table(keys),
         keys=keys[order],
@@ -126,10 +135,16 @@ def index_windows(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, se
 
 def find_windows(codes: np.ndarray, index: WindowIndex, search: WindowSearch) -> Iterator[np.ndarray]:
     """Rows of window, start, end and edit distance of all matches, in several lots. A match may come repeatedly."""
-    for in_text, in_passages in _shared_qgrams(codes, index, search):
+    halves = _half_hashes(codes, search)
+    marks = _marks(halves, search)
+    for in_text, in_passages in _shared_qgrams(halves, index, search):
         regions = _dense_regions(in_text, in_passages, index, search)
-        for at in range(0, regions.shape[1], _REGIONS_AT_ONCE):
-            yield _verified(codes, *regions[:, at : at + _REGIONS_AT_ONCE], index, search)
+        if likely := [lot[:, _shares_halves(marks, *lot, index, search)] for lot in _lots(regions, _REGIONS_AT_ONCE)]:
+            yield from (_verified(codes, *lot, index, search) for lot in _lots(np.hstack(likely), _ALIGNMENTS_AT_ONCE))
+
+
+def _lots(regions: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (regions[:, at : at + size] for at in range(0, regions.shape[1], size))
 
 
 def _first_equals(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -138,8 +153,18 @@ def _first_equals(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> n
     return np.fromiter((first.setdefault(text[at : at + size], i) for i, (at, size) in spans), np.int64, len(starts))
 
 
-def _hashes(codes: np.ndarray, n: int) -> np.ndarray:
-    return deque(ngram_hashes(codes, n), maxlen=1).pop()
+def _half_hashes(codes: np.ndarray, search: WindowSearch) -> np.ndarray:
+    return deque(ngram_hashes(codes, search.q // 2), maxlen=1).pop()
+
+
+def _qgram_hashes(halves: np.ndarray, search: WindowSearch) -> np.ndarray:
+    second = search.q - search.q // 2
+    return halves[:-second] * _HALF_MIXER + halves[second:]
+
+
+def _marks(halves: np.ndarray, search: WindowSearch) -> np.ndarray:
+    """The top byte of each hash, with a margin at both ends for the regions that overhang."""
+    return np.pad((halves >> 24).astype(np.uint8), search.region)
 
 
 def _keys(grams: np.ndarray, halves: np.ndarray | int, kind: int) -> np.ndarray:
@@ -157,20 +182,20 @@ def _flagged(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(flags.take(hashes >> (33 - len(flags).bit_length())))
 
 
-def _shared_qgrams(codes: np.ndarray, index: WindowIndex, search: WindowSearch) -> Iterator[tuple[np.ndarray, ...]]:
+def _shared_qgrams(halves: np.ndarray, index: WindowIndex, search: WindowSearch) -> Iterator[tuple[np.ndarray, ...]]:
     """Positions of equal q-grams in the text and the passages, in blocks that overlap by the longest match."""
     reach = search.window + search.band_step
-    for base in range(0, len(codes) if len(index.keys) else 0, _POSITIONS_AT_ONCE):
-        at, starts, sizes = _postings(codes[base : base + _POSITIONS_AT_ONCE + reach], index, search)
+    for base in range(0, len(halves) if len(index.keys) else 0, _POSITIONS_AT_ONCE):
+        at, starts, sizes = _postings(halves[base : base + _POSITIONS_AT_ONCE + reach], index, search)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _HITS_AT_ONCE, prepend=-1))
-        for first, stop in pairwise([*np.unique(at[cuts] // reach * reach), len(codes)]):
+        for first, stop in pairwise([*np.unique(at[cuts] // reach * reach), len(halves)]):
             block = slice(*np.searchsorted(at, [first, stop + reach]))
             yield base + np.repeat(at[block], sizes[block]), index.positions[ranges(starts[block], sizes[block])]
 
 
-def _postings(codes: np.ndarray, index: WindowIndex, search: WindowSearch) -> tuple[np.ndarray, ...]:
+def _postings(halves: np.ndarray, index: WindowIndex, search: WindowSearch) -> tuple[np.ndarray, ...]:
     """For each key of the text that the index has: its position, ascending, and the start and size of its list."""
-    grams, halves = _hashes(codes, search.q), _hashes(codes, search.q // 2)
+    grams = _qgram_hashes(halves, search)
     anchors = _flagged(index.known_qgrams, grams)
     grams = grams[anchors]
     contexts = ((kind, offset) for kind, offsets in enumerate(search.contexts) for offset in offsets)
@@ -208,6 +233,20 @@ def _dense_regions(
     return np.stack([ranges(lowest, n_windows), np.repeat((hits[first] >> 32) * search.band_step, n_windows)])
 
 
+def _shares_halves(
+    marks: np.ndarray, window: np.ndarray, diagonal: np.ndarray, index: WindowIndex, search: WindowSearch
+) -> np.ndarray:
+    """Whether each region's band lacks no more of the window's disjoint half q-grams than edits are allowed."""
+    half, start = search.q // 2, index.window_start[window]
+    length, covered = index.window_end[window] - start, search.window // half * half
+    text = sliding_window_view(marks, search.region)[search.region + start + diagonal].T.copy()
+    pattern = sliding_window_view(index.marks, covered)[search.region + start].T[::half].copy()
+    lacking = np.arange(len(pattern))[:, None] < length // half
+    for lane in range(2 * search.band_step):
+        lacking &= text[lane : lane + covered : half] != pattern
+    return lacking.sum(axis=0, dtype=np.int32) <= search.edits(length)
+
+
 def _verified(codes: np.ndarray, window: np.ndarray, diagonal: np.ndarray, index: WindowIndex, search: WindowSearch):
     """Window, start, end and edit distance of the regions whose best alignment keeps to the budget."""
     width, start = 2 * search.band_step, index.window_start[window]
@@ -217,12 +256,8 @@ def _verified(codes: np.ndarray, window: np.ndarray, diagonal: np.ndarray, index
     pattern = np.where(rows < length, index.codes.take(start + rows, mode="clip"), np.iinfo(np.uint32).max)
     # Characters of the window by diagonals of the band by regions.
     equal = sliding_window_view(text, width, axis=0).transpose(0, 2, 1) == pattern[:, None]
-
-    whole = reduce(np.logical_and, (equal[skip : len(rows) + 1 - search.q + skip] for skip in range(search.q)))
-    kept = np.flatnonzero(whole.any(axis=1).sum(axis=0) >= length + 1 - (budget + 1) * search.q)
-    edits, began, ended = _align(equal.take(kept, axis=2), length[kept])
-    found = np.stack([window[kept], origin[kept] + began, (origin + length)[kept] + ended, edits])
-    return found[:, edits <= budget[kept]]
+    edits, began, ended = _align(equal, length)
+    return np.stack([window, origin + began, origin + length + ended, edits])[:, edits <= budget]
 
 
 def _align(equal: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import stored_rows
 from tests.support import assert_rows
-from weighbridge.llm import vector_codes
+from weighbridge.llm import hilbert_blocks, vector_codes
 from weighbridge.llm.hilbert_blocks import cut_blocks, entry_totals, hilbert_keys, hilbert_order, shortlists
 from weighbridge.llm.queries import embedding_codes
 from weighbridge.llm.vector_codes import decode_vectors, encode_vectors, train_codebooks
@@ -69,6 +69,18 @@ def test_sorting_shortens_the_lists_and_settled_blocks_need_only_their_sums():
     assert entry_totals(blocks, entries).tolist() == expected
 
 
+@pytest.mark.parametrize("low, span", [(0, 1), (-8000, 16_383), (-8000, 16_384), (2**31 - 5, 9), (-(2**28), 2**29)])
+def test_the_kernels_are_exact_on_both_sides_of_32_bits(monkeypatch, low, span):
+    monkeypatch.setattr(hilbert_blocks, "_KERNEL_CELLS", 200)
+    rng = np.random.default_rng(span)
+    points, entries = (low + span * rng.integers(2, size=shape) for shape in ((90, 32, 8), (16, 8)))
+    listed = rng.permuted(np.arange(16) <= np.arange(90)[:, None] % 16, axis=1)
+    points[:, 0], entries[0], listed[0] = low + span, low, np.arange(16) == 0
+    measured = np.where(listed[:, None], distances(points.reshape(-1, 8), entries).reshape(90, 32, 16), 2**63 - 1)
+    nearest, distance = hilbert_blocks.nearest_entries(points, listed, entries)
+    assert np.array_equal(nearest, measured.argmin(axis=2)) and np.array_equal(distance, measured.min(axis=2))
+
+
 def test_stored_vectors_match_brute_force(spark, data):
     assert_rows(embedding_codes(spark, data), brute_force(stored_rows(data, "embeddings")))
 

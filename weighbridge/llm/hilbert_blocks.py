@@ -11,6 +11,8 @@ from typing import NamedTuple
 import numpy as np
 
 _KEY_BITS = 63
+# Distances measured together; they should fit the processor's cache.
+_KERNEL_CELLS = 1 << 17
 
 
 class Blocks(NamedTuple):
@@ -75,27 +77,47 @@ def shortlists(blocks: Blocks, entries: np.ndarray) -> np.ndarray:
 def nearest_entries(points: np.ndarray, listed: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the first of the nearest entries ``listed`` for its block, and the squared distance."""
     nearest = np.zeros(points.shape[:2], np.int32)
-    distance = np.full(points.shape[:2], np.iinfo(np.int64).max)
-    for index, entry in enumerate(entries):
-        rows = np.flatnonzero(listed[:, index])
-        own, best = _squared(points[rows] - entry), distance[rows]
-        nearest[rows], distance[rows] = np.where(own < best, index, nearest[rows]), np.minimum(own, best)
+    distance = np.zeros(points.shape[:2], np.int64)
+    n_listed, n_at_once = listed.sum(axis=1), max(_KERNEL_CELLS // points.shape[1], 1)
+    for length in np.flatnonzero(np.bincount(n_listed)).tolist():
+        alike = np.flatnonzero(n_listed == length)
+        for rows in np.array_split(alike, min(len(alike) * length // n_at_once + 1, len(alike))):
+            lists = np.nonzero(listed[rows])[1].reshape(len(rows), length)
+            place, distance[rows] = _nearest_in_lists(points[rows], entries[lists])
+            nearest[rows] = np.take_along_axis(lists, place, axis=1)
     return nearest, distance
 
 
 def entry_totals(blocks: Blocks, entries: np.ndarray) -> np.ndarray:
     """For each entry the componentwise sum of the points nearest to it, followed by their number."""
-    totals = np.zeros((len(entries), entries.shape[1] + 1), np.int64)
+    # A last row takes the points that only fill up a block.
+    totals = np.zeros((len(entries) + 1, entries.shape[1] + 1), np.int64)
     listed = shortlists(blocks, entries)
     settled = listed.sum(axis=1) == 1
     np.add.at(totals, listed[settled].argmax(axis=1), np.column_stack([blocks.total, blocks.size])[settled])
 
     points = blocks.points[~settled]
     nearest = np.where(blocks.is_point[~settled], nearest_entries(points, listed[~settled], entries)[0], -1)
-    for index, total in enumerate(totals):
-        own = points[nearest == index]
-        total += np.append(own.sum(axis=0), len(own))
-    return totals
+    for total, values in zip(totals.T, [*points.reshape(-1, entries.shape[1]).T, 1]):
+        np.add.at(total, nearest.ravel(), values)
+    return totals[:-1]
+
+
+def _nearest_in_lists(points: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For blocks whose lists are equally long, each point's best place in its list and the squared distance.
+
+    The arithmetic is in 32 bits where no distance can exceed them, and runs along the blocks.
+    """
+    span = int(max(points.max(), lists.max())) - int(min(points.min(), lists.min()))
+    kind = np.int32 if points.shape[2] * span**2 < 2**31 else np.int64
+    points, lists = (values.T.astype(kind, order="C") for values in (points, lists))
+    distances = np.zeros((lists.shape[1], *points.shape[1:]), kind)
+    step = np.empty_like(distances)
+    for of_points, of_lists in zip(points, lists):
+        np.subtract(of_points, of_lists[:, None], out=step)
+        distances += np.square(step, out=step)
+    least, from_end = distances.min(axis=0), np.arange(len(distances), 0, -1, dtype=kind)[:, None, None]
+    return len(distances) - ((distances == least) * from_end).max(axis=0).T, least.T
 
 
 def _squared(differences: np.ndarray) -> np.ndarray:

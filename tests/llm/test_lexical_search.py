@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, settings
 from weighbridge.llm import lexical_search
 from weighbridge.llm.lexical_search import Bm25, Postings, inverted_index, rank_documents, surviving_scores
 from weighbridge.llm.queries import benchmark_rankings
@@ -79,3 +79,18 @@ def test_a_document_that_can_still_tie_gets_an_accumulator():
     lists = [Postings(np.array([5]), np.array([7]), 7), Postings(np.array([0, 1]), np.array([7, 2]), 7)]
     docs, scores = surviving_scores(lists, [1, 1], n_docs=6, k=1)
     assert docs.tolist() == [0, 5] and scores.tolist() == [7, 7]
+
+
+def test_a_score_found_elsewhere_limits_the_accumulators_but_keeps_its_ties():
+    lists = [Postings(np.array([2, 5]), np.array([9, 6]), 9), Postings(np.arange(8), np.full(8, 3), 3)]
+    survivors = [surviving_scores(lists, [1, 1], n_docs=8, k=4, floor=floor)[0].tolist() for floor in (1, 9, 12, 13)]
+    assert survivors == [list(range(8)), [2, 5], [2], []]
+
+
+def test_one_task_carries_its_best_documents_through_many_shards_and_batches(spark):
+    # A third of the texts are copies, of which the later ones have the smaller ids.
+    docs = [(900 - i if i % 50 else None, prose(i if i % 3 else 0, 30)) for i in range(600)]
+    queries = [(i, prose(i, 8)) for i in range(12)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = rank_documents(inverted_index(frame(spark, docs), 2000), frame(spark, queries, "benchmark"), k=5)
+        assert_rows(found, brute_force(docs, queries, 5))

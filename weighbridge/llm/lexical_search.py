@@ -5,6 +5,8 @@ frequent, has a long list. Each shard's postings are joined to the queries that
 Within a shard a query takes its terms rarest first. Once the bounds of the remaining terms cannot
 reach the k-th best partial score, no further document gets an accumulator, and the long lists of
 frequent terms are only probed for the survivors. Their scores stay exact, and so does the ranking.
+A task carries each query's best documents from shard to shard, so the score to reach keeps rising,
+and what it hands on is k documents a query, however many shards it has searched.
 
 A term is a run of ASCII letters, ASCII digits and characters beyond ASCII, with A to Z lower-cased.
 """
@@ -12,8 +14,10 @@ A term is a run of ASCII letters, ASCII digits and characters beyond ASCII, with
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from weighbridge.llm.batches import binary_of, offsets_of, portions, slabs, values_of
@@ -65,6 +70,14 @@ class Postings(NamedTuple):
     bound: int  # The largest impact.
 
 
+class _Hit(NamedTuple):
+    """Hits sort best first."""
+
+    minus_score: int
+    lacks_id: bool
+    doc_id: int | None
+
+
 def inverted_index(docs: DataFrame, shard_bytes: int = 16 << 20) -> DataFrame:
     """A row for each ``shard`` and ``term``, with the packed numbers of its ``docs`` there and its ``counts`` in them.
 
@@ -104,47 +117,70 @@ def rank_documents(index: DataFrame, queries: DataFrame, k: int = 10, bm25: Bm25
     totals = store(postings.groupBy("term").agg(F.sum("n_docs").alias("df"), F.sum("n_occurrences").alias("n")))
     n_docs, n_terms = totals.where("length(term) = 0").select("df", "n").first() or (0, 0)
     weights = totals.selectExpr("term", "df", f"floor(1000 * ln({2 * n_docs + 2}D / (2 * df + 1))) AS weight")
+    schema = StructType([uses.schema["item_id"], *StructType.fromDDL("doc_id long, score long")]).toNullable()
+    row_type = pa.struct(to_arrow_schema(schema))
 
-    def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, k, bm25, n_docs, n_terms)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for of_block in _runs(batches, "block"):
+            best = defaultdict(list)
+            for of_shard in _runs(of_block, "shard"):
+                _search_shard(pa.Table.from_batches(of_shard), best, k, bm25, n_docs, n_terms)
+            rows = [(item_id, hit.doc_id, -hit.minus_score) for item_id, hits in best.items() for hit in hits]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    schema = StructType([uses.schema["item_id"], *StructType.fromDDL("doc_id long, score long")]).toNullable()
     best_first = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return (
         lookup_join(postings.drop("n_occurrences"), asked.join(weights, "term"), ["term"], "inner", spread_by=["shard"])
         .repartition(shuffle_partitions(index.sparkSession), "shard", "block")
-        .groupBy("shard", "block")
-        .applyInArrow(search, schema)
+        .sortWithinPartitions("block", "shard")
+        .mapInArrow(search, schema)
         .select("item_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
-def surviving_scores(lists: Sequence[Postings], weights: Sequence[int], n_docs: int, k: int):
-    """The documents that may be among the best ``k``, ties included, with exact scores. Lists come rarest first."""
+def surviving_scores(lists: Sequence[Postings], weights: Sequence[int], n_docs: int, k: int, floor: int = 1):
+    """The documents that may be among the best ``k``, ties included, with exact scores. Lists come rarest first.
+
+    A document must also reach ``floor``, such as the k-th best score found elsewhere.
+    """
     remaining = sum(weight * postings.bound for postings, weight in zip(lists, weights))
-    accumulators, to_reach, granted = np.zeros(n_docs, np.int64), 1, 0
+    accumulators, to_reach, granted = np.zeros(n_docs, np.int64), floor, 0
     terms = zip(lists, weights)
     for postings, weight in terms:
         accumulators[postings.docs] += weight * postings.impacts
         granted, remaining = granted + weight * postings.bound, remaining - weight * postings.bound
-        if remaining < granted and remaining < (to_reach := _kth_best(accumulators[accumulators >= to_reach], k)):
+        if remaining < granted:
+            to_reach = _kth_best(accumulators[accumulators >= to_reach], k, to_reach)
+        if remaining < to_reach:
             break
 
     docs = np.flatnonzero(accumulators >= max(to_reach - remaining, 1))
     scores = accumulators[docs]
     for postings, weight in terms:
+        if not len(docs):
+            break
         at = postings.docs.searchsorted(docs)
         scores += weight * postings.impacts.take(at, mode="clip") * (postings.docs.take(at, mode="clip") == docs)
         remaining -= weight * postings.bound
-        if len(docs) > k:
-            in_reach = scores + remaining >= _kth_best(scores, k)
-            docs, scores = docs[in_reach], scores[in_reach]
+        in_reach = scores >= _kth_best(scores, k, to_reach) - remaining
+        docs, scores = docs[in_reach], scores[in_reach]
     return docs, scores
 
 
-def _kth_best(scores: np.ndarray, k: int) -> int:
-    return int(np.partition(scores, -k)[-k]) if len(scores) >= k else 1
+def _kth_best(scores: np.ndarray, k: int, at_least: int) -> int:
+    return max(int(np.partition(scores, -k)[-k]), at_least) if len(scores) >= k else at_least
+
+
+def _runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For each run of rows that agree in ``column``, the slices of the batches that it covers."""
+
+    def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cuts = np.flatnonzero(np.diff(batch[column].to_numpy())) + 1
+        return (batch[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(batch)]) if start < stop)
+
+    pieces = (piece for batch in batches for piece in slices(batch))
+    return (run for _, run in groupby(pieces, lambda piece: piece[column][0].as_py()))
 
 
 def _split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -186,8 +222,10 @@ def _unpacked(rows: pa.RecordBatch, name: str) -> np.ndarray:
     return data.view(f"u{len(data) // n_numbers if n_numbers else 1}").astype(np.int64)
 
 
-def _search_shard(shard: pa.Table, k: int, bm25: Bm25, n_docs: int, n_terms: int) -> pa.Table:
-    """The best documents of one shard for each query of one block."""
+def _search_shard(
+    shard: pa.Table, best: defaultdict[Hashable, list[_Hit]], k: int, bm25: Bm25, n_docs: int, n_terms: int
+) -> None:
+    """Merge the documents of one shard into the ``best`` hits of each query of one block."""
     # The empty term is in all documents, so it comes last.
     shard = shard.sort_by([("df", "ascending"), ("term", "descending")]).combine_chunks().to_batches()[0]
     shard, everyone = shard[:-1], shard[-1:]
@@ -202,10 +240,11 @@ def _search_shard(shard: pa.Table, k: int, bm25: Bm25, n_docs: int, n_terms: int
     weight = shard["weight"].to_numpy()[term] * users.field("repeats").to_numpy()
     items = users.field("item_id").dictionary_encode(null_encoding="encode")
     query, id_rank = items.indices.to_numpy(), pc.rank(doc_ids).to_numpy()
-    found = [np.empty((3, 0), np.int64)]
-    for number, own in enumerate(np.split(np.argsort(query, kind="stable"), np.cumsum(np.bincount(query)))[:-1]):
-        survivors, scores = surviving_scores([lists[i] for i in term[own]], weight[own].tolist(), len(doc_ids), k)
-        best = np.lexsort((id_rank[survivors], -scores))[:k]
-        found.append([np.full(len(best), number), survivors[best], scores[best]])
-    query, doc, score = np.hstack(found)
-    return pa.table({"item_id": items.dictionary.take(query), "doc_id": doc_ids.take(doc), "score": score})
+    uses_by_query = np.split(np.argsort(query, kind="stable"), np.cumsum(np.bincount(query)))
+    for item_id, own in zip(items.dictionary.to_pylist(), uses_by_query):
+        hits = best[item_id]
+        floor = -hits[-1].minus_score if len(hits) == k else 1
+        found, scores = surviving_scores([lists[i] for i in term[own]], weight[own].tolist(), len(doc_ids), k, floor)
+        top = np.lexsort((id_rank[found], -scores))[:k]
+        new = zip(doc_ids.take(found[top]).to_pylist(), scores[top].tolist())
+        hits[:] = sorted([*hits, *(_Hit(-score, doc_id is None, doc_id) for doc_id, score in new)])[:k]

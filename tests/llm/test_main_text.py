@@ -28,6 +28,10 @@ OTHER, UNDER_H2 = f"<p>{prose(3, 80)}</p>", STORY.replace("h1>", "h2>")
 HEAD, LOGO = f"<title>{BLOCKS[0]} | Site</title>", '<h1><a href="/">Site</a></h1>'
 DATED = "".join(f"<li><div><cite>user</cite> says:</div><p>{prose(i, 60)}</p>" for i in range(3, 6))
 SIGNED = "".join(f"<div><b>user</b> <span>2 May</span><p>{prose(i, 60)}</p></div>" for i in range(3, 6))
+ANSWERABLE = f'<div>{OTHER}<a href="#answer">Antworten</a></div>' * 3
+CLOSED_BY_DATES = f"<div>{OTHER}<div><cite>user</cite>, <time>2 May</time></div></div>" * 3
+PICKS = f'<div><h3><a href="/other">A pick</a></h3>{OTHER}</div>' * 2
+REPLY_FORM, NOTE = "<form><textarea></textarea><button>Send</button></form>", f"<p>{prose(4, 50)}</p>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
@@ -85,6 +89,23 @@ LAYOUTS = {
     "after the footer": f"<div>{STORY}</div><footer>{BLURB}</footer><div>{OTHER}</div>",
     "unnamed sidebar": f"<div><div>{STORY}</div><div><h3>About</h3>{OTHER}{LINKS}</div></div>",
     "bare copyright": f"<body>{STORY}<p>© 2020 Site. All rights reserved.</p></body>",
+    "long copyright": f"<div>{STORY}</div><div><p>© 2020 Site. {prose(4, 60)}</p></div>",
+    "address": f"<div>{STORY}</div><address>{prose(4, 50)}</address>",
+    "story in two articles": f"<main>{TITLE}<article>{FIRST}</article><article>{SECOND}</article>"
+    f"<div><article>{OTHER}</article></div></main>",
+    "comments closed by links": f"<div>{STORY}</div><div>{ANSWERABLE}</div>",
+    "comments closed by dates": f"<div>{STORY}</div><div><h3>Stimmen</h3>{CLOSED_BY_DATES}</div>",
+    "comments over a form": f"<article>{STORY}<section><h3>Stimmen</h3>{NOTE}<p>Ja.{REPLY_FORM}</section></article>",
+    "linked teasers": f"<div>{STORY}</div><div><h2>More</h2>{PICKS}</div>",
+    "prompt after": f"<div>{STORY}</div><div><h3>Keep up</h3>{NOTE}<form><input type=email></form></div>",
+    "prompt within": f"<article>{TITLE}{FIRST}<div><h3>Keep up</h3><p>{BLURB}</p><input></div>{SECOND}</article>",
+    "choice of buttons": f"<div>{STORY}</div><div>{NOTE}<div><button>Yes</button><button>No</button></div></div>",
+    "labelled frame": f"<article>{TITLE}{FIRST}<div>Anzeige<iframe src=x></iframe></div>{SECOND}</article>",
+    "row of tags": f"<article>{STORY}<div>Tags: <a href=1>a</a>, <a href=2>b</a>, <a href=3>c</a></div></article>",
+    "previous and next": f"<div>{STORY}<p><a href=1>« Previous</a> | <a href=2>Next »</a></p></div>",
+    "trail of links": f"<div><p><a href=/>Home</a> &gt; <a href=2>News</a> &gt; <a href=3>Asia</a></p>{UNDER_H2}</div>",
+    "anchor in a heading": STORY.replace("Next<", "Next<a href=#next aria-hidden=true>¶</a><"),
+    "comments as the last section": f"<body>{STORY}<hr><h2>3 comments</h2><div>{OTHER}</div>{NOTE}</body>",
 }
 # Parts of articles that look like their surroundings, and the lines of each.
 LOOKALIKES = {
@@ -99,6 +120,14 @@ LOOKALIKES = {
     "timeline": (f"<div><time>2 May</time>{OTHER}</div>" * 2, ["2 May", prose(3, 80)] * 2),
     "interview": (f"<div><b>Q</b> <i>Why</i>{OTHER}</div>" * 2, ["Q Why", prose(3, 80)] * 2),
     "on comments": (f"<section><h2>Comments in code</h2>{OTHER}</section>", ["Comments in code", prose(3, 80)]),
+    "section called comments": (f"<h2>Comments</h2>{OTHER}", ["Comments", prose(3, 80)]),
+    "list of picks": (PICKS, ["A pick", prose(3, 80)] * 2),
+    "cited quotations": (f"<blockquote>{OTHER}<cite>Someone</cite></blockquote>" * 2, [prose(3, 80), "Someone"] * 2),
+    "code with buttons": ("<div><button>Copy</button><button>Run</button><pre>ls</pre><script></script></div>", ["ls"]),
+    "check list": ("<div><p>To do</p><input type=checkbox> Pack</div>", ["To do", "Pack"]),
+    "captioned video": ("<figure><iframe src=x></iframe><figcaption>Trailer</figcaption></figure>", ["Trailer"]),
+    "form amid the text": (REPLY_FORM, []),
+    "linked facts": ("<ul><li>Borders: <a href=x>Spain</a>, <a href=y>France</a></ul>", ["Borders: Spain, France"]),
     "quotation with a footer": (f"<blockquote>{OTHER}<footer>Someone</footer></blockquote>", [prose(3, 80)]),
 }
 FRAMES = ["<article>{}{}</article>", "<div>{}{}</div>", "<div>{}</div><div>{}</div>", "{}{}"]
@@ -131,6 +160,7 @@ def test_what_only_looks_like_clutter_stays(part, frame):
         ("</div></p><![odd]><p>1 < 2</b></p></html>", "1 < 2"),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("<div><b>" * 20_000 + "deep", "deep"),
+        ("<h1>A</h1><p>B" + "<div><input>" * 20_000, "A\nB"),
         ("<p>one more paragraph" * 20_000, "\n".join(["one more paragraph"] * 20_000)),
     ],
     ids=lambda text: text[:20],
@@ -145,6 +175,12 @@ def test_a_dated_table_after_the_lead_does_not_end_the_article():
     assert found == [*BLOCKS, *["2 May", "Opened"] * 2, prose(3, 80)]
 
 
+@pytest.mark.parametrize("control", [REPLY_FORM, "<input>", "<button>A</button><button>B</button>"])
+def test_a_body_that_ends_in_a_control_stays(control):
+    found = page_text(f"<div>{TITLE}{FIRST}</div><div>{SECOND}{OTHER}{control}</div>").split("\n")
+    assert found == [*BLOCKS, prose(3, 80)]
+
+
 def test_a_box_named_after_the_site_is_not_the_article():
     page = f"<title>Some other words | Site</title><div>{UNDER_H2}</div><div><h3>Site</h3>{OTHER}</div>"
     assert page_text(page).split("\n")[: len(BLOCKS)] == BLOCKS
@@ -154,6 +190,7 @@ def test_any_soup_of_tags_gives_some_of_its_own_lines():
     rng, tags = random.Random(1), "h1 h2 title article main form footer header div p li tr time cite svg body".split()
     pieces = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), HEAD, TITLE, LOGO, LINKS, OTHER]
     pieces += ["<a href>", "<b role=main>", "<div role itemtype aria-label style>", "Comments", "© x", " "]
+    pieces += [REPLY_FORM, "<input type>", "<button></button>", "<iframe></iframe>", PICKS, ANSWERABLE]
     for _ in range(1000):
         page = "".join(rng.choices(pieces, k=rng.randrange(25)))
         assert set(page_text(page).splitlines()) <= {line.text for line in extraction.parse_lines(page)[0]}

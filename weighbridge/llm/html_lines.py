@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -27,6 +27,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "title script style noscript template iframe object svg canvas audio video select textarea button".split()
 )
+# What each element offers the reader, and the types of input that take no text.
+_CONTROLS = {"textarea": "reply", "input": "field", "button": "button", "iframe": "embed", "script": "embed"}
+_TEXTLESS_INPUTS = frozenset("hidden checkbox radio range color submit reset button image".split())
 # The open elements that a start tag ends by itself.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -45,6 +48,7 @@ class Element:
     stop: int = 0
     n_tags: int = 0  # Start tags within it, other than those of prose.
     n_links: int = 0
+    controls: list[str] = field(default_factory=list)  # The kinds of those that lie in no block further in.
     unseen: bool = False
     target: str | None = None  # Where the link that it is, or lies in, leads.
     role: str = "html"  # The element that it stands for.
@@ -55,6 +59,7 @@ class Element:
 class Line(NamedTuple):
     text: str
     n_tags: int  # That of its block and those within the line.
+    n_links: int
     link_chars: int
     bare_chars: int  # Those outside all inline elements.
     target: str | None  # Where its last link leads.
@@ -93,6 +98,8 @@ class _LineParser(HTMLParser):
             self._after_break = True
         # Tags that colour program code say nothing about the page.
         self._n_tags += tag not in PROSE and tag not in ("br", "td") and not self._n_open["pre"]
+        if tag in _CONTROLS and not (tag == "input" and (dict(attrs).get("type") or "").lower() in _TEXTLESS_INPUTS):
+            self._block().controls.append(_CONTROLS[tag])
         if tag not in _VOID:
             self._begin(tag, dict(attrs))
 
@@ -142,6 +149,7 @@ class _LineParser(HTMLParser):
         self._n_links += "href" in attributes
         element = Element(tag, attributes, self._block(), len(self.lines), 0, -self._n_tags, -self._n_links)
         hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
+        hidden |= tag not in _BLOCKS and attributes.get("aria-hidden") == "true"
         # An advert or the like within a line has no line of its own by which it could be judged.
         inserted = tag not in _BLOCKS and not (self._n_open["pre"] or self._n_open["code"]) and is_insert(attributes)
         element.unseen = outer.unseen or tag in _UNSEEN or hidden or inserted
@@ -170,11 +178,12 @@ class _LineParser(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             n_tags, marks = 1 + self._n_tags - self._tags_before_line, (self._target, self._attributed)
-            self.lines.append(Line(text, n_tags, self._link_chars, self._bare_chars, *marks, self._block()))
+            links = self._n_links - self._links_before_line, self._link_chars
+            self.lines.append(Line(text, n_tags, *links, self._bare_chars, *marks, self._block()))
         self._begin_line()
 
     def _begin_line(self) -> None:
         self._parts: list[str] = []
         self._link_chars = self._bare_chars = 0
-        self._target, self._tags_before_line = None, self._n_tags
+        self._target, self._tags_before_line, self._links_before_line = None, self._n_tags, self._n_links
         self._after_break = self._attributed = False

@@ -8,83 +8,78 @@ of the headline, is a doubt. It scales the ratio down, and the threshold then de
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
 from weighbridge.llm.headlines import find_headline, is_logo
 from weighbridge.llm.html_lines import HEADINGS, PROSE, Element, Line
-from weighbridge.llm.html_names import announces_remarks, labels_of
+from weighbridge.llm.html_names import labels_of
+from weighbridge.llm.line_runs import (
+    SHORT_BLOCK,
+    SHORT_LINE,
+    Running,
+    Stretch,
+    coverage,
+    is_sentence,
+    running_total,
+    stretches_of,
+    within,
+)
+from weighbridge.llm.side_boxes import beside_story, signed_records
 
 SLIGHT_DOUBT, STRONG_DOUBT = 0.8, 0.1
 
 # Elements for the parts around an article.
 _SURROUNDING_TAGS = frozenset("nav menu aside footer form dialog".split())
 _OVERLAY_STYLE = re.compile(r"position\s*:\s*fixed", re.IGNORECASE)
-_SENTENCE_ENDS = ".!?。"
 _LINK_LINE_SHARE = 0.7
-_SHORT_LINE, _SHORT_BLOCK = 80, 200
 _FREE_TAGS, _CHARS_PER_TAG = 2, 12
-
-Stretch = tuple[int, int]  # The lines from the first up to the second.
-Running = list[int]  # A total over the lines before each line, and over all of them.
+_LONGEST_LABEL, _DIVIDER_CHARS = 20, 3
 
 
 class Weighted(NamedTuple):
     weights: np.ndarray
     headline: int | None
-    article: Element | None  # The element that the page declares as its article.
+    article: Element | None  # The first element that the page declares as its article.
 
 
 def weigh_lines(lines: list[Line], blocks: list[Element]) -> Weighted:
     """``blocks`` are in page order, each after its parent."""
-    chars, logos = _running(len(line.text) for line in lines), list(map(is_logo, lines))
-    h1s = _running(line.block.tag == "h1" and not logo for line, logo in zip(lines, logos))
-    bare_sentences = _running(4 * line.bare_chars > len(line.text) and _is_sentence(line) for line in lines)
+    chars, logos = running_total(len(line.text) for line in lines), list(map(is_logo, lines))
+    h1s = running_total(line.block.tag == "h1" and not logo for line, logo in zip(lines, logos))
+    bare_sentences = running_total(4 * line.bare_chars > len(line.text) and is_sentence(line) for line in lines)
+    code = running_total(line.block.tag == "pre" for line in lines)
     is_link = np.array([line.link_chars > _LINK_LINE_SHARE * len(line.text) for line in lines])
-    records, by_block = _signed_records(lines, blocks, is_link), {None: 1.0}
+    records, by_block = signed_records(lines, blocks, is_link), {None: 1.0}
     for block in blocks:
-        n_chars, n_h1s = _within(chars, block), _within(h1s, block)
+        n_chars, n_h1s = within(chars, block), within(h1s, block)
         own = 1.0 if _is_layout(block, n_chars, chars[-1], n_h1s, h1s[-1]) else _named_weight(block)
         is_decorated = not n_h1s and n_chars < chars[-1] and _is_mostly_markup(block, n_chars)
-        if block in records or (is_decorated and not (block.tag in PROSE and _within(bare_sentences, block))):
+        is_plain_text = within(code, block) or (block.tag in PROSE and within(bare_sentences, block))
+        if block in records or (is_decorated and not is_plain_text):
             own *= STRONG_DOUBT
         by_block[block] = by_block[block.parent] * own
 
-    weights = np.array([by_block[line.block] * (STRONG_DOUBT if _is_byline(line) else 1) for line in lines])
+    is_trimming = [_is_byline(line) or _is_link_row(line) for line in lines]
+    weights = np.array([by_block[line.block] for line in lines]) * np.where(is_trimming, STRONG_DOUBT, 1)
     listed = _link_lists(lines, is_link)
     weights[listed | logos] = 0
     headline = find_headline(lines, blocks[0], weights > STRONG_DOUBT, weights > 0)
-    text = _running(round(weight * len(line.text)) for weight, line in zip(weights.tolist(), lines))
-    article = _own_article(blocks, headline, text)
-    misplaced = _outside_declared_parts(blocks, article)
+    text = running_total(round(weight * len(line.text)) for weight, line in zip(weights.tolist(), lines))
+    articles = _own_articles(blocks, headline, text)
+    misplaced = _outside_declared_parts(blocks, articles)
     if headline is not None:
-        misplaced += [(0, headline), *_after_story(lines, blocks, headline, records, text, _running(listed.tolist()))]
-    if lines[-1].text.startswith("©") and len(lines[-1].text) < _SHORT_BLOCK and not lines[-1].block.declared:
+        links = running_total(listed.tolist())
+        misplaced += [(0, headline), *beside_story(lines, blocks, headline, records, text, links)]
+    if lines[-1].text.startswith("©") and len(lines[-1].text) < SHORT_BLOCK and not lines[-1].block.declared:
         misplaced.append((len(lines) - 1, len(lines)))
-    return Weighted(weights * STRONG_DOUBT ** _coverage(misplaced, len(lines)), headline, article)
-
-
-def _running(amounts: Iterable[int]) -> Running:
-    return list(accumulate(amounts, initial=0))
-
-
-def _within(running: Running, block: Element) -> int:
-    return running[block.stop] - running[block.first]
-
-
-def _coverage(stretches: list[Stretch], n_lines: int) -> np.ndarray:
-    """In how many of the stretches each line lies."""
-    firsts, stops = (np.bincount(ends, minlength=n_lines + 1) for ends in zip((0, 0), *stretches))
-    return np.cumsum(firsts - stops)[:-1]
+    return Weighted(weights * STRONG_DOUBT ** coverage(misplaced, len(lines)), headline, next(iter(articles), None))
 
 
 def _is_layout(block: Element, n_chars: int, page_chars: int, n_h1s: int, page_h1s: int) -> bool:
     """Whether the block must hold the article, whatever it is called."""
-    if block.role == "form" and _SHORT_BLOCK < n_chars == page_chars:
+    if block.role == "form" and SHORT_BLOCK < n_chars == page_chars:
         return True
     is_only_story = block.role == "article" and n_h1s == page_h1s
     return n_h1s > 0 and block.role != "header" and (is_only_story or 2 * n_chars > page_chars)
@@ -109,20 +104,16 @@ def _named_weight(block: Element) -> float:
 
 def _is_mostly_markup(block: Element, n_chars: int) -> bool:
     """Whether a short block has a tag for every few words, as adverts do. In prose that needs a link as well."""
-    if n_chars >= _SHORT_BLOCK or block.tag in HEADINGS or block.role in ("main", "article", "figure"):
+    if n_chars >= SHORT_BLOCK or block.tag in HEADINGS or block.role in ("main", "article", "figure"):
         return False
     return block.n_tags > _FREE_TAGS + n_chars / _CHARS_PER_TAG and (block.tag not in PROSE or block.n_links > 0)
 
 
-def _is_sentence(line: Line) -> bool:
-    return line.text[-1] in _SENTENCE_ENDS
-
-
 def _is_byline(line: Line) -> bool:
     """Whether it is a short line in a header that is neither a heading nor a sentence."""
     holder = line.block.parent if line.block.stop - line.block.first == 1 else line.block
     in_header = "header" in (line.block.tag, holder and holder.tag)
-    return in_header and line.block.tag not in HEADINGS and len(line.text) < _SHORT_LINE and not _is_sentence(line)
+    return in_header and line.block.tag not in HEADINGS and len(line.text) < SHORT_LINE and not is_sentence(line)
 
 
 def _link_lists(lines: list[Line], is_link: np.ndarray) -> np.ndarray:
@@ -134,69 +125,40 @@ def _link_lists(lines: list[Line], is_link: np.ndarray) -> np.ndarray:
     return listed | (is_heading & np.array([tag != "h1" for tag in tags]) & links[2:-1] & links[3:])
 
 
-def _signed_records(lines: list[Line], blocks: list[Element], signs: np.ndarray) -> set[Element]:
-    """Sibling elements alike in kind that each open with a short sign and go on with text: comments and teasers."""
-    kinds = {
-        block: (block.parent, block.tag, lines[block.first].block.tag)
-        for block in blocks
-        if block.stop - block.first > 1
-        and signs[block.first]
-        and lines[block.first].block.tag not in HEADINGS
-        and len(lines[block.first].text) < _SHORT_LINE
-        and not signs[block.first + 1 : min(block.first + 3, block.stop)].all()
-    }
-    n_alike = Counter(kinds.values())
-    return {block for block, kind in kinds.items() if n_alike[kind] > 1}
-
-
-def _own_article(blocks: list[Element], headline: int | None, text: Running) -> Element | None:
-    """The innermost article element around the headline, or else the longest if it has a good part of the text."""
-    articles = [block for block in blocks if block.role == "article"]
-    if titled := [block for block in articles if headline in range(block.first, block.stop)]:
-        return titled[-1]
-    longest = max(articles, key=lambda block: _within(text, block), default=None)
-    return longest if longest and 2 * _within(text, longest) > text[-1] else None
+def _is_link_row(line: Line) -> bool:
+    """Whether it is several links with only dividers between them and at most a label ahead, as in "Tags: a, b"."""
+    if line.n_links < 2 or line.block.tag not in ("p", "div") or is_sentence(line):
+        return False
+    label = line.text.find(": ", 0, _LONGEST_LABEL)
+    return len(line.text) - line.link_chars <= (label + 2 if label > 0 else 0) + _DIVIDER_CHARS * (line.n_links - 1)
 
 
-def _outside_declared_parts(blocks: list[Element], article: Element | None) -> list[Stretch]:
-    """What lies around the page's article or main part, and the other articles, which are comments or teasers."""
-    frame = article or next((block for block in blocks if block.role == "main" and block.stop > block.first), blocks[0])
-    others = [
-        (block.first, block.stop)
+def _own_articles(blocks: list[Element], headline: int | None, text: Running) -> list[Element]:
+    """The article elements that hold the story.
+
+    That is the innermost one around the headline; or the like siblings that follow right upon it;
+    or else the longest, if it has a good part of the text.
+    """
+    articles = [block for block in blocks if block.role == "article"]
+    if titled := [block for block in articles if headline in range(block.first, block.stop)]:
+        return titled[-1:]
+    following = [block for block in articles if headline is not None and block.first > headline and within(text, block)]
+    if following and text[following[0].first] - text[headline + 1] < SHORT_LINE:
+        kinds = [(block.parent, block.attributes.get("class")) for block in following]
+        if len(parts := [block for block, kind in zip(following, kinds) if kind == kinds[0]]) > 1:
+            return parts
+    longest = max(articles, key=lambda block: within(text, block), default=None)
+    return [longest] if longest and 2 * within(text, longest) > text[-1] else []
+
+
+def _outside_declared_parts(blocks: list[Element], articles: list[Element]) -> list[Stretch]:
+    """What lies around the page's articles or main part, and the other articles, which are comments or teasers."""
+    mains = [block for block in blocks if block.role == "main" and block.stop > block.first]
+    frames, own = articles or mains[:1] or blocks[:1], set(articles)
+    first, stop = frames[0].first, frames[-1].stop
+    others = (
+        block
         for block in blocks
-        if block.tag == "article" and not (article and block.first <= article.first and article.stop <= block.stop)
-    ]
-    return [(0, frame.first), (frame.stop, blocks[0].stop), *others]
-
-
-def _after_story(
-    lines: list[Line], blocks: list[Element], headline: int, records: set[Element], text: Running, links: Running
-) -> list[Stretch]:
-    """What follows the article rather than continues it. ``links`` counts the lines in lists of links."""
-    # The story is at least the innermost element that holds the headline and some text besides.
-    story = lines[headline].block.parent
-    opening_end, n_lines = story.stop, len(lines)
-    while story.parent and text[story.stop] - text[headline + 1] < _SHORT_BLOCK:
-        story = story.parent
-    later = [block for block in blocks if block.first >= story.stop and not block.in_article]
-    ends = [block.first for block in records if block.first >= opening_end]
-
-    # Dated or labelled entries are comments only here; within the story or a table they are a timeline or the like.
-    is_signature = np.array([line.attributed or (line.n_tags > 2 and not line.bare_chars) for line in lines])
-    remarks = _signed_records(lines, [block for block in later if block.tag != "tr"], is_signature)
-    stretches = [(block.first, block.stop) for block in remarks]
-    for block in blocks:
-        if block.stop == block.first or text[block.first] - text[headline + 1] < _SHORT_BLOCK:
-            continue
-        if block.role == "footer" and block.parent.tag in ("html", "body"):
-            ends.append(block.first)
-        elif block.tag in HEADINGS and block.first == block.parent.first and announces_remarks(lines[block.first].text):
-            stretches.append((block.first, block.parent.stop))
-    # A lesser box whose lines are mostly listed links is a sidebar.
-    stretches += [
-        (block.first, block.stop)
-        for block in later
-        if 2 * _within(links, block) > block.stop - block.first and _within(text, block) < _within(text, story)
-    ]
-    # Nothing resumes after the comments or the page's footer.
-    return [*stretches, (min(ends, default=n_lines), n_lines)]
+        if block.tag == "article" and block not in own and not (own and block.first <= first and stop <= block.stop)
+    )
+    return [(0, first), (stop, blocks[0].stop), *stretches_of(others)]

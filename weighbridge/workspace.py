@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +17,8 @@ from weighbridge.session import broadcast_bytes
 from weighbridge.sources.files import Folder
 
 _TINY_BYTES = 1 << 20
+# The tables that the current step of ``store_in_turn`` has written.
+_WRITTEN: ContextVar[list[tuple[Folder, str]]] = ContextVar("written")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,9 +57,30 @@ def store(df: DataFrame) -> DataFrame:
     folder, name = Folder(spark, shared_folder(spark)), f"weighbridge-{uuid.uuid4().hex}"
     df.write.parquet(folder.child(name))
     folder.remove_at_exit(name)
+    _WRITTEN.get([]).append((folder, name))
     return spark.read.schema(df.schema).parquet(folder.child(name))
 
 
+def store_in_turn(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before, and return the last result.
+
+    Once a result is written, the result before it and the tables that the step stored on its way
+    are removed, so a long chain needs no more room than its largest step. ``df`` itself is left
+    alone, and so is everything that a failing step had read or written.
+    """
+    previous: list[tuple[Folder, str]] = []
+    for step in steps:
+        scope = _WRITTEN.set(written := [])
+        try:
+            df = store(step(df))
+        finally:
+            _WRITTEN.reset(scope)
+        for folder, name in [*previous, *written[:-1]]:
+            folder.remove(name)
+        previous = written[-1:]
+    return df
+
+
 class Measured(NamedTuple):
     df: DataFrame
     n_rows: int

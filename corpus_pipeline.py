@@ -7,6 +7,8 @@ length are handled whole, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from weighbridge.llm.near_duplicates import drop_near_duplicates
 from weighbridge.llm.packing import pack_pieces
 from weighbridge.llm.personal_data import mask_personal_data
 from weighbridge.llm.queries import SEQUENCE_TOKENS, read_corpus_table, training_pieces
-from weighbridge.workspace import store
+from weighbridge.workspace import store_in_turn
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,8 +75,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
+
+    A result is removed as soon as the next is written, so the copies of the corpus do not pile up.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return store_in_turn(docs, (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES))

@@ -7,7 +7,8 @@ import pytest
 
 from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.support import HUGE_TABLE_LIMITS, settings
-from weighbridge import get_session
+from weighbridge import get_session, workspace
+from weighbridge.sources.files import Folder
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +55,14 @@ def empty_data(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def store_folder(spark, tmp_path, monkeypatch) -> Folder:
+    """A folder that gets this test's stored tables alone. Other applications may write to the shared one."""
+    workspace.shared_folder(spark)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    return Folder(spark, str(tmp_path))
+
+
 @pytest.fixture
 def at_scale(spark):
     """Limits so low that small tables take the paths meant for huge ones: salted joins and sliced windows."""

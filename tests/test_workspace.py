@@ -1,22 +1,16 @@
 import pytest
 
-from weighbridge.sources.files import Folder
-from weighbridge.workspace import shared_folder, store, store_in_turn
+from weighbridge.workspace import store, store_in_turn
 
 
-def stored_tables(spark):
-    return set(Folder(spark, shared_folder(spark)).glob("weighbridge-*"))
-
-
-def test_a_chain_keeps_only_its_latest_result_and_leaves_its_input_alone(spark):
+def test_a_chain_keeps_only_its_latest_result_and_leaves_its_input_alone(spark, store_folder):
     def doubled(df):
-        n_held.append(len(stored_tables(spark) - before))
+        n_held.append(len(store_folder.glob("*")))
         return store(df.selectExpr("2 * id AS id"))
 
-    start = store(spark.range(0, 3, 1, 1))
-    n_held, before = [], stored_tables(spark)
+    n_held, start = [], store(spark.range(0, 3, 1, 1))
     result = store_in_turn(start, [doubled] * 3)
-    assert n_held == [0, 1, 1] and len(stored_tables(spark) ^ before) == 1
+    assert n_held == [1, 2, 2] and len(store_folder.glob("*")) == 2
     assert sorted(result.collect()) == [(0,), (8,), (16,)] and start.count() == 3
     assert store_in_turn(start, []) is start
 

@@ -12,7 +12,6 @@ from weighbridge.llm.decontamination import PassageSearch, benchmark_passages, d
 from weighbridge.llm.qgram_filter import WindowSearch, find_windows, index_windows
 from weighbridge.llm.queries import document_contamination
 from weighbridge.sources.files import Folder
-from weighbridge.workspace import shared_folder
 
 
 def folded(text):
@@ -105,16 +104,18 @@ def test_a_short_item_is_found_exactly_and_as_whole_words(spark, item, text, fou
     assert [(row[0], p.item_id, text[p.start : p.end], p.edits, p.share) for row in rows for p in row[1]] == expected
 
 
-def test_a_benchmark_in_parts_gives_the_same_rows_and_stores_no_text(spark, either_scale):
+def test_a_benchmark_in_parts_gives_the_same_rows_and_stores_no_text(spark, either_scale, store_folder):
+    def bytes_held():
+        return store_folder.size_of("") + Folder(spark, spark.sparkContext.getCheckpointDir()).size_of("")
+
     items = [*(prose(f"item {i}", 30) for i in range(6)), "a short one"]
     rows = [(i % 7 or None, f"{prose(i, 3000)} {' '.join(items[i % 10 : i % 10 + 3])}") for i in [*range(40), 3]]
     docs, benchmark = frame(spark, rows), numbered(spark, items, "benchmark")
-    folder = Folder(spark, shared_folder(spark))
     whole, in_parts = benchmark_passages(docs, benchmark).collect(), PassageSearch(index_bytes=500)
-    before = folder.size_of("")
+    before = bytes_held()
     assert sorted(benchmark_passages(docs, benchmark, in_parts).collect(), key=repr) == sorted(whole, key=repr)
     assert drop_contaminated(docs, benchmark, in_parts).count() == sum(not row.passages for row in whole) == 12
-    assert folder.size_of("") - before < sum(len(text) for _, text in rows) / 5
+    assert bytes_held() - before < sum(len(text) for _, text in rows) / 5
 
 
 def test_repetitive_text_and_frequent_qgrams_cost_little_work(monkeypatch):

@@ -12,11 +12,13 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     assert_rows,
+    latest,
     parquet_reads,
     stop_after_finishing,
     stop_before_finishing,
 )
 from weighbridge import streaming
+from weighbridge.session import shuffle_partitions
 from weighbridge.sources import schemas
 from weighbridge.sources.outputs import Output
 from weighbridge.streaming.runner import Feed, run
@@ -65,6 +67,16 @@ def test_a_correction_takes_a_season_off_the_list(spark, tmp_path):
         assert_rows(streaming.stream_twenty_twenty(spark, str(tmp_path), tmp_path / "out"), expected)
 
 
+def test_a_stream_with_state_writes_one_file_to_each_part_of_its_table(spark, tmp_path):
+    stint = {"yearid": 2001, "stint": 1, "hr": 20, "sb": 20}
+    for _ in range(2):
+        add_file(tmp_path, schemas.BATTING, [{"playerid": f"player {i}", **stint} for i in range(300)])
+        seasons = streaming.stream_twenty_twenty(spark, str(tmp_path), tmp_path / "out")
+        assert_matches_sql(seasons, streaming.stream_twenty_twenty, tmp_path)
+        parts = latest(spark, tmp_path / "out", "twenty_twenty").glob("rows/_folder=*")
+        assert [len(list(part.glob("*.parquet"))) for part in parts] == [1] * shuffle_partitions(spark)
+
+
 def test_a_stream_can_start_before_its_table_and_follow_it_until_stopped(spark, tmp_path):
     settings = spark.conf.getAll
     with ThreadPoolExecutor() as background:

@@ -142,10 +142,9 @@ class KeyedTable:
             both = self._scan(merged).drop("_part").unionByName(changes.withColumn("_batch", stamp))
             changes = self._newest(both, list(merged.values()))
         folder = Folder(self.log.spark, f"{commit.path}/{self.name}")
+        placed = changes.withColumns({"_batch": stamp, "_part": self._part_of(len(parts))})
         (
-            changes.withColumns({"_batch": stamp, "_part": self._part_of(len(parts))})
-            .withColumn("_folder", F.col("_part"))
-            .hint("rebalance", "_folder")
+            _gather_folders(placed.withColumn("_folder", F.col("_part")), len(parts))
             .sortWithinPartitions("_folder", *self.keys)
             .write.options(**_lookup_layout(self.keys[0]))
             .parquet(folder.path, partitionBy="_folder")
@@ -211,6 +210,16 @@ def layers_to_merge(layers: Layers) -> Layers:
     return []
 
 
+def _gather_folders(rows: DataFrame, n_parts: int) -> DataFrame:
+    """Bring the rows of each ``_folder`` together, or every task would write a file to every part.
+
+    Spark ignores the hint without adaptive execution, which it turns off in streams that keep state.
+    """
+    if n_parts > 1 and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "false":
+        return rows.repartitionById(n_parts, F.col("_folder").cast("int"))
+    return rows.hint("rebalance", "_folder")
+
+
 def _lookup_layout(key: str) -> dict[str, object]:
     """Parquet's options for small pages and a Bloom filter whose size follows the number of keys."""
     return {

@@ -67,6 +67,34 @@ def test_a_correction_takes_a_season_off_the_list(spark, tmp_path):
         assert_rows(streaming.stream_twenty_twenty(spark, str(tmp_path), tmp_path / "out"), expected)
 
 
+def post_stints(spark, folder, stints):
+    names = ("playerid", "yearid", "hr", "sb")
+    add_file(folder, schemas.BATTING, [{"stint": 1, **dict(zip(names, stint))} for stint in stints])
+    return streaming.stream_twenty_twenty(spark, str(folder), folder / "out")
+
+
+def test_seasons_without_home_runs_or_stolen_bases_take_no_state(spark, tmp_path):
+    idle = [("zeros", 2001, 0, 0), ("nulls", 2001, None, None), ("mixed", 2001, 0, None), ("mixed", 2002, None, 0)]
+    counting = [("hitter", 2001, 1, None), ("runner", 2001, 0, 1), ("corrected", 2001, -1, 0)]
+    post_stints(spark, tmp_path, idle + counting)
+    state = spark.read.format("statestore").load(str(tmp_path / "out/twenty_twenty/checkpoint"))
+    assert_rows(state.select("key.*"), [stint[:2] for stint in counting])
+
+
+def test_zero_null_and_repeated_stints_add_up_across_batches(spark, tmp_path):
+    unplaced = [(None, 2001, 30, 30), ("a", None, 30, 30), ("a", 1999, 30, 30)]
+    idle = [("a", 2001, 0, 0), ("", 2001, None, None), ("b", 2001, 0, None)]
+    qualified = [("a", 2001, 20, 20), ("", 2001, 21, 22)]
+    for stints, expected in (
+        (idle + unplaced, []),
+        ([("a", 2001, 10, None), ("a", 2001, 10, None), ("", 2001, 0, 22), ("b", 2001, -5, 5)], []),
+        ([("a", 2001, None, 20), ("", 2001, 21, 0), ("b", 2001, 20, 20)], qualified),
+        (idle, qualified),
+        ([("a", 2001, None, -1), ("", 2001, -2, 0), ("b", 2001, 5, 0)], [("b", 2001, 20, 25)]),
+    ):
+        assert_rows(post_stints(spark, tmp_path, stints), expected)
+
+
 def test_a_stream_with_state_writes_one_file_to_each_part_of_its_table(spark, tmp_path):
     stint = {"yearid": 2001, "stint": 1, "hr": 20, "sb": 20}
     for _ in range(2):

Keep stints that add nothing out of stream_twenty_twenty's state

Symptom: stream_twenty_twenty took 714 and 767 CPU seconds per GB, in two runs, to total 1.5 million stints.
Evidence: The state stage used 7 of the 9 to 10 JVM seconds, at one RocksDB read and write per season; 29% of its 677,986 rows were seasons without a home run or stolen base.
Fix: Drop stints whose two counts are both zero or null before the aggregation. They change no total; negative corrections still count, and existing checkpoints resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 951 -> 259 s, shuffle 0.15 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.06 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 1438 -> 590 s, shuffle 0.90 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.35 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 1002 -> 274 s, shuffle 0.15 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.06 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -28,6 +28,8 @@ def stream_twenty_twenty(
     seasons = (
         feed.read(BATTING.only(*_SEASON, "hr", "sb"))
         .where(f"{IS_MODERN} AND playerid IS NOT NULL")
+        # A stint that changes neither total would still cost its season a read and a write of state.
+        .where("hr != 0 OR sb != 0")
         .groupBy(*_SEASON)
         .agg(
             F.expr("sum(hr) AS hr"),

Shuffle only each tree's last readings in tree_lifetime_growth

Symptom: tree_lifetime_growth wrote and read 111 MB of shuffle for 36 MB of input.
Evidence: Grouping by tree and age merged almost nothing: 3.76 of 4 million rows were shuffled (63 MB), then 2.46 million again by tree (48 MB), though only the final age is used.
Fix: Rank by age, so each task drops a tree's earlier readings before a single shuffle. Trees with readings piled up at one age, found by the bounded skew probe, keep the two aggregations so their ties do not land in one task.
Effect: at 1 GB of input CPU 241 -> 280 s, shuffle 1.17 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.55 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 947 -> 751 s, shuffle 8.06 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 3.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 251 -> 252 s, shuffle 1.02 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.75 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import astuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weighbridge.functions.numeric import snap
@@ -12,20 +12,48 @@ from weighbridge.functions.stats import standard_error
 from weighbridge.operators.bootstrap import bootstrap_mean
 from weighbridge.operators.growth_curve import fit_growth_curve
 from weighbridge.operators.growth_forecast import forecast_final_sizes
-from weighbridge.operators.joins import lookup_join
+from weighbridge.operators.joins import lookup_join, probe_rows
 from weighbridge.plans.trees.readings import DAYS_PER_YEAR, IS_WHOLE, MM_PER_CM, read_series, tree_growth_steps
 from weighbridge.sources.outputs import small_table
 from weighbridge.workspace import checkpoint, measure
 
 
 def _lifetime_rates(readings: DataFrame) -> DataFrame:
-    """Per tree, its mean growth from planting to its final age. Two aggregations, so no tree is gathered."""
+    """Per tree, its mean growth from planting to its final age.
+
+    Ranking shuffles least, but hands all of a tree's tied readings to one task. Trees in which the probe
+    finds readings piled up at one age are aggregated instead. The probe's bound keeps their list small.
+    """
+    piles = probe_rows(readings, ["tree", "age"], ["reading_id"]).groupBy("tree", "age").count().where("count > 1")
+    crowded = F.broadcast(piles.select("tree"))
+    return (
+        _ranked_rates(readings.join(crowded, "tree", "left_anti"))
+        .unionByName(_aggregated_rates(readings.join(crowded, "tree", "left_semi")))
+        .withColumn("cm_per_year", F.col("mm_per_day") * (DAYS_PER_YEAR / MM_PER_CM))
+    )
+
+
+def _ranked_rates(readings: DataFrame) -> DataFrame:
+    """One shuffle. Spark limits the rank before it too, so a task sends only its last few readings of each tree."""
+    last_first = Window.partitionBy("tree").orderBy(F.desc("age"))
+    final = readings.withColumn("recency", F.rank().over(last_first)).where("recency = 1")
+    # The ties are averaged in the order they already have; grouping them would take a hash table besides.
+    rates = final.select(
+        "tree",
+        F.expr("if(age = 0, 0D, age) AS final_age"),  # Never -0.0, like a grouping key.
+        F.avg(F.try_divide("circumference", "age")).over(last_first).alias("mm_per_day"),
+        F.row_number().over(last_first).alias("tie"),
+    )
+    return rates.where("tie = 1").drop("tie")
+
+
+def _aggregated_rates(readings: DataFrame) -> DataFrame:
+    """Two shuffles, of every age. Ties are merged before them, so no tree is gathered."""
     return (
         readings.groupBy("tree", "age")
         .agg(F.expr("avg(try_divide(circumference, age)) AS rate"))
         .groupBy("tree")
         .agg(F.expr("max(age) AS final_age"), F.expr("max_by(rate, age) AS mm_per_day"))
-        .withColumn("cm_per_year", F.col("mm_per_day") * (DAYS_PER_YEAR / MM_PER_CM))
     )
 
 
